@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly ``value`` computed once, even if several branches read it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def truncated_div(value: ColumnOrName, divisor: int) -> Column:
     """Integer division toward zero, without passing through a double."""
     return F.call_function("div", as_column(value), F.lit(divisor))

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripgauge.functions.columns import ColumnOrName, as_column
+from tripgauge.functions.columns import ColumnOrName, as_column, evaluated_once
 from tripgauge.functions.times import TIME_FORMAT, parse_instant
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
@@ -37,8 +37,8 @@ def _parse_whole(text: Column, schema: T.DataType) -> Column:
     elements makes it read on, so trailing text is noticed.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, T.ArrayType(schema), _STANDARD_JSON)
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    parsed = F.from_json(wrapped, T.ArrayType(schema), _STANDARD_JSON)
+    return evaluated_once(parsed, lambda elements: F.when(F.size(elements) == 2, elements[0]))
 
 
 def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
@@ -70,7 +70,7 @@ def typed_value(field: Column, data_type: T.DataType, quoted_integers: bool = Fa
         case T.StringType():
             return text
         case T.TimestampType():
-            return parse_instant(text)
+            return evaluated_once(text, parse_instant)
         case T.IntegralType():
             number = F.when(written_as == "BIGINT", field.try_cast(data_type))
             if quoted_integers:
@@ -110,4 +110,4 @@ def field_types(text: ColumnOrName) -> Column:
         names = F.array_distinct(F.map_keys(parsed))
         return F.transform(names, lambda name: describe(name, parsed[name]))
 
-    return F.transform(F.array(fields), describe_all)[0]
+    return evaluated_once(fields, describe_all)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import interval_text, period_index
 from tripgauge.operators.skew import (
+    MOST_HOT_KEYS,
     Lanes,
     collapse_copies,
     every_lane,
@@ -19,6 +20,7 @@ from tripgauge.operators.skew import (
     own_lane,
 )
 from tripgauge.operators.windows import with_event_time
+from tripgauge.session import shuffle_partitions
 
 _ROUTING_COLUMNS = ("_slot", "_start_lane", "_end_lane")
 
@@ -44,13 +46,22 @@ class HotKeys:
     starts: Lanes = field(default_factory=dict)
     ends: Lanes = field(default_factory=dict)
 
+    @classmethod
+    def find(cls, starts: DataFrame, ends: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
+        """Scan the key column of two batches, for a join that will run in ``tasks`` tasks."""
+        return cls(*find_lanes([starts, ends], key, tasks or shuffle_partitions(starts.sparkSession)))
 
-NO_HOT_KEYS = HotKeys()
+    def __bool__(self) -> bool:
+        return bool(self.starts or self.ends)
+
+    def split(self, events: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The events of ordinary keys and the others. If too many are hot to list, none is ordinary."""
+        all_listed = len(self.starts) + len(self.ends) < MOST_HOT_KEYS
+        hot = is_hot(key, self.starts, self.ends) if all_listed else F.lit(True)
+        return events.where(~hot), events.where(hot)
 
 
-def find_hot_keys(starts: DataFrame, ends: DataFrame, key: str, tasks: int) -> HotKeys:
-    """Scan the key column of two batches once, for a join that will run in ``tasks`` tasks."""
-    return HotKeys(*find_lanes([starts, ends], key, tasks))
+NO_HOT_KEYS = HotKeys()
 
 
 def pair_events(
@@ -100,18 +111,29 @@ def unpaired_starts(
     return joined.where(F.col(pairing.end_time).isNull()).select(*columns)
 
 
-def weighted_pairs(starts: DataFrame, ends: DataFrame, pairing: Pairing) -> DataFrame:
-    """The distinct batch pairs whose end does not precede the start, with their ``copies``.
+def weighted_pairs(
+    starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """The ordered pairs of two batches in the form to aggregate: a row stands for ``copies`` pairs.
 
-    This is the form to aggregate. An event sent m times that meets one sent n times gives one row
-    of weight m * n, and the events of a shared key meet only their neighbours in time.
+    Ordinary keys are joined as they are. The events of hot keys, which are looked up unless they
+    are given, are first merged with their exact copies: an event sent m times that meets one sent
+    n times gives one row of weight m * n.
     """
-    starts, ends = _pairable(starts, ends, pairing, delay=None)
-    starts = collapse_copies(starts, "_start_copies")
-    ends = collapse_copies(ends, "_end_copies")
-    pairs = _join(*_slot(starts, ends, pairing, F.lit(True)), pairing, ordered=True)
-    copies = F.col("_start_copies") * F.col("_end_copies")
-    return pairs.withColumn("copies", copies).drop("_start_copies", "_end_copies")
+    if hot_keys is None:
+        hot_keys = HotKeys.find(starts, ends, pairing.key)
+    if not hot_keys:
+        return pair_events(starts, ends, pairing, ordered=True).withColumn("copies", F.lit(1).cast("bigint"))
+
+    starts, hot_starts = hot_keys.split(starts, pairing.key)
+    ends, hot_ends = hot_keys.split(ends, pairing.key)
+    merged = collapse_copies(hot_starts, "_start_copies"), collapse_copies(hot_ends, "_end_copies")
+    hot_pairs = (
+        pair_events(*merged, pairing, ordered=True, hot_keys=hot_keys)
+        .withColumn("copies", F.col("_start_copies") * F.col("_end_copies"))
+        .drop("_start_copies", "_end_copies")
+    )
+    return weighted_pairs(starts, ends, pairing, NO_HOT_KEYS).unionByName(hot_pairs)
 
 
 def _pairable(
@@ -138,20 +160,15 @@ def _deal(
 def _slot_hot_keys(
     starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    if hot_keys == NO_HOT_KEYS:
+    """Cut a hot key's time into slots of one gap. An end follows starts of its slot or the last."""
+    if not hot_keys:
         return starts, ends
-    return _slot(starts, ends, pairing, is_hot(pairing.key, hot_keys.starts, hot_keys.ends))
-
-
-def _slot(
-    starts: DataFrame, ends: DataFrame, pairing: Pairing, applies: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Cut time into slots of one gap. An end can only follow starts of its slot or the last."""
+    hot = is_hot(pairing.key, hot_keys.starts, hot_keys.ends)
     start_slot = period_index(pairing.start_time, pairing.max_gap)
     end_slot = period_index(pairing.end_time, pairing.max_gap)
-    end_slots = F.when(applies, F.array(end_slot, end_slot - 1)).otherwise(F.array(F.lit(0)))
+    end_slots = F.when(hot, F.array(end_slot, end_slot - 1)).otherwise(F.array(F.lit(0)))
     return (
-        starts.withColumn("_slot", F.when(applies, start_slot).otherwise(0)),
+        starts.withColumn("_slot", F.when(hot, start_slot).otherwise(0)),
         ends.withColumn("_slot", F.explode(end_slots)),
     )
 
@@ -168,5 +185,17 @@ def _join(
         condition &= end >= start
     for name, end_name in end_names.items():
         condition &= F.col(name) == F.col(end_name)
+    if not starts.isStreaming:
+        starts, ends = (_shuffled(side, pairing.key, routing) for side in (starts, ends))
     joined = starts.join(ends.withColumnsRenamed(end_names), condition, how)
     return joined.drop(*routing, *end_names.values())
+
+
+def _shuffled(events: DataFrame, key: str, routing: list[str]) -> DataFrame:
+    """Both sides grow with the data, so neither is broadcast.
+
+    Few rows of a hot key make many pairs, so Spark must not merge their small partitions either.
+    """
+    if routing:
+        events = events.repartition(shuffle_partitions(events.sparkSession), key, *routing)
+    return events.hint("merge")

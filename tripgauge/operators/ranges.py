@@ -1,7 +1,8 @@
-"""Counting the matches of a range join without forming them."""
+"""Summing over the matches of a range join without forming them."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,82 +15,88 @@ from tripgauge.functions.times import HOUR, micros
 
 _BLOCK_MICROS = micros(HOUR)
 _END_OF_TIME = 2**63 - 1
+_ONE = "_one"
 
 
-@dataclass(frozen=True, eq=False)
-class TimeRange:
-    """Epoch microseconds from ``first`` to ``last``, both included; ``None`` leaves an end open.
+@dataclass(frozen=True)
+class RangeSum:
+    """The sum of ``row_weight * event_weight`` over each row and the events in its time range.
 
-    A row matches nothing if one of its bounds is null or ``where`` is not true for it.
+    All four are names of integer columns. The range runs from the row's ``first`` to its ``last``
+    epoch microsecond, both included, and ``None`` leaves an end open. Without weights, the sum
+    counts the matches. A row with a null bound or weight matches nothing.
     """
 
-    first: Column | None = None
-    last: Column | None = None
-    where: Column | None = None
+    first: str | None = None
+    last: str | None = None
+    row_weight: str = _ONE
+    event_weight: str = _ONE
 
 
-def count_in_ranges(
+def sum_in_ranges(
     rows: DataFrame,
     events: DataFrame,
-    key: str,
+    keys: Sequence[str],
     event_time: str,
-    ranges: Mapping[str, TimeRange],
+    sums: Mapping[str, RangeSum],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``key`` and ``by`` group of rows, how many row-event combinations fall in each range.
+    """The named sums per ``keys`` and ``by`` group of rows. Rows meet the events of their key.
 
     A group without matches may be missing or have zeros. The work is linear even if all rows share
-    one key: the matches of a range are the key's events up to its end, less those before its
-    start, and both come from a running count. That count is kept per hour and carried forward.
+    one key: the events in a range are those up to its end less those before its start, and both
+    come from a running total. That total is kept per hour and carried forward.
     """
-    bounds = [bound for name in ranges for bound in _bounds(name, ranges)]
-    probes = rows.select(key, *by, F.inline(F.array(*bounds)))
-    points = events.select(key, F.unix_micros(event_time).alias("_at"), F.lit(1).alias("_events"))
+    weights = sorted({total.event_weight for total in sums.values()})
+    points = events.withColumns({_ONE: F.lit(1), "_at": F.unix_micros(event_time)})
     timeline = (
-        probes.unionByName(points, allowMissingColumns=True)
-        .where(all_present(key, "_at"))
-        .groupBy(key, *by, "_at")
-        .agg(*(F.sum(name).alias(name) for name in ("_events", *ranges)))
+        _range_edges(rows, [*keys, *by], sums)
+        .unionByName(points.select(*keys, "_at", *weights), allowMissingColumns=True)
+        .where(all_present(*keys, "_at"))
+        .groupBy(*keys, *by, "_at")
+        .agg(*(F.sum(name).alias(name) for name in (*weights, *sums)))
         .withColumn("_block", floor_div("_at", _BLOCK_MICROS))
     )
 
-    so_far_in_block = Window.partitionBy(key, "_block").orderBy("_at")
+    def running(window: Window) -> dict[str, Column]:
+        return {f"{name}_so_far": F.zeroifnull(F.sum(name).over(window)) for name in weights}
+
+    def times_running(column: str, total: RangeSum) -> Column:
+        return F.col(column) * F.col(f"{total.event_weight}_so_far")
+
     blocks = (
-        timeline.withColumn("_seen", F.zeroifnull(F.sum("_events").over(so_far_in_block)))
-        .groupBy(key, "_block", *by)
+        timeline.withColumns(running(Window.partitionBy(*keys, "_block").orderBy("_at")))
+        .groupBy(*keys, "_block", *by)
         .agg(
-            F.sum("_events").alias("_events"),
-            *(F.sum(name).alias(f"{name}_signs") for name in ranges),
-            *(F.sum(F.col(name) * F.col("_seen")).alias(name) for name in ranges),
+            *(F.sum(name).alias(name) for name in (*weights, *sums)),
+            *(F.sum(times_running(name, sums[name])).alias(f"{name}_inside") for name in sums),
         )
     )
-
-    earlier_blocks = (
-        Window.partitionBy(key).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
     totals = [
-        F.sum(F.col(name) + F.col(f"{name}_signs") * F.col("_carried")).alias(name)
-        for name in ranges
+        F.sum(F.col(f"{name}_inside") + times_running(name, sums[name])).alias(name) for name in sums
     ]
-    return (
-        blocks.withColumn("_carried", F.zeroifnull(F.sum("_events").over(earlier_blocks)))
-        .where(all_present(*ranges))
-        .groupBy(key, *by)
-        .agg(*totals)
-    )
+    return blocks.withColumns(running(earlier)).where(all_present(*sums)).groupBy(*keys, *by).agg(*totals)
 
 
-def _bounds(name: str, ranges: Mapping[str, TimeRange]) -> list[Column]:
-    """The times at which the running count is added to, or taken from, the total ``name``."""
-    span = ranges[name]
-    last = F.lit(_END_OF_TIME) if span.last is None else span.last
-    applies = F.lit(True) if span.where is None else span.where
+def _range_edges(rows: DataFrame, groups: Sequence[str], sums: Mapping[str, RangeSum]) -> DataFrame:
+    """The times at which each sum takes the running total, and with what signed weight."""
+    weights, edges = {}, defaultdict(list)
+    for name, total in sums.items():
+        last = total.last or "_end_of_time"
+        is_range = F.col(total.first or last) <= F.col(last)
+        weights[name] = F.zeroifnull(F.when(is_range, F.col(total.row_weight).cast("bigint")))
+        edges[last, +1].append(name)
+        if total.first:
+            edges[total.first, -1].append(name)
 
-    def bound(at: Column, sign: int) -> Column:
-        signs = [F.lit(sign if other == name else 0).alias(other) for other in ranges]
-        return F.struct(F.when(applies, at).alias("_at"), *signs)
+    def edge(bound: str, sign: int) -> Column:
+        at = F.col(bound) if sign > 0 else F.col(bound) - 1
+        signed = [(F.col(name) * (sign * (name in edges[bound, sign]))).alias(name) for name in sums]
+        return F.struct(at.alias("_at"), *signed)
 
-    if span.first is None:
-        return [bound(last, 1)]
-    applies &= span.first <= last
-    return [bound(last, 1), bound(span.first - 1, -1)]
+    return (
+        rows.withColumns({_ONE: F.lit(1), "_end_of_time": F.lit(_END_OF_TIME)})
+        .withColumns(weights)
+        .select(*groups, F.inline(F.array(*(edge(bound, sign) for bound, sign in edges))))
+    )

@@ -1,4 +1,7 @@
-"""Finding hot keys and spreading their rows over several tasks."""
+"""Finding hot keys and spreading their rows over several tasks.
+
+Which keys count as hot changes how the work is split, and never what it returns.
+"""
 
 from __future__ import annotations
 
@@ -12,57 +15,31 @@ from pyspark.sql import functions as F
 # How many lanes each hot key is split into, by the key as text. Every other key has one lane.
 Lanes = Mapping[str, int]
 
-HOT_SHARE = 0.005
-
-# A sketch that tracks this many values is off by less than 0.1% of the rows.
-_TRACKED_VALUES = 3000
-_SKETCH_GROUPS = 256
+MOST_HOT_KEYS = 1000
 
-
-def frequent_values(
-    df: DataFrame, column: str, min_share: float, by: Sequence[str] = ()
-) -> DataFrame:
-    """The values of ``column`` that hold about ``min_share`` or more of each ``by`` group.
-
-    Returns ``by``, the value, its ``estimate`` and the group's exact ``total``. Estimates are never
-    too low. Each task sends one fixed-size sketch, and the sketches are merged in two steps, so
-    the distinct values are never shuffled. Nulls are left out.
-    """
-    tracked = F.lit(_TRACKED_VALUES)
-    most_reported = F.lit(min(2 * math.ceil(1 / min_share), _TRACKED_VALUES))
-    sketches = (
-        df.where(F.col(column).isNotNull())
-        .withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy(*by, "_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .groupBy(*by)
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("total").alias("total"),
-        )
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
-    return (
-        sketches.select(*by, "total", F.inline(top))
-        .where(F.col("count") >= F.col("total") * min_share)
-        .select(*by, F.col("item").alias(column), F.col("count").alias("estimate"), "total")
-    )
+# Sizes are estimated from one key value in 500, so a key is hot from about 2,500 rows.
+_PROBED_SHARE = 1 / 500
+_HITS_PER_LANE = 4
 
 
 def find_lanes(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[dict[str, int]]:
-    """Per input, lanes for its hot keys: one with a third of the rows gets ``tasks`` of them.
+    """Per input, up to ``tasks`` lanes for each key with thousands of rows or more.
 
-    At most a few hundred keys can reach ``HOT_SHARE``, so the result is small for any input.
+    Only the key column is read, and only the ``MOST_HOT_KEYS`` largest keys are returned.
     """
-    numbered = [df.select(F.lit(number).alias("_input"), key) for number, df in enumerate(inputs)]
-    hot = frequent_values(reduce(DataFrame.union, numbered), key, HOT_SHARE, by=["_input"])
-    count = F.least(F.ceil(3 * tasks * F.col("estimate") / F.col("total")), F.lit(tasks))
+    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
+    largest = (
+        reduce(DataFrame.union, numbered)
+        .dropna()
+        .sample(_PROBED_SHARE, seed=0)
+        .groupBy("input", F.col(key).cast("string"))
+        .agg(F.count("*").alias("hits"))
+        .where(F.col("hits") > _HITS_PER_LANE)
+        .orderBy(F.desc("hits"))
+    )
     lanes = [{} for _ in inputs]
-    for row in hot.where(count > 1).select("_input", F.col(key).cast("string"), count).collect():
-        lanes[row[0]][row[1]] = row[2]
+    for number, value, hits in largest.take(MOST_HOT_KEYS):
+        lanes[number][value] = min(math.ceil(hits / _HITS_PER_LANE), tasks)
     return lanes
 
 
@@ -82,11 +59,6 @@ def every_lane(key: str, lanes: Lanes) -> Column:
     return F.explode(F.sequence(F.lit(0), _lane_count(key, lanes) - 1))
 
 
-def _lane_count(key: str, lanes: Lanes) -> Column:
-    counts = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry))
-    return F.when(is_hot(key, lanes), counts[F.col(key).cast("string")]).otherwise(1)
-
-
 def collapse_copies(df: DataFrame, count_as: str) -> DataFrame:
     """Distinct rows with their number of copies. Copies are merged before they are shuffled."""
     return df.groupBy(*df.columns).agg(F.count("*").alias(count_as))
@@ -103,3 +75,8 @@ def drop_repeats(stream: DataFrame, key: str, lanes: Lanes) -> DataFrame:
         thinned = hot.withColumn("_lane", own_lane(hot, key, lanes)).dropDuplicates().drop("_lane")
         stream = stream.where(~is_hot(key, lanes)).unionByName(thinned)
     return stream.dropDuplicates()
+
+
+def _lane_count(key: str, lanes: Lanes) -> Column:
+    counts = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry))
+    return F.when(is_hot(key, lanes), counts[F.col(key).cast("string")]).otherwise(1)

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.estimates import mean_error
-from tripgauge.functions.times import EPOCH, MICROSECOND, micros, utc_date
 from tripgauge.operators.pairing import pair_events
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import (
@@ -18,25 +14,18 @@ from tripgauge.plans.rides import (
     UNCONVERTED,
     WINDOW_KEY,
     apply_steps,
-    bias_windows,
-    latest_bias,
     listed_pairs,
     score_pairs,
-    scored_arrivals,
-    scored_rides,
     scoring_steps,
 )
-from tripgauge.tables.catalog import register_features
-from tripgauge.tables.merge import upsert
+from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, scored_totals
 from tripgauge.tables.table import VersionedTable
 from tripgauge.tables.warehouse import Warehouse
 
-DEFAULT_FIRST_LOAD = datetime(2025, 3, 10, tzinfo=UTC)
-
 
 def latest_bias_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's latest estimate bias in minutes, counting windows that are still open too."""
-    return latest_bias(scored_rides(RideInputs(spark, data_dir)))
+    return latest_bias(scored_totals(RideInputs(spark, data_dir)))
 
 
 def ride_errors_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +38,7 @@ def ride_errors_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_windows(inputs: RideInputs, warehouse: Warehouse) -> VersionedTable:
     """Replace the table of all bias windows with one computed from the whole history."""
     table = VersionedTable(warehouse, "window_bias_history", BIAS_DESCRIPTION, SILVER)
-    table.publish(bias_windows(scored_rides(inputs)).select(*WINDOW_KEY, "rides", "bias"))
+    table.publish(bias_windows(scored_totals(inputs)).select(*WINDOW_KEY, "rides", "bias"))
     return table
 
 
@@ -76,60 +65,4 @@ def deduplicated_window_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = first_landed(inputs.starts.read(), "start_ts", "estimate_mins", "city")
     ends = first_landed(inputs.ends.read(), "end_ts")
     rides = score_pairs(pair_events(starts, ends, RIDE_PAIRING))
-    return bias_windows(rides).select(*WINDOW_KEY, "rides", "bias")
-
-
-def merge_landed_rides(inputs: RideInputs, table: VersionedTable, until: datetime) -> None:
-    """Add to the stored windows the pairs that landed since the last merge and before ``until``.
-
-    That instant is the table's version, so it is saved in the same step as the rows and no ride is
-    ever added twice. Only the days with a touched window are rewritten.
-    """
-    version = micros(until - EPOCH)
-    is_new = F.lit(True) if table.version is None else F.unix_micros("landed_ts") >= table.version
-    starts, ends = (raw.read().where(F.col("landed_ts") < until) for raw in (inputs.starts, inputs.ends))
-    changes = bias_windows(scored_arrivals(starts, ends, is_new).where("arrival")).withColumns(
-        {"inserted_at": F.lit(until), "updated_at": F.lit(until), "window_date": utc_date("window_end")}
-    )
-    combined = [
-        F.sum("rides").alias("rides"),
-        F.sum("error_sum").alias("error_sum"),
-        mean_error(F.sum("error_sum"), F.sum("rides")).alias("bias"),
-        F.min("inserted_at").alias("inserted_at"),
-        F.max("updated_at").alias("updated_at"),
-    ]
-    upsert(table, changes, WINDOW_KEY, combined, version)
-
-
-def window_bias_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_load: datetime = DEFAULT_FIRST_LOAD,
-) -> DataFrame:
-    """Merge new and late rides into a stored feature table, correcting the windows they touch.
-
-    The table starts with the rides that landed before ``first_load``. ``change_kind`` tells what
-    the later ones did to each window.
-    """
-    inputs = RideInputs(spark, data_dir)
-    table = VersionedTable(
-        inputs.warehouse(output_dir), "window_bias_merged", BIAS_DESCRIPTION, SILVER, "window_date"
-    )
-    merge_landed_rides(inputs, table, first_load)
-    if (last_landing := _last_landing(inputs)) is not None:
-        merge_landed_rides(inputs, table, last_landing + MICROSECOND)
-    register_features(spark, table.name, WINDOW_KEY, BIAS_DESCRIPTION)
-
-    change_kind = (
-        F.when(F.col("inserted_at") > first_load, "inserted")
-        .when(F.col("updated_at") > first_load, "updated")
-        .otherwise("unchanged")
-    )
-    return table.read().select(*WINDOW_KEY, "rides", "bias", change_kind.alias("change_kind"))
-
-
-def _last_landing(inputs: RideInputs) -> datetime | None:
-    starts, ends = (raw.read().select("landed_ts") for raw in (inputs.starts, inputs.ends))
-    latest = starts.union(ends).agg(F.max(F.unix_micros("landed_ts"))).first()[0]
-    return None if latest is None else EPOCH + latest * MICROSECOND
+    return bias_windows(as_totals(rides)).select(*WINDOW_KEY, "rides", "bias")

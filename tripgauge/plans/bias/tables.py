@@ -16,11 +16,11 @@ from tripgauge.plans.rides import (
     SILVER,
     WINDOW_KEY,
     apply_steps,
-    bias_windows,
     pair_streams,
     scoring_steps,
     window_rule,
 )
+from tripgauge.plans.totals import as_totals, bias_windows
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import TableQuery, append_to_table, finish, replace_table
 from tripgauge.tables.table import StreamTable, Table, VersionedTable
@@ -98,7 +98,8 @@ class BiasTables:
         return append_to_table(rows, self[name], every)
 
     def _closed_windows(self) -> DataFrame:
-        windows = bias_windows(self["errors"].stream(), self._unit_seconds, self._delay)
+        totals = as_totals(self["errors"].stream(), self._unit_seconds)
+        windows = bias_windows(totals, self._unit_seconds, self._delay)
         return expect(windows.select(*WINDOW_KEY, "rides", "bias"), window_rule())
 
     def _rides_for(self, name: str) -> DataFrame:

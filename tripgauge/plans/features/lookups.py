@@ -12,24 +12,17 @@ from tripgauge.operators.running import asof_join
 from tripgauge.operators.windows import at_every_period
 from tripgauge.plans.feeds.ingest import STARTS
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs
-from tripgauge.plans.rides import (
-    GOLD,
-    WINDOW_KEY,
-    bias_windows,
-    latest_bias,
-    ride_count,
-    ride_sum,
-    scored_rides,
-)
+from tripgauge.plans.rides import GOLD, WINDOW_KEY, ride_count, ride_sum, scored_rides
+from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, scored_totals
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 SERIES_STEP = 5 * MINUTE
 
 
-def with_bias_as_of(rows: DataFrame, rides: DataFrame, time: str) -> DataFrame:
+def with_bias_as_of(rows: DataFrame, totals: DataFrame, time: str) -> DataFrame:
     """Add ``window_end`` and ``bias`` of the city's newest window at or before ``time``."""
-    windows = bias_windows(rides).select(*WINDOW_KEY, "bias")
+    windows = bias_windows(totals).select(*WINDOW_KEY, "bias")
     return asof_join(rows, windows, ["city"], time, "window_end", MINUTE)
 
 
@@ -40,7 +33,7 @@ def bias_at_ride_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = RideInputs(spark, data_dir)
     starts = inputs.starts.read().select(*START_COLUMNS)
-    return with_bias_as_of(starts, scored_rides(inputs), "start_ts")
+    return with_bias_as_of(starts, scored_totals(inputs), "start_ts")
 
 
 def dense_bias_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +53,7 @@ def dense_bias_series(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = range(0) if first is None else range(first, last + 1)
     grid = at_every_period(inputs.cities.read().select("city"), periods, SERIES_STEP, "as_of")
     age = period_index("as_of", MINUTE) - period_index("window_end", MINUTE)
-    series = with_bias_as_of(grid, scored_rides(inputs), "as_of")
+    series = with_bias_as_of(grid, scored_totals(inputs), "as_of")
     return series.select("city", "as_of", "bias", age.alias("age_mins"))
 
 
@@ -70,7 +63,7 @@ def bias_correction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     A ride is corrected by the window that ended in the minute of its start, if there is one.
     """
     rides = scored_rides(RideInputs(spark, data_dir))
-    windows = bias_windows(rides).select(*WINDOW_KEY, "bias")
+    windows = bias_windows(as_totals(rides)).select(*WINDOW_KEY, "bias")
     error = F.col("error_mins")
     return (
         rides.withColumn("window_end", floor_time("start_ts", MINUTE))
@@ -95,7 +88,7 @@ def stream_corrected_estimates(
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
     served = VersionedTable(warehouse, "served_bias", "The bias that corrects new estimates", GOLD)
-    served.publish(latest_bias(scored_rides(inputs)))
+    served.publish(latest_bias(scored_totals(inputs)))
 
     starts = flatten(STARTS.parse(inputs.start_messages.stream()), "record", "sequence_no")
     corrected_mins = F.col("estimate_mins") - F.zeroifnull("bias")

@@ -13,13 +13,8 @@ from tripgauge.operators.keys import key_violations
 from tripgauge.operators.running import max_before
 from tripgauge.plans.bias.batch import backfill_windows
 from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import (
-    BIAS_DESCRIPTION,
-    BIAS_WINDOW,
-    WINDOW_KEY,
-    bias_windows,
-    scored_rides,
-)
+from tripgauge.plans.rides import BIAS_DESCRIPTION, BIAS_WINDOW, WINDOW_KEY
+from tripgauge.plans.totals import bias_windows, scored_totals
 from tripgauge.session import materialize, report_frame
 from tripgauge.tables.catalog import (
     FEATURE_DESCRIPTION_PROPERTY,
@@ -55,7 +50,7 @@ def feature_key_violations(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = TIME_ONLY_KEY
 ) -> DataFrame:
     """List the key values that several bias windows share, with the range a lookup could return."""
-    windows = bias_windows(scored_rides(RideInputs(spark, data_dir)))
+    windows = bias_windows(scored_totals(RideInputs(spark, data_dir)))
     spread = F.min("bias").alias("min_bias"), F.max("bias").alias("max_bias")
     return key_violations(windows, keys, *spread)
 
@@ -68,7 +63,7 @@ def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = RideInputs(spark, data_dir)
     ended = period_index("end_ts", MINUTE).alias("minute")
-    active = materialize(scored_rides(inputs).select("city", ended).distinct())
+    active = materialize(scored_totals(inputs).select("city", ended).distinct())
     now = F.lit(active.agg(F.max("minute")).first()[0]).cast("bigint")
 
     minute = F.col("minute")

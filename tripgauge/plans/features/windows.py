@@ -17,6 +17,7 @@ from tripgauge.plans.rides import (
     ride_sum,
     scored_rides,
 )
+from tripgauge.plans.totals import scored_totals
 from tripgauge.tables.catalog import register_features
 from tripgauge.tables.table import VersionedTable
 
@@ -31,8 +32,8 @@ def multi_horizon_bias(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs = RideInputs(spark, data_dir)
     lengths = {str(minutes): minutes * MINUTE for minutes in HORIZONS_MINS}
-    values = {"rides": F.col("copies"), "errors": F.col("copies") * F.col("error_s")}
-    sums = trailing_sums(scored_rides(inputs), ["city"], "end_ts", HORIZON_SLIDE, lengths, values)
+    values = {"rides": F.col("rides"), "errors": F.col("error_sum")}
+    sums = trailing_sums(scored_totals(inputs), ["city"], "end_ts", HORIZON_SLIDE, lengths, values)
     features = []
     for label in lengths:
         bias = mean_error(f"errors_{label}", f"rides_{label}")

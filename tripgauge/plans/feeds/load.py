@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgauge.functions.times import HOUR, floor_time
-from tripgauge.operators.skew import frequent_values
+from tripgauge.operators.frequent import frequent_values
 from tripgauge.plans.feeds.ingest import over_both_feeds
 from tripgauge.plans.inputs import RideInputs
 

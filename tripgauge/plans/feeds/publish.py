@@ -31,7 +31,7 @@ def publish_ride_starts(
 ) -> DataFrame:
     """Publish every raw ride start as one keyed JSON message, to ``feed`` or else to files."""
     inputs = RideInputs(spark, data_dir)
-    starts = inputs.starts.stream().select(STARTS.schema.names)
+    starts = inputs.starts.on_all_cores().stream().select(STARTS.schema.names)
     return _publish_and_read(starts, inputs.warehouse(output_dir).root / "start_feed", feed)
 
 
@@ -40,7 +40,7 @@ def publish_ride_ends(
 ) -> DataFrame:
     """Publish every raw ride end as one keyed JSON message whose ride id is text."""
     inputs = RideInputs(spark, data_dir)
-    ends = inputs.ends.stream().select("end_ts", F.col("ride_id").cast("string"))
+    ends = inputs.ends.on_all_cores().stream().select("end_ts", F.col("ride_id").cast("string"))
     return _publish_and_read(ends, inputs.warehouse(output_dir).root / "end_feed", feed)
 
 
@@ -54,7 +54,7 @@ def publish_with_custom_writer(
     inputs = RideInputs(spark, data_dir)
     folder = inputs.warehouse(output_dir).root / "written_starts"
     outbox = (folder / "messages").make_folder()
-    rows = inputs.starts.stream().select(encode_json(*STARTS.schema.names).alias("payload"))
+    rows = inputs.starts.on_all_cores().stream().select(encode_json(*STARTS.schema.names).alias("payload"))
     publish_with(rows, FolderWriter(outbox.path, key), folder / "checkpoint").awaitTermination()
 
     written = spark.read.json(outbox.path, FolderWriter.SCHEMA)

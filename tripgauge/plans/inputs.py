@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.times import DAY, period_index
-from tripgauge.sources.feeds import Feed
+from tripgauge.sources.feeds import ENVELOPE_SCHEMA
 from tripgauge.sources.files import FileSource, Source
 from tripgauge.sources.replay import Replay
 from tripgauge.storage import Location
@@ -32,24 +32,24 @@ class RideInputs:
         self._folder = Location(spark, data_dir)
 
     @property
-    def starts(self) -> Source:
+    def starts(self) -> FileSource:
         """Landed start events, with the time at which each was appended."""
         return FileSource(self._table("ride_starts"), f"{START_SCHEMA}, landed_ts timestamp")
 
     @property
-    def ends(self) -> Source:
+    def ends(self) -> FileSource:
         return FileSource(self._table("ride_ends"), f"{END_SCHEMA}, landed_ts timestamp")
 
     @property
-    def start_messages(self) -> Feed:
-        return Feed.files(self._table("start_messages"))
+    def start_messages(self) -> FileSource:
+        return FileSource(self._table("start_messages"), ENVELOPE_SCHEMA).on_all_cores()
 
     @property
-    def end_messages(self) -> Feed:
-        return Feed.files(self._table("end_messages"))
+    def end_messages(self) -> FileSource:
+        return FileSource(self._table("end_messages"), ENVELOPE_SCHEMA).on_all_cores()
 
     @property
-    def cities(self) -> Source:
+    def cities(self) -> FileSource:
         return FileSource(self._table("cities"), CITY_SCHEMA)
 
     def warehouse(self, output_dir: str | None = None) -> Warehouse:

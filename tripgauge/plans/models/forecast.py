@@ -12,14 +12,8 @@ from tripgauge.operators.effects import fit_two_way_effects
 from tripgauge.operators.windows import trailing_sums
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.models.fitting import DEFAULT_CUTOFF, fit_linear, shrunken_mean
-from tripgauge.plans.rides import (
-    BIAS_WINDOW,
-    WINDOW_KEY,
-    ride_bias,
-    ride_count,
-    scored_rides,
-    with_local_hour,
-)
+from tripgauge.plans.rides import BIAS_WINDOW, WINDOW_KEY, with_local_hour
+from tripgauge.plans.totals import scored_totals, total_bias
 from tripgauge.session import materialize
 
 _STEP = BIAS_WINDOW.length
@@ -36,9 +30,9 @@ def bias_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT
     """
     inputs = RideInputs(spark, data_dir)
     halves = (
-        scored_rides(inputs)
+        scored_totals(inputs)
         .groupBy("city", floor_time("end_ts", _STEP).alias("window_start"))
-        .agg(ride_count().alias("rides"), ride_bias().alias("bias"))
+        .agg(F.sum("rides").alias("rides"), total_bias().alias("bias"))
         .withColumn("window_end", shifted("window_start", _STEP))
     )
     windows = materialize(with_local_hour(halves, inputs.cities.read(), "window_start"))

@@ -10,24 +10,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.estimates import SECONDS_PER_MINUTE, error_seconds
+from tripgauge.functions.estimates import error_seconds
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.times import MINUTE, epoch_seconds, first_micro_of, micros
+from tripgauge.functions.times import MINUTE, micros
 from tripgauge.operators.pairing import weighted_pairs
-from tripgauge.operators.ranges import TimeRange, count_in_ranges
+from tripgauge.operators.ranges import RangeSum, sum_in_ranges
 from tripgauge.operators.skew import collapse_copies
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.plans.rides import (
-    LARGEST_ERROR,
     RIDE_PAIRING,
     apply_steps,
     compute_steps,
     ride_bias,
     ride_count,
     scoring_steps,
+    with_end_ranges,
 )
 from tripgauge.session import materialize
 
@@ -39,20 +39,14 @@ def pairs_by_rule(starts: DataFrame, ends: DataFrame) -> DataFrame:
 
     Every rule narrows the range of times in which an end must lie for a given start.
     """
-    complete = all_present(*START_COLUMNS)
-    due = epoch_seconds("start_ts") + F.col("estimate_mins").cast("bigint") * SECONDS_PER_MINUTE
-    tolerance = LARGEST_ERROR * SECONDS_PER_MINUTE
+    starts = with_end_ranges(starts).withColumn("complete", all_present(*START_COLUMNS).cast("int"))
     ranges = {
-        "pairs": TimeRange(last=_deadline()),
-        "null_columns": TimeRange(last=_deadline(), where=complete),
-        "timestamps_in_order": TimeRange(_next_second(), _deadline(), complete),
-        "reasonable_difference": TimeRange(
-            F.greatest(_next_second(), first_micro_of(due - tolerance)),
-            F.least(_deadline(), first_micro_of(due + tolerance + 1) - 1),
-            complete,
-        ),
+        "pairs": RangeSum(last="deadline"),
+        "null_columns": RangeSum(last="deadline", row_weight="complete"),
+        "timestamps_in_order": RangeSum("next_second", "deadline", row_weight="complete"),
+        "reasonable_difference": RangeSum("first_scored", "last_scored", row_weight="complete"),
     }
-    counts = count_in_ranges(starts, ends, "ride_id", "end_ts", ranges)
+    counts = sum_in_ranges(starts, ends, ["ride_id"], "end_ts", ranges)
     return counts.withColumn("valid_ride_length", F.col("timestamps_in_order"))
 
 
@@ -107,7 +101,8 @@ def repeated_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.greatest("start_rows", "end_rows") > 1)
     )
     starts, ends = (events.join(repeated, "ride_id", "left_semi") for events in (starts, ends))
-    pairs = count_in_ranges(starts, ends, "ride_id", "end_ts", {"pairs": TimeRange(last=_deadline())})
+    in_time = {"pairs": RangeSum(last="deadline")}
+    pairs = sum_in_ranges(with_end_ranges(starts), ends, ["ride_id"], "end_ts", in_time)
     return repeated.join(pairs, "ride_id", "left").select(
         *repeated.columns,
         (F.greatest("distinct_starts", "distinct_ends") > 1).alias("conflicting"),
@@ -127,9 +122,9 @@ def join_bound_sweep(
     ends = inputs.ends.read().select(*END_COLUMNS)
     bound = F.explode(F.lit(list(bounds_mins))).alias("bound_mins")
 
-    unbounded = {"candidates": TimeRange(first=_next_second())}
+    unbounded = {"candidates": RangeSum(first="next_second")}
     candidates = (
-        count_in_ranges(starts, ends, "ride_id", "end_ts", unbounded, by=["city"])
+        sum_in_ranges(with_end_ranges(starts), ends, ["ride_id"], "end_ts", unbounded, by=["city"])
         .groupBy("city")
         .agg(F.sum("candidates").alias("candidates"))
         .select("city", bound, "candidates")
@@ -158,11 +153,3 @@ def _events(starts: DataFrame, ends: DataFrame) -> DataFrame:
     starts = starts.select(*START_COLUMNS, F.lit(True).alias("is_start"))
     ends = ends.select(*END_COLUMNS, F.lit(True).alias("is_end"))
     return starts.unionByName(ends, allowMissingColumns=True).where(all_present("ride_id"))
-
-
-def _next_second() -> Column:
-    return first_micro_of(epoch_seconds("start_ts") + 1)
-
-
-def _deadline() -> Column:
-    return F.unix_micros("start_ts") + micros(RIDE_PAIRING.max_gap)

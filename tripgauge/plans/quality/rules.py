@@ -17,14 +17,13 @@ from tripgauge.plans.rides import (
     RIDE_PAIRING,
     SILVER,
     apply_steps,
-    bias_windows,
     compute_steps,
     listed_pairs,
     pair_streams,
-    scored_rides,
     scoring_steps,
     window_rule,
 )
+from tripgauge.plans.totals import bias_windows, scored_totals
 from tripgauge.session import cached
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_table
@@ -52,7 +51,7 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     per_ride = pairs_by_rule(inputs.starts.read(), inputs.ends.read())
     drops = per_ride.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    return drops.unionByName(count_rules(bias_windows(scored_rides(inputs)), [window_rule()]))
+    return drops.unionByName(count_rules(bias_windows(scored_totals(inputs)), [window_rule()]))
 
 
 def refresh_with_rule_log(

@@ -9,14 +9,8 @@ from tripgauge.functions.estimates import SECONDS_PER_MINUTE, mean_error
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import local_hour, utc_date
 from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import (
-    bias_windows,
-    error_histogram,
-    ride_bias,
-    ride_count,
-    ride_sum,
-    scored_rides,
-)
+from tripgauge.plans.rides import error_histogram, ride_bias, ride_count, ride_sum, scored_rides
+from tripgauge.plans.totals import bias_windows, scored_totals
 
 NO_MARKET = "unassigned"
 
@@ -79,7 +73,7 @@ def top_biased_cities(spark: SparkSession, data_dir: str, places: int = 3) -> Da
 
     Ties go to the city with more rides, then to the first by name.
     """
-    windows = bias_windows(scored_rides(RideInputs(spark, data_dir)))
+    windows = bias_windows(scored_totals(RideInputs(spark, data_dir)))
     ranking = Window.partitionBy("window_end").orderBy(F.abs("bias").desc(), F.desc("rides"), "city")
     ranked = windows.withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places).select("window_end", "place", "city", "rides", "bias")

@@ -1,4 +1,4 @@
-"""What makes a scored ride and a bias window. Every other job builds on these definitions.
+"""What makes a pair and a scored ride. Every other job builds on these definitions.
 
 A start and an end with the same id form a *pair* if the end comes within an hour. A pair that
 passes the four drop rules is a *scored ride*, whose *error* is its estimate less its real length.
@@ -23,18 +23,19 @@ from tripgauge.functions.estimates import (
     mean_error,
 )
 from tripgauge.functions.predicates import all_present, in_order, positive, within
-from tripgauge.functions.times import HOUR, MINUTE, SECOND, epoch_seconds, local_hour, period_index
-from tripgauge.operators.pairing import HotKeys, Pairing, find_hot_keys, pair_events, weighted_pairs
-from tripgauge.operators.quality import WARN, Rule, expect
-from tripgauge.operators.windows import (
-    NO_DELAY,
-    Measure,
-    SlidingWindow,
-    latest_by,
-    sliding_aggregate,
+from tripgauge.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    epoch_seconds,
+    first_micro_of,
+    local_hour,
+    micros,
 )
+from tripgauge.operators.pairing import HotKeys, Pairing, pair_events, weighted_pairs
+from tripgauge.operators.quality import WARN, Rule, expect
+from tripgauge.operators.windows import SlidingWindow
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
-from tripgauge.session import shuffle_partitions
 from tripgauge.sources.files import Source
 from tripgauge.tables.table import Table
 
@@ -126,17 +127,17 @@ def compute_steps(rides: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return rides
 
 
-def score_pairs(pairs: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
-    """The pairs that pass all rules, with their error in whole seconds as ``error_s``."""
-    scored = apply_steps(pairs, scoring_steps(unit_seconds))
-    return scored.withColumn("error_s", error_seconds("estimate_mins", "duration_s", unit_seconds))
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs that pass all rules, with their error also in whole seconds as ``error_s``."""
+    scored = apply_steps(pairs, scoring_steps())
+    return scored.withColumn("error_s", error_seconds("estimate_mins", "duration_s"))
 
 
-def scored_rides(inputs: RideInputs, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
-    """The distinct scored rides of the raw tables. Each row stands for ``copies`` rides."""
+def scored_rides(inputs: RideInputs) -> DataFrame:
+    """The scored rides of the raw tables, to aggregate. Each row stands for ``copies`` rides."""
     starts = inputs.starts.read().select(*START_COLUMNS)
     ends = inputs.ends.read().select(*END_COLUMNS)
-    return score_pairs(weighted_pairs(starts, ends, RIDE_PAIRING), unit_seconds)
+    return score_pairs(weighted_pairs(starts, ends, RIDE_PAIRING))
 
 
 def scored_arrivals(starts: DataFrame, ends: DataFrame, arrival: Column) -> DataFrame:
@@ -180,35 +181,33 @@ def with_local_hour(rows: DataFrame, cities: DataFrame, time: str) -> DataFrame:
     return placed.select(*rows.columns, hour.alias("local_hour"))
 
 
-def bias_windows(
-    rides: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE, delay: timedelta = NO_DELAY
-) -> DataFrame:
-    """``rides``, their ``error_sum`` and their ``bias`` per ``city`` and ``window_end``.
-
-    Takes scored rides as a batch or a stream, with or without ``copies``.
-    """
-    if "copies" not in rides.columns:
-        rides = rides.withColumn("copies", F.lit(1))
-    error = error_seconds("estimate_mins", "duration_s", unit_seconds)
-    measures = {"rides": Measure(ride_count()), "error_sum": Measure(ride_sum(error))}
-    windows = sliding_aggregate(rides, ["city"], "end_ts", BIAS_WINDOW, measures, delay=delay)
-    return windows.withColumn("bias", mean_error("error_sum", "rides", unit_seconds))
-
-
-def latest_bias(rides: DataFrame) -> DataFrame:
-    """Each city's ``bias`` in its newest window, from a batch of scored rides.
+def with_end_ranges(starts: DataFrame) -> DataFrame:
+    """The rules restated as the epoch microseconds between which an end must lie for each start.
 
-    That window holds just the rides of the city's last active minute, so no window is formed.
+    It pairs up to the ``deadline``, has a positive length from the ``next_second``, and is scored
+    from ``first_scored`` to ``last_scored``. An end in the second ``due_epoch`` has no error.
     """
-    minutes = rides.groupBy("city", period_index("end_ts", BIAS_WINDOW.slide).alias("minute"))
-    return latest_by(minutes.agg(ride_bias().alias("bias")), ["city"], ["bias"], "minute")
+    started = epoch_seconds("start_ts")
+    due, tolerance = F.col("due_epoch"), LARGEST_ERROR * SECONDS_PER_MINUTE
+    return starts.withColumns(
+        {
+            "deadline": F.unix_micros("start_ts") + micros(RIDE_PAIRING.max_gap),
+            "next_second": first_micro_of(started + 1),
+            "due_epoch": started + F.col("estimate_mins").cast("bigint") * SECONDS_PER_MINUTE,
+        }
+    ).withColumns(
+        {
+            "first_scored": F.greatest("next_second", first_micro_of(due - tolerance)),
+            "last_scored": F.least("deadline", first_micro_of(due + tolerance + 1) - 1),
+        }
+    )
 
 
 def listed_pairs(inputs: RideInputs, ordered: bool) -> DataFrame:
     """One row per pair of the raw tables, for batch jobs that must list them one by one."""
     starts = inputs.starts.read().select(*START_COLUMNS)
     ends = inputs.ends.read().select(*END_COLUMNS)
-    hot = find_hot_keys(starts, ends, RIDE_PAIRING.key, shuffle_partitions(starts.sparkSession))
+    hot = HotKeys.find(starts, ends, RIDE_PAIRING.key)
     pairs = pair_events(starts, ends, RIDE_PAIRING, ordered=ordered, hot_keys=hot)
     return pairs.select(*PAIR_COLUMNS)
 
@@ -218,7 +217,7 @@ def hot_ride_ids(starts: Source, ends: Source, target: Table) -> HotKeys:
 
     def find() -> dict:
         tasks = target.warehouse.state.partitions
-        return asdict(find_hot_keys(starts.read(), ends.read(), RIDE_PAIRING.key, tasks))
+        return asdict(HotKeys.find(starts.read(), ends.read(), RIDE_PAIRING.key, tasks))
 
     return HotKeys(**target.setting("hot_ride_ids", find))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tripgauge.storage import Location
 
+_SMALLEST_SPLIT_FILE = 16 * 2**20
+
 
 class Source(Protocol):
     def read(self) -> DataFrame:
@@ -25,13 +27,24 @@ class FileSource:
     location: Location
     schema: str
     file_format: str = "parquet"
+    tasks: int | None = None
 
     def read(self) -> DataFrame:
-        return self.location.spark.read.load(self.location.path, self.file_format, self.schema)
+        reader = self.location.spark.read
+        return self._dealt(reader.load(self.location.path, self.file_format, self.schema))
 
     def stream(self) -> DataFrame:
         reader = self.location.spark.readStream
-        return reader.load(streamable_path(self.location), self.file_format, self.schema)
+        return self._dealt(reader.load(streamable_path(self.location), self.file_format, self.schema))
+
+    def on_all_cores(self) -> FileSource:
+        """For costly work per row: deal out the rows of a file that is too small to be split."""
+        if self.location.is_file() and self.location.size() < _SMALLEST_SPLIT_FILE:
+            return replace(self, tasks=self.location.spark.sparkContext.defaultParallelism)
+        return self
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks) if self.tasks else rows
 
 
 def streamable_path(location: Location) -> str:
