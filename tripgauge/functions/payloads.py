@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgauge.functions.columns import ColumnOrName, as_column, evaluated_once
-from tripgauge.functions.times import TIME_FORMAT, parse_instant
+from tripgauge.functions.times import TIME_FORMAT
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_QUOTED_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-
 
 def pack_map(*columns: str) -> Column:
     """A map from each column's name to its value as text."""
@@ -30,8 +25,11 @@ def encode_json(*columns: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns), _WRITE_OPTIONS)
 
 
-def _parse_whole(text: Column, schema: T.DataType) -> Column:
-    """``text`` as one JSON value, or null if it is anything more or less.
+def parse_json(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
+    """``text`` as one JSON object, or null if it is anything more or less.
+
+    A field of another type is null, so ``7.0`` and ``"7"`` are no integers. Only a string field
+    takes any value, as it was written.
 
     ``from_json`` stops at the end of the first value. Parsing the text as the first of two array
     elements makes it read on, so trailing text is noticed.
@@ -41,73 +39,30 @@ def _parse_whole(text: Column, schema: T.DataType) -> Column:
     return evaluated_once(parsed, lambda elements: F.when(F.size(elements) == 2, elements[0]))
 
 
-def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """The named top-level fields as variants, or null if ``text`` is not one JSON object.
-
-    Variants remember how a value was written, so ``7``, ``7.0`` and ``"7"`` stay distinct.
-    """
-    schema = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
-    return _parse_whole(as_column(text), schema)
-
+def parse_digits(text: ColumnOrName, data_type: T.IntegralType) -> Column:
+    """ASCII digits with an optional sign and outer spaces as an integer, if they fit; else null."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast(data_type))
 
-def has_value(field: Column) -> Column:
-    """The field is present and not JSON null."""
-    return field.isNotNull() & ~F.is_variant_null(field)
 
+def marked_fields(text: ColumnOrName) -> Column:
+    """A JSON object's top-level values by name, for ``json_type``; null if it is no object.
 
-def is_quoted(field: Column) -> Column:
-    return F.schema_of_variant(field) == "STRING"
-
-
-def typed_value(field: Column, data_type: T.DataType, quoted_integers: bool = False) -> Column:
-    """The field's value if it was written as ``data_type`` and fits it, otherwise null.
-
-    With ``quoted_integers``, an integer may also be written as a string of digits.
+    A space is put after every quote that follows a colon. That marks the string values, changes no
+    name and keeps valid JSON valid.
     """
-    written_as = F.schema_of_variant(field)
-    text = F.when(is_quoted(field), field.cast("string"))
-    match data_type:
-        case T.StringType():
-            return text
-        case T.TimestampType():
-            return evaluated_once(text, parse_instant)
-        case T.IntegralType():
-            number = F.when(written_as == "BIGINT", field.try_cast(data_type))
-            if quoted_integers:
-                return number.when(text.rlike(_QUOTED_INTEGER), text.try_cast(data_type))
-            return number
-        case T.FractionalType():
-            return F.when(written_as.rlike("^(BIGINT|DECIMAL|DOUBLE)"), field.try_cast(data_type))
-        case T.BooleanType():
-            return F.when(written_as == "BOOLEAN", field.try_cast(data_type))
-        case _:
-            return field.try_cast(data_type)
-
-
-def field_types(text: ColumnOrName) -> Column:
-    """The ``field_name`` and ``json_type`` of each top-level field, or null if it is no object.
-
-    A quote is put at the front of every string before parsing, so that the first character of a
-    value tells its type. Unlike variants, this also reads objects that repeat a name; the first
-    use of a name counts.
-    """
-    marked = F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1')
-    fields = _parse_whole(marked, T.MapType(T.StringType(), T.StringType()))
-
-    def describe(name: Column, value: Column) -> Column:
-        first = F.substring(value, 1, 1)
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(first == '"', "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-
-    def describe_all(parsed: Column) -> Column:
-        names = F.array_distinct(F.map_keys(parsed))
-        return F.transform(names, lambda name: describe(name, parsed[name]))
-
-    return evaluated_once(fields, describe_all)
+    marked = F.regexp_replace(text, r':\s*+"', "$0 ")
+    return parse_json(marked, T.MapType(T.StringType(), T.StringType()))
+
+
+def json_type(marked_value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )

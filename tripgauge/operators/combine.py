@@ -1,0 +1,30 @@
+"""Reducing rows inside their task, for streams, where Spark's own aggregates always keep state."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# Arrow batches hold 10,000 rows, so a task has about a million in memory at a time.
+_BATCHES_AT_ONCE = 100
+
+
+def combine_in_tasks(df: DataFrame, keys: Sequence[str], merges: Mapping[str, str]) -> DataFrame:
+    """Merge rows with equal ``keys`` that lie in one task, without a shuffle and without state.
+
+    ``merges`` says for each other column whether to keep its ``sum``, ``min`` or ``max``. A key may
+    still have several rows afterwards, so this only lightens the work of what follows.
+    """
+    rows = df.select(*keys, *merges)
+    names, aggregates = rows.columns, list(merges.items())
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            groups = pa.Table.from_batches(chunk).group_by(list(keys), use_threads=False)
+            combined = groups.aggregate(aggregates).rename_columns(names)
+            yield from combined.cast(chunk[0].schema).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)

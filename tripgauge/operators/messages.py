@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from tripgauge.functions.columns import ColumnOrName, as_column
-from tripgauge.functions.payloads import encode_json, has_value, pack_map, parse_object, typed_value
+from tripgauge.functions.payloads import (
+    encode_json,
+    json_type,
+    marked_fields,
+    pack_map,
+    parse_digits,
+    parse_json,
+)
+from tripgauge.functions.predicates import all_present
 from tripgauge.functions.text import try_decode_text
-from tripgauge.functions.times import utc_text
+from tripgauge.functions.times import parse_instant, utc_text
 
 Decoder = Callable[[Column], Column]
 
@@ -38,7 +48,7 @@ def encode_messages(rows: DataFrame, key: ColumnOrName, repeat_as: str | None =
     an untyped view of the record.
     """
     fields = [
-        utc_text(field.name).alias(field.name) if field.dataType == TimestampType() else field.name
+        utc_text(field.name).alias(field.name) if _is_time(field) else field.name
         for field in rows.schema
     ]
     repeated = [pack_map(*rows.columns).alias(repeat_as)] if repeat_as else []
@@ -71,43 +81,87 @@ def parse_messages(
 ) -> DataFrame:
     """Decode each message and read it against ``schema``.
 
-    Adds these columns:
+    Adds ``text`` and these columns:
 
-    * ``fields``: the declared fields as they were written, as variants.
-    * ``record``: their typed values. One that is absent or of another type is null.
+    * ``record``: the declared fields. One that is absent or of another type is null.
     * ``bad_fields``: the sorted names of the fields of another type, joined by commas, or null.
     * ``reason``: null for a clean message, else ``encoding``, ``blank``, ``not_object`` or
       ``field_type``.
+    * ``recovered``: whether an integer was read from a string, which ``quoted_integers`` allows.
 
     With ``strict``, the first malformed message fails the query, whichever columns it reads.
     """
-    parsed = _computed_once(
-        decode_messages(messages, decoder), fields=parse_object("text", schema.names)
+    parsed = _read_fields(decode_messages(messages, decoder), schema)
+    typed, written, record = F.col("_typed"), F.col("_written"), F.col("record")
+    values = [_value(field, typed, written, quoted_integers).alias(field.name) for field in schema]
+
+    def was_sent(name: str) -> Column:
+        return typed[name].isNotNull() | written[name].isNotNull()
+
+    names = sorted(schema.names)
+    mistyped = [F.when(record[name].isNull() & was_sent(name), name) for name in names]
+    recovered = [record[name].isNotNull() & typed[name].isNull() for name in names]
+    checked = (
+        _computed_once(parsed, record=F.struct(*values))
+        .withColumn("bad_fields", F.nullif(F.concat_ws(",", *mistyped), F.lit("")))
+        .withColumns({"reason": _reason(), "recovered": reduce(or_, recovered)})
+        .drop("_typed", "_written")
     )
-    values = [
-        typed_value(F.col("fields")[field.name], field.dataType, quoted_integers).alias(field.name)
-        for field in schema
-    ]
-    typed = _computed_once(parsed, record=F.struct(*values))
-    mistyped = [
-        F.when(F.col("record")[name].isNull() & has_value(F.col("fields")[name]), name)
-        for name in sorted(schema.names)
-    ]
-    checked = typed.withColumn("bad_fields", F.nullif(F.concat_ws(",", *mistyped), F.lit("")))
-    checked = checked.withColumn("reason", _reason())
     return _fail_on_malformed(checked) if strict else checked
 
 
+def list_fields(messages: DataFrame, decoder: Decoder = try_decode_text) -> DataFrame:
+    """One row per message and top-level ``field_name``, with its ``json_type``.
+
+    Of a name that an object repeats, the first use counts. Other payloads give no row.
+    """
+    objects = _computed_once(decode_messages(messages, decoder), _fields=marked_fields("text"))
+    return (
+        objects.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("_fields"))))
+        .withColumn("json_type", json_type(F.col("_fields")[F.col("field_name")]))
+        .drop("_fields")
+    )
+
+
 def has_reason(*reasons: str) -> Column:
     """True for parsed messages with one of ``reasons``, and never null."""
     return F.coalesce(F.col("reason").isin(*reasons), F.lit(False))
 
 
+def _read_fields(decoded: DataFrame, schema: StructType) -> DataFrame:
+    """Add the fields in their declared types as ``_typed``, with times still as text.
+
+    Only if that leaves one null is the payload read again as ``_written``, where every field is
+    text. This tells a field that is missing from one of another type.
+    """
+    as_text = {field.name: StructField(field.name, StringType()) for field in schema}
+    on_wire = [as_text[field.name] if _is_time(field) else field for field in schema]
+    complete = all_present(*(F.col("_typed")[name] for name in schema.names))
+    second_reading = F.when(~complete, parse_json("text", StructType(list(as_text.values()))))
+
+    parsed = _computed_once(decoded, _typed=parse_json("text", StructType(on_wire)))
+    parsed = _computed_once(parsed, _written=second_reading)
+    is_object = complete | F.col("_written").isNotNull()
+    return parsed.withColumn("_typed", F.when(is_object, F.col("_typed")))
+
+
+def _value(field: StructField, typed: Column, written: Column, quoted_integers: bool) -> Column:
+    if _is_time(field):
+        return parse_instant(typed[field.name])
+    if quoted_integers and isinstance(field.dataType, IntegralType):
+        return F.coalesce(typed[field.name], parse_digits(written[field.name], field.dataType))
+    return typed[field.name]
+
+
+def _is_time(field: StructField) -> bool:
+    return field.dataType == TimestampType()
+
+
 def _reason() -> Column:
     text = F.col("text")
     return (
         F.when(text.isNull(), ENCODING)
-        .when(F.col("fields").isNull(), F.when(text.rlike(r"\S"), NOT_OBJECT).otherwise(BLANK))
+        .when(F.col("_typed").isNull(), F.when(text.rlike(r"\S"), NOT_OBJECT).otherwise(BLANK))
         .when(F.col("bad_fields").isNotNull(), FIELD_TYPE)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import interval_text, period_index
-from tripgauge.operators.skew import (
-    MOST_HOT_KEYS,
-    Lanes,
-    collapse_copies,
-    every_lane,
-    find_lanes,
-    is_hot,
-    own_lane,
-)
+from tripgauge.operators.skew import HotKeys, Lanes, collapse_copies, every_lane, is_hot, own_lane
 from tripgauge.operators.windows import with_event_time
 from tripgauge.session import shuffle_partitions
 
@@ -39,31 +31,6 @@ class Pairing:
     max_gap: timedelta
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that are too frequent among the starts or the ends for one task to handle."""
-
-    starts: Lanes = field(default_factory=dict)
-    ends: Lanes = field(default_factory=dict)
-
-    @classmethod
-    def find(cls, starts: DataFrame, ends: DataFrame, key: str, tasks: int | None = None) -> HotKeys:
-        """Scan the key column of two batches, for a join that will run in ``tasks`` tasks."""
-        return cls(*find_lanes([starts, ends], key, tasks or shuffle_partitions(starts.sparkSession)))
-
-    def __bool__(self) -> bool:
-        return bool(self.starts or self.ends)
-
-    def split(self, events: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """The events of ordinary keys and the others. If too many are hot to list, none is ordinary."""
-        all_listed = len(self.starts) + len(self.ends) < MOST_HOT_KEYS
-        hot = is_hot(key, self.starts, self.ends) if all_listed else F.lit(True)
-        return events.where(~hot), events.where(hot)
-
-
-NO_HOT_KEYS = HotKeys()
-
-
 def pair_events(
     starts: DataFrame,
     ends: DataFrame,
@@ -71,7 +38,7 @@ def pair_events(
     *,
     ordered: bool = False,
     delay: timedelta | None = None,
-    hot_keys: HotKeys = NO_HOT_KEYS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """One row per pair, for batches or streams.
 
@@ -84,10 +51,11 @@ def pair_events(
     """
     ordered = ordered or delay is not None
     starts, ends = _pairable(starts, ends, pairing, delay)
-    starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
-    ends, starts = _deal(ends, starts, pairing.key, hot_keys.ends, "_end_lane")
-    if ordered:
-        starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
+    if hot_keys:
+        starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
+        ends, starts = _deal(ends, starts, pairing.key, hot_keys.ends, "_end_lane")
+        if ordered:
+            starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
     return _join(starts, ends, pairing, ordered)
 
 
@@ -96,7 +64,7 @@ def unpaired_starts(
     ends: DataFrame,
     pairing: Pairing,
     delay: timedelta,
-    hot_keys: HotKeys = NO_HOT_KEYS,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The starts that no end follows within the gap.
 
@@ -105,35 +73,34 @@ def unpaired_starts(
     """
     columns = starts.columns
     starts, ends = _pairable(starts, ends.select(pairing.key, pairing.end_time), pairing, delay)
-    starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
-    starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
+    if hot_keys:
+        starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
+        starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
     joined = _join(starts, ends, pairing, ordered=True, how="left")
     return joined.where(F.col(pairing.end_time).isNull()).select(*columns)
 
 
-def weighted_pairs(
-    starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys | None = None
-) -> DataFrame:
+def weighted_pairs(starts: DataFrame, ends: DataFrame, pairing: Pairing) -> DataFrame:
     """The ordered pairs of two batches in the form to aggregate: a row stands for ``copies`` pairs.
 
-    Ordinary keys are joined as they are. The events of hot keys, which are looked up unless they
-    are given, are first merged with their exact copies: an event sent m times that meets one sent
-    n times gives one row of weight m * n.
+    Ordinary keys are joined as they are. The events of hot keys are first merged with their exact
+    copies: an event sent m times that meets one sent n times gives one row of weight m * n.
     """
-    if hot_keys is None:
-        hot_keys = HotKeys.find(starts, ends, pairing.key)
-    if not hot_keys:
-        return pair_events(starts, ends, pairing, ordered=True).withColumn("copies", F.lit(1).cast("bigint"))
-
-    starts, hot_starts = hot_keys.split(starts, pairing.key)
-    ends, hot_ends = hot_keys.split(ends, pairing.key)
-    merged = collapse_copies(hot_starts, "_start_copies"), collapse_copies(hot_ends, "_end_copies")
-    hot_pairs = (
-        pair_events(*merged, pairing, ordered=True, hot_keys=hot_keys)
-        .withColumn("copies", F.col("_start_copies") * F.col("_end_copies"))
-        .drop("_start_copies", "_end_copies")
-    )
-    return weighted_pairs(starts, ends, pairing, NO_HOT_KEYS).unionByName(hot_pairs)
+    hot_keys = HotKeys.find(starts, ends, pairing.key)
+
+    def one_by_one(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        pairs = pair_events(starts, ends, pairing, ordered=True)
+        return pairs.withColumn("copies", F.lit(1).cast("bigint"))
+
+    def merged(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        starts, ends = collapse_copies(starts, "_starts"), collapse_copies(ends, "_ends")
+        return (
+            pair_events(starts, ends, pairing, ordered=True, hot_keys=hot_keys)
+            .withColumn("copies", F.col("_starts") * F.col("_ends"))
+            .drop("_starts", "_ends")
+        )
+
+    return hot_keys.route(starts, ends, ordinary=one_by_one, hot=merged)
 
 
 def _pairable(
@@ -161,8 +128,6 @@ def _slot_hot_keys(
     starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Cut a hot key's time into slots of one gap. An end follows starts of its slot or the last."""
-    if not hot_keys:
-        return starts, ends
     hot = is_hot(pairing.key, hot_keys.starts, hot_keys.ends)
     start_slot = period_index(pairing.start_time, pairing.max_gap)
     end_slot = period_index(pairing.end_time, pairing.max_gap)

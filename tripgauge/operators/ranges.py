@@ -1,4 +1,4 @@
-"""Summing over the matches of a range join without forming them."""
+"""Summing over the matches of a range join, without forming them where they are many."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ _ONE = "_one"
 class RangeSum:
     """The sum of ``row_weight * event_weight`` over each row and the events in its time range.
 
-    All four are names of integer columns. The range runs from the row's ``first`` to its ``last``
+    All four name columns of whole numbers. The range runs from the row's ``first`` to its ``last``
     epoch microsecond, both included, and ``None`` leaves an end open. Without weights, the sum
     counts the matches. A row with a null bound or weight matches nothing.
     """
@@ -33,6 +33,28 @@ class RangeSum:
     event_weight: str = _ONE
 
 
+def sum_by_joining(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    sums: Mapping[str, RangeSum],
+) -> DataFrame:
+    """The named sums per key by a plain join, which is fastest while each key has few rows.
+
+    A key without matches may be missing or have zeros.
+    """
+    at = F.unix_micros(event_time)
+
+    def total(spec: RangeSum) -> Column:
+        first, last = (F.col(bound) if bound else at for bound in (spec.first, spec.last))
+        weight = F.col(spec.row_weight) * F.col(spec.event_weight)
+        return F.zeroifnull(F.sum(F.when(at.between(first, last), weight)))
+
+    matches = rows.join(events.hint("merge"), list(keys)).withColumn(_ONE, F.lit(1))
+    return matches.groupBy(*keys).agg(*(total(spec).alias(name) for name, spec in sums.items()))
+
+
 def sum_in_ranges(
     rows: DataFrame,
     events: DataFrame,
@@ -61,22 +83,24 @@ def sum_in_ranges(
     def running(window: Window) -> dict[str, Column]:
         return {f"{name}_so_far": F.zeroifnull(F.sum(name).over(window)) for name in weights}
 
-    def times_running(column: str, total: RangeSum) -> Column:
-        return F.col(column) * F.col(f"{total.event_weight}_so_far")
+    def times_running(name: str) -> Column:
+        return F.col(name) * F.col(f"{sums[name].event_weight}_so_far")
 
     blocks = (
         timeline.withColumns(running(Window.partitionBy(*keys, "_block").orderBy("_at")))
         .groupBy(*keys, "_block", *by)
         .agg(
             *(F.sum(name).alias(name) for name in (*weights, *sums)),
-            *(F.sum(times_running(name, sums[name])).alias(f"{name}_inside") for name in sums),
+            *(F.sum(times_running(name)).alias(f"{name}_inside") for name in sums),
         )
     )
-    earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
-    totals = [
-        F.sum(F.col(f"{name}_inside") + times_running(name, sums[name])).alias(name) for name in sums
-    ]
-    return blocks.withColumns(running(earlier)).where(all_present(*sums)).groupBy(*keys, *by).agg(*totals)
+    in_order = Window.partitionBy(*keys).orderBy("_block")
+    return (
+        blocks.withColumns(running(in_order.rangeBetween(Window.unboundedPreceding, -1)))
+        .where(all_present(*sums))
+        .groupBy(*keys, *by)
+        .agg(*(F.sum(F.col(f"{name}_inside") + times_running(name)).alias(name) for name in sums))
+    )
 
 
 def _range_edges(rows: DataFrame, groups: Sequence[str], sums: Mapping[str, RangeSum]) -> DataFrame:
@@ -85,14 +109,15 @@ def _range_edges(rows: DataFrame, groups: Sequence[str], sums: Mapping[str, Rang
     for name, total in sums.items():
         last = total.last or "_end_of_time"
         is_range = F.col(total.first or last) <= F.col(last)
-        weights[name] = F.zeroifnull(F.when(is_range, F.col(total.row_weight).cast("bigint")))
+        weights[name] = F.zeroifnull(F.when(is_range, F.col(total.row_weight)))
         edges[last, +1].append(name)
         if total.first:
             edges[total.first, -1].append(name)
 
     def edge(bound: str, sign: int) -> Column:
         at = F.col(bound) if sign > 0 else F.col(bound) - 1
-        signed = [(F.col(name) * (sign * (name in edges[bound, sign]))).alias(name) for name in sums]
+        signs = {name: sign if name in edges[bound, sign] else 0 for name in sums}
+        signed = [(F.col(name) * signs[name]).alias(name) for name in sums]
         return F.struct(at.alias("_at"), *signed)
 
     return (

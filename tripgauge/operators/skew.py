@@ -6,41 +6,82 @@ Which keys count as hot changes how the work is split, and never what it returns
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgauge.session import shuffle_partitions
+
 # How many lanes each hot key is split into, by the key as text. Every other key has one lane.
 Lanes = Mapping[str, int]
 
+TwoSidedPlan = Callable[[DataFrame, DataFrame], DataFrame]
+
 MOST_HOT_KEYS = 1000
 
-# Sizes are estimated from one key value in 500, so a key is hot from about 2,500 rows.
-_PROBED_SHARE = 1 / 500
-_HITS_PER_LANE = 4
+# Sizes are estimated from one key value in 500. A key is hot if it needs more than one lane.
+_ROWS_PER_PROBE = 500
+_ROWS_PER_LANE = 2000
+
+# Lanes are hashed to tasks, so it takes several per task to load them evenly.
+_LANES_PER_TASK = 4
+
+# A key of unknown size is written by one task in eight.
+_TASKS_PER_UNLISTED_LANE = 8
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``key`` that are too frequent among the starts or the ends for one task."""
+
+    key: str
+    starts: Lanes = field(default_factory=dict)
+    ends: Lanes = field(default_factory=dict)
+
+    @classmethod
+    def find(
+        cls, starts: DataFrame, ends: DataFrame, key: str, tasks: int | None = None
+    ) -> HotKeys:
+        """Scan the key column of two batches, for a join that will run in ``tasks`` tasks."""
+        tasks = tasks or shuffle_partitions(starts.sparkSession)
+        return cls(key, *find_lanes([starts, ends], key, tasks))
+
+    def __bool__(self) -> bool:
+        return bool(self.starts or self.ends)
+
+    def route(
+        self, starts: DataFrame, ends: DataFrame, ordinary: TwoSidedPlan, hot: TwoSidedPlan
+    ) -> DataFrame:
+        """Run one plan on the rows of ordinary keys and another on the rest, and unite the results.
+
+        If too many keys are hot to list them all, every row takes the plan for hot keys.
+        """
+        if not self:
+            return ordinary(starts, ends)
+        if len(self.starts) + len(self.ends) >= MOST_HOT_KEYS:
+            return hot(starts, ends)
+        listed = is_hot(self.key, self.starts, self.ends)
+        of_hot_keys = hot(starts.where(listed), ends.where(listed))
+        return ordinary(starts.where(~listed), ends.where(~listed)).unionByName(of_hot_keys)
 
 
 def find_lanes(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[dict[str, int]]:
-    """Per input, up to ``tasks`` lanes for each key with thousands of rows or more.
+    """Per input, a lane for every few thousand rows of a key, up to enough to fill ``tasks``."""
+    most = tasks * _LANES_PER_TASK
+    return [
+        {value: min(math.ceil(rows / _ROWS_PER_LANE), most) for value, rows in sizes.items()}
+        for sizes in _largest_keys(inputs, key)
+    ]
 
-    Only the key column is read, and only the ``MOST_HOT_KEYS`` largest keys are returned.
-    """
-    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
-    largest = (
-        reduce(DataFrame.union, numbered)
-        .dropna()
-        .sample(_PROBED_SHARE, seed=0)
-        .groupBy("input", F.col(key).cast("string"))
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") > _HITS_PER_LANE)
-        .orderBy(F.desc("hits"))
-    )
-    lanes = [{} for _ in inputs]
-    for number, value, hits in largest.take(MOST_HOT_KEYS):
-        lanes[number][value] = min(math.ceil(hits / _HITS_PER_LANE), tasks)
-    return lanes
+
+def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
+    """As few lanes per key as still load ``tasks`` evenly, for ``cluster_by``."""
+    (sizes,) = _largest_keys([df], key)
+    lane_rows = sum(sizes.values()) / (tasks * _LANES_PER_TASK)
+    return {value: min(math.ceil(rows / lane_rows), tasks) for value, rows in sizes.items()}
 
 
 def is_hot(key: str, *lanes: Lanes) -> Column:
@@ -49,9 +90,9 @@ def is_hot(key: str, *lanes: Lanes) -> Column:
     return F.coalesce(F.col(key).cast("string").isin(values), F.lit(False))
 
 
-def own_lane(df: DataFrame, key: str, lanes: Lanes) -> Column:
+def own_lane(df: DataFrame, key: str, lanes: Lanes, unlisted: int = 1) -> Column:
     """The one lane of each row. The input split is hashed too, so exact copies also spread."""
-    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), _lane_count(key, lanes))
+    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), _lane_count(key, lanes, unlisted))
 
 
 def every_lane(key: str, lanes: Lanes) -> Column:
@@ -59,6 +100,13 @@ def every_lane(key: str, lanes: Lanes) -> Column:
     return F.explode(F.sequence(F.lit(0), _lane_count(key, lanes) - 1))
 
 
+def cluster_by(df: DataFrame, key: str, lanes: Lanes, tasks: int) -> DataFrame:
+    """Gather each key's rows in one task per lane, so that a partitioned write makes few files."""
+    lane = own_lane(df, key, lanes, unlisted=math.ceil(tasks / _TASKS_PER_UNLISTED_LANE))
+    placed = df.withColumn("_task", F.pmod(F.hash(key), F.lit(tasks)) + lane)
+    return placed.repartitionById(tasks, "_task").drop("_task")
+
+
 def collapse_copies(df: DataFrame, count_as: str) -> DataFrame:
     """Distinct rows with their number of copies. Copies are merged before they are shuffled."""
     return df.groupBy(*df.columns).agg(F.count("*").alias(count_as))
@@ -77,6 +125,27 @@ def drop_repeats(stream: DataFrame, key: str, lanes: Lanes) -> DataFrame:
     return stream.dropDuplicates()
 
 
-def _lane_count(key: str, lanes: Lanes) -> Column:
+def _largest_keys(inputs: Sequence[DataFrame], key: str) -> list[dict[str, int]]:
+    """Per input, the estimated rows of its hot keys; ``MOST_HOT_KEYS`` of them in all."""
+    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
+    largest = (
+        reduce(DataFrame.union, numbered)
+        .dropna()
+        .sample(1 / _ROWS_PER_PROBE, seed=0)
+        .groupBy("input", F.col(key).cast("string"))
+        .agg((F.count("*") * _ROWS_PER_PROBE).alias("rows"))
+        .where(F.col("rows") > _ROWS_PER_LANE)
+        .orderBy(F.desc("rows"))
+    )
+    sizes = [{} for _ in inputs]
+    for number, value, rows in largest.take(MOST_HOT_KEYS):
+        sizes[number][value] = rows
+    return sizes
+
+
+def _lane_count(key: str, lanes: Lanes, unlisted: int = 1) -> Column:
+    lanes = {value: count for value, count in lanes.items() if count != unlisted}
+    if not lanes:
+        return F.lit(unlisted)
     counts = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry))
-    return F.when(is_hot(key, lanes), counts[F.col(key).cast("string")]).otherwise(1)
+    return F.when(is_hot(key, lanes), counts[F.col(key).cast("string")]).otherwise(unlisted)

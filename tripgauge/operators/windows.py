@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.times import DAY, interval_text, period_index, period_start, shifted
+from tripgauge.operators.combine import combine_in_tasks
 
 NO_DELAY = timedelta(0)
 
@@ -79,6 +80,29 @@ def sliding_aggregate(
     return _merge_panes(df, keys, time, window, over_rows, merged, end_as)
 
 
+def sliding_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    window: SlidingWindow,
+    values: Sequence[str],
+    delay: timedelta = NO_DELAY,
+) -> DataFrame:
+    """``sliding_aggregate`` for the sums of bigint or double columns.
+
+    Sums can be taken piecemeal, so here a stream is reduced to about one row per key and slide too:
+    in the tasks that read it, and again after a shuffle of what is left. A reduced row keeps its
+    latest time, so windows close exactly as they would have.
+    """
+    if df.isStreaming:
+        panes = df.withColumn("_pane", period_index(time, window.slide))
+        pane_key, merges = [*keys, "_pane"], {time: "max"} | dict.fromkeys(values, "sum")
+        panes = combine_in_tasks(panes, pane_key, merges)
+        df = combine_in_tasks(_near_their_neighbours(panes, keys, F.col("_pane")), pane_key, merges)
+    measures = {name: Measure(F.sum(name)) for name in values}
+    return sliding_aggregate(df, keys, time, window, measures, delay=delay)
+
+
 def trailing_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -124,8 +148,10 @@ def sliding_quantile(
         .groupBy(*keys, F.window("_clock", interval_text(window.slide)).alias("_pane"))
         .agg(F.kll_sketch_agg_bigint(value, size).alias("sketch"))
     )
-    windows = panes.groupBy(*keys, _windows_of(F.window_time("_pane"), window)).agg(
-        F.kll_merge_agg_bigint("sketch", size).alias("sketch")
+    windows = (
+        _near_their_neighbours(panes, keys, period_index("_pane.start", window.slide))
+        .groupBy(*keys, _windows_of(F.window_time("_pane"), window))
+        .agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
     )
     return windows.select(
         *keys,
@@ -199,6 +225,11 @@ def _merge_panes(
     )
 
 
+def _near_their_neighbours(panes: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+    """Shuffle slides in blocks, so that one task completes most of the windows that they share."""
+    return panes.repartition(*keys, floor_div(number, _BLOCK_POSITIONS))
+
+
 def _clock_lead(window: SlidingWindow) -> timedelta:
     return _STREAM_CLOCK_LEAD - _STREAM_CLOCK_LEAD % window.slide
 

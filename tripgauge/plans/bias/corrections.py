@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.times import EPOCH, MICROSECOND, micros, period_index, utc_date
+from tripgauge.operators.skew import HotKeys
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import BIAS_DESCRIPTION, RIDE_PAIRING, SILVER, WINDOW_KEY
 from tripgauge.plans.totals import bias_windows, total_bias, totals_of
@@ -90,4 +91,6 @@ def _totals_landed_since(starts: DataFrame, ends: DataFrame, since: datetime) ->
     near = materialize(new_hours.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")))
     old_starts = starts.where(~is_new).join(near, "hour", "left_semi")
     all_ends = ends.join(near, "hour", "left_semi")
-    return totals_of(new_starts, all_ends).unionByName(totals_of(old_starts, new_ends))
+    hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
+    of_new_starts = totals_of(new_starts, all_ends, hot_ids)
+    return of_new_starts.unionByName(totals_of(old_starts, new_ends, hot_ids))

@@ -95,7 +95,7 @@ class BiasTables:
             latest = latest_by(self["window_bias"].stream(), ["city"], ["bias"], "window_end")
             return replace_table(latest, self[name], every)
         rows = self._closed_windows() if name == "window_bias" else self._rides_for(name)
-        return append_to_table(rows, self[name], every)
+        return append_to_table(rows, self[name], every, self[name].plan_writers(self._starts.read))
 
     def _closed_windows(self) -> DataFrame:
         totals = as_totals(self["errors"].stream(), self._unit_seconds)

@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.payloads import field_types, is_quoted
 from tripgauge.functions.text import decode_any
-from tripgauge.operators.messages import Decoder, decode_messages
+from tripgauge.operators.messages import FIELD_TYPE, Decoder, decode_messages, list_fields
 from tripgauge.plans.feeds.ingest import ENDS, QUARANTINE_COLUMNS, EventFormat, over_both_feeds
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.sources.files import Source
@@ -46,9 +45,8 @@ def parse_ends_quoted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = RideInputs(spark, data_dir).end_messages.read()
     parsed = replace(ENDS, quoted_integers=True).parse(messages)
-    recovered = F.col("record.ride_id").isNotNull() & is_quoted(F.col("fields.ride_id"))
-    objects = parsed.where(F.col("fields").isNotNull())
-    return objects.select("sequence_no", "record.*", recovered.alias("recovered"))
+    objects = parsed.where(F.col("reason").isNull() | (F.col("reason") == FIELD_TYPE))
+    return objects.select("sequence_no", "record.*", "recovered")
 
 
 def decode_with_custom_decoder(
@@ -70,8 +68,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def fields_used(events: EventFormat, feed: Source) -> DataFrame:
-        fields = decode_messages(feed.read()).select("arrival_ts", F.inline(field_types("text")))
-        return fields.withColumn("declared", F.col("field_name").isin(events.schema.names))
+        declared = F.col("field_name").isin(events.schema.names)
+        return list_fields(feed.read()).withColumn("declared", declared)
 
     return (
         over_both_feeds(RideInputs(spark, data_dir), fields_used)

@@ -1,52 +1,49 @@
 """Matching starts with ends ride by ride.
 
 These jobs count pairs without a lower or upper time bound, where an id that many devices share
-would pair nearly every start with every end. So they count the ends in each start's time range and
-never form the pairs.
+would pair nearly every start with every end. For such ids they count the ends in each start's time
+range and never form the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.estimates import error_seconds
+from tripgauge.functions.estimates import error_seconds, mean_error
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.times import MINUTE, micros
-from tripgauge.operators.pairing import weighted_pairs
-from tripgauge.operators.ranges import RangeSum, sum_in_ranges
-from tripgauge.operators.skew import collapse_copies
+from tripgauge.functions.times import MINUTE, epoch_seconds, micros
+from tripgauge.operators.ranges import RangeSum, sum_by_joining, sum_in_ranges
+from tripgauge.operators.skew import HotKeys, collapse_copies
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.plans.rides import (
-    RIDE_PAIRING,
     apply_steps,
     compute_steps,
-    ride_bias,
     ride_count,
     scoring_steps,
     with_end_ranges,
 )
-from tripgauge.session import materialize
 
 JOIN_BOUNDS_MINS = (15, 30, 60, 120, 240)
 
+_SWEEP_COUNTS = ("candidates", "paired", "scored")
 
-def pairs_by_rule(starts: DataFrame, ends: DataFrame) -> DataFrame:
+
+def pairs_by_rule(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """Per ride id, its ``pairs`` and, under each drop rule's name, how many are left after it.
 
     Every rule narrows the range of times in which an end must lie for a given start.
     """
-    starts = with_end_ranges(starts).withColumn("complete", all_present(*START_COLUMNS).cast("int"))
     ranges = {
         "pairs": RangeSum(last="deadline"),
         "null_columns": RangeSum(last="deadline", row_weight="complete"),
         "timestamps_in_order": RangeSum("next_second", "deadline", row_weight="complete"),
         "reasonable_difference": RangeSum("first_scored", "last_scored", row_weight="complete"),
     }
-    counts = sum_in_ranges(starts, ends, ["ride_id"], "end_ts", ranges)
+    counts = _ends_in_ranges(starts, ends, ranges, hot_ids)
     return counts.withColumn("valid_ride_length", F.col("timestamps_in_order"))
 
 
@@ -71,8 +68,9 @@ def ride_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     rule_names = [step.rule.name for step in scoring_steps()]
     for name in rule_names:
         outcome = outcome.when(F.col(name) == 0, name)
+    pairs = pairs_by_rule(starts, ends, HotKeys.find(starts, ends, "ride_id"))
     return (
-        rows.join(pairs_by_rule(starts, ends), "ride_id", "left")
+        rows.join(pairs.hint("merge"), "ride_id", "left")
         .fillna(0)
         .select(
             *rows.columns,
@@ -89,7 +87,7 @@ def repeated_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = RideInputs(spark, data_dir)
     starts, ends = inputs.starts.read(), inputs.ends.read()
-    repeated = materialize(
+    repeated = (
         collapse_copies(_events(starts, ends), "copies")
         .groupBy("ride_id")
         .agg(
@@ -100,10 +98,9 @@ def repeated_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.greatest("start_rows", "end_rows") > 1)
     )
-    starts, ends = (events.join(repeated, "ride_id", "left_semi") for events in (starts, ends))
     in_time = {"pairs": RangeSum(last="deadline")}
-    pairs = sum_in_ranges(with_end_ranges(starts), ends, ["ride_id"], "end_ts", in_time)
-    return repeated.join(pairs, "ride_id", "left").select(
+    pairs = _ends_in_ranges(starts, ends, in_time, HotKeys.find(starts, ends, "ride_id"))
+    return repeated.hint("merge").join(pairs, "ride_id", "left").select(
         *repeated.columns,
         (F.greatest("distinct_starts", "distinct_ends") > 1).alias("conflicting"),
         F.zeroifnull("pairs").alias("pairs"),
@@ -120,32 +117,72 @@ def join_bound_sweep(
     inputs = RideInputs(spark, data_dir)
     starts = inputs.starts.read().select(*START_COLUMNS).dropna()
     ends = inputs.ends.read().select(*END_COLUMNS)
-    bound = F.explode(F.lit(list(bounds_mins))).alias("bound_mins")
-
-    unbounded = {"candidates": RangeSum(first="next_second")}
-    candidates = (
-        sum_in_ranges(with_end_ranges(starts), ends, ["ride_id"], "end_ts", unbounded, by=["city"])
-        .groupBy("city")
-        .agg(F.sum("candidates").alias("candidates"))
-        .select("city", bound, "candidates")
+    bounds = F.lit(sorted(set(bounds_mins)))
+    counts = HotKeys.find(starts, ends, "ride_id").route(
+        starts,
+        ends,
+        ordinary=partial(_sweep_by_joining, bounds=bounds),
+        hot=partial(_sweep_by_counting, bounds=bounds),
     )
-
-    *length_steps, error_step = scoring_steps()
-    widest = replace(RIDE_PAIRING, max_gap=max(bounds_mins) * MINUTE)
-    rides = compute_steps(apply_steps(weighted_pairs(starts, ends, widest), length_steps), [error_step])
-    gap = F.unix_micros("end_ts") - F.unix_micros("start_ts")
-    within_bounds = (
-        rides.select("*", error_seconds("estimate_mins", "duration_s").alias("error_s"), bound)
-        .where(gap <= F.col("bound_mins").cast("bigint") * micros(MINUTE))
-        .groupBy("city", "bound_mins")
+    return (
+        counts.groupBy("city", "bound_mins")
         .agg(
-            ride_count().alias("paired"),
-            ride_count(error_step.rule.condition).alias("scored"),
-            ride_bias(error_step.rule.condition).alias("bias"),
+            *(F.sum(name).alias(name) for name in _SWEEP_COUNTS),
+            mean_error(F.sum("error_sum"), F.sum("scored")).alias("bias"),
         )
+        .where(F.col("candidates") > 0)
+    )
+
+
+def _sweep_by_joining(starts: DataFrame, ends: DataFrame, bounds: Column) -> DataFrame:
+    """Sum the candidates by their length in minutes, rounded up, and apply the bounds to that."""
+    *length_steps, error_step = scoring_steps()
+    candidates = apply_steps(starts.join(ends.hint("merge"), "ride_id"), length_steps)
+    gap_mins = F.ceil((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / micros(MINUTE))
+    error = F.when(error_step.rule.condition, error_seconds("estimate_mins", "duration_s"))
+    sums = {"paired": F.count("*"), "scored": F.count(error), "error_sum": F.sum(error)}
+    fits = F.col("gap_mins") <= F.col("bound_mins")
+    return (
+        compute_steps(candidates, [error_step])
+        .groupBy("city", gap_mins.alias("gap_mins"))
+        .agg(F.count("*").alias("candidates"), *(value.alias(name) for name, value in sums.items()))
+        .withColumn("bound_mins", F.explode(bounds))
+        .withColumns({name: F.when(fits, F.col(name)).otherwise(0) for name in sums})
+        .drop("gap_mins")
+    )
+
+
+def _sweep_by_counting(starts: DataFrame, ends: DataFrame, bounds: Column) -> DataFrame:
+    """The errors sum to the due seconds less the ends' seconds, which takes more than 64 bits."""
+    wide = "decimal(24, 0)"
+    starts = collapse_copies(starts, "copies").withColumn("bound_mins", F.explode(bounds))
+    starts = with_end_ranges(starts, F.col("bound_mins").cast("bigint") * micros(MINUTE))
+    starts = starts.withColumn("due", F.col("due_epoch").cast(wide) * F.col("copies"))
+    ends = ends.withColumn("second", epoch_seconds("end_ts").cast(wide))
+    scored_range = "first_scored", "last_scored"
+    sums = {
+        "candidates": RangeSum("next_second", row_weight="copies"),
+        "paired": RangeSum("next_second", "deadline", row_weight="copies"),
+        "scored": RangeSum(*scored_range, row_weight="copies"),
+        "due_sum": RangeSum(*scored_range, row_weight="due"),
+        "end_sum": RangeSum(*scored_range, row_weight="copies", event_weight="second"),
+    }
+    counts = sum_in_ranges(starts, ends, ["ride_id"], "end_ts", sums, by=["city", "bound_mins"])
+    error_sum = (F.col("due_sum") - F.col("end_sum")).cast("bigint")
+    return counts.select("city", "bound_mins", *_SWEEP_COUNTS, error_sum.alias("error_sum"))
+
+
+def _ends_in_ranges(
+    starts: DataFrame, ends: DataFrame, ranges: Mapping[str, RangeSum], hot_ids: HotKeys
+) -> DataFrame:
+    complete = all_present(*START_COLUMNS).cast("int")
+    question = {"keys": ["ride_id"], "event_time": "end_ts", "sums": ranges}
+    return hot_ids.route(
+        with_end_ranges(starts).withColumn("complete", complete),
+        ends,
+        ordinary=partial(sum_by_joining, **question),
+        hot=partial(sum_in_ranges, **question),
     )
-    swept = candidates.join(within_bounds, ["city", "bound_mins"], "left")
-    return swept.fillna(0, ["paired", "scored"])
 
 
 def _events(starts: DataFrame, ends: DataFrame) -> DataFrame:

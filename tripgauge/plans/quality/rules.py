@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripgauge.functions.predicates import all_present, positive, within
 from tripgauge.functions.times import MINUTE
 from tripgauge.operators.quality import WARN, Rule, all_violations, count_rules, first_violation
+from tripgauge.operators.skew import HotKeys
 from tripgauge.plans.inputs import START_COLUMNS, DailyReplay, RideInputs
 from tripgauge.plans.quality.reconcile import pairs_by_rule
 from tripgauge.plans.rides import (
@@ -23,7 +24,7 @@ from tripgauge.plans.rides import (
     scoring_steps,
     window_rule,
 )
-from tripgauge.plans.totals import bias_windows, scored_totals
+from tripgauge.plans.totals import bias_windows, totals_of
 from tripgauge.session import cached
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_table
@@ -49,9 +50,11 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for rule, checked, kept in zip(rules, totals, totals[1:])
     ]
-    per_ride = pairs_by_rule(inputs.starts.read(), inputs.ends.read())
-    drops = per_ride.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    return drops.unionByName(count_rules(bias_windows(scored_totals(inputs)), [window_rule()]))
+    starts, ends = inputs.starts.read(), inputs.ends.read()
+    hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
+    drops = pairs_by_rule(starts, ends, hot_ids).agg(F.array(*lines).alias("lines"))
+    warnings = count_rules(bias_windows(totals_of(starts, ends, hot_ids)), [window_rule()])
+    return drops.select(F.inline("lines")).unionByName(warnings)
 
 
 def refresh_with_rule_log(

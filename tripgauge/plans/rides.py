@@ -32,8 +32,9 @@ from tripgauge.functions.times import (
     local_hour,
     micros,
 )
-from tripgauge.operators.pairing import HotKeys, Pairing, pair_events, weighted_pairs
+from tripgauge.operators.pairing import Pairing, pair_events, weighted_pairs
 from tripgauge.operators.quality import WARN, Rule, expect
+from tripgauge.operators.skew import HotKeys
 from tripgauge.operators.windows import SlidingWindow
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.sources.files import Source
@@ -181,17 +182,18 @@ def with_local_hour(rows: DataFrame, cities: DataFrame, time: str) -> DataFrame:
     return placed.select(*rows.columns, hour.alias("local_hour"))
 
 
-def with_end_ranges(starts: DataFrame) -> DataFrame:
+def with_end_ranges(starts: DataFrame, max_gap_micros: Column | None = None) -> DataFrame:
     """The rules restated as the epoch microseconds between which an end must lie for each start.
 
     It pairs up to the ``deadline``, has a positive length from the ``next_second``, and is scored
     from ``first_scored`` to ``last_scored``. An end in the second ``due_epoch`` has no error.
     """
+    max_gap = micros(RIDE_PAIRING.max_gap) if max_gap_micros is None else max_gap_micros
     started = epoch_seconds("start_ts")
     due, tolerance = F.col("due_epoch"), LARGEST_ERROR * SECONDS_PER_MINUTE
     return starts.withColumns(
         {
-            "deadline": F.unix_micros("start_ts") + micros(RIDE_PAIRING.max_gap),
+            "deadline": F.unix_micros("start_ts") + max_gap,
             "next_second": first_micro_of(started + 1),
             "due_epoch": started + F.col("estimate_mins").cast("bigint") * SECONDS_PER_MINUTE,
         }

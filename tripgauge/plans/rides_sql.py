@@ -103,7 +103,7 @@ _START_FIELDS = {
     "start_ts": _instant("start_ts"),
     "ride_id": _integer("ride_id", "BIGINT"),
     "estimate_mins": _integer("estimate_mins", "INTEGER"),
-    "city": "CASE WHEN json_type(object, 'city') = 'VARCHAR' THEN object ->> 'city' END",
+    "city": "object ->> 'city'",
 }
 _END_FIELDS = {"end_ts": _instant("end_ts"), "ride_id": _integer("ride_id", "BIGINT")}
 

@@ -14,29 +14,27 @@ from pyspark.sql import functions as F
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE, error_seconds, mean_error
 from tripgauge.functions.times import MINUTE, epoch_seconds, micros, period_index, period_start
-from tripgauge.operators.pairing import HotKeys, pair_events
+from tripgauge.operators.pairing import pair_events
 from tripgauge.operators.ranges import RangeSum, sum_in_ranges
-from tripgauge.operators.windows import NO_DELAY, Measure, latest_by, sliding_aggregate
+from tripgauge.operators.skew import HotKeys
+from tripgauge.operators.windows import NO_DELAY, latest_by, sliding_sums
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.plans.rides import BIAS_WINDOW, RIDE_PAIRING, score_pairs, with_end_ranges
 
 
 def as_totals(rides: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
     """One total for each row of a batch or stream of scored rides, with or without ``copies``."""
-    copies = F.col("copies") if "copies" in rides.columns else F.lit(1)
+    copies = F.col("copies") if "copies" in rides.columns else F.lit(1).cast("bigint")
     errors = copies * error_seconds("estimate_mins", "duration_s", unit_seconds)
     return rides.select("city", "end_ts", copies.alias("rides"), errors.alias("error_sum"))
 
 
-def totals_of(starts: DataFrame, ends: DataFrame) -> DataFrame:
+def totals_of(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
     """The totals of all scored rides that two batches make, in time linear in their rows."""
     starts, ends = starts.select(*START_COLUMNS), ends.select(*END_COLUMNS)
-    hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    if not hot_ids:
-        return _totals_by_joining(starts, ends)
-    starts, hot_starts = hot_ids.split(starts, RIDE_PAIRING.key)
-    ends, hot_ends = hot_ids.split(ends, RIDE_PAIRING.key)
-    return _totals_by_joining(starts, ends).unionByName(_totals_by_counting(hot_starts, hot_ends))
+    if hot_ids is None:
+        hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
+    return hot_ids.route(starts, ends, ordinary=_totals_by_joining, hot=_totals_by_counting)
 
 
 def scored_totals(inputs: RideInputs) -> DataFrame:
@@ -52,8 +50,7 @@ def bias_windows(
     totals: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE, delay: timedelta = NO_DELAY
 ) -> DataFrame:
     """``rides``, ``error_sum`` and ``bias`` per ``city`` and ``window_end``, batch or stream."""
-    measures = {name: Measure(F.sum(name)) for name in ("rides", "error_sum")}
-    windows = sliding_aggregate(totals, ["city"], "end_ts", BIAS_WINDOW, measures, delay=delay)
+    windows = sliding_sums(totals, ["city"], "end_ts", BIAS_WINDOW, ["rides", "error_sum"], delay)
     return windows.withColumn("bias", mean_error("error_sum", "rides", unit_seconds))
 
 
@@ -77,35 +74,55 @@ def _totals_by_counting(starts: DataFrame, ends: DataFrame) -> DataFrame:
     minute sum to the start's due second once for every end, less those ends' seconds. Both count
     from the beginning of the minute, which keeps the sums small.
     """
-    minute = F.col("minute")
-    first_micro, first_second = minute * micros(MINUTE), minute * SECONDS_PER_MINUTE
-    minutes = F.sequence(*(floor_div(at, micros(MINUTE)) for at in ("first_scored", "last_scored")))
-    spans = (
-        with_end_ranges(starts.dropna())
-        .where(F.col("first_scored") <= F.col("last_scored"))
-        .withColumn("minute", F.explode(minutes))
-        .withColumns(
-            {
-                "first": F.greatest("first_scored", first_micro),
-                "last": F.least("last_scored", first_micro + micros(MINUTE) - 1),
-                "due": F.col("due_epoch") - first_second,
-            }
-        )
-    )
-    ends = ends.withColumn("minute", period_index("end_ts", MINUTE))
-    ends = ends.withColumn("second", epoch_seconds("end_ts") - first_second)
+    minute = period_index("end_ts", MINUTE)
+    second = epoch_seconds("end_ts") - minute * SECONDS_PER_MINUTE
+    ends = ends.withColumns({"minute": minute, "second": second})
     sums = {
-        "rides": RangeSum("first", "last"),
+        "rides": RangeSum("first", "last", row_weight="starts"),
         "due_sum": RangeSum("first", "last", row_weight="due"),
-        "end_sum": RangeSum("first", "last", event_weight="second"),
+        "end_sum": RangeSum("first", "last", row_weight="starts", event_weight="second"),
     }
+    spans = _scored_minutes(starts)
     return (
         sum_in_ranges(spans, ends, ["ride_id", "minute"], "end_ts", sums, by=["city"])
         .where(F.col("rides") > 0)
         .select(
             "city",
-            period_start(minute, MINUTE).alias("end_ts"),
+            period_start("minute", MINUTE).alias("end_ts"),
             "rides",
             (F.col("due_sum") - F.col("end_sum")).alias("error_sum"),
         )
     )
+
+
+def _scored_minutes(starts: DataFrame) -> DataFrame:
+    """Per ``minute``, from when to when an end scores with how many ``starts``, ``due`` when.
+
+    A start's range is cut into its first minute, its last one and those between. Equal pieces are
+    merged before the minutes are listed, and the long middle pieces are mostly equal.
+    """
+    length = micros(MINUTE)
+    first, last = F.col("first_scored"), F.col("last_scored")
+    middle = (floor_div(first, length) + 1) * length
+    tail = F.greatest(middle, floor_div(last, length) * length)
+    pieces = F.stack(F.lit(3), first, F.least(last, middle - 1), middle, tail - 1, tail, last)
+
+    minute, first_minute = F.col("minute"), floor_div("first", length)
+    due = F.col("due_epoch") - first_minute * SECONDS_PER_MINUTE
+    seconds_passed = (minute - first_minute) * SECONDS_PER_MINUTE
+    return (
+        with_end_ranges(starts.dropna())
+        .where(first <= last)
+        .select("ride_id", "city", "due_epoch", pieces.alias("first", "last"))
+        .where(F.col("first") <= F.col("last"))
+        .groupBy("ride_id", "city", "first", "last")
+        .agg(F.count("*").alias("starts"), F.sum(due).alias("due"))
+        .withColumn("minute", F.explode(F.sequence(first_minute, floor_div("last", length))))
+        .withColumns(
+            {
+                "first": F.greatest("first", minute * length),
+                "last": F.least("last", (minute + 1) * length - 1),
+                "due": F.col("due") - F.col("starts") * seconds_passed,
+            }
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripgauge.operators.quality import Rule, expect
+from tripgauge.operators.skew import Lanes
 from tripgauge.streaming.queries import start_query
 from tripgauge.streaming.rule_counts import record_rule_counts
 from tripgauge.tables.table import StreamTable, Table, VersionedTable
@@ -42,10 +43,16 @@ def finish(*runs: TableQuery) -> None:
 
 
 def append_to_table(
-    stream: DataFrame, table: StreamTable, every: timedelta | None = None
+    stream: DataFrame,
+    table: StreamTable,
+    every: timedelta | None = None,
+    writers: Lanes | None = None,
 ) -> TableQuery:
-    """Start appending a stream to a table, which is created if it is missing."""
-    rows = table.arrange(stream)
+    """Start appending a stream to a table, which is created if it is missing.
+
+    For a partitioned table, ``writers`` may say how many tasks write each partition value.
+    """
+    rows = table.arrange(stream, writers or {})
     table.create(rows.schema)
     writer = rows.writeStream.format(table.warehouse.file_format)
     return _start(writer.partitionBy(table.partition_columns), table, every, into=table.name)

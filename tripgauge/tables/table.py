@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripgauge.functions.text import folder_name
+from tripgauge.operators.skew import Lanes, cluster_by, lanes_by_share
 from tripgauge.storage import Location
 from tripgauge.tables.catalog import (
     FOLDER_SUFFIX,
@@ -33,9 +34,6 @@ _HOME_PROPERTY = "tripgauge.home"
 _GENERATION_PROPERTY = "tripgauge.generation"
 _COMMIT_MARKER = "_COMMITTED"
 
-# Each partition value is written by this share of the tasks: few files, yet no single hot writer.
-_TASKS_PER_PARTITION_WRITER = 4
-
 
 class Table(ABC):
     """A named table with a comment, an optional quality tier and at most one partition column."""
@@ -157,14 +155,20 @@ class StreamTable(Table):
         self._attach()
         return read_table(self.spark, self.name, streaming=True).drop(*self.partition_columns)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are stored, and spread over the tasks that will write them."""
+    def arrange(self, rows: DataFrame, writers: Lanes) -> DataFrame:
+        """``rows`` as they are stored, with each partition value in as many tasks as ``writers``."""
         if not self.partition_by:
             return rows
         (folder,) = self.partition_columns
-        writers = max(1, self.warehouse.state.partitions // _TASKS_PER_PARTITION_WRITER)
-        writer = F.spark_partition_id() % writers
-        return rows.withColumn(folder, folder_name(self.partition_by)).repartition(folder, writer)
+        clustered = cluster_by(rows, self.partition_by, writers, self.warehouse.state.partitions)
+        return clustered.withColumn(folder, folder_name(self.partition_by))
+
+    def plan_writers(self, history: Callable[[], DataFrame]) -> Lanes:
+        """How many tasks write each partition value, by its share of the history at the first run."""
+        if not self.partition_by:
+            return {}
+        tasks = self.warehouse.state.partitions
+        return self.setting("writers", lambda: lanes_by_share(history(), self.partition_by, tasks))
 
 
 class VersionedTable(Table):
