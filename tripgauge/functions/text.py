@@ -69,9 +69,6 @@ def fold_name(name: ColumnOrName) -> Column:
 
 
 def folder_name(value: ColumnOrName) -> Column:
-    """A non-empty ASCII stand-in for any text, short enough to name a partition folder."""
-    text = as_column(value).cast("string")
-    readable = F.translate(F.url_encode(text), "%*", "~~")
-    return F.when(F.length(readable).between(1, LONGEST_FOLDER_NAME), readable).otherwise(
-        F.md5(text)
-    )
+    """A short, non-empty ASCII name for the folder of any text. Texts may share a folder."""
+    readable = F.translate(F.url_encode(as_column(value).cast("string")), "%*", "~~")
+    return F.coalesce(F.nullif(F.left(readable, F.lit(LONGEST_FOLDER_NAME)), F.lit("")), F.lit("~"))

@@ -1,7 +1,8 @@
-"""Checking whether columns can serve as a table's primary key."""
+"""Checking a table's key, and comparing the keys of new rows with those of stored ones."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgauge.functions.columns import truncated_div
 from tripgauge.functions.predicates import all_present
+from tripgauge.session import materialize
+
+# A smaller history is shuffled faster than the part of it that matters is worked out.
+SMALLEST_PRUNED_HISTORY_BYTES = 2**30
+
+# A block of keys is one bigint, which bounds their broadcast at 16 MB of values.
+MOST_KEY_BLOCKS = 2_000_000
+
+# Blocks are this much wider than consecutive keys would need, to allow for gaps and late rows.
+_BLOCK_SLACK = 8
 
 
 @dataclass(frozen=True)
@@ -44,7 +56,33 @@ def key_violations(df: DataFrame, keys: Sequence[str], *details: Column) -> Data
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key no stored row has. Null equals null."""
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in keys)).distinct()
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in keys))
-    return rows.join(known, same_key, "left_anti")
+    """One row per key that no stored row has, with the least value of each other column.
+
+    Null equals null. Both sides share one shuffle, before which the copies of a key are merged.
+    """
+    least = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+    known = stored.select(*keys, F.lit(True).alias("_stored"))
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("_stored").alias("_stored"), *least)
+        .where(F.col("_stored").isNull())
+        .select(*rows.columns)
+    )
+
+
+def near_keys(history: DataFrame, new: DataFrame, key: str, history_bytes: int) -> DataFrame:
+    """At least those rows of ``history`` whose integer ``key`` occurs in ``new``, null included.
+
+    Ids that are handed out in order lie close together, so even a large increment covers few blocks
+    of them. The blocks are broadcast and the rest of the history is dropped as it is scanned. If
+    they are too many, or the history is small, all of it is kept.
+    """
+    if history_bytes < SMALLEST_PRUNED_HISTORY_BYTES:
+        return history
+    width = max(math.ceil(new.count() * _BLOCK_SLACK / MOST_KEY_BLOCKS), 1)
+    block = truncated_div(F.zeroifnull(key), width)
+    blocks = materialize(new.select(block.alias("_block")).distinct())
+    if blocks.count() > MOST_KEY_BLOCKS:
+        return history
+    return history.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")

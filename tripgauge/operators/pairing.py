@@ -150,7 +150,7 @@ def _join(
         condition &= end >= start
     for name, end_name in end_names.items():
         condition &= F.col(name) == F.col(end_name)
-    if not starts.isStreaming:
+    if not (starts.isStreaming and ends.isStreaming):
         starts, ends = (_shuffled(side, pairing.key, routing) for side in (starts, ends))
     joined = starts.join(ends.withColumnsRenamed(end_names), condition, how)
     return joined.drop(*routing, *end_names.values())

@@ -47,7 +47,7 @@ class HotKeys:
     ) -> HotKeys:
         """Scan the key column of two batches, for a join that will run in ``tasks`` tasks."""
         tasks = tasks or shuffle_partitions(starts.sparkSession)
-        return cls(key, *find_lanes([starts, ends], key, tasks))
+        return cls(key, *_lanes_by_size([starts, ends], key, tasks))
 
     def __bool__(self) -> bool:
         return bool(self.starts or self.ends)
@@ -68,15 +68,6 @@ class HotKeys:
         return ordinary(starts.where(~listed), ends.where(~listed)).unionByName(of_hot_keys)
 
 
-def find_lanes(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[dict[str, int]]:
-    """Per input, a lane for every few thousand rows of a key, up to enough to fill ``tasks``."""
-    most = tasks * _LANES_PER_TASK
-    return [
-        {value: min(math.ceil(rows / _ROWS_PER_LANE), most) for value, rows in sizes.items()}
-        for sizes in _largest_keys(inputs, key)
-    ]
-
-
 def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
     """As few lanes per key as still load ``tasks`` evenly, for ``cluster_by``."""
     (sizes,) = _largest_keys([df], key)
@@ -112,17 +103,13 @@ def collapse_copies(df: DataFrame, count_as: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(count_as))
 
 
-def drop_repeats(stream: DataFrame, key: str, lanes: Lanes) -> DataFrame:
-    """Keep the first copy of each row of a stream, however late the others come.
-
-    A stream shuffles every copy to the task that remembers the row. Rows of hot keys are first
-    thinned out lane by lane, so that task gets at most one copy from each.
-    """
-    if lanes:
-        hot = stream.where(is_hot(key, lanes))
-        thinned = hot.withColumn("_lane", own_lane(hot, key, lanes)).dropDuplicates().drop("_lane")
-        stream = stream.where(~is_hot(key, lanes)).unionByName(thinned)
-    return stream.dropDuplicates()
+def _lanes_by_size(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[dict[str, int]]:
+    """Per input, a lane for every few thousand rows of a key, up to enough to fill ``tasks``."""
+    most = tasks * _LANES_PER_TASK
+    return [
+        {value: min(math.ceil(rows / _ROWS_PER_LANE), most) for value, rows in sizes.items()}
+        for sizes in _largest_keys(inputs, key)
+    ]
 
 
 def _largest_keys(inputs: Sequence[DataFrame], key: str) -> list[dict[str, int]]:

@@ -15,14 +15,13 @@ from tripgauge.plans.feeds.ingest import Ingest, both_ingests, refresh_ingests
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import BIAS_DESCRIPTION, WINDOW_KEY
 from tripgauge.streaming.rule_counts import RuleCountListener
-from tripgauge.streaming.sinks import TableQuery
+from tripgauge.streaming.sinks import TableQuery, await_any
 from tripgauge.tables.catalog import register_features
 
 # A job that never ends must forget old events. A day is longer than nearly all of them are late.
 LONG_RUNNING_JOIN_DELAY = DAY
 
 _CATCH_UP_TRIGGER = SECOND / 4
-_FAILURE_CHECK_SECONDS = 1
 
 
 class FeaturePipeline:
@@ -51,7 +50,11 @@ class FeaturePipeline:
 
     @contextmanager
     def running(self, every: timedelta = MINUTE) -> Iterator[list[TableQuery]]:
-        """Run all queries on a clock for the length of a block. They are listed upstream first."""
+        """Run all queries on a clock for the length of a block. They are listed upstream first.
+
+        Each works off its backlog before the next one starts. The backlog thus reaches the last
+        table without waiting for the clock, and the join can see which ride ids are hot in it.
+        """
         streams = self.features.spark.streams
         listener = RuleCountListener(list(self.derived.tables.values()))
         with ExitStack() as stack:
@@ -60,6 +63,7 @@ class FeaturePipeline:
             runs = []
             for run in self._start_all(every):
                 stack.callback(run.stop)
+                run.await_first_trigger()
                 runs.append(run)
             yield runs
 
@@ -67,8 +71,7 @@ class FeaturePipeline:
         for ingest in self.ingests:
             yield ingest.start_parsing(every)
             yield from ingest.start_landing(every)
-        for name in self.derived.tables:
-            yield self.derived.start(name, every)
+        yield from self.derived.start(every)
 
 
 def messages_to_bias_features(
@@ -102,11 +105,14 @@ def continuous_bias_refresh(
     table, which is then returned.
     """
     inputs = RideInputs(spark, data_dir)
-    pipeline = FeaturePipeline(*both_ingests(inputs, inputs.warehouse(output_dir)), delay, join_delay)
+    ingests = both_ingests(inputs, inputs.warehouse(output_dir))
+    pipeline = FeaturePipeline(*ingests, delay, join_delay)
     with pipeline.running(MINUTE if forever else _CATCH_UP_TRIGGER) as runs:
-        for run in runs:
-            run.query.processAllAvailable()
-        pipeline.register()
-        while forever:
-            forever = not any(run.query.awaitTermination(_FAILURE_CHECK_SECONDS) for run in runs)
+        if forever:
+            pipeline.register()
+            await_any(runs)
+        else:
+            for run in runs:
+                run.query.processAllAvailable()
+            pipeline.register()
     return pipeline.derived["latest_bias"].read()

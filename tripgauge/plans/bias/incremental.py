@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import UP_TO_LATEST, UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import DailyReplay, RideInputs
-from tripgauge.plans.rides import pair_streams, scoring_steps
+from tripgauge.plans.rides import new_pairs, scoring_steps
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
@@ -26,9 +26,9 @@ def incremental_paired_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
     step = scoring_steps()[0]
     table = StreamTable(inputs.warehouse(), "paired_by_run", step.comment, step.tier)
-    pairs = pair_streams(replay["starts"], replay["ends"], table)
     for day in replay.days():
-        refresh_table(pairs.withColumn("delivery_date", day), table, [step.rule])
+        with new_pairs(replay["starts"], replay["ends"], table) as pairs:
+            refresh_table(pairs.withColumn("delivery_date", day), table, [step.rule])
     return table.read()
 
 

@@ -16,7 +16,7 @@ from tripgauge.functions.estimates import SECONDS_PER_MINUTE
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import UP_TO_LATEST, UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import BRONZE, EVENT_DELAY, UNCONVERTED, pair_streams
+from tripgauge.plans.rides import BRONZE, EVENT_DELAY, UNCONVERTED, timely_pairs
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.catalog import TIER_PROPERTY, describe_table, list_tables, read_table
 from tripgauge.tables.table import StreamTable
@@ -93,7 +93,7 @@ def stream_paired_bounded(
     inputs = RideInputs(spark, data_dir)
     comment = "Each ride start with the ends that followed it within an hour and came on time"
     table = StreamTable(inputs.warehouse(output_dir), "paired_bounded", comment, BRONZE)
-    refresh_table(pair_streams(inputs.starts, inputs.ends, table, delay), table)
+    refresh_table(timely_pairs(inputs.starts, inputs.ends, table, delay), table)
     return table.read()
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,9 @@ from tripgauge.plans.rides import (
     SILVER,
     WINDOW_KEY,
     apply_steps,
-    pair_streams,
+    new_pairs,
     scoring_steps,
+    timely_pairs,
     window_rule,
 )
 from tripgauge.plans.totals import as_totals, bias_windows
@@ -40,7 +42,7 @@ class BiasTables:
         unit_seconds: The length of one unit of an estimate.
         delay: How long a window waits for late rides before it closes.
         join_delay: How long an event may be late and still be paired. By default there is no
-            limit, and the join remembers every event.
+            limit, and every event is kept in a log beside the first table.
     """
 
     def __init__(
@@ -77,8 +79,22 @@ class BiasTables:
 
     def refresh(self) -> None:
         """Carry the input that is new since the last refresh through all tables, and return."""
-        for name in self.tables:
-            finish(self.start(name))
+        first = next(iter(self.tables))
+        if self._join_delay is None:
+            with new_pairs(self._starts, self._ends, self[first]) as pairs:
+                finish(self._start_scoring(pairs, None, first))
+        else:
+            finish(self._start_timely_join())
+        for source, name in pairwise(self.tables):
+            finish(self._start_from(source, name))
+
+    def start(self, every: timedelta) -> Iterator[TableQuery]:
+        """Start the queries on a clock, upstream first and each when it is asked for."""
+        if self._join_delay is None:
+            raise ValueError("a join that runs around the clock needs a join_delay")
+        yield self._start_timely_join(every)
+        for source, name in pairwise(self.tables):
+            yield self._start_from(source, name, every)
 
     def reset(self, first: str) -> None:
         """Discard rows and saved progress of table ``first`` and of everything after it.
@@ -89,33 +105,38 @@ class BiasTables:
         for name in reversed(names[names.index(first) :]):
             self[name].reset()
 
-    def start(self, name: str, every: timedelta | None = None) -> TableQuery:
-        """Start the query of one table. The tables before it must have been started once."""
+    def _start_timely_join(self, every: timedelta | None = None) -> TableQuery:
+        first = next(iter(self.tables))
+        pairs = timely_pairs(self._starts, self._ends, self[first], self._join_delay)
+        return self._start_scoring(pairs, None, first, every)
+
+    def _start_from(self, source: str, name: str, every: timedelta | None = None) -> TableQuery:
+        rows = self[source].stream()
         if name == "latest_bias":
-            latest = latest_by(self["window_bias"].stream(), ["city"], ["bias"], "window_end")
+            latest = latest_by(rows, ["city"], ["bias"], "window_end")
             return replace_table(latest, self[name], every)
-        rows = self._closed_windows() if name == "window_bias" else self._rides_for(name)
+        if name == "window_bias":
+            return append_to_table(self._closed_windows(rows), self[name], every)
+        return self._start_scoring(rows, source, name, every)
+
+    def _start_scoring(
+        self, rides: DataFrame, source: str | None, name: str, every: timedelta | None = None
+    ) -> TableQuery:
+        """Apply the steps after table ``source``, or all from the first, up to table ``name``."""
+        done = ALL_TABLES.index(source) + 1 if source else 0
+        steps = self._steps[done : ALL_TABLES.index(name) + 1]
+        rows = apply_steps(rides, steps).select(*steps[-1].columns)
         return append_to_table(rows, self[name], every, self[name].plan_writers(self._starts.read))
 
-    def _closed_windows(self) -> DataFrame:
-        totals = as_totals(self["errors"].stream(), self._unit_seconds)
+    def _closed_windows(self, errors: DataFrame) -> DataFrame:
+        totals = as_totals(errors, self._unit_seconds)
         windows = bias_windows(totals, self._unit_seconds, self._delay)
         return expect(windows.select(*WINDOW_KEY, "rides", "bias"), window_rule())
 
-    def _rides_for(self, name: str) -> DataFrame:
-        position = ALL_TABLES.index(name)
-        before = max((at for at in range(position) if ALL_TABLES[at] in self.tables), default=-1)
-        if before < 0:
-            rides = pair_streams(self._starts, self._ends, self[name], self._join_delay)
-        else:
-            rides = self[ALL_TABLES[before]].stream()
-        steps = self._steps[before + 1 : position + 1]
-        return apply_steps(rides, steps).select(*steps[-1].columns)
-
 
 def _check_stored(stored: Sequence[str]) -> None:
     if unknown := sorted(set(stored) - set(ALL_TABLES)):
         raise ValueError(f"unknown tables {unknown}; choose from {ALL_TABLES}")
-    for source, table in zip(UP_TO_LATEST, UP_TO_LATEST[1:]):
+    for source, table in pairwise(UP_TO_LATEST):
         if table in stored and source not in stored:
             raise ValueError(f"{table} streams from {source}, which must be stored too")

@@ -13,7 +13,7 @@ from tripgauge.functions.times import MINUTE, floor_time, interval_text, micros,
 from tripgauge.operators.windows import sliding_quantile
 from tripgauge.plans.bias.tables import UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import DailyReplay, RideInputs
-from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, pair_streams, score_pairs
+from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, new_pairs, score_pairs
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_snapshot, refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
@@ -97,13 +97,14 @@ def decayed_bias(rides: DataFrame, earlier: DataFrame | None = None) -> DataFram
 
 def refresh_decayed_bias(starts: Source, ends: Source, table: VersionedTable) -> None:
     """Fold the newly scored rides into the table's one row per city."""
-    rides = score_pairs(pair_streams(starts, ends, table))
-    table.create(decayed_bias(rides).schema)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         table.publish(decayed_bias(batch, table.read()), batch_id)
 
-    finish(for_each_new_batch(rides, table, fold))
+    with new_pairs(starts, ends, table, ordered=True) as pairs:
+        rides = score_pairs(pairs)
+        table.create(decayed_bias(rides).schema)
+        finish(for_each_new_batch(rides, table, fold))
 
 
 def stream_decayed_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,10 @@ def merge_start_feed(messages: DataFrame, starts: VersionedTable, quarantine: Ve
         )
     )
     events = flatten(verdicts.where(F.col("event").isNotNull()), "event")
-    first_arrivals = events.groupBy(*START_COLUMNS).agg(F.min("arrival_ts").alias("landed_ts"))
-    insert_missing(starts, first_arrivals, START_COLUMNS)
+    landed = events.select(*START_COLUMNS, F.col("arrival_ts").alias("landed_ts"))
+    insert_missing(starts, landed, START_COLUMNS)
     rejections = flatten(verdicts.where(F.col("rejection").isNotNull()), "rejection")
-    insert_missing(quarantine, rejections, ("shard", "sequence_no"))
+    insert_missing(quarantine, rejections, ("sequence_no", "shard"))
 
 
 def replay_merge_starts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from tripgauge.plans.rides import (
     apply_steps,
     compute_steps,
     listed_pairs,
-    pair_streams,
+    new_pairs,
     scoring_steps,
     window_rule,
 )
@@ -77,7 +77,8 @@ def refresh_with_rule_log(
             counts = count_rules(compute_steps(pairs, steps), [step.rule for step in steps])
             append_partition(log, counts.withColumns(dict(labels)), batch_id)
 
-    finish(for_each_new_batch(pair_streams(starts, ends, log), log, write))
+    with new_pairs(starts, ends, log) as pairs:
+        finish(for_each_new_batch(pairs, log, write))
 
 
 def expectation_counts_per_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import shifted
 from tripgauge.operators.pairing import unpaired_starts
-from tripgauge.operators.skew import drop_repeats, find_lanes
 from tripgauge.plans.inputs import START_COLUMNS, DailyReplay, RideInputs
 from tripgauge.plans.rides import BRONZE, EVENT_DELAY, RIDE_PAIRING, hot_ride_ids
-from tripgauge.sources.files import Source
-from tripgauge.streaming.sinks import refresh_table
-from tripgauge.tables.table import StreamTable
-
-
-def distinct_starts(starts: Source, target: StreamTable) -> DataFrame:
-    """The stream of starts that have an id, each once, for the query that writes ``target``."""
-    tasks = target.warehouse.state.partitions
-    lanes = target.setting("hot_ride_ids", lambda: find_lanes([starts.read()], "ride_id", tasks)[0])
-    events = starts.stream().select(*START_COLUMNS).where(all_present("ride_id"))
-    return drop_repeats(events, "ride_id", lanes)
+from tripgauge.streaming.sinks import refresh_distinct, refresh_table
+from tripgauge.tables.table import StreamTable, VersionedTable
 
 
 def stream_dedup_starts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +22,13 @@ def stream_dedup_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``delivery_date`` of the run that first saw it.
     """
     inputs = RideInputs(spark, data_dir)
-    table = StreamTable(inputs.warehouse(), "distinct_starts", "Each ride start once", BRONZE)
+    comment = "Each ride start once"
+    table = VersionedTable(inputs.warehouse(), "distinct_starts", comment, BRONZE, "batch_id")
     replay = DailyReplay(starts=inputs.starts)
-    events = distinct_starts(replay["starts"], table)
+    events = replay["starts"].stream().select(*START_COLUMNS).where(all_present("ride_id"))
     for day in replay.days():
-        refresh_table(events.withColumn("delivery_date", day), table)
-    return table.read()
+        refresh_distinct(events.withColumn("delivery_date", day), table, START_COLUMNS)
+    return table.read().drop("batch_id")
 
 
 def stream_unfinished_rides(

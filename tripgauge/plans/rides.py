@@ -7,7 +7,8 @@ A city's *bias* is the mean error of the rides that ended in a window of 30 minu
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
@@ -38,6 +39,7 @@ from tripgauge.operators.skew import HotKeys
 from tripgauge.operators.windows import SlidingWindow
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.sources.files import Source
+from tripgauge.streaming.event_log import EventLog
 from tripgauge.tables.table import Table
 
 RIDE_PAIRING = Pairing(key="ride_id", start_time="start_ts", end_time="end_ts", max_gap=HOUR)
@@ -224,15 +226,33 @@ def hot_ride_ids(starts: Source, ends: Source, target: Table) -> HotKeys:
     return HotKeys(**target.setting("hot_ride_ids", find))
 
 
-def pair_streams(
-    starts: Source, ends: Source, target: Table, delay: timedelta | None = None
-) -> DataFrame:
-    """The stream of all pairs, for the query that writes ``target``. No rule has been applied."""
-    pairs = pair_events(
-        starts.stream().select(*START_COLUMNS),
-        ends.stream().select(*END_COLUMNS),
-        RIDE_PAIRING,
-        delay=delay,
-        hot_keys=hot_ride_ids(starts, ends, target),
-    )
+def timely_pairs(starts: Source, ends: Source, target: Table, delay: timedelta) -> DataFrame:
+    """The stream of ordered pairs whose events are at most ``delay`` late, for ``target``.
+
+    The join keeps about an hour of events as its state, so it can run around the clock.
+    """
+    _claim_join(target, "timely")
+    hot_ids = hot_ride_ids(starts, ends, target)
+    pairs = pair_events(*_event_streams(starts, ends), RIDE_PAIRING, delay=delay, hot_keys=hot_ids)
     return pairs.select(*PAIR_COLUMNS)
+
+
+@contextmanager
+def new_pairs(
+    starts: Source, ends: Source, target: Table, ordered: bool = False
+) -> Iterator[DataFrame]:
+    """The stream of the pairs that ``target`` lacks, for one refresh. No event is too late."""
+    _claim_join(target, "complete")
+    log = EventLog(*_event_streams(starts, ends), RIDE_PAIRING, target)
+    with log.new_pairs(ordered) as pairs:
+        yield pairs.select(*PAIR_COLUMNS)
+
+
+def _event_streams(starts: Source, ends: Source) -> tuple[DataFrame, DataFrame]:
+    return starts.stream().select(*START_COLUMNS), ends.stream().select(*END_COLUMNS)
+
+
+def _claim_join(target: Table, kind: str) -> None:
+    """The two joins save their progress differently, so one cannot continue the other's table."""
+    if (first := target.setting("join", lambda: kind)) != kind:
+        raise ValueError(f"{target.name} holds {first} pairs; reset it to write {kind} ones")

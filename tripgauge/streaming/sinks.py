@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +15,12 @@ from tripgauge.operators.quality import Rule, expect
 from tripgauge.operators.skew import Lanes
 from tripgauge.streaming.queries import start_query
 from tripgauge.streaming.rule_counts import record_rule_counts
+from tripgauge.tables.merge import create_partitioned, insert_missing
 from tripgauge.tables.table import StreamTable, Table, VersionedTable
 
+_FIRST_TRIGGER_POLL_SECONDS = 0.02
+_FAILURE_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class TableQuery:
@@ -24,6 +29,12 @@ class TableQuery:
     table: Table
     query: StreamingQuery
 
+    def await_first_trigger(self) -> None:
+        """Wait until the input that was there at the start is processed, or raise the failure."""
+        while self.query.lastProgress is None:
+            if self.query.awaitTermination(_FIRST_TRIGGER_POLL_SECONDS):
+                return
+
     def stop(self) -> None:
         """Stop the query if it still runs, and store the rule counts of its last micro-batches."""
         if self.query.isActive:
@@ -42,6 +53,13 @@ def finish(*runs: TableQuery) -> None:
             run.stop()
 
 
+def await_any(runs: Sequence[TableQuery]) -> None:
+    """Wait until one of the queries is stopped, or raise its failure."""
+    for run in cycle(runs):
+        if run.query.awaitTermination(_FAILURE_POLL_SECONDS):
+            return
+
+
 def append_to_table(
     stream: DataFrame,
     table: StreamTable,
@@ -107,6 +125,20 @@ def refresh_snapshot(aggregate: DataFrame, table: VersionedTable) -> None:
     finish(replace_table(aggregate, table))
 
 
+def refresh_distinct(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) -> None:
+    """Append the distinct new rows whose ``keys`` the table lacks, however late a repeat comes.
+
+    The table itself is the memory, so no state grows beside it, and the copies in a micro-batch
+    are merged before they are shuffled. Each micro-batch becomes one partition.
+    """
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        insert_missing(table, batch, keys, batch_id)
+
+    create_partitioned(table, stream.schema)
+    finish(for_each_new_batch(stream, table, insert))
+
+
 def _start(
     writer: DataStreamWriter, table: Table, every: timedelta | None, into: str | None = None
 ) -> TableQuery:

@@ -6,21 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tripgauge.operators.keys import missing_from
+from tripgauge.operators.keys import missing_from, near_keys
 from tripgauge.session import materialize
 from tripgauge.tables.table import VersionedTable
 
 
+def create_partitioned(table: VersionedTable, schema: StructType) -> None:
+    """Create a table for ``append_partition``, so that it can be read before it has rows."""
+    table.create(StructType([*schema, StructField(table.partition_by, LongType())]))
+
+
 def append_partition(table: VersionedTable, rows: DataFrame, version: int | None = None) -> None:
     """Add ``rows`` as a new partition that is numbered like its version."""
     number = table.next_version if version is None else version
     table.publish(rows.withColumn(table.partition_by, F.lit(number).cast("bigint")), number)
 
 
-def insert_missing(table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks. Repeating the call adds nothing."""
-    append_partition(table, missing_from(rows, table.read(), keys) if table.exists() else rows)
+def insert_missing(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], version: int | None = None
+) -> None:
+    """Append each key that the table lacks once, as ``missing_from`` gives it.
+
+    The first key column must be an integer. Repeating the call adds nothing.
+    """
+    create_partitioned(table, rows.schema)
+    stored = near_keys(table.read(), rows, keys[0], table.folder.size())
+    append_partition(table, missing_from(rows, stored, keys), version)
 
 
 def upsert(
