@@ -74,11 +74,14 @@ def local_hour(time: ColumnOrName, utc_offset_mins: ColumnOrName) -> Column:
 
 
 def utc_text(time: ColumnOrName) -> Column:
-    """``time`` as UTC text with microseconds, like ``2025-03-07 08:15:02.250000``."""
-    utc_clock = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    return F.date_format(utc_clock, TIME_FORMAT)
+    """``time`` as UTC text with microseconds, like ``2025-03-07 08:15:02.250000``.
+
+    ``date_format`` goes through the session's time zone, and so cannot show an hour that it skips.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    whole_second = F.timestamp_add("SECOND", period_index(time, SECOND), epoch)
+    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND))).cast("string")
+    return F.concat(whole_second.cast("string"), F.lit("."), F.lpad(fraction, 6, "0"))
 
 
 def parse_instant(text: ColumnOrName) -> Column:

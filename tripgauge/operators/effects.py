@@ -31,7 +31,8 @@ class TwoWayEffects:
         level_effect = F.get(F.lit(self.level_effects), F.col(self.level))
         prediction = self.overall + F.zeroifnull("_effect") + level_effect
         group_effects = self.groups.select(self.group, F.col("effect").alias("_effect"))
-        return df.join(group_effects, self.group, "left").select(*df.columns, prediction.alias(name))
+        placed = df.join(group_effects, self.group, "left")
+        return placed.select(*df.columns, prediction.alias(name))
 
 
 def fit_two_way_effects(
@@ -76,7 +77,9 @@ def fit_two_way_effects(
 
     seen_by_groups = F.lit(previous.tolist())
     level_part = F.aggregate(
-        "cells", F.lit(0.0), lambda part, cell: part + cell.weight * F.get(seen_by_groups, cell.level)
+        "cells",
+        F.lit(0.0),
+        lambda part, cell: part + cell.weight * F.get(seen_by_groups, cell.level),
     )
     effect = (F.col("group_total") - overall * F.col("group_weight") - level_part) / divisor
     return TwoWayEffects(
@@ -112,7 +115,10 @@ class _LevelSums:
             F.sum("weight"), F.sum("total"), F.sum(share * F.col("group_total")), F.array(*overlap)
         )
         sums = cls(
-            np.zeros(levels, np.int64), np.zeros(levels), np.zeros(levels), np.zeros((levels, levels))
+            weights=np.zeros(levels, np.int64),
+            totals=np.zeros(levels),
+            through_totals=np.zeros(levels),
+            overlap=np.zeros((levels, levels)),
         )
         for at, weight, total, through_total, overlaps in rows.collect():
             sums.weights[at], sums.totals[at] = weight, total

@@ -23,7 +23,8 @@ def cumulate(histogram: DataFrame, keys: Sequence[str], value: str, count: str)
     """
     totals = histogram.groupBy(*keys).agg(F.sum(count).alias("total"))
     scanned = sum_before(histogram, keys, value, count, "cumulative", _VALUES_PER_BLOCK)
-    return scanned.withColumn("cumulative", F.col("cumulative") + F.col(count)).join(totals, [*keys])
+    inclusive = scanned.withColumn("cumulative", F.col("cumulative") + F.col(count))
+    return inclusive.join(totals, list(keys))
 
 
 def percentile_of(value: str, percent: int) -> Column:

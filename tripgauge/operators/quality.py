@@ -35,7 +35,7 @@ def expect(df: DataFrame, rule: Rule, observation: Observation | None = None) ->
     """Apply one rule: ``drop`` removes the violating rows and ``warn`` keeps them.
 
     A stream reports the ``checked`` and ``failed`` rows of each micro-batch in its progress. A
-    batch reports them only to ``observation``, since counting stops a filter from reaching the scan.
+    batch reports them only to ``observation``, since counting keeps a filter from the scan.
     """
     counts = F.count("*").alias("checked"), F.count_if(rule.violated).alias("failed")
     if df.isStreaming:

@@ -234,7 +234,9 @@ def _clock_lead(window: SlidingWindow) -> timedelta:
     return _STREAM_CLOCK_LEAD - _STREAM_CLOCK_LEAD % window.slide
 
 
-def _on_stream_clock(df: DataFrame, time: str, window: SlidingWindow, delay: timedelta) -> DataFrame:
+def _on_stream_clock(
+    df: DataFrame, time: str, window: SlidingWindow, delay: timedelta
+) -> DataFrame:
     clocked = df.withColumn("_clock", shifted(time, _clock_lead(window)))
     return with_event_time(clocked, "_clock", delay)
 

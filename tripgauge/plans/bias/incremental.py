@@ -53,7 +53,10 @@ def latest_bias_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
     tables = BiasTables(warehouse, replay["starts"], replay["ends"], stored=UP_TO_LATEST)
     history = VersionedTable(
-        warehouse, "latest_bias_history", "The gold table after each run", partition_by="delivery_date"
+        warehouse,
+        "latest_bias_history",
+        "The gold table after each run",
+        partition_by="delivery_date",
     )
     for day in replay.days():
         tables.refresh()

@@ -36,7 +36,9 @@ def refresh_bias_tables(
     """
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
-    tables = BiasTables(warehouse, inputs.starts, inputs.ends, unit_seconds=unit_seconds, delay=delay)
+    tables = BiasTables(
+        warehouse, inputs.starts, inputs.ends, unit_seconds=unit_seconds, delay=delay
+    )
     tables.refresh()
     return tables["latest_bias"].read()
 
@@ -51,12 +53,16 @@ def refresh_bias_tables_as_written(
     return refresh_bias_tables(spark, data_dir, output_dir, UNCONVERTED)
 
 
-def stream_paired_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_paired_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join the start and end streams into the bronze table of complete pairs, stored by city."""
     return _refreshed(spark, data_dir, output_dir, ["paired"])
 
 
-def stream_ride_epochs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ride_epochs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the table of ride times in epoch seconds, without rides that don't move forward."""
     return _refreshed(spark, data_dir, output_dir, ["epochs"])
 
@@ -68,12 +74,16 @@ def stream_ride_durations(
     return _refreshed(spark, data_dir, output_dir, ["durations"])
 
 
-def stream_ride_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ride_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the table of each ride's estimate error in minutes, without errors over an hour."""
     return _refreshed(spark, data_dir, output_dir, ["errors"])
 
 
-def stream_window_bias(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_window_bias(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append each city's bias of the last 30 minutes to the feature table, minute by minute.
 
     A window is written once, as soon as a ride of any city has ended at or after its end.
@@ -83,7 +93,10 @@ def stream_window_bias(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_paired_bounded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay: timedelta = EVENT_DELAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delay: timedelta = EVENT_DELAY,
 ) -> DataFrame:
     """Pair starts and ends in a stream that forgets events once no timely partner can come.
 

@@ -61,7 +61,9 @@ class BiasTables:
         self._unit_seconds, self._delay, self._join_delay = unit_seconds, delay, join_delay
         self._steps = scoring_steps(unit_seconds)
         self.tables: dict[str, Table] = {
-            step.table: StreamTable(warehouse, step.table, step.comment, step.tier, step.partition_by)
+            step.table: StreamTable(
+                warehouse, step.table, step.comment, step.tier, step.partition_by
+            )
             for step in self._steps
             if step.table in stored
         }

@@ -95,7 +95,8 @@ def stream_corrected_estimates(
     corrected = (
         starts.where(all_present("city", "estimate_mins"))
         .join(served.read(), "city", "left")
-        .select("sequence_no", "city", "estimate_mins", "bias", corrected_mins.alias("corrected_mins"))
+        .select("sequence_no", "city", "estimate_mins", "bias")
+        .withColumn("corrected_mins", corrected_mins)
     )
     table = StreamTable(warehouse, "corrected_estimates", "Estimates less their city's bias", GOLD)
     refresh_table(corrected, table)

@@ -67,7 +67,8 @@ def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     now = F.lit(active.agg(F.max("minute")).first()[0]).cast("bigint")
 
     minute = F.col("minute")
-    spans = active.where(minute < now).withColumn("covers_to", F.least(minute + BIAS_WINDOW.panes, now))
+    covers_to = F.least(minute + BIAS_WINDOW.panes, now)
+    spans = active.where(minute < now).withColumn("covers_to", covers_to)
     spans = max_before(spans, ["city"], "minute", "covers_to", "covered_to", DAY // MINUTE)
     per_city = spans.groupBy("city").agg(
         F.sum(F.col("covers_to") - F.greatest(minute, "covered_to")).alias("window_count"),

@@ -30,7 +30,8 @@ FROM aged GROUP BY city, window_end"""
 
 WINDOW_ERROR_STATS = f"""
 WITH {RIDES}
-SELECT city, window_end, count(*) AS rides, avg(error_s) / 60 AS bias, avg(abs(error_s)) / 60 AS mae,
+SELECT city, window_end, count(*) AS rides,
+       avg(error_s) / 60 AS bias, avg(abs(error_s)) / 60 AS mae,
        sqrt(avg(error_s * error_s)) / 60 AS rmse, min(error_s) / 60 AS min_error,
        max(error_s) / 60 AS max_error, avg((error_s < 0)::INTEGER) AS overrun_share
 FROM window_rides GROUP BY city, window_end"""
@@ -77,7 +78,8 @@ WHERE city IS NOT NULL AND estimate_mins IS NOT NULL"""
 BIAS_ALERTS = f"""
 WITH {RIDES},
 breaches AS (
-    SELECT *, window_end - to_minutes(row_number() OVER (PARTITION BY city ORDER BY window_end)) AS run
+    SELECT *,
+           window_end - to_minutes(row_number() OVER (PARTITION BY city ORDER BY window_end)) AS run
     FROM closed_windows WHERE rides >= 3 AND abs(bias) > 5)
 SELECT city, min(window_end) AS first_window_end, max(window_end) AS last_window_end,
        count(*) AS window_count, max(abs(bias)) AS peak_abs_bias

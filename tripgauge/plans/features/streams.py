@@ -60,7 +60,7 @@ def stream_bias_alerts(
     warehouse = inputs.warehouse(output_dir)
     tables = BiasTables(warehouse, inputs.starts, inputs.ends, stored=UP_TO_WINDOWS)
     tables.refresh()
-    alerts = VersionedTable(warehouse, "bias_alerts", "Stretches of minutes with a large bias", GOLD)
+    alerts = VersionedTable(warehouse, "bias_alerts", "Stretches of time with a large bias", GOLD)
     refresh_snapshot(breach_runs(tables["window_bias"].stream(), bias_mins, min_rides), alerts)
     return alerts.read()
 
@@ -77,7 +77,7 @@ def decayed_bias(rides: DataFrame, earlier: DataFrame | None = None) -> DataFram
         F.count("*").alias("rides"),
         F.max("end_ts").alias("last_end_ts"),
         F.sum(weight).alias("total_weight"),
-        (F.sum(weight * F.col("error_mins")) / F.sum(weight)).alias("decayed_bias"),
+        _weighted_mean("error_mins", weight).alias("decayed_bias"),
     )
     if earlier is not None:
         parts = parts.unionByName(earlier.withColumn("weighed_at", F.col("last_end_ts")))
@@ -90,7 +90,7 @@ def decayed_bias(rides: DataFrame, earlier: DataFrame | None = None) -> DataFram
             F.sum("rides").alias("rides"),
             F.max("last_end_ts").alias("last_end_ts"),
             F.sum("weight").alias("total_weight"),
-            (F.sum(F.col("weight") * F.col("decayed_bias")) / F.sum("weight")).alias("decayed_bias"),
+            _weighted_mean("decayed_bias", F.col("weight")).alias("decayed_bias"),
         )
     )
 
@@ -126,8 +126,9 @@ def approx_window_median_error(
     tables = BiasTables(warehouse, inputs.starts, inputs.ends, stored=["errors"])
     tables.refresh()
     error = error_seconds("estimate_mins", "duration_s")
-    medians = sliding_quantile(tables["errors"].stream(), ["city"], "end_ts", BIAS_WINDOW, error, 0.5)
-    table = StreamTable(warehouse, "window_median_error", "Median error per city and window", SILVER)
+    rides = tables["errors"].stream()
+    medians = sliding_quantile(rides, ["city"], "end_ts", BIAS_WINDOW, error, 0.5)
+    table = StreamTable(warehouse, "window_median_error", "Each window's median error", SILVER)
     refresh_table(medians.toDF("city", "window_end", "rides", "median_error_s"), table)
     return table.read()
 
@@ -149,7 +150,8 @@ def approx_distinct_rides(
             F.hll_sketch_agg("ride_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
-    table = VersionedTable(inputs.warehouse(output_dir), "ride_sketches", "Ride ids per city and day")
+    comment = "A sketch of the ride ids per city and day"
+    table = VersionedTable(inputs.warehouse(output_dir), "ride_sketches", comment)
     refresh_snapshot(sketches, table)
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("city").orderBy("start_date"))
     estimates = {
@@ -159,5 +161,9 @@ def approx_distinct_rides(
     return table.read().withColumns(estimates).drop("sketch")
 
 
+def _weighted_mean(value: str, weight: Column) -> Column:
+    return F.sum(weight * F.col(value)) / F.sum(weight)
+
+
 def _decay(time: Column, seen_from: Column, half_life: timedelta = HALF_LIFE) -> Column:
     return F.pow(0.5, (F.unix_micros(seen_from) - F.unix_micros(time)) / micros(half_life))

@@ -25,7 +25,9 @@ HORIZONS_MINS = (5, 30, 120)
 HORIZON_SLIDE = 5 * MINUTE
 
 
-def multi_horizon_bias(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_horizon_bias(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Register one wide feature table of each city's bias over the last 5, 30 and 120 minutes.
 
     It has a row every five minutes while the longest horizon holds a ride.

@@ -140,7 +140,9 @@ def land_or_fail(events: EventFormat, messages: Source, raw: StreamTable) -> Non
     refresh_table(flatten(events.parse(messages.stream(), strict=True), "record", *_origin()), raw)
 
 
-def ingest_ride_starts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_ride_starts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the start feed strictly: a message with any unreadable field is quarantined whole.
 
     Returns the events in the raw table. A blank message lands as a row of nulls.
@@ -149,7 +151,9 @@ def ingest_ride_starts(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _landed_events(Ingest(inputs.warehouse(output_dir), STARTS, inputs.start_messages))
 
 
-def ingest_ride_ends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_ride_ends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the end feed leniently: unreadable fields become null and the other field is kept.
 
     Returns the events in the raw table. Only messages that are not UTF-8 are quarantined.
@@ -158,7 +162,9 @@ def ingest_ride_ends(spark: SparkSession, data_dir: str, output_dir: str | None
     return _landed_events(Ingest(inputs.warehouse(output_dir), ENDS, inputs.end_messages))
 
 
-def strict_ingest_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def strict_ingest_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest starts so that a malformed message stops the job, and report what blocks each shard.
 
     The report covers every message whether or not the ingest stopped. ``clean_messages`` counts

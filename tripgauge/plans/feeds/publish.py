@@ -54,7 +54,8 @@ def publish_with_custom_writer(
     inputs = RideInputs(spark, data_dir)
     folder = inputs.warehouse(output_dir).root / "written_starts"
     outbox = (folder / "messages").make_folder()
-    rows = inputs.starts.on_all_cores().stream().select(encode_json(*STARTS.schema.names).alias("payload"))
+    payload = encode_json(*STARTS.schema.names).alias("payload")
+    rows = inputs.starts.on_all_cores().stream().select(payload)
     publish_with(rows, FolderWriter(outbox.path, key), folder / "checkpoint").awaitTermination()
 
     written = spark.read.json(outbox.path, FolderWriter.SCHEMA)

@@ -73,7 +73,9 @@ def ingest_replay_from_start(
     return reduce(DataFrame.unionByName, tallies).groupBy("feed", "shard").agg(*counts)
 
 
-def merge_start_feed(messages: DataFrame, starts: VersionedTable, quarantine: VersionedTable) -> None:
+def merge_start_feed(
+    messages: DataFrame, starts: VersionedTable, quarantine: VersionedTable
+) -> None:
     """Add each event of the feed that ``starts`` lacks once, as landed at its first arrival."""
     holds_event = F.col("reason").isNull()
     verdicts = materialize(
@@ -89,7 +91,9 @@ def merge_start_feed(messages: DataFrame, starts: VersionedTable, quarantine: Ve
     insert_missing(quarantine, rejections, ("sequence_no", "shard"))
 
 
-def replay_merge_starts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replay_merge_starts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """After losing the ingest's progress, merge the retained start feed into the raw starts.
 
     The merge goes into a stored copy of the raw table, whose rows stay as they are. Returns that

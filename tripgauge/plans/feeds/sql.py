@@ -40,7 +40,8 @@ FROM parsed_starts m
 WHERE reason IS NULL AND NOT EXISTS (
     SELECT 1 FROM starts s
     WHERE s.ride_id IS NOT DISTINCT FROM m.ride_id AND s.start_ts IS NOT DISTINCT FROM m.start_ts
-      AND s.estimate_mins IS NOT DISTINCT FROM m.estimate_mins AND s.city IS NOT DISTINCT FROM m.city)
+      AND s.estimate_mins IS NOT DISTINCT FROM m.estimate_mins
+      AND s.city IS NOT DISTINCT FROM m.city)
 GROUP BY ride_id, start_ts, estimate_mins, city"""
 
 WRITTEN_STARTS = f"""

@@ -18,7 +18,9 @@ _RIDGE = 1e-4
 _LOGISTIC_ITERATIONS = 15
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> Column:
+def fit_linear(
+    training: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> Column:
     """The least-squares prediction of ``label``; 0 if there is nothing to train on."""
     if training.isEmpty():
         return F.lit(0.0)
@@ -52,7 +54,7 @@ def _examples(
     training: DataFrame, features: Sequence[Column], label: Column, weight: Column
 ) -> DataFrame:
     return training.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
+        array_to_vector(F.array(*(value.cast("double") for value in features))).alias("features"),
         label.cast("double").alias("label"),
         weight.cast("double").alias("weight"),
     )

@@ -21,7 +21,9 @@ _LOOKBACKS = {"last": _STEP, "recent": 3 * _STEP, "hours": 4 * HOUR}
 _PRIOR_RIDES = 8.0
 
 
-def bias_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def bias_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each city's bias for the coming half hour, from the rides that ended before it.
 
     The forecast is what is usual for the city and local hour, corrected by how unusual the last
@@ -49,7 +51,9 @@ def bias_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT
     )
     known = materialize(_with_lookbacks(effects.predict(windows, "usual")))
 
-    features = [shrunken_mean(f"surprise_{span}", f"rides_{span}", _PRIOR_RIDES) for span in _LOOKBACKS]
+    features = [
+        shrunken_mean(f"surprise_{span}", f"rides_{span}", _PRIOR_RIDES) for span in _LOOKBACKS
+    ]
     surprise = F.col("bias") - F.col("usual")
     correction = fit_linear(known.where(is_training), features, surprise, F.sqrt("rides"))
     return known.where(~is_training).select(

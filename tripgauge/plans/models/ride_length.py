@@ -62,7 +62,9 @@ def ride_duration_model(
     surprise = fit_linear(training, _features(), F.col("surprise"), F.lit(1))
     minutes = _planned_mins() * F.exp(F.col("usual_pace") + surprise)
     return rides.where(F.col("start_ts") >= cutoff).select(
-        *START_COLUMNS, "duration_s", clamp(minutes, 0.0, _LONGEST_RIDE_MINS).alias("predicted_mins")
+        *START_COLUMNS,
+        "duration_s",
+        clamp(minutes, 0.0, _LONGEST_RIDE_MINS).alias("predicted_mins"),
     )
 
 
@@ -76,7 +78,8 @@ def ride_overrun_classifier(
     """
     rides = rides_as_known_at_start(RideInputs(spark, data_dir), cutoff)
     overran = F.col("error_s") < -OVERRUN_MINS * SECONDS_PER_MINUTE
-    pace_that_overruns = F.log(F.greatest(F.col("estimate_mins") + OVERRUN_MINS, F.lit(1)) / _planned_mins())
+    allowed_mins = F.greatest(F.col("estimate_mins") + OVERRUN_MINS, F.lit(1))
+    pace_that_overruns = F.log(allowed_mins / _planned_mins())
     training = rides.where(F.col("end_ts") < cutoff)
     probability = fit_logistic(training, [*_features(), pace_that_overruns], overran, F.lit(1))
     return rides.where(F.col("start_ts") >= cutoff).select(
@@ -134,4 +137,5 @@ def _features() -> list[Column]:
     expected = F.log(_planned_mins()) + F.col("usual_pace")
     # Rides of over an hour are never scored, which shortens the longest of those that are.
     near_the_bound = F.greatest(expected - F.log(F.lit(0.7 * _LONGEST_RIDE_MINS)), F.lit(0.0))
-    return [bias, *traffic, F.col("usual_pace"), expected, near_the_bound, F.col("estimate_mins") <= 0]
+    unestimated = F.col("estimate_mins") <= 0
+    return [bias, *traffic, F.col("usual_pace"), expected, near_the_bound, unestimated]

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.estimates import mean_error
-from tripgauge.functions.times import DAY, HOUR, SECOND, floor_time, micros, period_index, period_start
+from tripgauge.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    floor_time,
+    micros,
+    period_index,
+    period_start,
+)
 from tripgauge.operators.running import max_before
 from tripgauge.operators.windows import aggregate_spans
 from tripgauge.plans.inputs import RideInputs
@@ -49,7 +57,7 @@ def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(
     spark: SparkSession, data_dir: str, delays_s: Sequence[int] = DELAYS_S
 ) -> DataFrame:
-    """Show per city how many rides each allowed delay would cut from some or all of their windows."""
+    """Show per city how many rides each allowed delay would cut from some or all windows."""
     cells = _arrivals_with_marks(RideInputs(spark, data_dir), F.col("landed_ts"))
     closed_ahead = _last_closed_window(F.col("delay_s")) - F.col("minute")
     rides, missed = F.col("rides"), F.col("missed")
@@ -69,8 +77,9 @@ def watermark_delay_sweep(
 def _arrivals_with_marks(inputs: RideInputs, arrival: Column) -> DataFrame:
     """Scored rides summed per city, arrival time and ``minute`` of ending, with their ``mark``."""
     rides = scored_arrivals(inputs.starts.read(), inputs.ends.read(), F.unix_micros(arrival))
+    minute = period_index("end_ts", BIAS_WINDOW.slide).alias("minute")
     cells = materialize(
-        rides.groupBy("city", "arrival", period_index("end_ts", BIAS_WINDOW.slide).alias("minute")).agg(
+        rides.groupBy("city", "arrival", minute).agg(
             ride_count().alias("rides"),
             ride_sum(F.col("error_s")).alias("error_sum"),
             F.max(F.unix_micros("end_ts")).alias("latest_end"),

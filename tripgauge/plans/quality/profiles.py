@@ -16,7 +16,7 @@ from tripgauge.session import materialize
 
 
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, nulls, distinct rides and the range of event times per raw table and day of landing."""
+    """Volume, nulls, distinct rides and the range of event times per raw table and landing day."""
     per_ride = (
         with_event_time(_raw_events(spark, data_dir), "event_ts", EVENT_DELAY)
         .groupBy("source", utc_date("landed_ts").alias("landed_date"), "ride_id")

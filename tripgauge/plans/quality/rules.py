@@ -28,9 +28,11 @@ from tripgauge.plans.totals import bias_windows, totals_of
 from tripgauge.session import cached
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_table
-from tripgauge.tables.merge import append_partition
+from tripgauge.tables.merge import append_partition, create_partitioned
 from tripgauge.tables.table import StreamTable, VersionedTable
 
+_ACCEPTED_COMMENT = "Pairs that pass all rules"
+
 
 def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the five quality rules checked, failed and let through.
@@ -71,25 +73,31 @@ def refresh_with_rule_log(
     """
     steps = scoring_steps()
 
+    def counts_of(pairs: DataFrame) -> DataFrame:
+        counts = count_rules(compute_steps(pairs, steps), [step.rule for step in steps])
+        return counts.withColumns(dict(labels))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as pairs:
             append_partition(accepted, apply_steps(pairs, steps).select(*PAIR_COLUMNS), batch_id)
-            counts = count_rules(compute_steps(pairs, steps), [step.rule for step in steps])
-            append_partition(log, counts.withColumns(dict(labels)), batch_id)
+            append_partition(log, counts_of(pairs), batch_id)
 
-    with new_pairs(starts, ends, log) as pairs:
-        finish(for_each_new_batch(pairs, log, write))
+    with new_pairs(starts, ends, log) as stream:
+        create_partitioned(accepted, stream.schema)
+        create_partitioned(log, counts_of(stream).schema)
+        finish(for_each_new_batch(stream, log, write))
 
 
 def expectation_counts_per_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the accepted pairs day by day, and log what each drop rule checked and failed."""
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    accepted = VersionedTable(warehouse, "accepted", "Pairs that pass all rules", SILVER, "batch_id")
+    accepted = VersionedTable(warehouse, "accepted", _ACCEPTED_COMMENT, SILVER, "batch_id")
     log = VersionedTable(warehouse, "rule_log", "Rule counts per refresh", partition_by="batch_id")
     replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
     for day in replay.days():
-        refresh_with_rule_log(replay["starts"], replay["ends"], accepted, log, {"delivery_date": day})
+        labels = {"delivery_date": day}
+        refresh_with_rule_log(replay["starts"], replay["ends"], accepted, log, labels)
     return (
         log.read()
         .groupBy("delivery_date", "rule_name")
@@ -119,8 +127,9 @@ def warn_on_raw_starts(
     """
     inputs = RideInputs(spark, data_dir)
     rules = rules or start_warnings()
-    table = StreamTable(inputs.warehouse(output_dir), "checked_starts", "Starts with their warnings")
-    checked = inputs.starts.stream().select(*START_COLUMNS, all_violations(rules).alias("failed_rules"))
+    table = StreamTable(inputs.warehouse(output_dir), "checked_starts", "Starts and their warnings")
+    failed_rules = all_violations(rules).alias("failed_rules")
+    checked = inputs.starts.stream().select(*START_COLUMNS, failed_rules)
     refresh_table(checked, table, rules)
     return table.read()
 
@@ -128,10 +137,10 @@ def warn_on_raw_starts(
 def quarantine_rejected_rides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split all pairs into accepted and rejected ones, and return these with the rule they failed."""
+    """Split all pairs into accepted and rejected, and return these with the rule they failed."""
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
-    accepted = VersionedTable(warehouse, "accepted_rides", "Pairs that pass all rules", SILVER)
+    accepted = VersionedTable(warehouse, "accepted_rides", _ACCEPTED_COMMENT, SILVER)
     rejected = VersionedTable(warehouse, "rejected_rides", "Pairs with the first rule they fail")
 
     steps = scoring_steps()

@@ -142,7 +142,8 @@ FROM lags GROUP BY source, landed_hour"""
 WINDOWS_WITH_LATE_RIDES = f"""
 WITH {DELIVERIES}
 SELECT city, window_end, count(*) AS rides, avg(error_s) / 60 AS bias,
-       count(*) FILTER (NOT late) AS served_rides, avg(error_s) FILTER (NOT late) / 60 AS served_bias
+       count(*) FILTER (NOT late) AS served_rides,
+       avg(error_s) FILTER (NOT late) / 60 AS served_bias
 FROM delivered_rides GROUP BY city, window_end HAVING bool_or(late)"""
 
 DELAY_SWEEP = f"""

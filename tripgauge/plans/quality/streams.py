@@ -32,7 +32,10 @@ def stream_dedup_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unfinished_rides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay: timedelta = EVENT_DELAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delay: timedelta = EVENT_DELAY,
 ) -> DataFrame:
     """Report the starts that no end follows within an hour, which the pairing silently loses.
 
@@ -48,5 +51,6 @@ def stream_unfinished_rides(
         delay,
         hot_ride_ids(inputs.starts, inputs.ends, table),
     )
-    refresh_table(unfinished.withColumn("deadline", shifted("start_ts", RIDE_PAIRING.max_gap)), table)
+    deadline = shifted("start_ts", RIDE_PAIRING.max_gap)
+    refresh_table(unfinished.withColumn("deadline", deadline), table)
     return table.read()

@@ -55,13 +55,14 @@ def local_hour_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = RideInputs(spark, data_dir)
     cities = inputs.cities.read().where(all_present("utc_offset_mins"))
     hour = local_hour("start_ts", "utc_offset_mins").alias("local_hour")
+    median = F.percentile("error_s", 0.5, F.col("copies")) / SECONDS_PER_MINUTE
     hours = (
         error_histogram(scored_rides(inputs).join(cities, "city"), "city", hour)
         .groupBy("city", "local_hour")
         .agg(
             ride_count().alias("rides"),
             ride_bias().alias("bias"),
-            (F.percentile("error_s", 0.5, F.col("copies")) / SECONDS_PER_MINUTE).alias("median_error"),
+            median.alias("median_error"),
         )
     )
     city_rides = F.sum("rides").over(Window.partitionBy("city"))
@@ -74,6 +75,8 @@ def top_biased_cities(spark: SparkSession, data_dir: str, places: int = 3) -> Da
     Ties go to the city with more rides, then to the first by name.
     """
     windows = bias_windows(scored_totals(RideInputs(spark, data_dir)))
-    ranking = Window.partitionBy("window_end").orderBy(F.abs("bias").desc(), F.desc("rides"), "city")
+    furthest_off_first = F.abs("bias").desc(), F.desc("rides"), "city"
+    ranking = Window.partitionBy("window_end").orderBy(*furthest_off_first)
     ranked = windows.withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places).select("window_end", "place", "city", "rides", "bias")
+    leading = ranked.where(F.col("place") <= places)
+    return leading.select("window_end", "place", "city", "rides", "bias")

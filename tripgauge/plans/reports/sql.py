@@ -24,7 +24,7 @@ WHERE utc_offset_mins IS NOT NULL GROUP BY city, local_hour"""
 MOST_BIASED_CITIES = f"""
 WITH {RIDES}
 SELECT window_end,
-       row_number() OVER (PARTITION BY window_end ORDER BY abs(bias) DESC, rides DESC, city)::INTEGER
+       row_number() OVER (PARTITION BY window_end ORDER BY abs(bias) DESC, rides DESC, city)::INT
            AS place,
        city, rides, bias
 FROM windows QUALIFY place <= 3"""
@@ -32,7 +32,8 @@ FROM windows QUALIFY place <= 3"""
 ERROR_QUANTILES = f"""
 WITH {RIDES}
 SELECT city, rides, errors[(rides * 5 + 99) // 100] AS p05_error_s,
-       errors[(rides * 50 + 99) // 100] AS p50_error_s, errors[(rides * 95 + 99) // 100] AS p95_error_s
+       errors[(rides * 50 + 99) // 100] AS p50_error_s,
+       errors[(rides * 95 + 99) // 100] AS p95_error_s
 FROM (SELECT city, count(*) AS rides, list(error_s ORDER BY error_s) AS errors
       FROM scored GROUP BY city)"""
 
@@ -46,7 +47,8 @@ steps AS (
     SELECT city, end_date, unnest(errors) AS error_s, 1 AS today FROM days
     UNION ALL SELECT city, end_date + 1, unnest(errors), 0 FROM days),
 counted AS (
-    SELECT city, end_date, sum(today) OVER up_to AS today_count, sum(1 - today) OVER up_to AS before_count
+    SELECT city, end_date,
+           sum(today) OVER up_to AS today_count, sum(1 - today) OVER up_to AS before_count
     FROM steps WINDOW up_to AS (PARTITION BY city, end_date ORDER BY error_s))
 SELECT d.city, d.end_date, d.rides, p.rides AS previous_rides, d.bias, p.bias AS previous_bias,
        max(abs(today_count / d.rides - before_count / p.rides)) AS distance
@@ -58,7 +60,8 @@ GROUP BY ALL"""
 CALIBRATION_LINES = f"""
 WITH {RIDES}
 SELECT city, count(*) AS rides,
-       if(count(DISTINCT estimate_mins) > 1, regr_slope(duration_s / 60, estimate_mins), NULL) AS slope,
+       if(count(DISTINCT estimate_mins) > 1,
+          regr_slope(duration_s / 60, estimate_mins), NULL) AS slope,
        avg(duration_s / 60) - slope * avg(estimate_mins) AS intercept,
        if(slope IS NOT NULL AND count(DISTINCT duration_s) > 1,
           corr(duration_s, estimate_mins) ** 2, NULL) AS r_squared

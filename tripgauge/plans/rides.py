@@ -89,7 +89,10 @@ def scoring_steps(unit_seconds: int = SECONDS_PER_MINUTE) -> list[Step]:
             table="epochs",
             tier=SILVER,
             comment="Rides that end after they start, with both times in whole epoch seconds",
-            computes={"start_epoch": epoch_seconds("start_ts"), "end_epoch": epoch_seconds("end_ts")},
+            computes={
+                "start_epoch": epoch_seconds("start_ts"),
+                "end_epoch": epoch_seconds("end_ts"),
+            },
             rule=Rule("timestamps_in_order", in_order("start_epoch", "end_epoch")),
             columns=(*times, *ride),
         ),
@@ -173,7 +176,7 @@ def ride_bias(where: Column | None = None) -> Column:
 
 
 def error_histogram(rides: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Scored rides reduced to their ``copies`` per key and ``error_s``: at most 7,201 rows a key."""
+    """Scored rides reduced to their ``copies`` per key and ``error_s``: at most 7,201 per key."""
     return rides.groupBy(*keys, "error_s").agg(ride_count().alias("copies"))
 
 

@@ -74,9 +74,10 @@ def _integer(field: str, sql_type: str) -> str:
 
 def _instant(field: str) -> str:
     date_time = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?"
+    offset = r"(Z|[+-]\d\d(:?\d\d)?)"
     text = f"(object ->> '{field}')"
     zoned = rf"""CASE WHEN regexp_full_match({text}, '{date_time}') THEN {text} || 'Z'
-                 WHEN regexp_full_match({text}, '{date_time}(Z|[+-]\d\d(:?\d\d)?)') THEN {text} END"""
+                 WHEN regexp_full_match({text}, '{date_time}{offset}') THEN {text} END"""
     return utc(f"try_cast({zoned} AS TIMESTAMPTZ)")
 
 

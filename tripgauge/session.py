@@ -18,10 +18,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
-def build_session(app_name: str = "tripgauge", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tripgauge", settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session that shows times in UTC. The jobs give the same results in any other session."""
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

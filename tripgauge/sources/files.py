@@ -35,7 +35,8 @@ class FileSource:
 
     def stream(self) -> DataFrame:
         reader = self.location.spark.readStream
-        return self._dealt(reader.load(streamable_path(self.location), self.file_format, self.schema))
+        path = streamable_path(self.location)
+        return self._dealt(reader.load(path, self.file_format, self.schema))
 
     def on_all_cores(self) -> FileSource:
         """For costly work per row: deal out the rows of a file that is too small to be split."""

@@ -57,4 +57,5 @@ class _ReplayedSource:
         return self.history
 
     def stream(self) -> DataFrame:
-        return self.released.spark.readStream.schema(self.history.schema).parquet(self.released.path)
+        reader = self.released.spark.readStream
+        return reader.schema(self.history.schema).parquet(self.released.path)

@@ -42,7 +42,8 @@ _ALWAYS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # doing both starts several shell processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }

@@ -104,7 +104,8 @@ def for_each_new_batch(
         else:
             write(batch, batch_id)
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(write_if_new), table, every)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_if_new)
+    return _start(writer, table, every)
 
 
 def refresh_table(
@@ -144,4 +145,5 @@ def _start(
 ) -> TableQuery:
     named = writer.queryName(table.name)
     state = table.warehouse.state
-    return TableQuery(table, start_query(named, table.checkpoint, every=every, state=state, table=into))
+    query = start_query(named, table.checkpoint, every=every, state=state, table=into)
+    return TableQuery(table, query)

@@ -156,7 +156,7 @@ class StreamTable(Table):
         return read_table(self.spark, self.name, streaming=True).drop(*self.partition_columns)
 
     def arrange(self, rows: DataFrame, writers: Lanes) -> DataFrame:
-        """``rows`` as they are stored, with each partition value in as many tasks as ``writers``."""
+        """``rows`` as they are stored, each partition value in as many tasks as ``writers``."""
         if not self.partition_by:
             return rows
         (folder,) = self.partition_columns
@@ -164,7 +164,7 @@ class StreamTable(Table):
         return clustered.withColumn(folder, folder_name(self.partition_by))
 
     def plan_writers(self, history: Callable[[], DataFrame]) -> Lanes:
-        """How many tasks write each partition value, by its share of the history at the first run."""
+        """How many tasks write each partition value, by its share of the first run's history."""
         if not self.partition_by:
             return {}
         tasks = self.warehouse.state.partitions
@@ -196,14 +196,15 @@ class VersionedTable(Table):
         return self.version is not None and self.version >= version
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish ``rows`` as the next version, or as ``version`` unless the table has reached it."""
+        """Publish ``rows`` as the next version, or as ``version`` unless that has been reached."""
         self.create(rows.schema)
         if version is None:
             version = self.next_version
         elif self.has_reached(version):
             return
         attempt = self.folder / f"version_{version}_{uuid.uuid4().hex[:8]}"
-        rows.write.save(attempt.path, self.warehouse.file_format, partitionBy=self.partition_columns)
+        writer = rows.write.partitionBy(self.partition_columns)
+        writer.save(attempt.path, self.warehouse.file_format)
         (attempt / _COMMIT_MARKER).write_once("")
         self._versions[version] = attempt
         self._point_catalog_at([attempt])
