@@ -17,14 +17,24 @@ from tripgauge.storage import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Unlike Spark's default type, this one has statistics, by which readers skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One refresh generates more classes than the default cache holds for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind every column doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tripgauge", settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session that shows times in UTC. The jobs give the same results in any other session."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    """A session that suits the jobs. They give the same results in any other."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tripgauge.streaming.queries import start_query
 from tripgauge.tables.table import Table
 
 _STARTED, _PAIRED = "started", "paired"
+_START_RUN, _END_RUN = "_start_run", "_end_run"
 
 
 class EventLog:
@@ -48,8 +50,9 @@ class EventLog:
         """
         run = self._last_run(_STARTED) + 1
         self._mark(_STARTED, run)
-        events = self._starts.unionByName(self._ends, allowMissingColumns=True)
-        events = events.withColumn("_run", F.lit(run))
+        events = self._starts.withColumn(_START_RUN, F.lit(run)).unionByName(
+            self._ends.withColumn(_END_RUN, F.lit(run)), allowMissingColumns=True
+        )
         writer = events.writeStream.format("parquet").option("path", self._files.path)
         start_query(writer, self._folder / "checkpoint", state=self._state).awaitTermination()
 
@@ -57,7 +60,7 @@ class EventLog:
         new = spark.readStream.schema(events.schema).parquet(self._files.path)
         known = spark.read.schema(events.schema).parquet(self._files.path)
         if paired := self._last_run(_PAIRED):
-            waiting = known.where(F.col("_run") > paired)
+            waiting = known.where((F.col(_START_RUN) > paired) | (F.col(_END_RUN) > paired))
             known = near_keys(known, waiting, self._pairing.key, self._files.size())
         yield self._pair(new, known, run, ordered)
         self._mark(_PAIRED, run)
@@ -65,20 +68,22 @@ class EventLog:
     def _pair(self, new: DataFrame, known: DataFrame, run: int, ordered: bool) -> DataFrame:
         (new_starts, new_ends), (starts, ends) = self._sides(new), self._sides(known)
         hot_keys = HotKeys.find(starts, ends, self._pairing.key, self._state.partitions)
-        options = {"pairing": self._pairing, "ordered": ordered, "hot_keys": hot_keys}
-        start_run, end_run = F.col("_start_run"), F.col("_end_run")
-        earlier_starts = starts.where(start_run < run) if run > 1 else starts.where(F.lit(False))
+        pair = partial(pair_events, pairing=self._pairing, ordered=ordered, hot_keys=hot_keys)
+        start_run, end_run = F.col(_START_RUN), F.col(_END_RUN)
 
-        of_new_starts = pair_events(new_starts, ends, **options).where(end_run <= start_run)
-        of_new_ends = pair_events(earlier_starts, new_ends, **options).where(start_run < end_run)
-        return of_new_starts.unionByName(of_new_ends).drop("_start_run", "_end_run")
+        # These two filters lose no pair, and let the scans skip whole files.
+        of_new_ends = pair(starts.where(start_run < run), new_ends.where(end_run > 1))
+        return (
+            pair(new_starts, ends)
+            .where(end_run <= start_run)
+            .unionByName(of_new_ends.where(start_run < end_run))
+            .drop(_START_RUN, _END_RUN)
+        )
 
     def _sides(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-        starts = events.where(all_present(self._pairing.start_time))
-        ends = events.where(all_present(self._pairing.end_time))
         return (
-            starts.select(*self._starts.columns, F.col("_run").alias("_start_run")),
-            ends.select(*self._ends.columns, F.col("_run").alias("_end_run")),
+            events.where(all_present(_START_RUN)).select(*self._starts.columns, _START_RUN),
+            events.where(all_present(_END_RUN)).select(*self._ends.columns, _END_RUN),
         )
 
     def _mark(self, stage: str, run: int) -> None:

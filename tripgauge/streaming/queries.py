@@ -27,16 +27,12 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A short run would otherwise hold its state on the heap long after it has ended, and would pack
-# the largest of its many small files into one task.
-_STATE_ON_HEAP = {
-    "spark.sql.streaming.maxBatchesToRetainInMemory": "0",
-    "spark.sql.files.openCostInBytes": "16k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-}
+# A short run would otherwise hold its state on the heap long after it has ended.
+_STATE_ON_HEAP = {"spark.sql.streaming.maxBatchesToRetainInMemory": "0"}
 
-# Unlike Spark's default, this type of timestamp has statistics, by which readers skip files.
-_ALWAYS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A query runs in a copy of the session. Isolated from the other copies, it would compile all of its
+# code anew and start Python workers of its own.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 # A local disk renames atomically and keeps checksums of its own, while Spark's default way of
 # doing both starts several shell processes for every checkpoint file.
@@ -89,7 +85,7 @@ def start_query(
     """
     spark = checkpoint.spark
     state = state or StateSettings.for_growing_input(spark)
-    defaults = _ALWAYS | (_STATE_ON_DISK if state.on_disk else _STATE_ON_HEAP)
+    defaults = _SHARED_WORKERS | (_STATE_ON_DISK if state.on_disk else _STATE_ON_HEAP)
     if checkpoint.is_local():
         defaults = defaults | _LOCAL_CHECKPOINTS
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
