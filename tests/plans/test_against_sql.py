@@ -24,8 +24,10 @@ from tripgauge.plans.reports import sql as report_sql
 STATEMENTS = {
     batch.latest_bias_batch: bias_sql.LATEST_BIAS,
     batch.ride_errors_as_written: bias_sql.UNCONVERTED_RIDE_ERRORS,
+    batch.window_bias_as_written: bias_sql.UNCONVERTED_WINDOWS,
     batch.window_bias_backfill: bias_sql.ALL_WINDOWS,
     batch.deduplicated_window_bias: bias_sql.WINDOWS_WITHOUT_RESENDS,
+    batch.listed_city_window_bias: bias_sql.WINDOWS_BY_LISTED_CITY,
     corrections.window_bias_upsert: bias_sql.MERGED_WINDOWS,
     end_to_end.messages_to_bias_features: bias_sql.CLOSED_WINDOWS_OF_FEEDS,
     refresh.refresh_bias_tables: bias_sql.LATEST_CLOSED_BIAS,
@@ -47,6 +49,7 @@ STATEMENTS = {
     recovery.ingest_resume_after_stop: feed_sql.ENDS_BY_RUN,
     recovery.ingest_replay_from_start: feed_sql.ROWS_AROUND_REPLAY,
     recovery.replay_merge_starts: feed_sql.MERGED_STARTS,
+    recovery.audit_landed_starts: feed_sql.LANDING_AUDIT,
     payloads.quarantine_bad_messages: feed_sql.BAD_MESSAGES,
     payloads.parse_ends_quoted_ids: feed_sql.ENDS_WITH_QUOTED_IDS,
     payloads.payload_schema_drift: feed_sql.PAYLOAD_FIELDS,
@@ -66,6 +69,7 @@ STATEMENTS = {
     profiles.arrival_lag_profile: quality_sql.ARRIVAL_LAGS,
     lateness.stream_batch_parity: quality_sql.WINDOWS_WITH_LATE_RIDES,
     lateness.watermark_delay_sweep: quality_sql.DELAY_SWEEP,
+    lateness.join_delay_sweep: quality_sql.LATE_EVENTS_BY_DELAY,
     registry.feature_key_violations: feature_sql.SHARED_WINDOW_ENDS,
     registry.feature_freshness: feature_sql.FRESHNESS,
     windows.multi_horizon_bias: feature_sql.BIAS_BY_HORIZON,
@@ -92,6 +96,7 @@ WATERMARKED_JOINS = [refresh.stream_paired_bounded, quality_streams.stream_unfin
 SKEW_AWARE = [
     batch.window_bias_backfill,
     batch.ride_errors_as_written,
+    batch.window_bias_as_written,
     corrections.window_bias_upsert,
     incremental.incremental_paired_rides,
     refresh.stream_paired_rides,

@@ -16,7 +16,7 @@ from tripgauge.plans.feeds.ingest import ingest_ride_ends, ingest_ride_starts, s
 from tripgauge.plans.feeds.load import approx_hot_partition_keys
 from tripgauge.plans.feeds.payloads import decode_with_custom_decoder
 from tripgauge.plans.feeds.publish import publish_ride_ends, publish_ride_starts
-from tripgauge.plans.feeds.recovery import replay_merge_starts
+from tripgauge.plans.feeds.recovery import redrive_quarantined_starts, replay_merge_starts
 from tripgauge.plans.feeds.stand_ins import generate_table_from_rules
 from tripgauge.tables.catalog import read_table
 from tripgauge.tables.warehouse import Warehouse
@@ -130,3 +130,18 @@ def test_merging_the_feed_again_changes_nothing(spark, tmp_path, output_dir):
         merged = replay_merge_starts(spark, data_dir, output_dir)
         assert_rows(merged.select("ride_id", "inserted"), [(1, True)])
         assert_rows(stored(spark, output_dir, "merge_quarantine").select("data", "reason"), BAD)
+
+
+def test_only_mendable_messages_are_won_back_and_only_once(spark, tmp_path, output_dir):
+    # One start in several deliberately damaged forms.
+    mendable = [gzip.compress(GOOD), GOOD.replace(b"Al", b"\xc4l"), GOOD.replace(b"12", b'"12"')]
+    hopeless = [gzip.compress(GOOD)[:-3], gzip.compress(b"[]"), GOOD.replace(b"12", b"1.5")]
+    event = at("10:00:00"), 1, 12
+    expected = [
+        (1, *event, "Alder", "encoding", "gzip"),
+        (2, *event, "Älder", "encoding", "latin1"),
+        (3, *event, "Alder", "field_type", "utf8"),
+    ]
+    for feed in (messages(mendable), messages([*hopeless, GOOD, GOOD[:-1]], first=4)):
+        data_dir = write_tables(tmp_path, start_messages=feed)
+        assert_rows(redrive_quarantined_starts(spark, data_dir, output_dir), expected)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.operators.pairing import pair_events
+from tripgauge.plans.cities import with_listed_city
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import (
     BIAS_DESCRIPTION,
@@ -16,9 +17,10 @@ from tripgauge.plans.rides import (
     apply_steps,
     listed_pairs,
     score_pairs,
+    scored_rides,
     scoring_steps,
 )
-from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, scored_totals
+from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, per_minute, scored_totals
 from tripgauge.tables.table import VersionedTable
 from tripgauge.tables.warehouse import Warehouse
 
@@ -35,6 +37,12 @@ def ride_errors_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_steps(pairs, steps).select(*steps[-1].columns)
 
 
+def window_bias_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bias window by the original formula, to check a feature history made with it."""
+    totals = as_totals(scored_rides(RideInputs(spark, data_dir), UNCONVERTED), UNCONVERTED)
+    return bias_windows(totals, UNCONVERTED).select(*WINDOW_KEY, "rides", "bias")
+
+
 def backfill_windows(inputs: RideInputs, warehouse: Warehouse) -> VersionedTable:
     """Replace the table of all bias windows with one computed from the whole history."""
     table = VersionedTable(warehouse, "window_bias_history", BIAS_DESCRIPTION, SILVER)
@@ -66,3 +74,14 @@ def deduplicated_window_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = first_landed(inputs.ends.read(), "end_ts")
     rides = score_pairs(pair_events(starts, ends, RIDE_PAIRING))
     return bias_windows(as_totals(rides)).select(*WINDOW_KEY, "rides", "bias")
+
+
+def listed_city_window_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias windows with stray spellings of a city counted toward its listed name.
+
+    A spelling that matches no listed name stays a city of its own, so no ride is lost.
+    """
+    inputs = RideInputs(spark, data_dir)
+    minutes = with_listed_city(per_minute(scored_totals(inputs)), inputs.cities.read(), "city")
+    renamed = minutes.withColumn("city", F.coalesce("listed_city", "city"))
+    return bias_windows(renamed).select(*WINDOW_KEY, "rides", "bias")

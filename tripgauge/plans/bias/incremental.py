@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import UP_TO_LATEST, UP_TO_WINDOWS, BiasTables
-from tripgauge.plans.inputs import DailyReplay, RideInputs
+from tripgauge.plans.inputs import RideInputs, daily_replay
 from tripgauge.plans.rides import new_pairs, scoring_steps
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
@@ -23,12 +23,11 @@ def incremental_paired_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the complete pairs with the ``delivery_date`` of the run that appended each.
     """
     inputs = RideInputs(spark, data_dir)
-    replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
     step = scoring_steps()[0]
     table = StreamTable(inputs.warehouse(), "paired_by_run", step.comment, step.tier)
-    for day in replay.days():
-        with new_pairs(replay["starts"], replay["ends"], table) as pairs:
-            refresh_table(pairs.withColumn("delivery_date", day), table, [step.rule])
+    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
+        with new_pairs(day["starts"], day["ends"], table) as pairs:
+            refresh_table(pairs.withColumn("delivery_date", day.date), table, [step.rule])
     return table.read()
 
 
@@ -37,11 +36,9 @@ def incremental_window_bias(
 ) -> DataFrame:
     """Close the bias windows day by day, so that a late ride misses those already written."""
     inputs = RideInputs(spark, data_dir)
-    replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
-    tables = BiasTables(
-        inputs.warehouse(), replay["starts"], replay["ends"], stored=UP_TO_WINDOWS, delay=delay
-    )
-    for _ in replay.days():
+    warehouse = inputs.warehouse()
+    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
+        tables = BiasTables(warehouse, **day.sources, stored=UP_TO_WINDOWS, delay=delay)
         tables.refresh()
     return tables["window_bias"].read()
 
@@ -50,15 +47,14 @@ def latest_bias_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current bias per city day by day, and return the gold table after each refresh."""
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
-    tables = BiasTables(warehouse, replay["starts"], replay["ends"], stored=UP_TO_LATEST)
     history = VersionedTable(
         warehouse,
         "latest_bias_history",
         "The gold table after each run",
         partition_by="delivery_date",
     )
-    for day in replay.days():
+    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
+        tables = BiasTables(warehouse, **day.sources, stored=UP_TO_LATEST)
         tables.refresh()
-        history.publish(tables["latest_bias"].read().withColumn("delivery_date", day))
+        history.publish(tables["latest_bias"].read().withColumn("delivery_date", day.date))
     return history.read().select("delivery_date", "city", "bias")

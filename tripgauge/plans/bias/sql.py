@@ -6,6 +6,7 @@ from tripgauge.plans.rides_sql import (
     RAW_EVENTS,
     RIDES,
     UNCONVERTED_RIDES,
+    folded,
     scoring,
 )
 
@@ -33,6 +34,19 @@ UNCONVERTED_RIDE_ERRORS = f"WITH {UNCONVERTED_RIDES} SELECT {_RIDE}, error_s AS
 
 ALL_WINDOWS = f"WITH {RIDES} SELECT * FROM windows"
 
+UNCONVERTED_WINDOWS = f"WITH {UNCONVERTED_RIDES} SELECT * FROM windows"
+
+WINDOWS_BY_LISTED_CITY = f"""
+WITH {RAW_EVENTS},
+renamed AS (
+    SELECT * REPLACE (coalesce(
+        (SELECT c.city FROM cities c WHERE c.city = s.city),
+        (SELECT min(c.city) FROM cities c WHERE {folded("c.city")} = {folded("s.city")}),
+        s.city) AS city)
+    FROM starts s),
+{scoring(starts="renamed")}
+SELECT * FROM windows"""
+
 CLOSED_WINDOWS = f"WITH {RIDES} SELECT city, bias, window_end FROM closed_windows"
 
 CLOSED_WINDOWS_OF_FEEDS = f"""

@@ -9,7 +9,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE
-from tripgauge.operators.quality import expect
 from tripgauge.operators.windows import NO_DELAY, latest_by
 from tripgauge.plans.rides import (
     BIAS_DESCRIPTION,
@@ -17,6 +16,7 @@ from tripgauge.plans.rides import (
     SILVER,
     WINDOW_KEY,
     apply_steps,
+    compute_steps,
     new_pairs,
     scoring_steps,
     timely_pairs,
@@ -118,7 +118,7 @@ class BiasTables:
             latest = latest_by(rows, ["city"], ["bias"], "window_end")
             return replace_table(latest, self[name], every)
         if name == "window_bias":
-            return append_to_table(self._closed_windows(rows), self[name], every)
+            return append_to_table(self._closed_windows(rows), self[name], every, [window_rule()])
         return self._start_scoring(rows, source, name, every)
 
     def _start_scoring(
@@ -126,14 +126,15 @@ class BiasTables:
     ) -> TableQuery:
         """Apply the steps after table ``source``, or all from the first, up to table ``name``."""
         done = ALL_TABLES.index(source) + 1 if source else 0
-        steps = self._steps[done : ALL_TABLES.index(name) + 1]
-        rows = apply_steps(rides, steps).select(*steps[-1].columns)
-        return append_to_table(rows, self[name], every, self[name].plan_writers(self._starts.read))
+        *earlier, last = self._steps[done : ALL_TABLES.index(name) + 1]
+        rows = compute_steps(apply_steps(rides, earlier), [last]).select(*last.columns)
+        writers = self[name].plan_writers(self._starts.read)
+        return append_to_table(rows, self[name], every, [last.rule], writers)
 
     def _closed_windows(self, errors: DataFrame) -> DataFrame:
         totals = as_totals(errors, self._unit_seconds)
         windows = bias_windows(totals, self._unit_seconds, self._delay)
-        return expect(windows.select(*WINDOW_KEY, "rides", "bias"), window_rule())
+        return windows.select(*WINDOW_KEY, "rides", "bias")
 
 
 def _check_stored(stored: Sequence[str]) -> None:

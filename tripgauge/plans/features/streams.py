@@ -12,7 +12,7 @@ from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import MINUTE, floor_time, interval_text, micros, utc_date
 from tripgauge.operators.windows import sliding_quantile
 from tripgauge.plans.bias.tables import UP_TO_WINDOWS, BiasTables
-from tripgauge.plans.inputs import DailyReplay, RideInputs
+from tripgauge.plans.inputs import RideInputs, deliveries
 from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, new_pairs, score_pairs
 from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_snapshot, refresh_table
@@ -107,13 +107,18 @@ def refresh_decayed_bias(starts: Source, ends: Source, table: VersionedTable) ->
         finish(for_each_new_batch(rides, table, fold))
 
 
-def stream_decayed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a smooth bias per city that weighs recent rides most and takes in late ones too."""
+def stream_decayed_bias(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep a smooth bias per city that weighs recent rides most and takes in late ones too.
+
+    Without an ``output_dir`` to resume in, the history is replayed with one run per day.
+    """
     inputs = RideInputs(spark, data_dir)
-    table = VersionedTable(inputs.warehouse(), "decayed_bias", "Each city's smoothed bias", GOLD)
-    replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
-    for _ in replay.days():
-        refresh_decayed_bias(replay["starts"], replay["ends"], table)
+    warehouse = inputs.warehouse(output_dir)
+    table = VersionedTable(warehouse, "decayed_bias", "Each city's smoothed bias", GOLD)
+    for day in deliveries(output_dir, starts=inputs.starts, ends=inputs.ends):
+        refresh_decayed_bias(day["starts"], day["ends"], table)
     return table.read()
 
 

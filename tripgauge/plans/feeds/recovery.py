@@ -1,13 +1,16 @@
-"""Getting an ingest going again: after a stop, from the very start, or without saved progress."""
+"""Getting an ingest going again, and finding and winning back what it did not land."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgauge.functions.text import decode_any
+from tripgauge.functions.times import HOUR, floor_time
 from tripgauge.operators.messages import flatten
 from tripgauge.plans.feeds.ingest import (
     ENDS,
@@ -20,8 +23,9 @@ from tripgauge.plans.feeds.ingest import (
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs
 from tripgauge.session import materialize
 from tripgauge.sources.replay import Replay
+from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.merge import append_partition, insert_missing
-from tripgauge.tables.table import VersionedTable
+from tripgauge.tables.table import StreamTable, VersionedTable
 
 DEFAULT_STOP = datetime(2025, 3, 11, 12, tzinfo=UTC)
 
@@ -110,3 +114,52 @@ def replay_merge_starts(
     append_partition(starts, inputs.starts.read().select(*START_COLUMNS, "landed_ts"), version=0)
     merge_start_feed(inputs.start_messages.read(), starts, quarantine)
     return starts.read().withColumn("inserted", F.col("merge_no") > 0).drop("merge_no")
+
+
+def redrive_quarantined_starts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Win back the quarantined starts that were only compressed, Latin-1 or had quoted numbers.
+
+    The ingest is refreshed, and each message that is new in its quarantine is read once more with
+    these faults forgiven. Returns the recovered events with the reason they were ``rejected_for``.
+    """
+    inputs = RideInputs(spark, data_dir)
+    warehouse = inputs.warehouse(output_dir)
+    ingest = Ingest(warehouse, STARTS, inputs.start_messages)
+    refresh_ingests(ingest)
+
+    forgiving = replace(STARTS, decoder=decode_any, quoted_integers=True)
+    rejected = ingest.quarantine.stream().withColumnRenamed("reason", "rejected_for")
+    clean = forgiving.parse(rejected).where(F.col("reason").isNull())
+    table = StreamTable(warehouse, "starts_recovered", "Starts won back from quarantine", "raw")
+    refresh_table(clean.select("sequence_no", "record.*", "rejected_for", "codec"), table)
+    return table.read()
+
+
+def audit_landed_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check hour by hour that the starts which the feed still holds have reached the raw table.
+
+    Counts each distinct event in the hour of its first arrival. ``missing_events`` are those that
+    ``replay_merge_starts`` would add, and ``surplus_rows`` landed more often than they were sent.
+    """
+    inputs = RideInputs(spark, data_dir)
+    clean = STARTS.parse(inputs.start_messages.read()).where(F.col("reason").isNull())
+    sent, landed = F.col("sent"), F.col("landed")
+    return (
+        flatten(clean, "record", "arrival_ts")
+        .unionByName(inputs.starts.read(), allowMissingColumns=True)
+        .groupBy(*START_COLUMNS)
+        .agg(
+            floor_time(F.min("arrival_ts"), HOUR).alias("arrival_hour"),
+            F.count("arrival_ts").alias("sent"),
+            F.count("landed_ts").alias("landed"),
+        )
+        .where(sent > 0)
+        .groupBy("arrival_hour")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(landed == 0).alias("missing_events"),
+            F.sum(F.greatest(landed - sent, F.lit(0))).alias("surplus_rows"),
+        )
+    )

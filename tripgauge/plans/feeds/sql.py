@@ -44,6 +44,20 @@ WHERE reason IS NULL AND NOT EXISTS (
       AND s.city IS NOT DISTINCT FROM m.city)
 GROUP BY ride_id, start_ts, estimate_mins, city"""
 
+LANDING_AUDIT = f"""
+WITH {MESSAGES}, {RAW_EVENTS},
+sent AS (
+    SELECT row(ride_id, start_ts, estimate_mins, city) AS event, count(*) AS n,
+           date_trunc('hour', min(landed_ts)) AS arrival_hour
+    FROM parsed_starts WHERE reason IS NULL GROUP BY event),
+landed AS (
+    SELECT row(ride_id, start_ts, estimate_mins, city) AS event, count(*) AS n
+    FROM starts GROUP BY event)
+SELECT arrival_hour, count(*) AS events, count(*) - count(landed.n) AS missing_events,
+       sum(greatest(landed.n - sent.n, 0))::BIGINT AS surplus_rows
+FROM sent LEFT JOIN landed ON sent.event IS NOT DISTINCT FROM landed.event
+GROUP BY arrival_hour"""
+
 WRITTEN_STARTS = f"""
 WITH {RAW_EVENTS}
 SELECT 'partitionkey' AS partition_key, start_ts, ride_id, estimate_mins, city FROM starts"""

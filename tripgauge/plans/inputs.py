@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.times import DAY, period_index
@@ -52,6 +54,16 @@ class RideInputs:
     def cities(self) -> FileSource:
         return FileSource(self._table("cities"), CITY_SCHEMA)
 
+    def raw_events(self) -> DataFrame:
+        """Both raw tables as rows of ``source``, ``ride_id``, ``event_ts`` and ``landed_ts``."""
+
+        def events(name: str, table: FileSource, time: str) -> DataFrame:
+            source, event_ts = F.lit(name).alias("source"), F.col(time).alias("event_ts")
+            return table.read().select(source, "ride_id", event_ts, "landed_ts")
+
+        starts = events("ride_starts", self.starts, "start_ts")
+        return starts.unionByName(events("ride_ends", self.ends, "end_ts"))
+
     def warehouse(self, output_dir: str | None = None) -> Warehouse:
         """A warehouse whose stream state is sized for these inputs.
 
@@ -68,18 +80,31 @@ class RideInputs:
         return self._folder / f"{name}.parquet"
 
 
-class DailyReplay(Replay):
-    """Replays raw tables in one delivery per UTC date of ``landed_ts``."""
+@dataclass(frozen=True, eq=False)
+class Delivery:
+    """What one run of an incremental job reads, and the date to label its output with."""
 
-    def __init__(self, **sources: Source) -> None:
-        histories = {name: source.read() for name, source in sources.items()}
-        super().__init__(histories, period_index("landed_ts", DAY))
+    date: Column
+    sources: Mapping[str, Source]
 
-    def days(self) -> Iterator[Column]:
-        """Release one day after the other, yielding its date as a column.
+    def __getitem__(self, name: str) -> Source:
+        return self.sources[name]
 
-        An empty history is one empty day, so that a job still creates its tables.
-        """
-        for day in self.deliveries or [0]:
-            self.release(day)
-            yield F.date_from_unix_date(F.lit(day))
+
+def daily_replay(**sources: Source) -> Iterator[Delivery]:
+    """Replay raw tables in one delivery per UTC date of ``landed_ts``.
+
+    An empty history is one empty day, so that a job still creates its tables.
+    """
+    histories = {name: source.read() for name, source in sources.items()}
+    replay = Replay(histories, period_index("landed_ts", DAY))
+    for day in replay.deliveries or [0]:
+        replay.release(day)
+        yield Delivery(F.date_from_unix_date(F.lit(day)), {name: replay[name] for name in sources})
+
+
+def deliveries(output_dir: str | None, **sources: Source) -> Iterable[Delivery]:
+    """For a job that resumes in ``output_dir``, what has landed by today. Otherwise a replay."""
+    if output_dir is None:
+        return daily_replay(**sources)
+    return [Delivery(F.lit(datetime.now(UTC).date()), sources)]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tripgauge.functions.times import HOUR, HOURS_PER_DAY, floor_time, shifted
 from tripgauge.operators.effects import fit_two_way_effects
 from tripgauge.operators.windows import trailing_sums
+from tripgauge.plans.cities import with_local_hour
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.models.fitting import DEFAULT_CUTOFF, fit_linear, shrunken_mean
-from tripgauge.plans.rides import BIAS_WINDOW, WINDOW_KEY, with_local_hour
+from tripgauge.plans.rides import BIAS_WINDOW, WINDOW_KEY
 from tripgauge.plans.totals import scored_totals, total_bias
 from tripgauge.session import materialize
 

@@ -17,6 +17,7 @@ from tripgauge.functions.estimates import SECONDS_PER_MINUTE
 from tripgauge.functions.times import HOUR, HOURS_PER_DAY, MINUTE, floor_time
 from tripgauge.operators.effects import fit_two_way_effects
 from tripgauge.operators.windows import trailing_sums
+from tripgauge.plans.cities import with_local_hour
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs
 from tripgauge.plans.models.fitting import (
     DEFAULT_CUTOFF,
@@ -25,14 +26,7 @@ from tripgauge.plans.models.fitting import (
     fit_logistic,
     shrunken_mean,
 )
-from tripgauge.plans.rides import (
-    BIAS_WINDOW,
-    RIDE_PAIRING,
-    WINDOW_KEY,
-    listed_pairs,
-    score_pairs,
-    with_local_hour,
-)
+from tripgauge.plans.rides import BIAS_WINDOW, RIDE_PAIRING, WINDOW_KEY, listed_pairs, score_pairs
 from tripgauge.session import materialize
 
 OVERRUN_MINS = 5

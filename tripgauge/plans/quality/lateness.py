@@ -1,4 +1,4 @@
-"""What closing windows on time costs, worked out in batch from when each row landed.
+"""What not waiting for late rows costs, worked out in batch from when each row landed.
 
 A ride's *mark* is the latest end of any scored ride that arrived before it. A stream has closed
 the windows that end at or before the mark less its allowed delay, and the ride misses those.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.estimates import mean_error
+from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import (
     DAY,
     HOUR,
@@ -29,6 +30,7 @@ from tripgauge.plans.rides import BIAS_WINDOW, ride_count, ride_sum, scored_arri
 from tripgauge.session import materialize
 
 DELAYS_S = (0, 10, 60, 300, 1800, 3600)
+JOIN_DELAYS_S = (10, 60, 600, 3600, 21600, 86400)
 
 
 def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,41 @@ def watermark_delay_sweep(
     )
 
 
+def join_delay_sweep(
+    spark: SparkSession, data_dir: str, delays_s: Sequence[int] = JOIN_DELAYS_S
+) -> DataFrame:
+    """Show how many starts and ends a watermarked join would ignore under each allowed delay.
+
+    An event is late if, before it landed, both tables had reached its time plus the delay. Events
+    without an id or a time never pair and are left out.
+    """
+    landed, time = F.unix_micros("landed_ts").alias("landed"), F.unix_micros("event_ts")
+    events = RideInputs(spark, data_dir).raw_events().where(all_present("ride_id", "event_ts"))
+    marks = materialize(
+        events.groupBy(landed).pivot("source", ["ride_starts", "ride_ends"]).agg(F.max(time))
+    )
+    marks = max_before(marks, [], "landed", "ride_starts", "start_mark", micros(HOUR))
+    marks = max_before(marks, [], "landed", "ride_ends", "end_mark", micros(HOUR))
+    mark = F.when(all_present("start_mark", "end_mark"), F.least("start_mark", "end_mark"))
+
+    lines = [
+        F.struct(
+            F.lit(delay_s).alias("delay_s"),
+            F.count("*").alias("events"),
+            F.count_if(time + micros(delay_s * SECOND) <= mark).alias("late_events"),
+        )
+        for delay_s in sorted(set(delays_s))
+    ]
+    return (
+        events.select("source", "event_ts", landed)
+        .join(marks, "landed")
+        .groupBy("source")
+        .agg(F.array(*lines).alias("lines"))
+        .select("source", F.inline("lines"))
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )
+
+
 def _arrivals_with_marks(inputs: RideInputs, arrival: Column) -> DataFrame:
     """Scored rides summed per city, arrival time and ``minute`` of ending, with their ``mark``."""
     rides = scored_arrivals(inputs.starts.read(), inputs.ends.read(), F.unix_micros(arrival))

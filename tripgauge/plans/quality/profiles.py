@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.text import fold_name
 from tripgauge.functions.times import HOUR, SECOND, epoch_seconds, floor_time, utc_date
 from tripgauge.operators.histograms import cumulate, percentile_of
 from tripgauge.operators.windows import with_event_time
+from tripgauge.plans.cities import with_listed_city
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import EVENT_DELAY
 from tripgauge.session import materialize
@@ -18,7 +18,7 @@ from tripgauge.session import materialize
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, nulls, distinct rides and the range of event times per raw table and landing day."""
     per_ride = (
-        with_event_time(_raw_events(spark, data_dir), "event_ts", EVENT_DELAY)
+        with_event_time(RideInputs(spark, data_dir).raw_events(), "event_ts", EVENT_DELAY)
         .groupBy("source", utc_date("landed_ts").alias("landed_date"), "ride_id")
         .agg(
             F.count("*").alias("events"),
@@ -50,18 +50,7 @@ def city_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("city").alias("spelling"))
         .agg(F.count("*").alias("start_rows"))
     )
-    listed = inputs.cities.read().select("city")
-    folded = listed.groupBy(fold_name("city").alias("folded")).agg(F.min("city").alias("similar"))
-    match_kind = F.when(all_present("city"), "exact").when(all_present("similar"), "folded")
-    return (
-        spellings.join(listed, F.col("spelling") == F.col("city"), "left")
-        .join(folded, fold_name("spelling") == F.col("folded"), "left")
-        .select(
-            *spellings.columns,
-            match_kind.otherwise("none").alias("match_kind"),
-            F.coalesce("city", "similar").alias("listed_city"),
-        )
-    )
+    return with_listed_city(spellings, inputs.cities.read(), "spelling")
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +60,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lag = (epoch_seconds("landed_ts") - epoch_seconds("event_ts")).alias("lag_s")
     histogram = materialize(
-        _raw_events(spark, data_dir)
+        RideInputs(spark, data_dir).raw_events()
         .where(all_present("event_ts"))
         .groupBy("source", floor_time("landed_ts", HOUR).alias("landed_hour"), lag)
         .agg(F.count("*").alias("events"))
@@ -90,14 +79,3 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(lag).alias("max_lag_s"),
         )
     )
-
-
-def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = RideInputs(spark, data_dir)
-
-    def events(name: str, table: DataFrame, time: str) -> DataFrame:
-        source = F.lit(name).alias("source")
-        return table.select(source, "ride_id", F.col(time).alias("event_ts"), "landed_ts")
-
-    starts = events("ride_starts", inputs.starts.read(), "start_ts")
-    return starts.unionByName(events("ride_ends", inputs.ends.read(), "end_ts"))

@@ -11,7 +11,7 @@ from tripgauge.functions.predicates import all_present, positive, within
 from tripgauge.functions.times import MINUTE
 from tripgauge.operators.quality import WARN, Rule, all_violations, count_rules, first_violation
 from tripgauge.operators.skew import HotKeys
-from tripgauge.plans.inputs import START_COLUMNS, DailyReplay, RideInputs
+from tripgauge.plans.inputs import START_COLUMNS, RideInputs, deliveries
 from tripgauge.plans.quality.reconcile import pairs_by_rule
 from tripgauge.plans.rides import (
     PAIR_COLUMNS,
@@ -88,16 +88,20 @@ def refresh_with_rule_log(
         finish(for_each_new_batch(stream, log, write))
 
 
-def expectation_counts_per_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the accepted pairs day by day, and log what each drop rule checked and failed."""
+def expectation_counts_per_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the accepted pairs, and log per day what each drop rule checked and failed.
+
+    Without an ``output_dir`` to resume in, the history is replayed with one refresh per day.
+    """
     inputs = RideInputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(output_dir)
     accepted = VersionedTable(warehouse, "accepted", _ACCEPTED_COMMENT, SILVER, "batch_id")
     log = VersionedTable(warehouse, "rule_log", "Rule counts per refresh", partition_by="batch_id")
-    replay = DailyReplay(starts=inputs.starts, ends=inputs.ends)
-    for day in replay.days():
-        labels = {"delivery_date": day}
-        refresh_with_rule_log(replay["starts"], replay["ends"], accepted, log, labels)
+    for day in deliveries(output_dir, starts=inputs.starts, ends=inputs.ends):
+        labels = {"delivery_date": day.date}
+        refresh_with_rule_log(day["starts"], day["ends"], accepted, log, labels)
     return (
         log.read()
         .groupBy("delivery_date", "rule_name")

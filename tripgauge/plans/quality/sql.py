@@ -1,6 +1,6 @@
 """DuckDB statements of what the quality jobs return, for the tests to compare them with."""
 
-from tripgauge.plans.rides_sql import DELIVERIES, RAW_EVENTS, RIDES
+from tripgauge.plans.rides_sql import DELIVERIES, RAW_EVENTS, RIDES, folded
 
 _DROP_RULES = """
 rules(rule_name, position) AS (
@@ -113,7 +113,7 @@ SELECT source, landed_ts::DATE AS landed_date, count(*) AS row_count,
        min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
 FROM events GROUP BY source, landed_date"""
 
-CITY_SPELLINGS = """
+CITY_SPELLINGS = f"""
 WITH spellings AS (
     SELECT city AS spelling, count(*) AS start_rows
     FROM ride_starts WHERE city IS NOT NULL GROUP BY city)
@@ -121,9 +121,7 @@ SELECT spelling, start_rows,
        CASE WHEN bool_or(city = spelling) THEN 'exact'
             WHEN count(city) > 0 THEN 'folded' ELSE 'none' END AS match_kind,
        if(bool_or(city = spelling), spelling, min(city)) AS listed_city
-FROM spellings LEFT JOIN cities
-  ON lower(regexp_replace(trim(spelling, ' '), ' +', ' ', 'g'))
-   = lower(regexp_replace(trim(city, ' '), ' +', ' ', 'g'))
+FROM spellings LEFT JOIN cities ON {folded("spelling")} = {folded("city")}
 GROUP BY spelling, start_rows"""
 
 ARRIVAL_LAGS = f"""
@@ -160,3 +158,18 @@ misses AS (
 SELECT city, delay_s, count(*) AS rides, count(*) FILTER (missed BETWEEN 1 AND 29) AS partly_lost,
        count(*) FILTER (missed = 30) AS fully_lost, sum(missed)::BIGINT AS missed_windows
 FROM misses GROUP BY city, delay_s"""
+
+LATE_EVENTS_BY_DELAY = f"""
+WITH {_EVENTS},
+marked AS (
+    SELECT source, event_ts,
+           max(event_ts) FILTER (source = 'ride_starts') OVER earlier AS start_mark,
+           max(event_ts) FILTER (source = 'ride_ends') OVER earlier AS end_mark
+    FROM events WHERE ride_id IS NOT NULL AND event_ts IS NOT NULL
+    WINDOW earlier AS (ORDER BY landed_ts RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+SELECT source, delay_s, count(*) AS events,
+       count(*) FILTER (event_ts + to_seconds(delay_s) <= start_mark
+                        AND event_ts + to_seconds(delay_s) <= end_mark) AS late_events,
+       late_events / events AS late_share
+FROM (SELECT *, unnest([10, 60, 600, 3600, 21600, 86400]) AS delay_s FROM marked)
+GROUP BY source, delay_s"""

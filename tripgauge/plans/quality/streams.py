@@ -9,25 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import shifted
 from tripgauge.operators.pairing import unpaired_starts
-from tripgauge.plans.inputs import START_COLUMNS, DailyReplay, RideInputs
+from tripgauge.plans.inputs import START_COLUMNS, RideInputs, deliveries
 from tripgauge.plans.rides import BRONZE, EVENT_DELAY, RIDE_PAIRING, hot_ride_ids
 from tripgauge.streaming.sinks import refresh_distinct, refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 
-def stream_dedup_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the repeats that resends and replays put into the start stream, day by day.
+def stream_dedup_starts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Remove the repeats that resends and replays put into the start stream.
 
     A start that differs in any field is an event of its own. Each event comes with the
-    ``delivery_date`` of the run that first saw it.
+    ``delivery_date`` of the run that first saw it. Without an ``output_dir`` to resume in, the
+    history is replayed with one run per day.
     """
     inputs = RideInputs(spark, data_dir)
-    comment = "Each ride start once"
-    table = VersionedTable(inputs.warehouse(), "distinct_starts", comment, BRONZE, "batch_id")
-    replay = DailyReplay(starts=inputs.starts)
-    events = replay["starts"].stream().select(*START_COLUMNS).where(all_present("ride_id"))
-    for day in replay.days():
-        refresh_distinct(events.withColumn("delivery_date", day), table, START_COLUMNS)
+    warehouse = inputs.warehouse(output_dir)
+    table = VersionedTable(warehouse, "distinct_starts", "Each ride start once", BRONZE, "batch_id")
+    for day in deliveries(output_dir, starts=inputs.starts):
+        events = day["starts"].stream().select(*START_COLUMNS).where(all_present("ride_id"))
+        refresh_distinct(events.withColumn("delivery_date", day.date), table, START_COLUMNS)
     return table.read().drop("batch_id")
 
 

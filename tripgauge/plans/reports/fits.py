@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE
 from tripgauge.functions.times import HOURS_PER_DAY
 from tripgauge.operators.effects import fit_two_way_effects
+from tripgauge.plans.cities import with_local_hour
 from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import ride_count, scored_rides, with_local_hour
+from tripgauge.plans.rides import ride_count, scored_rides
 from tripgauge.session import report_frame
 
 EFFECT_ITERATIONS = 10

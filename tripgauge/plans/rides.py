@@ -24,15 +24,7 @@ from tripgauge.functions.estimates import (
     mean_error,
 )
 from tripgauge.functions.predicates import all_present, in_order, positive, within
-from tripgauge.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    epoch_seconds,
-    first_micro_of,
-    local_hour,
-    micros,
-)
+from tripgauge.functions.times import HOUR, MINUTE, SECOND, epoch_seconds, first_micro_of, micros
 from tripgauge.operators.pairing import Pairing, pair_events, weighted_pairs
 from tripgauge.operators.quality import WARN, Rule, expect
 from tripgauge.operators.skew import HotKeys
@@ -133,17 +125,17 @@ def compute_steps(rides: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return rides
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
+def score_pairs(pairs: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
     """The pairs that pass all rules, with their error also in whole seconds as ``error_s``."""
-    scored = apply_steps(pairs, scoring_steps())
-    return scored.withColumn("error_s", error_seconds("estimate_mins", "duration_s"))
+    scored = apply_steps(pairs, scoring_steps(unit_seconds))
+    return scored.withColumn("error_s", error_seconds("estimate_mins", "duration_s", unit_seconds))
 
 
-def scored_rides(inputs: RideInputs) -> DataFrame:
+def scored_rides(inputs: RideInputs, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
     """The scored rides of the raw tables, to aggregate. Each row stands for ``copies`` rides."""
     starts = inputs.starts.read().select(*START_COLUMNS)
     ends = inputs.ends.read().select(*END_COLUMNS)
-    return score_pairs(weighted_pairs(starts, ends, RIDE_PAIRING))
+    return score_pairs(weighted_pairs(starts, ends, RIDE_PAIRING), unit_seconds)
 
 
 def scored_arrivals(starts: DataFrame, ends: DataFrame, arrival: Column) -> DataFrame:
@@ -180,13 +172,6 @@ def error_histogram(rides: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rides.groupBy(*keys, "error_s").agg(ride_count().alias("copies"))
 
 
-def with_local_hour(rows: DataFrame, cities: DataFrame, time: str) -> DataFrame:
-    """Add the ``local_hour`` of ``time`` in each row's city, or in UTC if its offset is unknown."""
-    placed = rows.join(cities.select("city", "utc_offset_mins"), "city", "left")
-    hour = local_hour(time, F.zeroifnull("utc_offset_mins"))
-    return placed.select(*rows.columns, hour.alias("local_hour"))
-
-
 def with_end_ranges(starts: DataFrame, max_gap_micros: Column | None = None) -> DataFrame:
     """The rules restated as the epoch microseconds between which an end must lie for each start.
 

@@ -19,6 +19,10 @@ ends AS (
     SELECT ride_id, {utc("end_ts")} AS end_ts, {utc("landed_ts")} AS landed_ts FROM ride_ends)"""
 
 
+def folded(name: str) -> str:
+    return f"lower(regexp_replace(trim({name}, ' '), ' +', ' ', 'g'))"
+
+
 def scoring(unit_seconds: int = 60, starts: str = "starts", ends: str = "ends") -> str:
     """Defines ``pairs``, ``scored``, ``window_rides``, ``windows`` and ``closed_windows``."""
     return f"""

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE, error_seconds, mean_error
-from tripgauge.functions.times import MINUTE, epoch_seconds, micros, period_index, period_start
+from tripgauge.functions.times import (
+    MINUTE,
+    epoch_seconds,
+    floor_time,
+    micros,
+    period_index,
+    period_start,
+)
 from tripgauge.operators.pairing import pair_events
 from tripgauge.operators.ranges import RangeSum, sum_in_ranges
 from tripgauge.operators.skew import HotKeys
@@ -41,6 +48,13 @@ def scored_totals(inputs: RideInputs) -> DataFrame:
     return totals_of(inputs.starts.read(), inputs.ends.read())
 
 
+def per_minute(totals: DataFrame) -> DataFrame:
+    """A batch of totals reduced to one for each city and minute."""
+    return totals.groupBy("city", floor_time("end_ts", MINUTE).alias("end_ts")).agg(
+        F.sum("rides").alias("rides"), F.sum("error_sum").alias("error_sum")
+    )
+
+
 def total_bias() -> Column:
     """Aggregates totals to their mean error in minutes."""
     return mean_error(F.sum("error_sum"), F.sum("rides"))
@@ -59,8 +73,8 @@ def latest_bias(totals: DataFrame) -> DataFrame:
 
     That window holds just the rides of the city's last active minute, so no window is formed.
     """
-    minutes = totals.groupBy("city", period_index("end_ts", BIAS_WINDOW.slide).alias("minute"))
-    return latest_by(minutes.agg(total_bias().alias("bias")), ["city"], ["bias"], "minute")
+    minutes = per_minute(totals).withColumn("bias", mean_error("error_sum", "rides"))
+    return latest_by(minutes, ["city"], ["bias"], "end_ts")
 
 
 def _totals_by_joining(starts: DataFrame, ends: DataFrame) -> DataFrame:

@@ -64,13 +64,15 @@ def append_to_table(
     stream: DataFrame,
     table: StreamTable,
     every: timedelta | None = None,
+    rules: Sequence[Rule] = (),
     writers: Lanes | None = None,
 ) -> TableQuery:
-    """Start appending a stream to a table, which is created if it is missing.
+    """Start appending the rows of a stream that pass ``rules`` to a table, new or not.
 
-    For a partitioned table, ``writers`` may say how many tasks write each partition value.
+    For a partitioned table, ``writers`` may say how many tasks write each partition value. The
+    rules run in those tasks, because a stage that is rerun for a lost shuffle would count twice.
     """
-    rows = table.arrange(stream, writers or {})
+    rows = reduce(expect, rules, table.arrange(stream, writers or {}))
     table.create(rows.schema)
     writer = rows.writeStream.format(table.warehouse.file_format)
     return _start(writer.partitionBy(table.partition_columns), table, every, into=table.name)
@@ -118,7 +120,7 @@ def refresh_table(
     """
     if full_refresh:
         table.reset()
-    finish(append_to_table(reduce(expect, rules, stream), table))
+    finish(append_to_table(stream, table, rules=rules))
 
 
 def refresh_snapshot(aggregate: DataFrame, table: VersionedTable) -> None:
