@@ -5,7 +5,7 @@ from tests.support import assert_rows, frame, plan_of, rows_of
 from tripgauge.operators import keys
 from tripgauge.operators.keys import KeyReport, check_key, key_violations, missing_from, near_keys
 
-LARGE = keys.SMALLEST_PRUNED_HISTORY_BYTES
+LARGE = 2**40
 
 
 @pytest.fixture

@@ -26,6 +26,13 @@ def test_only_frequent_keys_are_hot_and_only_on_their_side(spark, skewed):
     assert not hot.ends
 
 
+def test_only_keys_with_many_rows_on_both_sides_multiply(spark):
+    starts = frame(spark, "key int", [(0,), (1,), (2,)] * 100)
+    ends = frame(spark, "key int", [(0,)] * 100 + [(1,)] * 3)
+    hot = HotKeys("key", {"0": 2, "1": 2, "2": 2})
+    assert hot.multiplying(starts, ends) == HotKeys("key", {"0": 2})
+
+
 def test_every_row_takes_exactly_one_route(spark):
     rows = frame(spark, "key int", [(0,), (1,), (None,)])
     routed = HotKeys("key", {"0": 2}).route(rows, rows, labelled("ordinary"), labelled("hot"))

@@ -150,8 +150,10 @@ def test_job_returns_what_its_sql_states(spark, sample_dir, odd_dir, job):
 @pytest.mark.usefixtures("small_lanes")
 def test_the_skewed_tables_have_hot_ids(spark, skewed_dir):
     inputs = RideInputs(spark, skewed_dir)
-    hot = skew.HotKeys.find(inputs.starts.read(), inputs.ends.read(), "ride_id")
+    sides = inputs.starts.read(), inputs.ends.read()
+    hot = skew.HotKeys.find(*sides, "ride_id")
     assert (set(hot.starts), set(hot.ends)) == ({"0", "1", "2"}, {"0", "1"})
+    assert set(hot.multiplying(*sides).starts) == {"0", "1"}
 
 
 @pytest.mark.usefixtures("small_lanes")

@@ -47,7 +47,7 @@ def crash_while_pairing(log, table):
 @pytest.mark.parametrize("pruned", [False, True])
 def test_every_pair_is_written_once_wherever_runs_crash(join, monkeypatch, pruned):
     if pruned:
-        monkeypatch.setattr(keys, "SMALLEST_PRUNED_HISTORY_BYTES", 0)
+        monkeypatch.setattr(keys, "SMALLEST_PRUNED_BYTES_PER_CORE", 0)
     starts, ends, table, log = join
     runs = [
         crash_while_pairing,

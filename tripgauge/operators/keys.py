@@ -14,7 +14,7 @@ from tripgauge.functions.predicates import all_present
 from tripgauge.session import materialize
 
 # A smaller history is shuffled faster than the part of it that matters is worked out.
-SMALLEST_PRUNED_HISTORY_BYTES = 2**30
+SMALLEST_PRUNED_BYTES_PER_CORE = 32 * 2**20
 
 # A block of keys is one bigint, which bounds their broadcast at 16 MB of values.
 MOST_KEY_BLOCKS = 2_000_000
@@ -76,7 +76,8 @@ def near_keys(history: DataFrame, new: DataFrame, key: str, history_bytes: int)
     of them. The blocks are broadcast and the rest of the history is dropped as it is scanned. If
     they are too many, or the history is small, all of it is kept.
     """
-    if history_bytes < SMALLEST_PRUNED_HISTORY_BYTES:
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    if history_bytes < cores * SMALLEST_PRUNED_BYTES_PER_CORE:
         return history
     width = max(math.ceil(new.count() * _BLOCK_SLACK / MOST_KEY_BLOCKS), 1)
     block = truncated_div(F.zeroifnull(key), width)

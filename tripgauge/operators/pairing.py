@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import interval_text, period_index
-from tripgauge.operators.skew import HotKeys, Lanes, collapse_copies, every_lane, is_hot, own_lane
+from tripgauge.operators.skew import HotKeys, collapse_copies
 from tripgauge.operators.windows import with_event_time
 from tripgauge.session import shuffle_partitions
 
-_ROUTING_COLUMNS = ("_slot", "_start_lane", "_end_lane")
-
 
 @dataclass(frozen=True)
 class Pairing:
@@ -46,17 +44,16 @@ def pair_events(
     too late and a stream keeps every event in its state. With it, pairs are ordered, events may be
     that much late, and a stream forgets those that can no longer pair.
 
-    The rows of a hot key are dealt into lanes and the other side is repeated in each. Lanes are
-    part of a stream's state, so ``hot_keys`` must stay the same for the life of a checkpoint.
+    The ``hot_keys`` are spread over lanes. These are part of the state of a join of two streams,
+    and so must stay the same for the life of its checkpoint.
     """
     ordered = ordered or delay is not None
-    starts, ends = _pairable(starts, ends, pairing, delay)
-    if hot_keys:
-        starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
-        ends, starts = _deal(ends, starts, pairing.key, hot_keys.ends, "_end_lane")
-        if ordered:
-            starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
-    return _join(starts, ends, pairing, ordered)
+    hot_keys = hot_keys or HotKeys(pairing.key)
+    starts, ends, routing = hot_keys.spread(*_pairable(starts, ends, pairing, delay))
+    if hot_keys and ordered:
+        starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
+        routing.append("_slot")
+    return _join(starts, ends, pairing, routing, ordered)
 
 
 def unpaired_starts(
@@ -73,10 +70,12 @@ def unpaired_starts(
     """
     columns = starts.columns
     starts, ends = _pairable(starts, ends.select(pairing.key, pairing.end_time), pairing, delay)
+    routing = []
     if hot_keys:
-        starts, ends = _deal(starts, ends, pairing.key, hot_keys.starts, "_start_lane")
+        starts, ends, routing = replace(hot_keys, ends={}).spread(starts, ends)
         starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
-    joined = _join(starts, ends, pairing, ordered=True, how="left")
+        routing.append("_slot")
+    joined = _join(starts, ends, pairing, routing, ordered=True, how="left")
     return joined.where(F.col(pairing.end_time).isNull()).select(*columns)
 
 
@@ -113,22 +112,11 @@ def _pairable(
     return prepare(starts, pairing.start_time), prepare(ends, pairing.end_time)
 
 
-def _deal(
-    dealt: DataFrame, repeated: DataFrame, key: str, lanes: Lanes, lane_column: str
-) -> tuple[DataFrame, DataFrame]:
-    if not lanes:
-        return dealt, repeated
-    return (
-        dealt.withColumn(lane_column, own_lane(dealt.drop(*_ROUTING_COLUMNS), key, lanes)),
-        repeated.withColumn(lane_column, every_lane(key, lanes)),
-    )
-
-
 def _slot_hot_keys(
     starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Cut a hot key's time into slots of one gap. An end follows starts of its slot or the last."""
-    hot = is_hot(pairing.key, hot_keys.starts, hot_keys.ends)
+    hot = hot_keys.listed()
     start_slot = period_index(pairing.start_time, pairing.max_gap)
     end_slot = period_index(pairing.end_time, pairing.max_gap)
     end_slots = F.when(hot, F.array(end_slot, end_slot - 1)).otherwise(F.array(F.lit(0)))
@@ -139,9 +127,13 @@ def _slot_hot_keys(
 
 
 def _join(
-    starts: DataFrame, ends: DataFrame, pairing: Pairing, ordered: bool, how: str = "inner"
+    starts: DataFrame,
+    ends: DataFrame,
+    pairing: Pairing,
+    routing: list[str],
+    ordered: bool,
+    how: str = "inner",
 ) -> DataFrame:
-    routing = [name for name in _ROUTING_COLUMNS if name in starts.columns]
     end_names = {name: f"_end{name}" for name in (pairing.key, *routing)}
     start, end = F.col(pairing.start_time), F.col(pairing.end_time)
 

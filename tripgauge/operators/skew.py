@@ -6,7 +6,7 @@ Which keys count as hot changes how the work is split, and never what it returns
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,6 +26,9 @@ MOST_HOT_KEYS = 1000
 _ROWS_PER_PROBE = 500
 _ROWS_PER_LANE = 2000
 
+# Up to this many partners for each row, forming the pairs is faster than counting them.
+_MOST_JOINED_PARTNERS = 32
+
 # Lanes are hashed to tasks, so it takes several per task to load them evenly.
 _LANES_PER_TASK = 4
 
@@ -52,6 +55,25 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.starts or self.ends)
 
+    @property
+    def is_complete(self) -> bool:
+        """False if there were too many hot keys to list them all."""
+        return len(self.starts) + len(self.ends) < MOST_HOT_KEYS
+
+    def multiplying(self, starts: DataFrame, ends: DataFrame) -> HotKeys:
+        """Those hot keys whose other side is large too, so that a join would inflate them."""
+        if not self or not self.is_complete:
+            return self
+        keys = _keys_by_input([starts, ends], self.key).where(self.listed())
+        smaller_side = F.least(*(F.count_if(F.col("input") == number) for number in (0, 1)))
+        counts = keys.groupBy(F.col(self.key).cast("string")).agg(smaller_side)
+        large = {value for value, rows in counts.collect() if rows > _MOST_JOINED_PARTNERS}
+        return HotKeys(self.key, _only(self.starts, large), _only(self.ends, large))
+
+    def listed(self) -> Column:
+        """True for the rows of a hot key, and never null."""
+        return _is_among(self.key, {*self.starts, *self.ends})
+
     def route(
         self, starts: DataFrame, ends: DataFrame, ordinary: TwoSidedPlan, hot: TwoSidedPlan
     ) -> DataFrame:
@@ -61,12 +83,29 @@ class HotKeys:
         """
         if not self:
             return ordinary(starts, ends)
-        if len(self.starts) + len(self.ends) >= MOST_HOT_KEYS:
+        if not self.is_complete:
             return hot(starts, ends)
-        listed = is_hot(self.key, self.starts, self.ends)
+        listed = self.listed()
         of_hot_keys = hot(starts.where(listed), ends.where(listed))
         return ordinary(starts.where(~listed), ends.where(~listed)).unionByName(of_hot_keys)
 
+    def spread(self, starts: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides with lane columns, and the names of those, to join on along with the key.
+
+        The rows of a hot key are dealt into lanes, and its other side is repeated in each.
+        """
+        lanes_of_starts, lanes_of_ends = {}, {}
+        if self.starts:
+            lanes_of_starts["_start_lane"] = _own_lane(starts, self.key, self.starts)
+            lanes_of_ends["_start_lane"] = _every_lane(self.key, self.starts)
+        if self.ends:
+            lanes_of_starts["_end_lane"] = _every_lane(self.key, self.ends)
+            lanes_of_ends["_end_lane"] = _own_lane(ends, self.key, self.ends)
+        for name in lanes_of_starts:
+            starts = starts.withColumn(name, lanes_of_starts[name])
+            ends = ends.withColumn(name, lanes_of_ends[name])
+        return starts, ends, list(lanes_of_starts)
+
 
 def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
     """As few lanes per key as still load ``tasks`` evenly, for ``cluster_by``."""
@@ -75,25 +114,9 @@ def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
     return {value: min(math.ceil(rows / lane_rows), tasks) for value, rows in sizes.items()}
 
 
-def is_hot(key: str, *lanes: Lanes) -> Column:
-    """True for rows whose key is in any of ``lanes``, and never null."""
-    values = sorted({value for side in lanes for value in side})
-    return F.coalesce(F.col(key).cast("string").isin(values), F.lit(False))
-
-
-def own_lane(df: DataFrame, key: str, lanes: Lanes, unlisted: int = 1) -> Column:
-    """The one lane of each row. The input split is hashed too, so exact copies also spread."""
-    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), _lane_count(key, lanes, unlisted))
-
-
-def every_lane(key: str, lanes: Lanes) -> Column:
-    """Repeats each row once for every lane that its key has."""
-    return F.explode(F.sequence(F.lit(0), _lane_count(key, lanes) - 1))
-
-
 def cluster_by(df: DataFrame, key: str, lanes: Lanes, tasks: int) -> DataFrame:
     """Gather each key's rows in one task per lane, so that a partitioned write makes few files."""
-    lane = own_lane(df, key, lanes, unlisted=math.ceil(tasks / _TASKS_PER_UNLISTED_LANE))
+    lane = _own_lane(df, key, lanes, unlisted=math.ceil(tasks / _TASKS_PER_UNLISTED_LANE))
     placed = df.withColumn("_task", F.pmod(F.hash(key), F.lit(tasks)) + lane)
     return placed.repartitionById(tasks, "_task").drop("_task")
 
@@ -114,9 +137,8 @@ def _lanes_by_size(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[di
 
 def _largest_keys(inputs: Sequence[DataFrame], key: str) -> list[dict[str, int]]:
     """Per input, the estimated rows of its hot keys; ``MOST_HOT_KEYS`` of them in all."""
-    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
     largest = (
-        reduce(DataFrame.union, numbered)
+        _keys_by_input(inputs, key)
         .dropna()
         .sample(1 / _ROWS_PER_PROBE, seed=0)
         .groupBy("input", F.col(key).cast("string"))
@@ -130,9 +152,32 @@ def _largest_keys(inputs: Sequence[DataFrame], key: str) -> list[dict[str, int]]
     return sizes
 
 
+def _keys_by_input(inputs: Sequence[DataFrame], key: str) -> DataFrame:
+    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
+    return reduce(DataFrame.union, numbered)
+
+
+def _only(lanes: Lanes, values: Collection[str]) -> Lanes:
+    return {value: count for value, count in lanes.items() if value in values}
+
+
+def _is_among(key: str, values: Collection[str]) -> Column:
+    return F.coalesce(F.col(key).cast("string").isin(sorted(values)), F.lit(False))
+
+
+def _own_lane(df: DataFrame, key: str, lanes: Lanes, unlisted: int = 1) -> Column:
+    """The one lane of each row. The input split is hashed too, so exact copies also spread."""
+    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), _lane_count(key, lanes, unlisted))
+
+
+def _every_lane(key: str, lanes: Lanes) -> Column:
+    """Repeats each row once for every lane that its key has."""
+    return F.explode(F.sequence(F.lit(0), _lane_count(key, lanes) - 1))
+
+
 def _lane_count(key: str, lanes: Lanes, unlisted: int = 1) -> Column:
     lanes = {value: count for value, count in lanes.items() if count != unlisted}
     if not lanes:
         return F.lit(unlisted)
     counts = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry))
-    return F.when(is_hot(key, lanes), counts[F.col(key).cast("string")]).otherwise(unlisted)
+    return F.when(_is_among(key, lanes), counts[F.col(key).cast("string")]).otherwise(unlisted)

@@ -118,10 +118,11 @@ def join_bound_sweep(
     starts = inputs.starts.read().select(*START_COLUMNS).dropna()
     ends = inputs.ends.read().select(*END_COLUMNS)
     bounds = F.lit(sorted(set(bounds_mins)))
-    counts = HotKeys.find(starts, ends, "ride_id").route(
+    hot_ids = HotKeys.find(starts, ends, "ride_id")
+    counts = hot_ids.multiplying(starts, ends).route(
         starts,
         ends,
-        ordinary=partial(_sweep_by_joining, bounds=bounds),
+        ordinary=partial(_sweep_by_joining, bounds=bounds, hot_ids=hot_ids),
         hot=partial(_sweep_by_counting, bounds=bounds),
     )
     return (
@@ -134,10 +135,13 @@ def join_bound_sweep(
     )
 
 
-def _sweep_by_joining(starts: DataFrame, ends: DataFrame, bounds: Column) -> DataFrame:
+def _sweep_by_joining(
+    starts: DataFrame, ends: DataFrame, bounds: Column, hot_ids: HotKeys
+) -> DataFrame:
     """Sum the candidates by their length in minutes, rounded up, and apply the bounds to that."""
     *length_steps, error_step = scoring_steps()
-    candidates = apply_steps(starts.join(ends.hint("merge"), "ride_id"), length_steps)
+    starts, ends, lanes = hot_ids.spread(starts, ends)
+    candidates = apply_steps(starts.join(ends.hint("merge"), ["ride_id", *lanes]), length_steps)
     gap_mins = F.ceil((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / micros(MINUTE))
     error = F.when(error_step.rule.condition, error_seconds("estimate_mins", "duration_s"))
     sums = {"paired": F.count("*"), "scored": F.count(error), "error_sum": F.sum(error)}

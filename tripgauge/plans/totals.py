@@ -7,6 +7,7 @@ for one ride or for many that ended in the same minute.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def totals_of(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys | None = None
     starts, ends = starts.select(*START_COLUMNS), ends.select(*END_COLUMNS)
     if hot_ids is None:
         hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    return hot_ids.route(starts, ends, ordinary=_totals_by_joining, hot=_totals_by_counting)
+    return hot_ids.multiplying(starts, ends).route(
+        starts, ends, ordinary=partial(_totals_by_joining, hot_ids=hot_ids), hot=_totals_by_counting
+    )
 
 
 def scored_totals(inputs: RideInputs) -> DataFrame:
@@ -77,8 +80,8 @@ def latest_bias(totals: DataFrame) -> DataFrame:
     return latest_by(minutes, ["city"], ["bias"], "end_ts")
 
 
-def _totals_by_joining(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    return as_totals(score_pairs(pair_events(starts, ends, RIDE_PAIRING)))
+def _totals_by_joining(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    return as_totals(score_pairs(pair_events(starts, ends, RIDE_PAIRING, hot_keys=hot_ids)))
 
 
 def _totals_by_counting(starts: DataFrame, ends: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tripgauge.functions.columns import ColumnOrName
 from tripgauge.operators.messages import encode_messages
-from tripgauge.sources.files import streamable_path
+from tripgauge.sources.files import SMALL_ROW_GROUPS, streamable_path
 from tripgauge.storage import Location
 from tripgauge.streaming.queries import start_query
 from tripgauge.streaming.writers import RowWriter
@@ -49,7 +49,7 @@ class Feed:
     @classmethod
     def files(cls, location: Location, file_format: str = "parquet") -> Feed:
         """Messages in a file or folder. Parts of the envelope that the files lack are null."""
-        options = {"path": streamable_path(location)}
+        options = {"path": streamable_path(location), **SMALL_ROW_GROUPS}
         return cls(location.spark, file_format, options, schema=ENVELOPE_SCHEMA)
 
     @classmethod

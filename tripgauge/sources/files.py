@@ -11,6 +11,9 @@ from tripgauge.storage import Location
 
 _SMALLEST_SPLIT_FILE = 16 * 2**20
 
+# A row group is read by one task, so files whose rows take much work are written with small ones.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+
 
 class Source(Protocol):
     def read(self) -> DataFrame:

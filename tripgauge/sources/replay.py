@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.session import scratch_folder
-from tripgauge.sources.files import Source
+from tripgauge.sources.files import SMALL_ROW_GROUPS, Source
 from tripgauge.storage import Location
 
 
@@ -32,7 +32,8 @@ class Replay:
         self._histories = histories
         self._waiting = folder / "waiting"
         self._released = (folder / "released").make_folder()
-        rows.write.partitionBy("delivery", "source").parquet(self._waiting.path)
+        writer = rows.write.options(**SMALL_ROW_GROUPS).partitionBy("delivery", "source")
+        writer.parquet(self._waiting.path)
         self.deliveries = sorted(
             int(folder.name.partition("=")[2]) for folder in self._waiting.glob("delivery=*")
         )

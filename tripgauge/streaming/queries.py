@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripgauge.functions.times import interval_text
-from tripgauge.session import PARTITIONS_SETTING, shuffle_partitions
+from tripgauge.session import PARTITIONS_SETTING, executor_heap_bytes, shuffle_partitions
 from tripgauge.storage import Location
 
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
-_LARGEST_INPUT_FOR_HEAP_STATE = 128 * 2**20
+
+# State on the heap takes some 25 times the compressed input, and must leave most of it free.
+_HEAP_BYTES_PER_INPUT_BYTE = 100
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,7 +65,7 @@ class StateSettings:
     @classmethod
     def for_fixed_input(cls, spark: SparkSession, input_bytes: int) -> StateSettings:
         """The heap and one partition per core for a small input; otherwise as for a growing one."""
-        if input_bytes > _LARGEST_INPUT_FOR_HEAP_STATE:
+        if input_bytes * _HEAP_BYTES_PER_INPUT_BYTE > executor_heap_bytes(spark):
             return cls.for_growing_input(spark, input_bytes)
         cores = spark.sparkContext.defaultParallelism
         return cls(min(shuffle_partitions(spark), cores), on_disk=False)
