@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
-from tripgauge.functions.times import HOUR, MICROSECOND, MINUTE, SECOND
+from tripgauge.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from tripgauge.operators.pairing import Pairing, pair_events, unpaired_starts, weighted_pairs
 from tripgauge.operators.skew import HotKeys
 from tripgauge.streaming.sinks import append_to_table, finish, refresh_table
@@ -44,7 +44,17 @@ def test_pairs_equal_those_of_a_nested_loop(spark, ordered, hot_keys):
     assert_rows(pairs, pairs_by_hand(starts, ends, ordered))
 
 
-def test_a_hot_key_is_joined_in_every_task(spark):
+def test_a_gap_of_a_day_is_24_hours_across_a_change_to_daylight_saving(inbox, warehouse):
+    starts, ends, table = inbox(STARTS), inbox(ENDS), StreamTable(warehouse, "pairs", "Pairs")
+    starts.add((1, NOON))
+    ends.add((1, NOON + DAY), (1, NOON + DAY + MICROSECOND))
+    daily = Pairing("id", "began", "ended", DAY)
+    refresh_table(pair_events(starts.stream(), ends.stream(), daily, delay=SECOND), table)
+    for pairs in (table.read(), pair_events(starts.read(), ends.read(), daily)):
+        assert_rows(pairs, [(1, NOON, NOON + DAY)])
+
+
+def test_a_hot_key_is_joined_in_many_tasks(spark):
     starts = spark.range(90_000).select(
         F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"),
         F.timestamp_seconds("id").alias("began"),

@@ -1,9 +1,11 @@
 """The chain of derived tables, on rides whose results are worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.odd_rides import LANDED, end_payload, messages, start_payload
-from tests.support import assert_rows, at, rows_of, run_sql, write_tables
+from tests.support import assert_rows, at, forget_tables, rows_of, run_sql, write_tables
 from tripgauge.functions.times import DAY, SECOND
 from tripgauge.plans.bias import sql
 from tripgauge.plans.bias.batch import latest_bias_batch, window_bias_backfill
@@ -15,8 +17,10 @@ from tripgauge.plans.bias.end_to_end import (
 )
 from tripgauge.plans.bias.refresh import table_catalog
 from tripgauge.plans.bias.tables import BiasTables
-from tripgauge.plans.feeds.ingest import both_ingests
+from tripgauge.plans.feeds.ingest import ENDS, STARTS, Ingest, both_ingests
+from tripgauge.plans.feeds.publish import publish_ride_ends, publish_ride_starts
 from tripgauge.plans.inputs import RideInputs
+from tripgauge.sources.feeds import Feed
 from tripgauge.streaming.rule_counts import rule_counts
 from tripgauge.tables.catalog import FEATURE_KEYS_PROPERTY, describe_table
 from tripgauge.tables.warehouse import Warehouse
@@ -83,16 +87,30 @@ def test_each_refresh_carries_only_new_rides_through_the_tables(spark, tmp_path,
 def test_messages_reach_the_registered_features_across_a_stop(spark, tmp_path, output_dir):
     data_dir = deliver(tmp_path, MORNING)
     assert_rows(messages_to_bias_features(spark, data_dir, output_dir), ALDER_WINDOWS)
+    warehouse = Warehouse.open(spark, output_dir)
+    forget_tables(warehouse)
     deliver(tmp_path, AFTERNOON)
     features = messages_to_bias_features(spark, data_dir, output_dir)
     assert_rows(features, ALDER_WINDOWS + BIRCH_WINDOWS)
 
-    warehouse = Warehouse.open(spark, output_dir)
     assert spark.table(warehouse.qualify("starts")).count() == len(MORNING + AFTERNOON)
     registered = describe_table(spark, warehouse.qualify("window_bias")).properties
     assert registered[FEATURE_KEYS_PROPERTY] == "city,window_end"
 
 
+def test_published_rides_pair_up_only_if_quoted_ids_are_read(spark, tmp_path, warehouse):
+    data_dir = deliver(tmp_path, MORNING)
+    start_feed, end_feed = (Feed.files(warehouse.root / name) for name in ("sent_1", "sent_2"))
+    publish_ride_starts(spark, data_dir, feed=start_feed)
+    publish_ride_ends(spark, data_dir, feed=end_feed)
+    assert_rows(ENDS.parse(end_feed.read()).select("record.ride_id").distinct(), [(None,)])
+
+    ends = Ingest(warehouse, replace(ENDS, quoted_integers=True), end_feed)
+    pipeline = FeaturePipeline(Ingest(warehouse, STARTS, start_feed), ends)
+    pipeline.refresh()
+    assert_rows(pipeline.features.read().drop("rides"), ALDER_WINDOWS)
+
+
 def test_running_queries_pick_up_messages_as_they_arrive(spark, tmp_path, warehouse):
     ingests = both_ingests(RideInputs(spark, deliver(tmp_path, MORNING)), warehouse)
     pipeline = FeaturePipeline(*ingests, join_delay=DAY)

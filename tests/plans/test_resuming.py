@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, read_tables, write_tables
+from tests.support import assert_matches_sql, forget_tables, read_tables, write_tables
 from tripgauge.plans.features.sql import DECAYED_BIAS
 from tripgauge.plans.features.streams import stream_decayed_bias
 from tripgauge.plans.feeds.payloads import quarantine_bad_messages
@@ -11,12 +11,14 @@ from tripgauge.plans.feeds.sql import BAD_MESSAGES
 from tripgauge.plans.quality.rules import expectation_counts_per_refresh
 from tripgauge.plans.quality.sql import DISTINCT_STARTS, RULE_COUNTS
 from tripgauge.plans.quality.streams import stream_dedup_starts
+from tripgauge.tables.warehouse import Warehouse
 
 
 @pytest.fixture
 def in_two_runs(spark, odd_dir, tmp_path, output_dir):
     def run(job):
         for half in (0, 1):
+            forget_tables(Warehouse.open(spark, output_dir))
             rows = {name: table[half::2] for name, table in read_tables(odd_dir).items()}
             result = job(spark, write_tables(tmp_path, **rows), output_dir)
         return result

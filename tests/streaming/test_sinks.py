@@ -92,6 +92,11 @@ def test_starting_a_query_leaves_the_session_as_it_was(spark, numbers, warehouse
 
 
 def test_state_moves_to_disk_and_into_more_partitions_as_the_input_grows(spark):
-    assert not StateSettings.for_fixed_input(spark, 2**20).on_disk
-    large = StateSettings.for_fixed_input(spark, 2**40)
-    assert large.on_disk and large.partitions > 1000
+    small, large = (StateSettings.for_fixed_input(spark, size) for size in (2**20, 2**40))
+    assert large.on_disk and not small.on_disk
+    assert large.partitions == 16 * spark.sparkContext.defaultParallelism > small.partitions
+
+
+def test_summaries_keep_few_partitions_however_large_the_input():
+    assert StateSettings(100_000).for_summaries() == StateSettings(64)
+    assert StateSettings(8).for_summaries() == StateSettings(8)

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tripgauge.sources.files import FileSource
 from tripgauge.storage import Location
+from tripgauge.tables.catalog import list_tables
+from tripgauge.tables.warehouse import Warehouse
 
 Rows = DataFrame | Iterable[tuple]
 
@@ -127,6 +129,12 @@ def lose_last_commit(checkpoint: Location) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def forget_tables(warehouse: Warehouse) -> None:
+    """Leave the catalog as a new process without a metastore finds it. The files stay."""
+    for name in list_tables(warehouse.spark, warehouse.namespace):
+        warehouse.spark.sql(f"DROP TABLE {warehouse.qualify(name)}")
+
+
 class Inbox(FileSource):
     def add(self, *rows: tuple) -> None:
         schema = to_arrow_schema(StructType.fromDDL(self.schema))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rides import LONG_CITY, ODD_CITIES
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, forget_tables, frame, plan_of
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.catalog import describe_table
 from tripgauge.tables.merge import insert_missing, upsert
@@ -49,12 +49,25 @@ def test_tables_are_listed_again_after_the_catalog_has_lost_them(spark, inbox, w
     refresh_table(rows.stream(), appended)
     replaced.publish(frame(spark, COUNTS, [(1, 5, 1), (2, 0, 2)]))
     replaced.publish(frame(spark, COUNTS, [(2, 6, 2)]))
+    forget_tables(warehouse)
     for table in open_tables():
-        spark.sql(f"DROP TABLE {table.name}")
         assert_rows(table.read(), [(1, 5, 1), (2, 6, 2)])
         assert describe_table(spark, table.name).properties["quality"] == "bronze"
 
 
+def test_a_partitioned_table_can_be_streamed_after_it_is_listed_again(spark, inbox, warehouse):
+    rows = inbox("number int, city string")
+    for row in [(1, "Alder"), (2, "Birch")]:
+        table = StreamTable(warehouse, "by_city", "Rows by city", partition_by="city")
+        copy = StreamTable(warehouse, "copy", "The same rows")
+        rows.add(row)
+        refresh_table(rows.stream(), table)
+        assert describe_table(spark, table.name).partitioned_by == ["city"]
+        refresh_table(table.stream(), copy)
+        assert_rows(copy.read(), rows.read())
+        forget_tables(warehouse)
+
+
 def test_a_table_of_another_folder_is_never_taken_over(spark, warehouse, tmp_path):
     VersionedTable(warehouse, "numbers", "Numbers").publish(spark.range(1))
     other = Warehouse.open(spark, str(tmp_path), namespace=warehouse.namespace)

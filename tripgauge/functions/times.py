@@ -67,6 +67,16 @@ def shifted(time: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+def plus_intervals(time: ColumnOrName, span: timedelta) -> Column:
+    """``shifted`` forward, written with interval literals that a streaming join can reason about.
+
+    Each is shorter than a day, because whole days would follow the session's clock changes.
+    """
+    half_days, rest = divmod(span, DAY / 2)
+    steps = [DAY / 2] * half_days + [rest]
+    return sum((F.expr(f"INTERVAL {interval_text(step)}") for step in steps), as_column(time))
+
+
 def local_hour(time: ColumnOrName, utc_offset_mins: ColumnOrName) -> Column:
     """The hour of the day, 0 to 23, on a clock that is ``utc_offset_mins`` ahead of UTC."""
     local_minute = period_index(time, MINUTE) + as_column(utc_offset_mins)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.times import interval_text, period_index
+from tripgauge.functions.times import period_index, plus_intervals, shifted
 from tripgauge.operators.skew import HotKeys, collapse_copies
 from tripgauge.operators.windows import with_event_time
 from tripgauge.session import shuffle_partitions
@@ -28,6 +28,10 @@ class Pairing:
     end_time: str
     max_gap: timedelta
 
+    def __post_init__(self) -> None:
+        if self.max_gap <= timedelta(0):
+            raise ValueError("max_gap must be positive")
+
 
 def pair_events(
     starts: DataFrame,
@@ -136,13 +140,14 @@ def _join(
 ) -> DataFrame:
     end_names = {name: f"_end{name}" for name in (pairing.key, *routing)}
     start, end = F.col(pairing.start_time), F.col(pairing.end_time)
+    keeps_state = starts.isStreaming and ends.isStreaming
 
-    condition = end <= start + F.expr(f"INTERVAL {interval_text(pairing.max_gap)}")
+    condition = end <= (plus_intervals if keeps_state else shifted)(start, pairing.max_gap)
     if ordered:
         condition &= end >= start
     for name, end_name in end_names.items():
         condition &= F.col(name) == F.col(end_name)
-    if not (starts.isStreaming and ends.isStreaming):
+    if not keeps_state:
         starts, ends = (_shuffled(side, pairing.key, routing) for side in (starts, ends))
     joined = starts.join(ends.withColumnsRenamed(end_names), condition, how)
     return joined.drop(*routing, *end_names.values())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.times import DAY, interval_text, period_index, period_start, shifted
 from tripgauge.operators.combine import combine_in_tasks
+from tripgauge.session import shuffle_partitions
 
 NO_DELAY = timedelta(0)
 
@@ -20,6 +21,7 @@ NO_DELAY = timedelta(0)
 _STREAM_CLOCK_LEAD = 730_485 * DAY
 
 _BLOCK_POSITIONS = 720
+_STREAM_BLOCK_SLIDES = 180
 _QUANTILE_SKETCH_SIZE = 1000
 
 
@@ -226,8 +228,12 @@ def _merge_panes(
 
 
 def _near_their_neighbours(panes: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
-    """Shuffle slides in blocks, so that one task completes most of the windows that they share."""
-    return panes.repartition(*keys, floor_div(number, _BLOCK_POSITIONS))
+    """Shuffle slides in blocks, so that one task completes most of the windows that they share.
+
+    The number of tasks is the session's, however few partitions the query keeps its state in.
+    """
+    tasks = shuffle_partitions(panes.sparkSession)
+    return panes.repartition(tasks, *keys, floor_div(number, _STREAM_BLOCK_SLIDES))
 
 
 def _clock_lead(window: SlidingWindow) -> timedelta:

@@ -67,13 +67,14 @@ class BiasTables:
             for step in self._steps
             if step.table in stored
         }
+        summaries = warehouse.for_summaries()
         if "window_bias" in stored:
             self.tables["window_bias"] = StreamTable(
-                warehouse, "window_bias", BIAS_DESCRIPTION, SILVER
+                summaries, "window_bias", BIAS_DESCRIPTION, SILVER
             )
         if "latest_bias" in stored:
             self.tables["latest_bias"] = VersionedTable(
-                warehouse, "latest_bias", "Each city's bias in its newest closed window", GOLD
+                summaries, "latest_bias", "Each city's bias in its newest closed window", GOLD
             )
 
     def __getitem__(self, name: str) -> Table:

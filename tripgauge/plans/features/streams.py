@@ -60,7 +60,8 @@ def stream_bias_alerts(
     warehouse = inputs.warehouse(output_dir)
     tables = BiasTables(warehouse, inputs.starts, inputs.ends, stored=UP_TO_WINDOWS)
     tables.refresh()
-    alerts = VersionedTable(warehouse, "bias_alerts", "Stretches of time with a large bias", GOLD)
+    comment = "Stretches of minutes with a large bias"
+    alerts = VersionedTable(warehouse.for_summaries(), "bias_alerts", comment, GOLD)
     refresh_snapshot(breach_runs(tables["window_bias"].stream(), bias_mins, min_rides), alerts)
     return alerts.read()
 

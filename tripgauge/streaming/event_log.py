@@ -87,7 +87,7 @@ class EventLog:
         )
 
     def _mark(self, stage: str, run: int) -> None:
-        (self._folder / stage / str(run)).write_once("")
+        (self._folder / stage / str(run)).make_folder()
 
     def _last_run(self, stage: str) -> int:
         return max((int(mark.name) for mark in (self._folder / stage).glob("[0-9]*")), default=0)

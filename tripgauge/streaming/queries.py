@@ -6,7 +6,7 @@ import math
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,8 @@ from tripgauge.session import PARTITIONS_SETTING, executor_heap_bytes, shuffle_p
 from tripgauge.storage import Location
 
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS_PER_CORE = 16
+_MOST_SUMMARY_PARTITIONS = 64
 
 # State on the heap takes some 25 times the compressed input, and must leave most of it free.
 _HEAP_BYTES_PER_INPUT_BYTE = 100
@@ -58,9 +60,10 @@ class StateSettings:
 
     @classmethod
     def for_growing_input(cls, spark: SparkSession, bytes_so_far: int = 0) -> StateSettings:
-        """RocksDB, in the session's shuffle partitions or as many more as the backlog needs."""
+        """RocksDB, in the session's shuffle partitions or in more of them for a large backlog."""
         needed = math.ceil(bytes_so_far / _INPUT_BYTES_PER_PARTITION)
-        return cls(max(shuffle_partitions(spark), needed))
+        most = spark.sparkContext.defaultParallelism * _MOST_PARTITIONS_PER_CORE
+        return cls(max(shuffle_partitions(spark), min(needed, most)))
 
     @classmethod
     def for_fixed_input(cls, spark: SparkSession, input_bytes: int) -> StateSettings:
@@ -70,6 +73,10 @@ class StateSettings:
         cores = spark.sparkContext.defaultParallelism
         return cls(min(shuffle_partitions(spark), cores), on_disk=False)
 
+    def for_summaries(self) -> StateSettings:
+        """Few partitions, for state that does not grow with the traffic. Each costs a commit."""
+        return replace(self, partitions=min(self.partitions, _MOST_SUMMARY_PARTITIONS))
+
 
 def start_query(
     writer: DataStreamWriter,

@@ -65,6 +65,22 @@ def create_external_table(
     )
 
 
+def set_location(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
+
+
+def set_partition_location(
+    spark: SparkSession, name: str, column: str, value: str, path: str
+) -> None:
+    """Let one partition show the files at ``path``, whether or not the table had it."""
+    partition = f"PARTITION (`{column}` = :value)"
+    for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :path",
+            {"name": name, "value": value, "path": path},
+        )
+
+
 def read_table(spark: SparkSession, name: str, streaming: bool = False) -> DataFrame:
     """The table's current rows, or as a stream also those that are appended later."""
     if streaming:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from tripgauge.tables.catalog import (
     create_external_table,
     describe_table,
     read_table,
+    set_location,
+    set_partition_location,
 )
 from tripgauge.tables.warehouse import Warehouse
 
@@ -111,12 +113,18 @@ class Table(ABC):
             properties = {_HOME_PROPERTY: self._home.path, _GENERATION_PROPERTY: self.folder.name}
             if self.tier:
                 properties[TIER_PROPERTY] = self.tier
-            data = (self.folder / "data").make_folder()
-            entry = TableDescription(data.path, self.comment, properties, self.partition_columns)
+            # Created over the files of a partitioned stream, a table would lose its schema.
+            blank = (self.folder / "blank").make_folder()
+            entry = TableDescription(blank.path, self.comment, properties, self.partition_columns)
             columns = self._columns_file.read_text()
             create_external_table(self.spark, self.name, columns, self.warehouse.file_format, entry)
+        self._point_catalog_at_rows()
         self._in_catalog = True
 
+    @abstractmethod
+    def _point_catalog_at_rows(self) -> None:
+        """Tell the catalog in which folders the rows of this generation lie."""
+
     def _keep_listing(self) -> bool:
         """Whether the catalog lists this generation already. An older one is taken off the list."""
         if not self.spark.catalog.tableExists(self.name):
@@ -170,6 +178,9 @@ class StreamTable(Table):
         tasks = self.warehouse.state.partitions
         return self.setting("writers", lambda: lanes_by_share(history(), self.partition_by, tasks))
 
+    def _point_catalog_at_rows(self) -> None:
+        set_location(self.spark, self.name, (self.folder / "data").make_folder().path)
+
 
 class VersionedTable(Table):
     """A table whose rows are replaced by publishing numbered versions.
@@ -214,28 +225,22 @@ class VersionedTable(Table):
         committed = [marker.parent for marker in self.folder.glob(f"version_*/{_COMMIT_MARKER}")]
         self._versions = {_number_of(folder): folder for folder in committed}
 
-    def _attach(self) -> None:
-        if not self._in_catalog:
-            super()._attach()
-            self._point_catalog_at(folder for _, folder in sorted(self._versions.items()))
+    def _point_catalog_at_rows(self) -> None:
+        if self._versions:
+            self._point_catalog_at([folder for _, folder in sorted(self._versions.items())])
 
-    def _point_catalog_at(self, versions: Iterable[Location]) -> None:
+    def _point_catalog_at(self, versions: Sequence[Location]) -> None:
         """Show the given versions, of which later ones replace earlier ones."""
-        newest = {part: folder for version in versions for part, folder in self._parts_of(version)}
-        for part, folder in newest.items():
-            location = {"path": folder.path}
-            if part:
-                add = f"ALTER TABLE {self.name} ADD IF NOT EXISTS {part} LOCATION :path"
-                self.spark.sql(add, location)
-            self.spark.sql(f"ALTER TABLE {self.name} {part} SET LOCATION :path", location)
-
-    def _parts_of(self, version: Location) -> list[tuple[str, Location]]:
         if not self.partition_by:
-            return [("", version)]
-        return [
-            (f"PARTITION (`{self.partition_by}` = '{folder.name.partition('=')[2]}')", folder)
+            set_location(self.spark, self.name, versions[-1].path)
+            return
+        newest = {
+            folder.name.partition("=")[2]: folder.path
+            for version in versions
             for folder in version.glob(f"{self.partition_by}=*")
-        ]
+        }
+        for value, path in newest.items():
+            set_partition_location(self.spark, self.name, self.partition_by, value, path)
 
 
 def _number_of(folder: Location) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -51,5 +51,9 @@ class Warehouse:
         state = StateSettings.for_fixed_input(spark, input_bytes)
         return cls.open(spark, scratch_folder(spark).path, state=state)
 
+    def for_summaries(self) -> Warehouse:
+        """The same warehouse, for tables whose queries keep little state."""
+        return replace(self, state=self.state.for_summaries())
+
     def qualify(self, table: str) -> str:
         return f"`{self.namespace}`.`{table}`"
