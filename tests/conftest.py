@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -100,6 +100,7 @@ SKEW_AWARE = [
     corrections.window_bias_upsert,
     incremental.incremental_paired_rides,
     refresh.stream_paired_rides,
+    refresh.stream_ride_errors,
     rules.expectation_counts,
     reconcile.ride_outcomes,
     reconcile.repeated_ride_ids,

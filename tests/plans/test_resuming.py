@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, forget_tables, read_tables, write_tables
+from tests.support import assert_matches_sql, at, forget_tables, read_tables, write_tables
+from tripgauge.plans.bias.corrections import window_bias_upsert
+from tripgauge.plans.bias.sql import ALL_WINDOWS
 from tripgauge.plans.features.sql import DECAYED_BIAS
 from tripgauge.plans.features.streams import stream_decayed_bias
 from tripgauge.plans.feeds.payloads import quarantine_bad_messages
@@ -44,3 +46,9 @@ def test_the_rule_log_resumes(in_two_runs, odd_dir):
     sums = [F.sum(name).alias(name) for name in ("checked", "failed")]
     expected = f"SELECT rule_name, checked, failed FROM ({RULE_COUNTS}) WHERE action = 'drop'"
     assert_matches_sql(log.groupBy("rule_name").agg(*sums), expected, odd_dir)
+
+
+def test_merging_in_steps_equals_a_full_recomputation(spark, odd_dir, output_dir):
+    for until in (at("00:00:00", "2025-03-09"), None):
+        merged = window_bias_upsert(spark, odd_dir, output_dir, at("00:00:00"), until)
+    assert_matches_sql(merged.drop("change_kind"), ALL_WINDOWS, odd_dir)

@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
@@ -9,7 +10,8 @@ from tripgauge.storage import Location
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
-    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stored.inputFiles())
+    folder = spark.conf.get(SHARED_FOLDER_SETTING)
+    assert all(folder in unquote(file) for file in stored.inputFiles())
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

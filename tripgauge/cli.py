@@ -39,6 +39,7 @@ _OPTIONS = {
     timedelta: {"type": seconds, "metavar": "SECONDS"},
     timedelta | None: {"type": seconds, "metavar": "SECONDS"},
     datetime: {"type": instant, "metavar": "ISO_TIME"},
+    datetime | None: {"type": instant, "metavar": "ISO_TIME"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
 }

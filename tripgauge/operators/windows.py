@@ -230,9 +230,10 @@ def _merge_panes(
 def _near_their_neighbours(panes: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
     """Shuffle slides in blocks, so that one task completes most of the windows that they share.
 
-    The number of tasks is the session's, however few partitions the query keeps its state in.
+    All cores take part, however few partitions the query keeps its state in.
     """
-    tasks = shuffle_partitions(panes.sparkSession)
+    spark = panes.sparkSession
+    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     return panes.repartition(tasks, *keys, floor_div(number, _STREAM_BLOCK_SLIDES))
 
 

@@ -54,11 +54,13 @@ def window_bias_upsert(
     data_dir: str,
     output_dir: str | None = None,
     first_load: datetime = DEFAULT_FIRST_LOAD,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Merge new and late rides into a stored feature table, correcting the windows they touch.
 
     The table starts with the rides that landed before ``first_load``. ``change_kind`` tells what
-    the later ones did to each window.
+    the later ones did to each window. While rows are still landing, give as ``until`` a time before
+    which no more will; by default all rows are merged.
     """
     inputs = RideInputs(spark, data_dir)
     starts, ends = inputs.starts.read(), inputs.ends.read()
@@ -66,9 +68,7 @@ def window_bias_upsert(
         inputs.warehouse(output_dir), "window_bias_merged", BIAS_DESCRIPTION, SILVER, "window_date"
     )
     merge_landed_rides(starts, ends, table, first_load)
-    landings = starts.select("landed_ts").union(ends.select("landed_ts"))
-    if (last := landings.agg(F.unix_micros(F.max("landed_ts"))).first()[0]) is not None:
-        merge_landed_rides(starts, ends, table, EPOCH + (last + 1) * MICROSECOND)
+    merge_landed_rides(starts, ends, table, until or _after_last_landing(inputs) or first_load)
     register_features(spark, table.name, WINDOW_KEY, BIAS_DESCRIPTION)
 
     change_kind = (
@@ -79,6 +79,11 @@ def window_bias_upsert(
     return table.read().select(*WINDOW_KEY, "rides", "bias", change_kind.alias("change_kind"))
 
 
+def _after_last_landing(inputs: RideInputs) -> datetime | None:
+    last = inputs.raw_events().agg(F.unix_micros(F.max("landed_ts"))).first()[0]
+    return None if last is None else EPOCH + (last + 1) * MICROSECOND
+
+
 def _totals_landed_since(starts: DataFrame, ends: DataFrame, since: datetime) -> DataFrame:
     """Totals of the pairs with a new row. Of the history, only the hours near one are shuffled."""
     is_new = F.col("landed_ts") >= since

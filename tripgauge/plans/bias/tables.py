@@ -32,13 +32,16 @@ ALL_TABLES = ("paired", "epochs", "durations", "errors", "window_bias", "latest_
 UP_TO_WINDOWS = ("errors", "window_bias")
 UP_TO_LATEST = ("errors", "window_bias", "latest_bias")
 
+# Only these tables hold or count ends before their start, of which a shared id has very many.
+_SEE_BACKWARD_PAIRS = ("paired", "epochs")
+
 
 class BiasTables:
     """Each stored table is kept up to date by its own query, which streams from the one before.
 
     Args:
-        stored: The tables to keep. A scoring step that is left out still runs, inside the query
-            of the next stored table, which saves writing and reading every ride once more.
+        stored: The tables to keep, each with the counts of its rule. A scoring step that is left
+            out runs inside the query of the next stored table, which saves a copy of every ride.
         unit_seconds: The length of one unit of an estimate.
         delay: How long a window waits for late rides before it closes.
         join_delay: How long an event may be late and still be paired. By default there is no
@@ -84,7 +87,8 @@ class BiasTables:
         """Carry the input that is new since the last refresh through all tables, and return."""
         first = next(iter(self.tables))
         if self._join_delay is None:
-            with new_pairs(self._starts, self._ends, self[first]) as pairs:
+            ordered = first not in _SEE_BACKWARD_PAIRS
+            with new_pairs(self._starts, self._ends, self[first], ordered) as pairs:
                 finish(self._start_scoring(pairs, None, first))
         else:
             finish(self._start_timely_join())

@@ -56,7 +56,7 @@ def publish_with_custom_writer(
     outbox = (folder / "messages").make_folder()
     payload = encode_json(*STARTS.schema.names).alias("payload")
     rows = inputs.starts.on_all_cores().stream().select(payload)
-    publish_with(rows, FolderWriter(outbox.path, key), folder / "checkpoint").awaitTermination()
+    publish_with(rows, FolderWriter(outbox.uri, key), folder / "checkpoint").awaitTermination()
 
     written = spark.read.json(outbox.path, FolderWriter.SCHEMA)
     messages = written.select("partition_key", F.col("payload").cast("binary").alias("data"))

@@ -26,7 +26,7 @@ from tripgauge.functions.estimates import (
 from tripgauge.functions.predicates import all_present, in_order, positive, within
 from tripgauge.functions.times import HOUR, MINUTE, SECOND, epoch_seconds, first_micro_of, micros
 from tripgauge.operators.pairing import Pairing, pair_events, weighted_pairs
-from tripgauge.operators.quality import WARN, Rule, expect
+from tripgauge.operators.quality import WARN, Rule
 from tripgauge.operators.skew import HotKeys
 from tripgauge.operators.windows import SlidingWindow
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
@@ -112,9 +112,9 @@ def window_rule() -> Rule:
 
 
 def apply_steps(rides: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Compute each step's columns and drop the rides that violate its rule."""
+    """Compute each step's columns and drop the rides that violate its rule, without counting."""
     for step in steps:
-        rides = expect(rides.withColumns(dict(step.computes)), step.rule)
+        rides = rides.withColumns(dict(step.computes)).where(step.rule.condition)
     return rides
 
 

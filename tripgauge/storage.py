@@ -38,6 +38,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The path with spaces and the like escaped, for libraries other than Spark."""
+        return self._hadoop_path.toUri().toASCIIString()
+
     def qualified(self) -> Location:
         """The same place as an absolute path with its scheme."""
         return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
