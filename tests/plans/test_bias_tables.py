@@ -19,6 +19,7 @@ from tripgauge.plans.bias.refresh import table_catalog
 from tripgauge.plans.bias.tables import BiasTables
 from tripgauge.plans.feeds.ingest import ENDS, STARTS, Ingest, both_ingests
 from tripgauge.plans.feeds.publish import publish_ride_ends, publish_ride_starts
+from tripgauge.plans.feeds.recovery import ingest_replay_from_start
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.sources.feeds import Feed
 from tripgauge.streaming.rule_counts import rule_counts
@@ -98,6 +99,18 @@ def test_messages_reach_the_registered_features_across_a_stop(spark, tmp_path, o
     assert registered[FEATURE_KEYS_PROPERTY] == "city,window_end"
 
 
+def test_replayed_feeds_cannot_double_the_tables_after_them(spark, tmp_path, output_dir):
+    data_dir = deliver(tmp_path, MORNING)
+    messages_to_bias_features(spark, data_dir, output_dir)
+    ingest_replay_from_start(spark, data_dir, output_dir)
+    with pytest.raises(ValueError, match="reset it to read"):
+        messages_to_bias_features(spark, data_dir, output_dir)
+
+    features = messages_to_bias_features(spark, data_dir, output_dir, full_refresh=True)
+    assert_rows(features, ALDER_WINDOWS)
+    assert spark.table(Warehouse.open(spark, output_dir).qualify("errors")).count() == 3
+
+
 def test_published_rides_pair_up_only_if_quoted_ids_are_read(spark, tmp_path, warehouse):
     data_dir = deliver(tmp_path, MORNING)
     start_feed, end_feed = (Feed.files(warehouse.root / name) for name in ("sent_1", "sent_2"))
@@ -162,5 +175,7 @@ def test_chains_that_cannot_work_are_refused(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="needs a join_delay"):
         next(BiasTables(*chain).start(every=SECOND))
     BiasTables(*chain, stored=["errors"]).refresh()
-    with pytest.raises(ValueError, match="holds complete pairs"):
+    with pytest.raises(ValueError, match="reset it to read"):
         BiasTables(*chain, stored=["errors"], join_delay=DAY).refresh()
+    with pytest.raises(ValueError, match="reset it to read"):
+        BiasTables(*chain, stored=["durations", "errors"]).refresh()

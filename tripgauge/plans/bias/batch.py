@@ -31,14 +31,14 @@ def latest_bias_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_errors_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ride's error by the original formula, which subtracts seconds from minutes."""
+    """Each ride's error by the unconverted formula, which subtracts seconds from minutes."""
     steps = scoring_steps(UNCONVERTED)
     pairs = listed_pairs(RideInputs(spark, data_dir), ordered=True)
     return apply_steps(pairs, steps).select(*steps[-1].columns)
 
 
 def window_bias_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bias window by the original formula, to check a feature history made with it."""
+    """Every bias window by the unconverted formula, to check a feature history made with it."""
     totals = as_totals(scored_rides(RideInputs(spark, data_dir), UNCONVERTED), UNCONVERTED)
     return bias_windows(totals, UNCONVERTED).select(*WINDOW_KEY, "rides", "bias")
 

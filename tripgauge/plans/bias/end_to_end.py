@@ -45,6 +45,12 @@ class FeaturePipeline:
         refresh_ingests(*self.ingests)
         self.derived.refresh()
 
+    def reset(self) -> None:
+        """Discard all rows and saved progress, so that the feeds are read from the start."""
+        self.derived.reset()
+        for ingest in self.ingests:
+            ingest.reset()
+
     def register(self) -> None:
         register_features(self.features.spark, self.features.name, WINDOW_KEY, BIAS_DESCRIPTION)
 
@@ -75,16 +81,25 @@ class FeaturePipeline:
 
 
 def messages_to_bias_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay: timedelta = NO_DELAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delay: timedelta = NO_DELAY,
+    quoted_ids: bool = False,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Turn the two message feeds into a registered table of estimate bias per city and minute.
 
     Lands and quarantines the messages, refreshes the bronze, silver and gold tables, and checks
     the feature table's key. Returns the closed windows. Given the same ``output_dir`` again, every
-    stage resumes where it stopped.
+    stage resumes where it stopped, unless ``full_refresh`` replays the feeds. ``quoted_ids`` also
+    accepts the ends whose ride id was sent as text.
     """
     inputs = RideInputs(spark, data_dir)
-    pipeline = FeaturePipeline(*both_ingests(inputs, inputs.warehouse(output_dir)), delay)
+    ingests = both_ingests(inputs, inputs.warehouse(output_dir), quoted_ids)
+    pipeline = FeaturePipeline(*ingests, delay)
+    if full_refresh:
+        pipeline.reset()
     pipeline.refresh()
     pipeline.register()
     return pipeline.features.read().select(*WINDOW_KEY, "bias")
@@ -97,6 +112,7 @@ def continuous_bias_refresh(
     forever: bool = False,
     delay: timedelta = NO_DELAY,
     join_delay: timedelta = LONG_RUNNING_JOIN_DELAY,
+    quoted_ids: bool = False,
 ) -> DataFrame:
     """Keep the ingests and all derived tables running on a clock as messages arrive.
 
@@ -105,7 +121,7 @@ def continuous_bias_refresh(
     table, which is then returned.
     """
     inputs = RideInputs(spark, data_dir)
-    ingests = both_ingests(inputs, inputs.warehouse(output_dir))
+    ingests = both_ingests(inputs, inputs.warehouse(output_dir), quoted_ids)
     pipeline = FeaturePipeline(*ingests, delay, join_delay)
     with pipeline.running(MINUTE if forever else _CATCH_UP_TRIGGER) as runs:
         if forever:

@@ -29,16 +29,20 @@ def refresh_bias_tables(
     output_dir: str | None = None,
     unit_seconds: int = SECONDS_PER_MINUTE,
     delay: timedelta = NO_DELAY,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Refresh all six derived tables and return each city's bias in its newest closed window.
 
     A positive bias means that estimates were too long. An idle city keeps its last value.
+    ``full_refresh`` rebuilds the tables from the first raw row on.
     """
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
     tables = BiasTables(
         warehouse, inputs.starts, inputs.ends, unit_seconds=unit_seconds, delay=delay
     )
+    if full_refresh:
+        tables.reset()
     tables.refresh()
     return tables["latest_bias"].read()
 
@@ -46,7 +50,7 @@ def refresh_bias_tables(
 def refresh_bias_tables_as_written(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh all six tables with the original formula, which subtracts seconds from minutes.
+    """Refresh all six tables with the unconverted formula, which subtracts seconds from minutes.
 
     Only rides of about a minute survive it. It is kept to reproduce outputs that were made with it.
     """
@@ -111,7 +115,7 @@ def stream_paired_bounded(
 
 
 def full_refresh_bias_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tables with the original formula, then rebuild them with the units corrected.
+    """Build the tables with the unconverted formula, then rebuild them with the units corrected.
 
     The errors and everything after them are replayed from the stored durations under the same
     names. Returns per city its scored rides, its closed windows and its latest bias.

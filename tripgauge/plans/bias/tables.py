@@ -103,13 +103,13 @@ class BiasTables:
         for source, name in pairwise(self.tables):
             yield self._start_from(source, name, every)
 
-    def reset(self, first: str) -> None:
-        """Discard rows and saved progress of table ``first`` and of everything after it.
+    def reset(self, first: str | None = None) -> None:
+        """Discard the rows and saved progress of all tables, or of those from ``first`` on.
 
         Later tables go first, so a reset that is cut short never leaves old rows downstream.
         """
         names = list(self.tables)
-        for name in reversed(names[names.index(first) :]):
+        for name in reversed(names[names.index(first) :] if first else names):
             self[name].reset()
 
     def _start_timely_join(self, every: timedelta | None = None) -> TableQuery:
@@ -118,6 +118,7 @@ class BiasTables:
         return self._start_scoring(pairs, None, first, every)
 
     def _start_from(self, source: str, name: str, every: timedelta | None = None) -> TableQuery:
+        self[name].bind_to(self[source])
         rows = self[source].stream()
         if name == "latest_bias":
             latest = latest_by(rows, ["city"], ["bias"], "window_end")

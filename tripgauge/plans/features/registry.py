@@ -23,7 +23,7 @@ from tripgauge.tables.catalog import (
     register_features,
 )
 
-# The key that the table was first registered with. It repeats for every city.
+# A tempting key for the windows, but one that repeats for every city.
 TIME_ONLY_KEY = ("window_end",)
 
 _ATTEMPT_SCHEMA = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -93,13 +93,12 @@ class Ingest:
         return append_to_table(verdicts, self.parsed, every)
 
     def start_landing(self, every: timedelta | None = None) -> list[TableQuery]:
-        def part(column: str) -> DataFrame:
-            return flatten(self.parsed.stream().where(F.col(column).isNotNull()), column)
+        def land(column: str, table: StreamTable) -> TableQuery:
+            table.bind_to(self.parsed)
+            rows = flatten(self.parsed.stream().where(F.col(column).isNotNull()), column)
+            return append_to_table(rows, table, every)
 
-        return [
-            append_to_table(part("event"), self.raw, every),
-            append_to_table(part("rejection"), self.quarantine, every),
-        ]
+        return [land("event", self.raw), land("rejection", self.quarantine)]
 
     def reset(self) -> None:
         """Discard the rows and the saved progress, so that the next refresh replays the feed."""
@@ -117,10 +116,12 @@ def refresh_ingests(*ingests: Ingest, labels: Mapping[str, Column] | None = None
     finish(*(run for ingest in ingests for run in ingest.start_landing()))
 
 
-def both_ingests(inputs: RideInputs, warehouse: Warehouse) -> tuple[Ingest, Ingest]:
+def both_ingests(
+    inputs: RideInputs, warehouse: Warehouse, quoted_ids: bool = False
+) -> tuple[Ingest, Ingest]:
     return (
         Ingest(warehouse, STARTS, inputs.start_messages),
-        Ingest(warehouse, ENDS, inputs.end_messages),
+        Ingest(warehouse, replace(ENDS, quoted_integers=quoted_ids), inputs.end_messages),
     )
 
 
@@ -137,6 +138,7 @@ def over_both_feeds(
 
 def land_or_fail(events: EventFormat, messages: Source, raw: StreamTable) -> None:
     """Land new messages, but raise at the first malformed one and land nothing of its batch."""
+    raw.bind_to("the feed")
     refresh_table(flatten(events.parse(messages.stream(), strict=True), "record", *_origin()), raw)
 
 

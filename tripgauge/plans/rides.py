@@ -41,7 +41,7 @@ LARGEST_ERROR = 60
 # How late an event may land and still count as on time.
 EVENT_DELAY = 10 * SECOND
 
-# The original formula subtracts seconds from minutes, as if an estimate's unit were one second.
+# The unconverted formula subtracts seconds from minutes, as if an estimate's unit were one second.
 UNCONVERTED = 1
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -219,7 +219,7 @@ def timely_pairs(starts: Source, ends: Source, target: Table, delay: timedelta)
 
     The join keeps about an hour of events as its state, so it can run around the clock.
     """
-    _claim_join(target, "timely")
+    target.bind_to("a watermarked join", *_tables_among(starts, ends))
     hot_ids = hot_ride_ids(starts, ends, target)
     pairs = pair_events(*_event_streams(starts, ends), RIDE_PAIRING, delay=delay, hot_keys=hot_ids)
     return pairs.select(*PAIR_COLUMNS)
@@ -230,7 +230,7 @@ def new_pairs(
     starts: Source, ends: Source, target: Table, ordered: bool = False
 ) -> Iterator[DataFrame]:
     """The stream of the pairs that ``target`` lacks, for one refresh. No event is too late."""
-    _claim_join(target, "complete")
+    target.bind_to("an event log", *_tables_among(starts, ends))
     log = EventLog(*_event_streams(starts, ends), RIDE_PAIRING, target)
     with log.new_pairs(ordered) as pairs:
         yield pairs.select(*PAIR_COLUMNS)
@@ -240,7 +240,5 @@ def _event_streams(starts: Source, ends: Source) -> tuple[DataFrame, DataFrame]:
     return starts.stream().select(*START_COLUMNS), ends.stream().select(*END_COLUMNS)
 
 
-def _claim_join(target: Table, kind: str) -> None:
-    """The two joins save their progress differently, so one cannot continue the other's table."""
-    if (first := target.setting("join", lambda: kind)) != kind:
-        raise ValueError(f"{target.name} holds {first} pairs; reset it to write {kind} ones")
+def _tables_among(*sources: Source) -> list[Table]:
+    return [source for source in sources if isinstance(source, Table)]

@@ -42,7 +42,7 @@ class Feed:
 
     spark: SparkSession
     connector: str
-    options: Mapping[str, str]
+    options: Mapping[str, str] = field(repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
     schema: str | None = None
 

@@ -97,6 +97,18 @@ class Table(ABC):
             file.write_once(json.dumps(decide()))
         return json.loads(file.read_text())
 
+    def bind_to(self, *sources: Table | str) -> None:
+        """Tie the saved progress to the tables, or otherwise named inputs, that the query reads.
+
+        With any other source, or one that was reset since, the query would take old rows for new.
+        """
+        names = [
+            source if isinstance(source, str) else f"{source._home.name}/{source.folder.name}"
+            for source in sources
+        ]
+        if (first := self.setting("sources", lambda: names)) != names:
+            raise ValueError(f"{self.name} was filled from {first}; reset it to read {names}")
+
     def _open(self, generation: int) -> None:
         self._generation = generation
         self._in_catalog = False
