@@ -176,7 +176,7 @@ def _search_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
 
         distinct = rows[first]
         border = distinct[(leading[distinct] == 0) | (leading[distinct] == leading.max())]
-        strings = np.hstack([before[border, :back], after[border, :ahead]])
+        strings = np.hstack([np.fliplr(before[border, :back]), after[border, :ahead]])
         digests = [hashlib.blake2b(string.tobytes(), digest_size=16).digest() for string in strings]
         spans = _spans(keys.take(border), anchor[border] - back, anchor[border] + ahead)
         yield _beside(spans, border=pa.array(digests, pa.binary()))
