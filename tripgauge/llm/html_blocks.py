@@ -57,6 +57,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe a box's state or subject, not its purpose.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
+# Eight digits are already too many for a character, and thousands would fail to parse.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -120,7 +122,7 @@ class _Page:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
-            self._pieces.append(text := unescape(raw))
+            self._pieces.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
             self._linked_chars += len(text.strip()) if self._stack[-1].linked else 0
 
     def open(self, tag: str, attributes: str) -> None:

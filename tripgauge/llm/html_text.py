@@ -32,7 +32,7 @@ PRIOR_WEIGHTS = (-3.0, 0.6, -1.0, 0.5, 1.5, 1.5)
 _PRIOR_STRENGTH = 5.0
 _NEWTON_STEPS = 50
 _STRONGEST_WORDING = 3.0
-_LINK_ODDS = -5.0
+_LINK_ODDS = -4.0
 _REGION_ODDS = {
     layout.IN_ARTICLE: 4.0,
     layout.IN_BODY_TEXT: 3.25,
