@@ -1,8 +1,10 @@
 """The broken JSON in here is made up for the tests."""
 
 import json
+from itertools import product
 
-from pyspark.sql.types import LongType, StructType
+import pytest
+from pyspark.sql.types import LongType, MapType, StringType, StructType
 
 from tests.support import at, evaluate, frame
 from tripgauge.functions.payloads import encode_json, pack_map, parse_digits, parse_json
@@ -36,6 +38,25 @@ def test_parse_json_takes_exactly_one_object(spark):
     assert evaluate(spark, parsed, "string", list(readings)) == list(readings.values())
 
 
+@pytest.mark.parametrize(
+    "schema", [StructType().add("k", "long"), MapType(StringType(), StringType())]
+)
+def test_parse_json_agrees_with_python_on_spliced_payloads(spark, schema):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    payloads = ['{"k":7,"s":"a\\"}"}', '[{"k":1},{"k":{}},null] x', '{"k":[1,{}]} ']
+    payloads.append('[{},{"_seal":""}]')
+    prefixes = {payload[:cut] for payload in payloads for cut in range(len(payload) + 1)}
+    suffixes = {payload[cut:] for payload in payloads for cut in range(len(payload) + 1)}
+    texts = sorted(map("".join, product(prefixes, suffixes)))
+    accepted = evaluate(spark, parse_json("x", schema).isNotNull(), "string", texts)
+    assert [text for text, found in zip(texts, accepted) if found != is_object(text)] == []
+
+
 def test_parse_digits_takes_only_integers_that_fit(spark):
     readings = {" +12 ": 12, "-007": -7, str(2**63 - 1): 2**63 - 1}
     readings |= dict.fromkeys([str(2**63), "1.0", "1e3", "1 2", "\t1", "٣", "-", ""])

@@ -20,7 +20,11 @@ LONG_CITY = "Зорв" * 200
 BAD_START_PAYLOADS = {
     "encoding": ['{"city": "Ülm"}'.encode("latin-1"), gzip.compress(b'{"ride_id": 1}', mtime=0)],
     "blank": [b"", b" \t\n"],
-    "not_object": [b'{"ride_id": 1', b"hello", b'[{"ride_id": 1}]', b"7", b"null", b"{} {}"],
+    "not_object": [
+        *(b'{"ride_id": 1', b"hello", b'[{"ride_id": 1}]', b"7", b"null", b"{} {}"),
+        b'{"ride_id":1,"city":"A","estimate_mins":3},{"ride_id":2}]',
+        b'{"ride_id":3},null] trailing junk',
+    ],
     "field_type": [
         b'{"ride_id": "7", "city": "Alder", "estimate_mins": 3}',
         b'{"ride_id": 7.0}',

@@ -11,6 +11,7 @@ from tripgauge.functions.times import TIME_FORMAT
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT, "timeZone": "UTC"}
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def pack_map(*columns: str) -> Column:
@@ -29,14 +30,23 @@ def parse_json(text: ColumnOrName, schema: T.StructType | T.MapType) -> Column:
     """``text`` as one JSON object, or null if it is anything more or less.
 
     A field of another type is null, so ``7.0`` and ``"7"`` are no integers. Only a string field
-    takes any value, as it was written.
+    takes any value, as it was written. The values of a map must be strings.
 
     ``from_json`` stops at the end of the first value. Parsing the text as the first of two array
-    elements makes it read on, so trailing text is noticed.
+    elements makes it read on, so trailing text is noticed. The second element holds a hash of the
+    whole text, so a text that closes the array itself does not pass for two elements.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), _STANDARD_JSON)
-    return evaluated_once(parsed, lambda elements: F.when(F.size(elements) == 2, elements[0]))
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    is_struct = isinstance(schema, T.StructType)
+    sealed = T.StructType([*schema, T.StructField(_SEAL, T.StringType())]) if is_struct else schema
+
+    def first_if_sealed(elements: Column) -> Column:
+        first = elements[0].dropFields(_SEAL) if is_struct else elements[0]
+        return F.when((F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == seal), first)
+
+    parsed = F.from_json(wrapped, T.ArrayType(sealed), _STANDARD_JSON)
+    return evaluated_once(parsed, first_if_sealed)
 
 
 def parse_digits(text: ColumnOrName, data_type: T.IntegralType) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ from tripgauge.functions.columns import ColumnOrName, as_column
 GZIP_MAGIC = b"\x1f\x8b"
 LONGEST_FOLDER_NAME = 120
 
+_UNPACKED_BYTES_HELD = 8 * 2**20
+
 
 def decode_text(data: ColumnOrName) -> Column:
     """UTF-8 bytes as text. Invalid bytes fail the query."""
@@ -29,7 +32,8 @@ def try_gunzip(data: ColumnOrName) -> Column:
     """The bytes inside a gzip payload, or null if it is cut off or damaged.
 
     Spark has no expression for this. The function is defined in here so that it travels to the
-    executors by value and they need not have this package installed.
+    executors by value and they need not have this package installed. It hands its results on
+    every few megabytes, so a batch of highly compressed payloads is never unpacked all at once.
     """
 
     def unpack(packed: bytes | None) -> bytes | None:
@@ -39,10 +43,18 @@ def try_gunzip(data: ColumnOrName) -> Column:
             return None
 
     @F.arrow_udf("binary")
-    def unpack_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([unpack(packed) for packed in batch.to_pylist()], pa.binary())
-
-    return unpack_batch(as_column(data))
+    def unpack_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            held, size = [], 0
+            for packed in batch:
+                if size > _UNPACKED_BYTES_HELD:
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+                held.append(unpack(packed.as_py()))
+                size += len(held[-1] or b"")
+            yield pa.array(held, pa.binary())
+
+    return unpack_batches(as_column(data))
 
 
 def decode_any(data: ColumnOrName) -> Column:
