@@ -68,9 +68,8 @@ def asof_join(
     """
     values = [name for name in series.columns if name not in (*keys, series_time)]
     rows = rows.withColumn("_tick", period_index(row_time, tick))
-    questions = rows.where(all_present(*keys, "_tick")).select(
-        *keys, "_tick", F.lit(True).alias("_asked")
-    )
+    can_match = all_present(*keys, "_tick")
+    questions = rows.where(can_match).select(*keys, "_tick", F.lit(True).alias("_asked"))
     facts = series.withColumn("_tick", period_index(series_time, tick))
     timeline = materialize(
         questions.unionByName(facts, allowMissingColumns=True)
@@ -85,7 +84,12 @@ def asof_join(
         *keys, "_tick", F.coalesce("_fact", "_earlier").alias("_answer")
     )
     columns = [name for name in rows.columns if name != "_tick"]
-    return rows.join(answers, [*keys, "_tick"], "left").select(*columns, "_answer.*")
+    return (
+        rows.where(can_match)
+        .join(answers, [*keys, "_tick"], "left")
+        .unionByName(rows.where(~can_match), allowMissingColumns=True)
+        .select(*columns, "_answer.*")
+    )
 
 
 def _scan(
