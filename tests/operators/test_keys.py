@@ -1,11 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, plan_of, rows_of
-from tripgauge.operators import keys
-from tripgauge.operators.keys import KeyReport, check_key, key_violations, missing_from, near_keys
-
-LARGE = 2**40
+from tests.support import assert_rows, frame
+from tripgauge.operators.keys import (
+    KeyReport,
+    KeySpans,
+    check_key,
+    key_range,
+    key_violations,
+    missing_from,
+)
 
 
 @pytest.fixture
@@ -29,17 +33,18 @@ def test_missing_keys_come_once_and_null_equals_null(spark, table):
     assert_rows(missing_from(table, stored, ["a"]), [(1, 1)])
 
 
-def test_history_far_from_the_new_keys_is_dropped_without_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(keys, "MOST_KEY_BLOCKS", 100)
-    history = spark.range(-50_000, 50_000).union(frame(spark, "id bigint", [(None,)]))
-    new = [(None,), (-7_777,), *((number,) for number in range(49_000, 50_000))]
-    near = near_keys(history, frame(spark, "id bigint", new), "id", LARGE)
-    kept = rows_of(near)
-    assert set(new) <= set(kept) and len(kept) == len(set(kept)) < 2 * len(new)
-    assert "hashpartitioning" not in plan_of(near)
+def test_the_spans_of_new_keys_leave_out_the_history_far_from_them(spark):
+    history = spark.range(-500_000, 500_000).union(frame(spark, "id bigint", [(None,)]))
+    new = [(None,), (-77_777,), *((number,) for number in range(499_000, 500_000))]
+    spans = KeySpans.of(frame(spark, "id bigint", new), "id")
+    assert_rows(history.where(spans.holds_key()), new)
+    assert_rows(history.where(KeySpans.of(history.limit(0), "id").holds_key()), [])
 
 
-def test_keys_too_scattered_to_broadcast_leave_the_history_whole(spark, monkeypatch):
-    monkeypatch.setattr(keys, "MOST_KEY_BLOCKS", 100)
-    history = spark.range(1000)
-    assert near_keys(history, history.select(F.xxhash64("id").alias("id")), "id", LARGE) is history
+def test_scattered_and_extreme_keys_are_all_covered_by_a_short_filter(spark):
+    scattered = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    new = scattered.union(frame(spark, "id bigint", [(-(2**63),), (2**63 - 1,), (-1,), (0,)]))
+    spans = KeySpans.of(new, "id")
+    near = new.where(spans.holds_key() & key_range("id").isin(spans.ranges))
+    assert near.count() == 50_004
+    assert len(spans.ranges) < 11_000 and str(spans.holds_key()).count("<=") <= 32

@@ -4,12 +4,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, hot_keys, lose_last_commit, rows_of
 from tripgauge.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from tripgauge.operators.pairing import Pairing, pair_events, unpaired_starts, weighted_pairs
 from tripgauge.operators.skew import HotKeys
-from tripgauge.streaming.sinks import append_to_table, finish, refresh_table
-from tripgauge.tables.table import StreamTable
+from tripgauge.streaming.overdue import refresh_overdue
+from tripgauge.streaming.queries import finish
+from tripgauge.streaming.sinks import append_to_table, refresh_table
+from tripgauge.tables.table import StreamTable, VersionedTable
 
 PAIRING = Pairing("id", "began", "ended", HOUR)
 STARTS, ENDS = "id bigint, began timestamp", "id bigint, ended timestamp"
@@ -34,13 +36,11 @@ def pairs_by_hand(starts, ends, ordered):
 
 
 @pytest.mark.parametrize("ordered", [False, True])
-@pytest.mark.parametrize(
-    "hot_keys", [None, HotKeys("id", {"0": 3}), HotKeys("id", {"0": 3, "1": 2}, {"0": 4, "2": 5})]
-)
-def test_pairs_equal_those_of_a_nested_loop(spark, ordered, hot_keys):
+@pytest.mark.parametrize("lanes", [[], [(0, 3, 1)], [(0, 3, 4), (1, 2, 1), (2, 1, 5)]])
+def test_pairs_equal_those_of_a_nested_loop(spark, ordered, lanes):
     starts, ends = random_events(1), random_events(2)
     sides = frame(spark, STARTS, starts), frame(spark, ENDS, ends)
-    pairs = pair_events(*sides, PAIRING, ordered=ordered, hot_keys=hot_keys)
+    pairs = pair_events(*sides, PAIRING, ordered=ordered, hot_keys=hot_keys(spark, "id", lanes))
     assert_rows(pairs, pairs_by_hand(starts, ends, ordered))
 
 
@@ -83,30 +83,47 @@ def test_a_stream_without_a_delay_pairs_events_however_late(inbox, warehouse):
     assert_rows(table.read(), [(1, NOON + HOUR, NOON)])
 
 
-@pytest.mark.parametrize("hot_keys", [None, HotKeys("id", {"1": 2}, {"1": 2})])
-def test_a_stream_with_a_delay_forgets_both_sides(inbox, warehouse, hot_keys):
+@pytest.mark.parametrize("lanes", [[], [(1, 2, 2)]])
+def test_a_stream_with_a_delay_forgets_both_sides(spark, inbox, warehouse, lanes):
     starts, ends, table = inbox(STARTS), inbox(ENDS), StreamTable(warehouse, "pairs", "Pairs")
-    pairs = pair_events(starts.stream(), ends.stream(), PAIRING, delay=SECOND, hot_keys=hot_keys)
+    hot = hot_keys(spark, "id", lanes)
+    pairs = pair_events(starts.stream(), ends.stream(), PAIRING, delay=SECOND, hot_keys=hot)
     evening = NOON + 6 * HOUR
     starts.add((1, NOON), (2, NOON), (3, evening))
     ends.add((1, NOON + HOUR), (4, NOON), (5, evening))
-    finish(run := append_to_table(pairs, table))
-    assert run.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    finish([query := append_to_table(pairs, table)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
     ends.add((2, NOON + MINUTE), (3, evening + MINUTE))
     refresh_table(pairs, table)
     assert_rows(table.read(), [(1, NOON, NOON + HOUR), (3, evening, evening + MINUTE)])
 
 
+def test_unpaired_starts_are_those_that_a_nested_loop_leaves_over(spark):
+    starts, ends = random_events(1), random_events(2)[:15]
+    paired = {pair[:2] for pair in pairs_by_hand(starts, ends, ordered=True)}
+    found = unpaired_starts(frame(spark, STARTS, starts), frame(spark, ENDS, ends), PAIRING)
+    assert_rows(found, [start for start in starts if None not in start and start not in paired])
+
+
 def test_an_unpaired_start_waits_across_a_stop_until_it_is_overdue(inbox, warehouse):
-    starts, ends, table = inbox(STARTS), inbox(ENDS), StreamTable(warehouse, "open", "Unpaired")
-    unpaired = unpaired_starts(starts.stream(), ends.stream(), PAIRING, SECOND)
+    starts, ends = inbox(STARTS), inbox(ENDS)
+    overdue = VersionedTable(warehouse, "overdue", "Unpaired", partition_by="batch_id")
+    waiting = VersionedTable(warehouse, "waiting", "Recent events")
+
+    def refreshed():
+        refresh_overdue(starts.stream(), ends.stream(), PAIRING, SECOND, overdue, waiting)
+        return overdue.read().drop("batch_id")
+
     starts.add((1, NOON), (2, NOON), (2, NOON))
     ends.add((2, NOON - SECOND))
-    refresh_table(unpaired, table)
-    assert_rows(table.read(), [])
+    assert_rows(refreshed(), [])
+
+    starts.add((3, NOON + 3 * HOUR))
+    ends.add((1, NOON + HOUR), (4, NOON + 3 * HOUR))
+    assert_rows(refreshed(), [(2, NOON, False)] * 2)
+    assert_rows(waiting.read().select("id"), [(3,), (4,)])
 
-    starts.add((3, NOON + 2 * HOUR))
-    ends.add((1, NOON + HOUR), (4, NOON + 2 * HOUR))
-    refresh_table(unpaired, table)
-    assert_rows(table.read(), [(2, NOON), (2, NOON)])
+    lose_last_commit(waiting.checkpoint)
+    starts.add((1, NOON))
+    assert_rows(refreshed(), [(2, NOON, False)] * 2 + [(1, NOON, True)])

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, hot_keys, rows_of
 from tripgauge.operators import skew
 from tripgauge.operators.skew import HotKeys, cluster_by, lanes_by_share
 
@@ -22,28 +22,33 @@ def labelled(label):
 
 def test_only_frequent_keys_are_hot_and_only_on_their_side(spark, skewed):
     hot = HotKeys.find(skewed, spark.range(300_000).toDF("key"), "key")
-    assert list(hot.starts) == ["0"] and hot.starts["0"] >= 8
-    assert not hot.ends
+    ((key, start_lanes, end_lanes),) = rows_of(hot.lanes)
+    assert (key, end_lanes) == (0, 1) and start_lanes >= 8
 
 
 def test_only_keys_with_many_rows_on_both_sides_multiply(spark):
-    starts = frame(spark, "key int", [(0,), (1,), (2,)] * 100)
-    ends = frame(spark, "key int", [(0,)] * 100 + [(1,)] * 3)
-    hot = HotKeys("key", {"0": 2, "1": 2, "2": 2})
-    assert hot.multiplying(starts, ends) == HotKeys("key", {"0": 2})
+    starts = frame(spark, "key bigint", [(0,), (1,), (2,)] * 100)
+    ends = frame(spark, "key bigint", [(0,)] * 100 + [(1,)] * 3)
+    hot = hot_keys(spark, "key", [(key, 2, 1) for key in range(3)])
+    assert_rows(hot.multiplying(starts, ends).lanes, [(0, 2, 1)])
 
 
 def test_every_row_takes_exactly_one_route(spark):
-    rows = frame(spark, "key int", [(0,), (1,), (None,)])
-    routed = HotKeys("key", {"0": 2}).route(rows, rows, labelled("ordinary"), labelled("hot"))
+    rows = frame(spark, "key bigint", [(0,), (1,), (None,)])
+    hot = hot_keys(spark, "key", [(0, 2, 1)])
+    routed = hot.route(rows, rows, labelled("ordinary"), labelled("hot"))
     assert_rows(routed, [(0, "hot"), (1, "ordinary"), (None, "ordinary")])
 
 
-def test_with_too_many_hot_keys_to_list_all_rows_are_treated_as_hot(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
-    rows = frame(spark, "key int", [(0,), (1,)])
-    routed = HotKeys("key", {"0": 2}).route(rows, rows, labelled("ordinary"), labelled("hot"))
-    assert_rows(routed, [(0, "hot"), (1, "hot")])
+def test_every_one_of_thousands_of_hot_keys_is_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_PROBE", 1)
+    monkeypatch.setattr(skew, "_ROWS_PER_LANE", 20)
+    starts = spark.range(3000 * 60).withColumn("key", F.col("id") % 3000)
+    ends = spark.range(3000).toDF("key")
+    starts, ends, routing = HotKeys.find(starts, ends, "key").spread(starts, ends)
+    per_key = starts.join(ends, ["key", *routing]).groupBy("key")
+    lanes = per_key.agg(F.count("*"), F.count_distinct(*routing))
+    assert_rows(lanes, [(key, 60, 3) for key in range(3000)])
 
 
 def test_clustering_splits_a_large_key_and_keeps_small_ones_whole(skewed):

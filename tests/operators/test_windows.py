@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from tripgauge.operators.windows import (
     SlidingWindow,
     at_every_period,
     latest_by,
+    pane_sums,
     sliding_aggregate,
     sliding_quantile,
     sliding_sums,
     trailing_sums,
     with_event_time,
 )
-from tripgauge.streaming.sinks import refresh_table
+from tripgauge.streaming.sinks import reduce_new_rows, refresh_table
 from tripgauge.tables.table import StreamTable
 
 EVENTS = "key string, time timestamp, value bigint"
@@ -41,13 +43,20 @@ def windows_by_hand(events, minutes):
     return windows
 
 
-def summed_directly(events, delay):
+def summed_directly(events, delay, table):
     total = {"value": Measure(F.sum("value"))}
     return sliding_aggregate(events, ["key"], "time", THREE_MINUTES, total, delay=delay)
 
 
-def summed_in_panes(events, delay):
-    return sliding_sums(events, ["key"], "time", THREE_MINUTES, ["value"], delay)
+def summed_in_panes(events, delay, table):
+    sums = {"keys": ["key"], "time": "time", "window": THREE_MINUTES, "values": ["value"]}
+    panes = reduce_new_rows(events, partial(pane_sums, **sums), table.folder / "panes")
+    return sliding_sums(panes, **sums, delay=delay)
+
+
+def largest_by_sketch(events, delay, table):
+    largest = sliding_quantile(events, ["key"], "time", THREE_MINUTES, F.col("value"), 1.0, delay)
+    return largest.drop("row_count")
 
 
 def test_a_batch_gives_every_window(spark):
@@ -70,17 +79,17 @@ def test_trailing_sums_cover_several_lengths_at_once(spark):
     assert_rows(sums, [(*window, sum(short[window]), sum(long[window])) for window in long])
 
 
-@pytest.mark.parametrize("summed", [summed_directly, summed_in_panes])
+@pytest.mark.parametrize("summed", [summed_directly, summed_in_panes, largest_by_sketch])
 def test_a_late_row_counts_only_in_its_open_windows(inbox, warehouse, summed):
     events, table = inbox(EVENTS), StreamTable(warehouse, "sums", "Sums")
-    windows = summed(events.stream(), 0 * SECOND)
+    windows = partial(summed, events.stream(), 0 * SECOND, table)
     events.add(("a", at("10:00:30"), 1), ("a", at("10:05:00"), 2))
-    refresh_table(windows, table)
+    refresh_table(windows(), table)
     on_time = [("a", at(f"10:0{minute}:00"), 1) for minute in (1, 2, 3)]
     assert_rows(table.read(), on_time)
 
     events.add(("partly", at("10:04:30"), 3), ("wholly", at("10:00:10"), 4), ("z", NOON, 0))
-    refresh_table(windows, table)
+    refresh_table(windows(), table)
     waiting = [("a", at(f"10:0{minute}:00"), 2) for minute in (6, 7, 8)]
     partly_late = [("partly", at("10:06:00"), 3), ("partly", at("10:07:00"), 3)]
     assert_rows(table.read(), on_time + waiting + partly_late)
@@ -88,11 +97,11 @@ def test_a_late_row_counts_only_in_its_open_windows(inbox, warehouse, summed):
 
 def test_a_delay_keeps_windows_open_even_before_1970(inbox, warehouse):
     events, table = inbox(EVENTS), StreamTable(warehouse, "sums", "Sums")
-    windows, start = summed_in_panes(events.stream(), 10 * MINUTE), EPOCH - HOUR
+    windows, start = partial(summed_in_panes, events.stream(), 10 * MINUTE, table), EPOCH - HOUR
     events.add(("a", start, 1), ("z", start + 11 * MINUTE, 0))
-    refresh_table(windows, table)
+    refresh_table(windows(), table)
     events.add(("a", start, 10), ("z", start + 12 * MINUTE, 0))
-    refresh_table(windows, table)
+    refresh_table(windows(), table)
     assert_rows(table.read(), [("a", start + MINUTE, 1), ("a", start + 2 * MINUTE, 11)])
 
 

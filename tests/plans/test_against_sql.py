@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import assert_matches_sql, at, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, write_tables
 from tripgauge.functions.times import DAY, MICROSECOND, SECOND
 from tripgauge.operators import skew
 from tripgauge.plans.bias import batch, corrections, end_to_end, incremental, refresh
@@ -87,10 +87,14 @@ STATEMENTS = {
     distributions.approx_error_quantiles: report_sql.ERROR_QUANTILES,
     distributions.error_distribution_drift: report_sql.ERROR_DRIFT,
     fits.city_calibration_lines: report_sql.CALIBRATION_LINES,
+    corrections.backfill_then_follow_feeds: bias_sql.WINDOWS_OF_HISTORY_AND_FEEDS,
+    refresh.refresh_rule_report: bias_sql.STORED_RULE_COUNTS,
+    publish.continuous_feed_roundtrip: feed_sql.UNCHANGED_EVENTS,
+    ingest.ingest_from_connector: feed_sql.EVENTS_LANDED_AS_ORC,
 }
 
-# Spark's watermark starts in 1970, so these jobs cannot see the odd rides from before then.
-WATERMARKED_JOINS = [refresh.stream_paired_bounded, quality_streams.stream_unfinished_rides]
+# Spark's watermark starts in 1970, so this job cannot see the odd rides from before then.
+WATERMARKED_JOINS = [refresh.stream_paired_bounded]
 
 # Between them, these take every path that is meant for hot ride ids.
 SKEW_AWARE = [
@@ -105,6 +109,9 @@ SKEW_AWARE = [
     reconcile.ride_outcomes,
     reconcile.repeated_ride_ids,
     reconcile.join_bound_sweep,
+    rules.expectation_counts_per_refresh,
+    quality_streams.stream_unfinished_rides,
+    lateness.stream_batch_parity,
     lateness.watermark_delay_sweep,
     windows.window_error_stats,
     *WATERMARKED_JOINS,
@@ -153,8 +160,9 @@ def test_the_skewed_tables_have_hot_ids(spark, skewed_dir):
     inputs = RideInputs(spark, skewed_dir)
     sides = inputs.starts.read(), inputs.ends.read()
     hot = skew.HotKeys.find(*sides, "ride_id")
-    assert (set(hot.starts), set(hot.ends)) == ({"0", "1", "2"}, {"0", "1"})
-    assert set(hot.multiplying(*sides).starts) == {"0", "1"}
+    is_split = hot.lanes.selectExpr("ride_id", "_start_lanes > 1", "_end_lanes > 1")
+    assert_rows(is_split, [(0, True, True), (1, True, True), (2, True, False)])
+    assert_rows(hot.multiplying(*sides).lanes.select("ride_id"), [(0,), (1,)])
 
 
 @pytest.mark.usefixtures("small_lanes")

@@ -1,21 +1,22 @@
 """The chain of derived tables, on rides whose results are worked out by hand."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import pytest
 
 from tests.odd_rides import LANDED, end_payload, messages, start_payload
 from tests.support import assert_rows, at, forget_tables, rows_of, run_sql, write_tables
-from tripgauge.functions.times import DAY, SECOND
+from tripgauge.functions.times import SECOND
 from tripgauge.plans.bias import sql
 from tripgauge.plans.bias.batch import latest_bias_batch, window_bias_backfill
-from tripgauge.plans.bias.corrections import window_bias_upsert
+from tripgauge.plans.bias.corrections import backfill_then_follow_feeds, window_bias_upsert
 from tripgauge.plans.bias.end_to_end import (
     FeaturePipeline,
     continuous_bias_refresh,
     messages_to_bias_features,
 )
-from tripgauge.plans.bias.refresh import table_catalog
+from tripgauge.plans.bias.refresh import refresh_rule_report, table_catalog
 from tripgauge.plans.bias.tables import BiasTables
 from tripgauge.plans.feeds.ingest import ENDS, STARTS, Ingest, both_ingests
 from tripgauge.plans.feeds.publish import publish_ride_ends, publish_ride_starts
@@ -83,6 +84,9 @@ def test_each_refresh_carries_only_new_rides_through_the_tables(spark, tmp_path,
         ("reasonable_difference", 5, 1),
         ("null_value", 65, 0),
     ]
+    forget_tables(warehouse)
+    report = refresh_rule_report(spark, str(tmp_path), warehouse.root.path, refreshes=0)
+    assert_rows(report.selectExpr("checked - failed - stored_rows"), [(0,)] * 5)
 
 
 def test_messages_reach_the_registered_features_across_a_stop(spark, tmp_path, output_dir):
@@ -124,16 +128,20 @@ def test_published_rides_pair_up_only_if_quoted_ids_are_read(spark, tmp_path, wa
     assert_rows(pipeline.features.read().drop("rides"), ALDER_WINDOWS)
 
 
-def test_running_queries_pick_up_messages_as_they_arrive(spark, tmp_path, warehouse):
+def test_messages_reach_gold_with_the_trigger_that_lands_them(spark, tmp_path, warehouse):
     ingests = both_ingests(RideInputs(spark, deliver(tmp_path, MORNING)), warehouse)
-    pipeline = FeaturePipeline(*ingests, join_delay=DAY)
-    with pipeline.running(every=SECOND / 2) as runs:
-        deliver(tmp_path, AFTERNOON)
-        for run in runs:
-            run.query.processAllAvailable()
-        assert_rows(pipeline.derived["latest_bias"].read(), [("Alder", -5.0), ("Birch", -45.0)])
+    pipeline = FeaturePipeline(*ingests)
+    week_before = at("10:00:00", "2025-03-01")
+    starts = [start_payload(7, at("14:00:00"), 5, "Cedar"), start_payload(8, week_before, 5, "Elm")]
+    ends = [end_payload(7, at("14:05:00")), end_payload(8, week_before + 60 * SECOND)]
+    write_tables(tmp_path, start_messages=messages(starts, first=7))
+    with closing(pipeline.updates(every=5 * SECOND)) as updates:
+        assert_rows(next(updates), [("Alder", -5.0)])
+        write_tables(tmp_path, end_messages=messages(ends, first=7), only=["end_messages"])
+        assert_rows(next(updates), [("Alder", -5.0), ("Birch", -45.0)])
     assert not spark.streams.active
-    assert_rows(rule_counts(pipeline.derived["errors"]), [("reasonable_difference", 5, 1)])
+    # The ride that came a week late is paired, and so is the one that ends before its start.
+    assert_rows(rule_counts(pipeline.derived["epochs"]), [("timestamps_in_order", 7, 1)])
 
 
 def test_the_clocked_job_can_stop_once_it_has_caught_up(spark, tmp_path):
@@ -165,6 +173,25 @@ def test_a_rerun_counts_no_ride_twice(spark, tmp_path, output_dir, job):
     assert_rows(job(spark, data_dir, output_dir), first)
 
 
+def test_a_resumed_upsert_merges_rows_whenever_they_claim_to_have_landed(
+    spark, tmp_path, output_dir
+):
+    window_bias_upsert(spark, deliver(tmp_path, MORNING[:1]), output_dir)
+    merged = window_bias_upsert(spark, deliver(tmp_path, MORNING[1:]), output_dir)
+    assert_rows(merged.select("city", "window_end", "bias"), ALDER_WINDOWS + BIRCH_WINDOWS)
+
+
+def test_history_and_feeds_count_a_shared_ride_once_across_a_stop(spark, tmp_path, output_dir):
+    deliver(tmp_path, MORNING[:1])
+    data_dir = write_tables(tmp_path, ride_starts=[(2, at("10:00:00"), 10, "Alder", LANDED)])
+    backfill_then_follow_feeds(spark, data_dir, output_dir)
+    ends = [end_payload(1, at("10:10:00")), end_payload(2, at("10:15:00"))]
+    write_tables(tmp_path, end_messages=messages(ends, first=2))
+    windows = backfill_then_follow_feeds(spark, data_dir, output_dir)
+    assert_rows(windows.select("city", "window_end", "bias"), ALDER_WINDOWS)
+    assert_rows(windows.selectExpr("sum(rides)", "sum(bridged_rides)"), [(60, 30)])
+
+
 def test_chains_that_cannot_work_are_refused(spark, tmp_path, warehouse):
     inputs = RideInputs(spark, deliver(tmp_path, MORNING))
     chain = warehouse, inputs.starts, inputs.ends
@@ -172,10 +199,6 @@ def test_chains_that_cannot_work_are_refused(spark, tmp_path, warehouse):
         BiasTables(*chain, stored=["platinum"])
     with pytest.raises(ValueError, match="must be stored too"):
         BiasTables(*chain, stored=["window_bias"])
-    with pytest.raises(ValueError, match="needs a join_delay"):
-        next(BiasTables(*chain).start(every=SECOND))
     BiasTables(*chain, stored=["errors"]).refresh()
-    with pytest.raises(ValueError, match="reset it to read"):
-        BiasTables(*chain, stored=["errors"], join_delay=DAY).refresh()
     with pytest.raises(ValueError, match="reset it to read"):
         BiasTables(*chain, stored=["durations", "errors"]).refresh()

@@ -28,6 +28,11 @@ def durations(spark, training_dir):
     return ride_duration_model(spark, training_dir)
 
 
+@pytest.fixture(scope="module")
+def overruns(spark, training_dir):
+    return ride_overrun_classifier(spark, training_dir)
+
+
 @pytest.fixture(scope="module")
 def forecasts(spark, training_dir):
     return bias_forecast(spark, training_dir)
@@ -42,21 +47,25 @@ def test_predicted_lengths_beat_the_estimates(durations, training_dir):
     assert model_error <= 0.9 * (rides.estimate_mins - minutes).abs().mean()
 
 
-def test_a_predicted_length_ignores_later_rides(spark, durations, other_afternoon_dir):
-    def morning(rides):
-        return rides.where(rides.start_ts < MIDDAY - 61 * MINUTE)
+def morning(rides):
+    return rides.where(rides.start_ts < MIDDAY - 61 * MINUTE)
 
+
+def test_an_overrun_probability_ignores_later_rides(spark, overruns, other_afternoon_dir):
+    assert_rows(morning(ride_overrun_classifier(spark, other_afternoon_dir)), morning(overruns))
+
+
+def test_a_predicted_length_ignores_later_rides(spark, durations, other_afternoon_dir):
     assert_rows(morning(ride_duration_model(spark, other_afternoon_dir)), morning(durations))
 
 
-def test_overruns_are_ranked_above_other_rides(spark, training_dir):
-    result = ride_overrun_classifier(spark, training_dir)
-    assert_matches_sql(result.drop("probability"), HELD_OUT_OVERRUNS, training_dir)
-    rides = result.toArrow().to_pandas()
+def test_overruns_are_ranked_above_other_rides(overruns, training_dir):
+    assert_matches_sql(overruns.drop("probability"), HELD_OUT_OVERRUNS, training_dir)
+    rides = overruns.toArrow().to_pandas()
     assert rides.probability.between(0, 1).all()
-    overruns = rides.overran.sum()
+    overran = rides.overran.sum()
     mean_rank = rides.probability.rank()[rides.overran].mean()
-    area_under_curve = (mean_rank - (overruns + 1) / 2) / (len(rides) - overruns)
+    area_under_curve = (mean_rank - (overran + 1) / 2) / (len(rides) - overran)
     assert area_under_curve >= 0.75
 
 

@@ -1,54 +1,63 @@
 """A job that runs twice in one output folder ends up as if it had seen all rows at once."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from tests.plans.test_against_sql import STATEMENTS, job_name
 from tests.support import assert_matches_sql, at, forget_tables, read_tables, write_tables
-from tripgauge.plans.bias.corrections import window_bias_upsert
-from tripgauge.plans.bias.sql import ALL_WINDOWS
-from tripgauge.plans.features.sql import DECAYED_BIAS
-from tripgauge.plans.features.streams import stream_decayed_bias
-from tripgauge.plans.feeds.payloads import quarantine_bad_messages
-from tripgauge.plans.feeds.sql import BAD_MESSAGES
-from tripgauge.plans.quality.rules import expectation_counts_per_refresh
-from tripgauge.plans.quality.sql import DISTINCT_STARTS, RULE_COUNTS
-from tripgauge.plans.quality.streams import stream_dedup_starts
+from tripgauge.plans.bias import corrections, incremental, refresh
+from tripgauge.plans.features import streams as feature_streams
+from tripgauge.plans.feeds import ingest, payloads, publish
+from tripgauge.plans.quality import rules
+from tripgauge.plans.quality import streams as quality_streams
 from tripgauge.tables.warehouse import Warehouse
 
 
-@pytest.fixture
-def in_two_runs(spark, odd_dir, tmp_path, output_dir):
-    def run(job):
-        for half in (0, 1):
-            forget_tables(Warehouse.open(spark, output_dir))
-            rows = {name: table[half::2] for name, table in read_tables(odd_dir).items()}
-            result = job(spark, write_tables(tmp_path, **rows), output_dir)
-        return result
-
-    return run
-
-
-def test_the_decayed_bias_resumes(in_two_runs, odd_dir):
-    assert_matches_sql(in_two_runs(stream_decayed_bias), DECAYED_BIAS, odd_dir)
-
-
-def test_the_quarantine_resumes(in_two_runs, odd_dir):
-    assert_matches_sql(in_two_runs(quarantine_bad_messages), BAD_MESSAGES, odd_dir)
-
-
-def test_removing_repeats_resumes(in_two_runs, odd_dir):
-    events = f"SELECT * EXCLUDE (delivery_date) FROM ({DISTINCT_STARTS})"
-    assert_matches_sql(in_two_runs(stream_dedup_starts).drop("delivery_date"), events, odd_dir)
-
-
-def test_the_rule_log_resumes(in_two_runs, odd_dir):
-    log = in_two_runs(expectation_counts_per_refresh)
-    sums = [F.sum(name).alias(name) for name in ("checked", "failed")]
-    expected = f"SELECT rule_name, checked, failed FROM ({RULE_COUNTS}) WHERE action = 'drop'"
-    assert_matches_sql(log.groupBy("rule_name").agg(*sums), expected, odd_dir)
-
-
-def test_merging_in_steps_equals_a_full_recomputation(spark, odd_dir, output_dir):
-    for until in (at("00:00:00", "2025-03-09"), None):
-        merged = window_bias_upsert(spark, odd_dir, output_dir, at("00:00:00"), until)
-    assert_matches_sql(merged.drop("change_kind"), ALL_WINDOWS, odd_dir)
+def every_other_row(name, rows, half):
+    return rows[half::2]
+
+
+def by_landing_day(name, rows, half):
+    midnight = at("00:00:00", "2025-03-09")
+    return [row for row in rows if name.startswith("ride_") and (row[-1] >= midnight) == half]
+
+
+@pytest.mark.parametrize(
+    "job, split",
+    [
+        (feature_streams.stream_decayed_bias, every_other_row),
+        (payloads.quarantine_bad_messages, every_other_row),
+        (rules.expectation_counts_per_refresh, every_other_row),
+        (corrections.window_bias_upsert, every_other_row),
+        (incremental.incremental_paired_rides, every_other_row),
+        (publish.continuous_feed_roundtrip, every_other_row),
+        (quality_streams.stream_dedup_starts, by_landing_day),
+        (incremental.latest_bias_snapshots, by_landing_day),
+    ],
+    ids=job_name,
+)
+def test_two_runs_give_every_column_of_one(spark, odd_dir, tmp_path, output_dir, job, split):
+    for half in (0, 1):
+        forget_tables(Warehouse.open(spark, output_dir))
+        rows = {name: split(name, table, half) for name, table in read_tables(odd_dir).items()}
+        result = job(spark, write_tables(tmp_path, **rows), output_dir)
+    assert_matches_sql(result, STATEMENTS[job], odd_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        refresh.stream_paired_rides,
+        ingest.ingest_ride_starts,
+        payloads.quarantine_bad_messages,
+        publish.publish_ride_ends,
+        rules.warn_on_raw_starts,
+        quality_streams.stream_dedup_starts,
+        quality_streams.stream_unfinished_rides,
+        feature_streams.approx_distinct_rides,
+    ],
+    ids=job_name,
+)
+def test_a_moved_input_is_refused(spark, tmp_path, output_dir, job):
+    assert job(spark, write_tables(tmp_path / "here"), output_dir).isEmpty()
+    with pytest.raises(ValueError, match="reset it to read"):
+        job(spark, write_tables(tmp_path / "there"), output_dir)

@@ -1,20 +1,23 @@
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows
 from tripgauge.sources.replay import Replay
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable
 
 
-def test_a_stream_sees_only_its_own_rows_of_the_released_deliveries(spark, warehouse):
+def test_a_stream_sees_only_its_own_rows_of_the_released_deliveries(inbox, warehouse):
     names = [(10, "late"), (-1, "early"), (-1, "early")]
-    histories = {
-        "names": frame(spark, "day int, name string", names),
-        "sizes": frame(spark, "day int, size int", [(-1, 5), (2, 7)]),
-    }
-    replay, table = Replay(histories, F.col("day")), StreamTable(warehouse, "seen", "Seen names")
+    sources = {"names": inbox("day int, name string"), "sizes": inbox("day int, size int")}
+    sources["names"].add(*names)
+    sources["sizes"].add((-1, 5), (2, 7))
+    replay = Replay(sources, F.col("day"), warehouse.root / "replay")
+    table = StreamTable(warehouse, "seen", "Seen names")
     assert replay.deliveries == [-1, 2, 10]
     for delivery in replay.deliveries:
         replay.release(delivery)
         refresh_table(replay["names"].stream(), table)
         assert_rows(table.read(), [row for row in names if row[0] <= delivery])
+
+    sources["sizes"].add((2, 8), (11, 9))
+    assert Replay(sources, F.col("day"), warehouse.root / "replay").deliveries == [2, 11]

@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from tests.operators.test_pairing import ENDS, NOON, PAIRING, STARTS, pairs_by_hand, random_events
 from tests.support import assert_rows, lose_last_commit
-from tripgauge.operators import keys
 from tripgauge.streaming.event_log import EventLog
-from tripgauge.streaming.sinks import append_to_table, finish, refresh_table
+from tripgauge.streaming.queries import finish
+from tripgauge.streaming.sinks import append_to_table, refresh_table
 from tripgauge.tables.table import StreamTable
 
 
@@ -44,10 +46,7 @@ def crash_while_pairing(log, table):
     lose_last_commit(table.checkpoint)
 
 
-@pytest.mark.parametrize("pruned", [False, True])
-def test_every_pair_is_written_once_wherever_runs_crash(join, monkeypatch, pruned):
-    if pruned:
-        monkeypatch.setattr(keys, "SMALLEST_PRUNED_BYTES_PER_CORE", 0)
+def test_every_pair_is_written_once_wherever_runs_crash(join):
     starts, ends, table, log = join
     runs = [
         crash_while_pairing,
@@ -66,6 +65,7 @@ def test_every_pair_is_written_once_wherever_runs_crash(join, monkeypatch, prune
         ends.add(*all_ends[number * 10 : (number + 1) * 10])
         run(log, table)
     assert_rows(table.read(), pairs_by_hand(all_starts, all_ends, ordered=False))
+    assert_rows(log.pairs_after(0), table.read())
 
 
 def test_runs_without_new_events_add_nothing_and_no_run_keeps_state(join):
@@ -76,7 +76,26 @@ def test_runs_without_new_events_add_nothing_and_no_run_keeps_state(join):
     starts.add((1, NOON))
     ends.add((1, NOON))
     with log.new_pairs() as pairs:
-        finish(run := append_to_table(pairs, table))
-    assert not run.query.lastProgress.stateOperators
+        finish([query := append_to_table(pairs, table)])
+    assert not query.lastProgress.stateOperators
     refresh(log, table)
     assert_rows(table.read(), [(1, NOON, NOON)])
+
+
+def test_a_small_delivery_opens_no_file_of_the_history_far_from_its_keys(join):
+    starts, ends, table, log = join
+    history = [(number * 10**6, NOON) for number in range(11)]
+    starts.add(*history)
+    ends.add(*history[:-1])
+    refresh(log, table)
+
+    # Reading any of these files would now fail the run.
+    files = list(Path(table.folder.path.removeprefix("file:")).glob("event_log/**/*.parquet"))
+    far = [file for file in files if f"key_range={10**7 >> 16 << 16}" not in file.parts]
+    assert len(far) == len(files) - 1 == 20
+    for file in far:
+        file.write_bytes(b"spoiled for the test")
+
+    ends.add(history[-1])
+    refresh(log, table)
+    assert_rows(table.read(), [(key, NOON, NOON) for key, _ in history])

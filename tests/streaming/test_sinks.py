@@ -6,14 +6,15 @@ from tests.support import assert_rows, lose_last_commit
 from tripgauge.functions.predicates import positive, within
 from tripgauge.functions.times import HOUR
 from tripgauge.operators.quality import WARN, Rule
-from tripgauge.streaming.queries import StateSettings
+from tripgauge.storage import Location
+from tripgauge.streaming.queries import StateSettings, finish
 from tripgauge.streaming.rule_counts import rule_counts
 from tripgauge.streaming.sinks import (
     append_to_table,
-    finish,
     refresh_distinct,
     refresh_snapshot,
     refresh_table,
+    split_into_tables,
 )
 from tripgauge.tables.table import StreamTable, VersionedTable
 from tripgauge.tables.warehouse import Warehouse
@@ -37,6 +38,44 @@ def test_a_retried_batch_is_stored_and_counted_once(numbers, warehouse):
     assert_rows(rule_counts(table), [("positive", 5, 2), ("small", 3, 1)])
 
 
+@pytest.mark.parametrize("before_commit", [False, True])
+def test_counts_that_a_crash_kept_from_being_stored_are_restored(numbers, warehouse, before_commit):
+    table, rules = StreamTable(warehouse, "numbers", "Numbers"), [Rule("positive", positive("n"))]
+
+    def refresh(*rows):
+        numbers.add(*rows)
+        refresh_table(numbers.stream(), table, rules, all_rows=numbers.read)
+
+    refresh((1,), (-1,))
+    numbers.add((2,), (-2,), (-3,))
+    finish([append_to_table(numbers.stream(), table, rules=rules)])
+    if before_commit:
+        lose_last_commit(table.checkpoint)
+    refresh((3,))
+    refresh((-4,))
+    assert_rows(rule_counts(table), [("positive", 7, 4)])
+
+
+def test_a_split_that_is_cut_short_is_completed_once(numbers, warehouse, monkeypatch):
+    tables = {name: StreamTable(warehouse, name, "Numbers") for name in ("odd", "even")}
+    for table in tables.values():
+        table.create(numbers.read().schema)
+    rows = numbers.stream().withColumn("to", F.expr("if(n % 2 = 0, 'even', 'odd')"))
+    move = Location.move_to
+
+    def fail_at_second_table(file, target):
+        assert "to=even" not in file.path, "crashed"
+        move(file, target)
+
+    numbers.add((1,), (2,), (3,))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(Location, "move_to", fail_at_second_table)
+        finish([split_into_tables(rows, "to", tables)])
+    finish([split_into_tables(rows, "to", tables)])
+    assert_rows(tables["odd"].read(), [(1,), (3,)])
+    assert_rows(tables["even"].read(), [(2,)])
+
+
 def test_a_full_refresh_replaces_rows_and_progress_together(numbers, warehouse):
     table = StreamTable(warehouse, "numbers", "Numbers")
     as_text = numbers.stream().select(F.col("n").cast("string"))
@@ -77,11 +116,10 @@ def test_a_distinct_table_keeps_the_first_sighting_of_each_key(inbox, warehouse)
 def test_a_failed_query_stops_those_that_run_with_it(spark, numbers, warehouse):
     numbers.add((0,))
     broken = numbers.stream().select(F.raise_error(F.lit("broken")).cast("int").alias("n"))
+    failing = append_to_table(broken, StreamTable(warehouse, "broken", "Never filled"))
+    hourly = append_to_table(numbers.stream(), StreamTable(warehouse, "hourly", "Numbers"), HOUR)
     with pytest.raises(StreamingQueryException, match="broken"):
-        finish(
-            append_to_table(broken, StreamTable(warehouse, "broken", "Never filled")),
-            append_to_table(numbers.stream(), StreamTable(warehouse, "hourly", "Numbers"), HOUR),
-        )
+        finish([failing, hourly])
     assert not spark.streams.active
 
 
@@ -91,9 +129,9 @@ def test_starting_a_query_leaves_the_session_as_it_was(spark, numbers, warehouse
     assert spark.conf.getAll == before
 
 
-def test_state_moves_to_disk_and_into_more_partitions_as_the_input_grows(spark):
-    small, large = (StateSettings.for_fixed_input(spark, size) for size in (2**20, 2**40))
-    assert large.on_disk and not small.on_disk
+def test_state_is_on_disk_at_every_size_and_gains_partitions_with_the_input(spark):
+    small, large = (StateSettings.for_growing_input(spark, size) for size in (2**20, 2**40))
+    assert large.on_disk and small.on_disk
     assert large.partitions == 16 * spark.sparkContext.defaultParallelism > small.partitions
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripgauge.operators.skew import HotKeys
 from tripgauge.sources.files import FileSource
 from tripgauge.storage import Location
 from tripgauge.tables.catalog import list_tables
@@ -89,6 +90,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def hot_keys(spark: SparkSession, key: str, lanes: Sequence[tuple[int, int, int]]) -> HotKeys:
+    """Keys with their numbers of lanes for starts and for ends."""
+    ddl = f"{key} bigint, _start_lanes int, _end_lanes int"
+    return HotKeys(key, frame(spark, ddl, lanes) if lanes else None)
+
+
 def read_tables(folder: str) -> dict[str, list[tuple]]:
     return {
         name: rows_of(pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)))
@@ -96,10 +103,11 @@ def read_tables(folder: str) -> dict[str, list[tuple]]:
     }
 
 
-def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
+def write_tables(folder: Path, only: Iterable[str] = TABLES, **rows: Iterable[tuple]) -> str:
     """Add one file to each input table of ``folder``. Tables that are not given gain no rows."""
-    for name, columns in TABLES.items():
-        _add_file(folder / f"{name}.parquet", arrow_table(rows.pop(name, []), pa.schema(columns)))
+    for name in only:
+        table = arrow_table(rows.pop(name, []), pa.schema(TABLES[name]))
+        _add_file(folder / f"{name}.parquet", table)
     assert not rows, f"unknown tables {list(rows)}"
     return str(folder)
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_rides import LONG_CITY, ODD_CITIES
 from tests.support import assert_rows, forget_tables, frame, plan_of
+from tripgauge.storage import Location
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.catalog import describe_table
 from tripgauge.tables.merge import insert_missing, upsert
@@ -100,3 +101,10 @@ def test_inserting_missing_rows_twice_adds_them_once(spark, warehouse):
     for ids in ([1, 1, None], [1, None, 2], [1, None, 2]):
         insert_missing(table, frame(spark, "id int", zip(ids)), ["id"])
     assert_rows(table.read(), [(1, 0), (None, 0), (2, 1)])
+
+
+@pytest.mark.parametrize("entries", [0, 1, 2, 3, 4, 7, 8, 100])
+def test_the_last_of_numbered_entries_is_found_without_listing_them(spark, tmp_path, entries):
+    for number in range(1, entries + 1):
+        (tmp_path / str(number)).touch()
+    assert Location(spark, str(tmp_path)).last_number() == entries

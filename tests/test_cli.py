@@ -4,6 +4,7 @@ from tests.support import assert_matches_sql, at
 from tripgauge import cli
 from tripgauge.functions.times import SECOND
 from tripgauge.plans.bias.sql import LATEST_BIAS
+from tripgauge.plans.feeds.sql import LANDED_ENDS
 
 
 def parse(*words):
@@ -28,3 +29,13 @@ def test_a_result_can_be_saved(spark, sample_dir, tmp_path, monkeypatch):
     target = str(tmp_path / "result")
     cli.main(["latest_bias_batch", sample_dir, "--save-to", target])
     assert_matches_sql(spark.read.parquet(target), LATEST_BIAS, sample_dir)
+
+
+def test_a_feed_and_its_table_can_be_chosen(spark, sample_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    feed = f"parquet?path={sample_dir}/end_messages.parquet"
+    table = ["--namespace", "chosen", "--table", "arrivals", "--file-format", "orc"]
+    cli.main(["ingest_ride_ends", output_dir, "--output-dir", output_dir, "--feed", feed, *table])
+    landed = spark.table("chosen.arrivals")
+    assert all(file.endswith(".orc") for file in landed.inputFiles())
+    assert_matches_sql(landed.select("end_ts", "ride_id"), LANDED_ENDS, sample_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tripgauge import plans
 from tripgauge.session import build_session
+from tripgauge.sources.feeds import Feed
 
 Job = Callable[..., DataFrame]
 
@@ -42,6 +43,7 @@ _OPTIONS = {
     datetime | None: {"type": instant, "metavar": "ISO_TIME"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    Feed | None: {"metavar": "CONNECTOR?OPTION=VALUE&..."},
 }
 
 
@@ -70,7 +72,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save_to")
-    result = job(build_session(f"tripgauge {job.__name__}"), **arguments)
+    spark = build_session(f"tripgauge {job.__name__}")
+    for name, parameter_type in get_type_hints(job).items():
+        if parameter_type == Feed | None and arguments[name]:
+            arguments[name] = Feed.parse(spark, arguments[name])
+    result = job(spark, **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:

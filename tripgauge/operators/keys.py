@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.columns import truncated_div
 from tripgauge.functions.predicates import all_present
-from tripgauge.session import materialize
 
-# A smaller history is shuffled faster than the part of it that matters is worked out.
-SMALLEST_PRUNED_BYTES_PER_CORE = 32 * 2**20
+# Keys share a range if they agree in their leading bits. That makes about 10,000 ranges in all.
+_RANGE_LEADING_BITS = 8
+_NARROWEST_RANGE_BITS = 16
 
-# A block of keys is one bigint, which bounds their broadcast at 16 MB of values.
-MOST_KEY_BLOCKS = 2_000_000
-
-# Blocks are this much wider than consecutive keys would need, to allow for gaps and late rows.
-_BLOCK_SLACK = 8
+_SPANS_PER_FILTER = 32
 
 
 @dataclass(frozen=True)
@@ -69,19 +65,37 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def near_keys(history: DataFrame, new: DataFrame, key: str, history_bytes: int) -> DataFrame:
-    """At least those rows of ``history`` whose integer ``key`` occurs in ``new``, null included.
+def key_range(key: str) -> Column:
+    """The first integer of the key's range, which is at most 1% as wide as large keys are large."""
+    value = F.col(key).cast("bigint")
+    bits = F.length(F.bin(F.greatest(value, F.bitwise_not(value))))
+    low_bits = F.greatest(bits - _RANGE_LEADING_BITS, F.lit(_NARROWEST_RANGE_BITS))
+    return F.call_function("shiftleft", F.call_function("shiftright", value, low_bits), low_bits)
+
 
-    Ids that are handed out in order lie close together, so even a large increment covers few blocks
-    of them. The blocks are broadcast and the rest of the history is dropped as it is scanned. If
-    they are too many, or the history is small, all of it is kept.
+@dataclass(frozen=True)
+class KeySpans:
+    """Where the integer keys of some new rows lie, to read only that part of a long history.
+
+    Ids that are handed out in order lie close together, so even many new rows touch few ranges.
     """
-    cores = history.sparkSession.sparkContext.defaultParallelism
-    if history_bytes < cores * SMALLEST_PRUNED_BYTES_PER_CORE:
-        return history
-    width = max(math.ceil(new.count() * _BLOCK_SLACK / MOST_KEY_BLOCKS), 1)
-    block = truncated_div(F.zeroifnull(key), width)
-    blocks = materialize(new.select(block.alias("_block")).distinct())
-    if blocks.count() > MOST_KEY_BLOCKS:
-        return history
-    return history.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
+
+    key: str
+    ranges: Sequence[int]
+    spans: Sequence[tuple[int, int]]
+    has_null: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeySpans:
+        found = rows.groupBy(key_range(key)).agg(F.min(key), F.max(key)).collect()
+        spans = {start: (least, most) for start, least, most in found if start is not None}
+        return cls(key, sorted(spans), sorted(spans.values()), len(spans) < len(found))
+
+    def holds_key(self) -> Column:
+        """True at least for those keys. Parquet scans skip row groups and pages by it."""
+        spans = self.spans
+        by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+        cuts = sorted({0, *by_gap[: _SPANS_PER_FILTER - 1], len(spans)})
+        key = F.col(self.key)
+        within = [key.between(spans[a][0], spans[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+        return reduce(or_, within, key.isNull() if self.has_null else F.lit(False))

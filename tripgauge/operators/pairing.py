@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
 from tripgauge.functions.times import period_index, plus_intervals, shifted
-from tripgauge.operators.skew import HotKeys, collapse_copies
+from tripgauge.operators.skew import IS_HOT, HotKeys, collapse_copies, summary_by
 from tripgauge.operators.windows import with_event_time
 from tripgauge.session import shuffle_partitions
 
@@ -55,32 +55,33 @@ def pair_events(
     hot_keys = hot_keys or HotKeys(pairing.key)
     starts, ends, routing = hot_keys.spread(*_pairable(starts, ends, pairing, delay))
     if hot_keys and ordered:
-        starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
+        starts, ends = _slot_hot_keys(starts, ends, pairing)
         routing.append("_slot")
     return _join(starts, ends, pairing, routing, ordered)
 
 
-def unpaired_starts(
-    starts: DataFrame,
-    ends: DataFrame,
-    pairing: Pairing,
-    delay: timedelta,
-    hot_keys: HotKeys | None = None,
-) -> DataFrame:
-    """The starts that no end follows within the gap.
+def unpaired_starts(starts: DataFrame, ends: DataFrame, pairing: Pairing) -> DataFrame:
+    """The starts of a batch that no end follows within the gap, in linear time whatever the keys.
 
-    A stream emits a start once both inputs have moved more than ``delay`` past its deadline. A
-    start must meet all of its ends in one place, so hot ends are split by time and not dealt.
+    Time is cut into slots of one gap. A start has an end if the last one of its own slot is not
+    before it, or the first one of the next slot is not after its deadline.
     """
-    columns = starts.columns
-    starts, ends = _pairable(starts, ends.select(pairing.key, pairing.end_time), pairing, delay)
-    routing = []
-    if hot_keys:
-        starts, ends, routing = replace(hot_keys, ends={}).spread(starts, ends)
-        starts, ends = _slot_hot_keys(starts, ends, pairing, hot_keys)
-        routing.append("_slot")
-    joined = _join(starts, ends, pairing, routing, ordered=True, how="left")
-    return joined.where(F.col(pairing.end_time).isNull()).select(*columns)
+    starts, ends = _pairable(starts, ends, pairing, delay=None)
+    start, end = F.col(pairing.start_time), F.col(pairing.end_time)
+    end_slot = period_index(end, pairing.max_gap)
+    bounds = summary_by(
+        ends.withColumn("_slot", F.explode(F.array(end_slot, end_slot - 1))),
+        [pairing.key, "_slot"],
+        F.max(F.when(F.col("_slot") == end_slot, end)).alias("_last"),
+        F.min(F.when(F.col("_slot") < end_slot, end)).alias("_next"),
+    )
+    has_end = (F.col("_last") >= start) | (F.col("_next") <= shifted(start, pairing.max_gap))
+    return (
+        starts.withColumn("_slot", period_index(start, pairing.max_gap))
+        .join(bounds.hint("merge"), [pairing.key, "_slot"], "left")
+        .where(~F.coalesce(has_end, F.lit(False)))
+        .select(*starts.columns)
+    )
 
 
 def weighted_pairs(starts: DataFrame, ends: DataFrame, pairing: Pairing) -> DataFrame:
@@ -117,10 +118,10 @@ def _pairable(
 
 
 def _slot_hot_keys(
-    starts: DataFrame, ends: DataFrame, pairing: Pairing, hot_keys: HotKeys
+    starts: DataFrame, ends: DataFrame, pairing: Pairing
 ) -> tuple[DataFrame, DataFrame]:
     """Cut a hot key's time into slots of one gap. An end follows starts of its slot or the last."""
-    hot = hot_keys.listed()
+    hot = F.col(IS_HOT)
     start_slot = period_index(pairing.start_time, pairing.max_gap)
     end_slot = period_index(pairing.end_time, pairing.max_gap)
     end_slots = F.when(hot, F.array(end_slot, end_slot - 1)).otherwise(F.array(F.lit(0)))

@@ -39,11 +39,10 @@ def sum_by_joining(
     keys: Sequence[str],
     event_time: str,
     sums: Mapping[str, RangeSum],
+    by: Sequence[str] = (),
+    event_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The named sums per key by a plain join, which is fastest while each key has few rows.
-
-    A key without matches may be missing or have zeros.
-    """
+    """``sum_in_ranges`` by a plain join, which is fastest while each key has few rows."""
     at = F.unix_micros(event_time)
 
     def total(spec: RangeSum) -> Column:
@@ -52,7 +51,8 @@ def sum_by_joining(
         return F.zeroifnull(F.sum(F.when(at.between(first, last), weight)))
 
     matches = rows.join(events.hint("merge"), list(keys)).withColumn(_ONE, F.lit(1))
-    return matches.groupBy(*keys).agg(*(total(spec).alias(name) for name, spec in sums.items()))
+    totals = [total(spec).alias(name) for name, spec in sums.items()]
+    return matches.groupBy(*keys, *event_by, *by).agg(*totals)
 
 
 def sum_in_ranges(
@@ -62,13 +62,19 @@ def sum_in_ranges(
     event_time: str,
     sums: Mapping[str, RangeSum],
     by: Sequence[str] = (),
+    event_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The named sums per ``keys`` and ``by`` group of rows. Rows meet the events of their key.
+    """The named sums per ``keys``, ``by`` group of rows and ``event_by`` group of events.
+
+    Rows meet the events of their key, and are repeated for each of its few groups of events.
 
     A group without matches may be missing or have zeros. The work is linear even if all rows share
     one key: the events in a range are those up to its end less those before its start, and both
     come from a running total. That total is kept per hour and carried forward.
     """
+    if event_by:
+        rows = rows.join(events.select(*keys, *event_by).distinct(), list(keys))
+        keys = [*keys, *event_by]
     weights = sorted({total.event_weight for total in sums.values()})
     points = events.withColumns({_ONE: F.lit(1), "_at": F.unix_micros(event_time)})
     timeline = (

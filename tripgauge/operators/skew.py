@@ -6,21 +6,21 @@ Which keys count as hot changes how the work is split, and never what it returns
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.session import shuffle_partitions
+from tripgauge.session import materialize, shuffle_partitions
 
-# How many lanes each hot key is split into, by the key as text. Every other key has one lane.
+# How many tasks write each large partition value, by the value as text.
 Lanes = Mapping[str, int]
 
 TwoSidedPlan = Callable[[DataFrame, DataFrame], DataFrame]
 
-MOST_HOT_KEYS = 1000
+# The column by which ``HotKeys.spread`` marks the rows of hot keys.
+IS_HOT = "_hot"
 
 # Sizes are estimated from one key value in 500. A key is hot if it needs more than one lane.
 _ROWS_PER_PROBE = 500
@@ -35,88 +35,122 @@ _LANES_PER_TASK = 4
 # A key of unknown size is written by one task in eight.
 _TASKS_PER_UNLISTED_LANE = 8
 
+# Of the keys beyond the largest this many per lane, each fills at most that fraction of a lane.
+_LISTED_KEYS_PER_LANE = 32
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The values of ``key`` that are too frequent among the starts or the ends for one task."""
+    """The values of ``key`` that are too frequent among the starts or the ends for one task.
+
+    ``lanes`` is a table of any size with the key, ``_start_lanes`` and ``_end_lanes``, or ``None``
+    if no key is hot. It is stored, so Spark broadcasts it only if its files are small.
+    """
 
     key: str
-    starts: Lanes = field(default_factory=dict)
-    ends: Lanes = field(default_factory=dict)
+    lanes: DataFrame | None = None
 
     @classmethod
     def find(
         cls, starts: DataFrame, ends: DataFrame, key: str, tasks: int | None = None
     ) -> HotKeys:
         """Scan the key column of two batches, for a join that will run in ``tasks`` tasks."""
-        tasks = tasks or shuffle_partitions(starts.sparkSession)
-        return cls(key, *_lanes_by_size([starts, ends], key, tasks))
+        most = (tasks or shuffle_partitions(starts.sparkSession)) * _LANES_PER_TASK
 
-    def __bool__(self) -> bool:
-        return bool(self.starts or self.ends)
+        def lanes_for(side: str) -> Column:
+            lanes = F.ceil(F.count(side) * _ROWS_PER_PROBE / _ROWS_PER_LANE)
+            return F.greatest(F.least(lanes, F.lit(most)), F.lit(1)).cast("int")
 
-    @property
-    def is_complete(self) -> bool:
-        """False if there were too many hot keys to list them all."""
-        return len(self.starts) + len(self.ends) < MOST_HOT_KEYS
+        return cls._of(
+            key,
+            _probes(_keys_by_side(starts, ends, key), key)
+            .groupBy(key)
+            .agg(lanes_for("_start").alias("_start_lanes"), lanes_for("_end").alias("_end_lanes"))
+            .where("_start_lanes > 1 or _end_lanes > 1"),
+        )
+
+    def __bool__(self) -> bool:
+        return self.lanes is not None
 
     def multiplying(self, starts: DataFrame, ends: DataFrame) -> HotKeys:
         """Those hot keys whose other side is large too, so that a join would inflate them."""
-        if not self or not self.is_complete:
+        if not self:
             return self
-        keys = _keys_by_input([starts, ends], self.key).where(self.listed())
-        smaller_side = F.least(*(F.count_if(F.col("input") == number) for number in (0, 1)))
-        counts = keys.groupBy(F.col(self.key).cast("string")).agg(smaller_side)
-        large = {value for value, rows in counts.collect() if rows > _MOST_JOINED_PARTNERS}
-        return HotKeys(self.key, _only(self.starts, large), _only(self.ends, large))
-
-    def listed(self) -> Column:
-        """True for the rows of a hot key, and never null."""
-        return _is_among(self.key, {*self.starts, *self.ends})
+        large = (
+            _keys_by_side(starts, ends, self.key)
+            .join(self.lanes, self.key, "left_semi")
+            .groupBy(self.key)
+            .agg(F.least(F.count("_start"), F.count("_end")).alias("_partners"))
+            .where(F.col("_partners") > _MOST_JOINED_PARTNERS)
+        )
+        return self._of(self.key, self.lanes.join(large, self.key, "left_semi"))
 
     def route(
         self, starts: DataFrame, ends: DataFrame, ordinary: TwoSidedPlan, hot: TwoSidedPlan
     ) -> DataFrame:
-        """Run one plan on the rows of ordinary keys and another on the rest, and unite the results.
-
-        If too many keys are hot to list them all, every row takes the plan for hot keys.
-        """
+        """Run one plan on the rows of ordinary keys and another on the rest, and unite them."""
         if not self:
             return ordinary(starts, ends)
-        if not self.is_complete:
-            return hot(starts, ends)
-        listed = self.listed()
-        of_hot_keys = hot(starts.where(listed), ends.where(listed))
-        return ordinary(starts.where(~listed), ends.where(~listed)).unionByName(of_hot_keys)
+
+        def sides(how: str) -> list[DataFrame]:
+            return [df.join(self.lanes, self.key, how).select(*df.columns) for df in (starts, ends)]
+
+        return ordinary(*sides("left_anti")).unionByName(hot(*sides("left_semi")))
 
     def spread(self, starts: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides with lane columns, and the names of those, to join on along with the key.
 
         The rows of a hot key are dealt into lanes, and its other side is repeated in each.
         """
-        lanes_of_starts, lanes_of_ends = {}, {}
-        if self.starts:
-            lanes_of_starts["_start_lane"] = _own_lane(starts, self.key, self.starts)
-            lanes_of_ends["_start_lane"] = _every_lane(self.key, self.starts)
-        if self.ends:
-            lanes_of_starts["_end_lane"] = _every_lane(self.key, self.ends)
-            lanes_of_ends["_end_lane"] = _own_lane(ends, self.key, self.ends)
-        for name in lanes_of_starts:
-            starts = starts.withColumn(name, lanes_of_starts[name])
-            ends = ends.withColumn(name, lanes_of_ends[name])
-        return starts, ends, list(lanes_of_starts)
+        if not self:
+            return starts, ends, []
+        routing = [IS_HOT, "_start_lane", "_end_lane"]
+
+        def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+            own_count, other_count = (F.coalesce(f"{lane}s", F.lit(1)) for lane in (own, other))
+            return (
+                df.join(self.lanes, self.key, "left")
+                .withColumn(IS_HOT, F.col(f"{own}s").isNotNull())
+                .withColumn(own, _own_lane(df, own_count))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+                .select(*df.columns, *routing)
+            )
+
+        return dealt(starts, *routing[1:]), dealt(ends, *reversed(routing[1:])), routing
+
+    @classmethod
+    def _of(cls, key: str, lanes: DataFrame) -> HotKeys:
+        return cls(key, None if lanes.isEmpty() else materialize(lanes))
+
+
+def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """An aggregate to be joined back to rows among which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by a
+    struct keeps the join from reusing the aggregate's partitioning, which would prevent that.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_group")).agg(*aggregates)
+    return grouped.select("_group.*", *grouped.columns[1:])
 
 
 def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
     """As few lanes per key as still load ``tasks`` evenly, for ``cluster_by``."""
-    (sizes,) = _largest_keys([df], key)
-    lane_rows = sum(sizes.values()) / (tasks * _LANES_PER_TASK)
-    return {value: min(math.ceil(rows / lane_rows), tasks) for value, rows in sizes.items()}
+    lanes = tasks * _LANES_PER_TASK
+    sizes = (
+        _probes(df.select(F.col(key).cast("string")), key)
+        .groupBy(key)
+        .agg((F.count("*") * _ROWS_PER_PROBE).alias("_rows"))
+        .where(F.col("_rows") > _ROWS_PER_LANE)
+        .orderBy(F.desc("_rows"))
+        .take(lanes * _LISTED_KEYS_PER_LANE)
+    )
+    lane_rows = sum(rows for _, rows in sizes) / lanes
+    return {value: min(math.ceil(rows / lane_rows), tasks) for value, rows in sizes}
 
 
 def cluster_by(df: DataFrame, key: str, lanes: Lanes, tasks: int) -> DataFrame:
     """Gather each key's rows in one task per lane, so that a partitioned write makes few files."""
-    lane = _own_lane(df, key, lanes, unlisted=math.ceil(tasks / _TASKS_PER_UNLISTED_LANE))
+    lane = _own_lane(df, _lane_count(key, lanes, math.ceil(tasks / _TASKS_PER_UNLISTED_LANE)))
     placed = df.withColumn("_task", F.pmod(F.hash(key), F.lit(tasks)) + lane)
     return placed.repartitionById(tasks, "_task").drop("_task")
 
@@ -126,58 +160,25 @@ def collapse_copies(df: DataFrame, count_as: str) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(count_as))
 
 
-def _lanes_by_size(inputs: Sequence[DataFrame], key: str, tasks: int) -> list[dict[str, int]]:
-    """Per input, a lane for every few thousand rows of a key, up to enough to fill ``tasks``."""
-    most = tasks * _LANES_PER_TASK
-    return [
-        {value: min(math.ceil(rows / _ROWS_PER_LANE), most) for value, rows in sizes.items()}
-        for sizes in _largest_keys(inputs, key)
-    ]
-
-
-def _largest_keys(inputs: Sequence[DataFrame], key: str) -> list[dict[str, int]]:
-    """Per input, the estimated rows of its hot keys; ``MOST_HOT_KEYS`` of them in all."""
-    largest = (
-        _keys_by_input(inputs, key)
-        .dropna()
-        .sample(1 / _ROWS_PER_PROBE, seed=0)
-        .groupBy("input", F.col(key).cast("string"))
-        .agg((F.count("*") * _ROWS_PER_PROBE).alias("rows"))
-        .where(F.col("rows") > _ROWS_PER_LANE)
-        .orderBy(F.desc("rows"))
-    )
-    sizes = [{} for _ in inputs]
-    for number, value, rows in largest.take(MOST_HOT_KEYS):
-        sizes[number][value] = rows
-    return sizes
+def _keys_by_side(starts: DataFrame, ends: DataFrame, key: str) -> DataFrame:
+    """The key of each row, with ``_start`` or ``_end`` set and the other null."""
+    marked = starts.select(key, F.lit(True).alias("_start"))
+    return marked.unionByName(ends.select(key, F.lit(True).alias("_end")), allowMissingColumns=True)
 
 
-def _keys_by_input(inputs: Sequence[DataFrame], key: str) -> DataFrame:
-    numbered = [df.select(F.lit(number).alias("input"), key) for number, df in enumerate(inputs)]
-    return reduce(DataFrame.union, numbered)
+def _probes(df: DataFrame, key: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).sample(1 / _ROWS_PER_PROBE, seed=0)
 
 
-def _only(lanes: Lanes, values: Collection[str]) -> Lanes:
-    return {value: count for value, count in lanes.items() if value in values}
-
-
-def _is_among(key: str, values: Collection[str]) -> Column:
-    return F.coalesce(F.col(key).cast("string").isin(sorted(values)), F.lit(False))
-
-
-def _own_lane(df: DataFrame, key: str, lanes: Lanes, unlisted: int = 1) -> Column:
+def _own_lane(df: DataFrame, lanes: Column) -> Column:
     """The one lane of each row. The input split is hashed too, so exact copies also spread."""
-    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), _lane_count(key, lanes, unlisted))
-
-
-def _every_lane(key: str, lanes: Lanes) -> Column:
-    """Repeats each row once for every lane that its key has."""
-    return F.explode(F.sequence(F.lit(0), _lane_count(key, lanes) - 1))
+    return F.pmod(F.hash(*df.columns, F.spark_partition_id()), lanes)
 
 
-def _lane_count(key: str, lanes: Lanes, unlisted: int = 1) -> Column:
+def _lane_count(key: str, lanes: Lanes, unlisted: int) -> Column:
     lanes = {value: count for value, count in lanes.items() if count != unlisted}
     if not lanes:
         return F.lit(unlisted)
+    value = F.col(key).cast("string")
     counts = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry))
-    return F.when(_is_among(key, lanes), counts[F.col(key).cast("string")]).otherwise(unlisted)
+    return F.when(value.isin(sorted(lanes)), counts[value]).otherwise(unlisted)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.times import DAY, interval_text, period_index, period_start, shifted
-from tripgauge.operators.combine import combine_in_tasks
 from tripgauge.session import shuffle_partitions
 
 NO_DELAY = timedelta(0)
@@ -75,7 +75,8 @@ def sliding_aggregate(
     """
     over_rows = [measure.over_rows.alias(name) for name, measure in measures.items()]
     if df.isStreaming:
-        events = _on_stream_clock(df, time, window, delay)
+        placed = _near_their_neighbours(df, keys, period_index(time, window.slide))
+        events = _on_stream_clock(placed, time, window, delay)
         windows = events.groupBy(*keys, _windows_of(F.col("_clock"), window)).agg(*over_rows)
         return windows.select(*keys, _true_end(window).alias(end_as), *measures)
     merged = [measure.merge(name).alias(name) for name, measure in measures.items()]
@@ -90,21 +91,20 @@ def sliding_sums(
     values: Sequence[str],
     delay: timedelta = NO_DELAY,
 ) -> DataFrame:
-    """``sliding_aggregate`` for the sums of bigint or double columns.
-
-    Sums can be taken piecemeal, so here a stream is reduced to about one row per key and slide too:
-    in the tasks that read it, and again after a shuffle of what is left. A reduced row keeps its
-    latest time, so windows close exactly as they would have.
-    """
-    if df.isStreaming:
-        panes = df.withColumn("_pane", period_index(time, window.slide))
-        pane_key, merges = [*keys, "_pane"], {time: "max"} | dict.fromkeys(values, "sum")
-        panes = combine_in_tasks(panes, pane_key, merges)
-        df = combine_in_tasks(_near_their_neighbours(panes, keys, F.col("_pane")), pane_key, merges)
+    """``sliding_aggregate`` for sums. Give a stream that ``pane_sums`` has reduced."""
     measures = {name: Measure(F.sum(name)) for name in values}
     return sliding_aggregate(df, keys, time, window, measures, delay=delay)
 
 
+def pane_sums(
+    df: DataFrame, keys: Sequence[str], time: str, window: SlidingWindow, values: Sequence[str]
+) -> DataFrame:
+    """One row per key and slide. It keeps its latest time, so windows close as they would have."""
+    sums = [F.sum(name).alias(name) for name in values]
+    panes = df.groupBy(*keys, period_index(time, window.slide).alias("_pane"))
+    return panes.agg(F.max(time).alias(time), *sums).drop("_pane")
+
+
 def trailing_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -140,24 +140,15 @@ def sliding_quantile(
 ) -> DataFrame:
     """``row_count`` and an approximate ``quantile`` of an integer per key and ``window_end``.
 
-    Each slide is summarized in a KLL sketch and windows merge the sketches, so the state does not
-    grow with the traffic. The quantile is a value of the window; it is exact up to 1,000 rows and
-    off by about 0.3% of the rows beyond that. A row whose slide has closed counts nowhere.
+    Each window is summarized in a KLL sketch, so the state does not grow with the traffic. The
+    quantile is a value of the window; it is exact up to 1,000 rows and off by about 0.3% of the
+    rows beyond that. Late rows count as in ``sliding_aggregate``.
     """
     size = _QUANTILE_SKETCH_SIZE
-    panes = (
-        _on_stream_clock(df, time, window, delay)
-        .groupBy(*keys, F.window("_clock", interval_text(window.slide)).alias("_pane"))
-        .agg(F.kll_sketch_agg_bigint(value, size).alias("sketch"))
-    )
-    windows = (
-        _near_their_neighbours(panes, keys, period_index("_pane.start", window.slide))
-        .groupBy(*keys, _windows_of(F.window_time("_pane"), window))
-        .agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
-    )
-    return windows.select(
+    sketch = Measure(F.kll_sketch_agg_bigint(value, size), partial(F.kll_merge_agg_bigint, k=size))
+    return sliding_aggregate(df, keys, time, window, {"sketch": sketch}, delay=delay).select(
         *keys,
-        _true_end(window).alias("window_end"),
+        "window_end",
         F.kll_sketch_get_n_bigint("sketch").alias("row_count"),
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).alias("quantile"),
     )

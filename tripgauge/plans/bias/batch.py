@@ -17,7 +17,6 @@ from tripgauge.plans.rides import (
     apply_steps,
     listed_pairs,
     score_pairs,
-    scored_rides,
     scoring_steps,
 )
 from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, per_minute, scored_totals
@@ -39,7 +38,7 @@ def ride_errors_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_bias_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bias window by the unconverted formula, to check a feature history made with it."""
-    totals = as_totals(scored_rides(RideInputs(spark, data_dir), UNCONVERTED), UNCONVERTED)
+    totals = scored_totals(RideInputs(spark, data_dir), UNCONVERTED)
     return bias_windows(totals, UNCONVERTED).select(*WINDOW_KEY, "rides", "bias")
 
 

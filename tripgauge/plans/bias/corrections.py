@@ -1,18 +1,36 @@
-"""A feature table that late rides correct, where the streamed one leaves them out."""
+"""Feature tables that late rides correct, where the streamed one leaves them out.
+
+New events are streamed into a log. Each run of the log has two *steps*: first its events that
+belong to the table's first load, then the ``later`` ones. The last step that was merged is the
+table's version, so it is saved together with the rows and no ride is missed or added twice.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.times import EPOCH, MICROSECOND, micros, period_index, utc_date
-from tripgauge.operators.skew import HotKeys
-from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import BIAS_DESCRIPTION, RIDE_PAIRING, SILVER, WINDOW_KEY
-from tripgauge.plans.totals import bias_windows, total_bias, totals_of
-from tripgauge.session import materialize
+from tripgauge.functions.estimates import mean_error
+from tripgauge.functions.times import utc_date
+from tripgauge.operators.skew import summary_by
+from tripgauge.operators.windows import sliding_sums
+from tripgauge.plans.feeds.ingest import both_ingests, refresh_ingests
+from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
+from tripgauge.plans.rides import (
+    BIAS_DESCRIPTION,
+    BIAS_WINDOW,
+    RIDE_PAIRING,
+    SILVER,
+    WINDOW_KEY,
+    labelled_events,
+    ride_log,
+)
+from tripgauge.plans.totals import total_bias, totals_of
+from tripgauge.sources.feeds import Feed
+from tripgauge.streaming.event_log import EventLog
 from tripgauge.tables.catalog import register_features
 from tripgauge.tables.merge import upsert
 from tripgauge.tables.table import VersionedTable
@@ -20,82 +38,113 @@ from tripgauge.tables.table import VersionedTable
 DEFAULT_FIRST_LOAD = datetime(2025, 3, 10, tzinfo=UTC)
 
 
-def merge_landed_rides(
-    starts: DataFrame, ends: DataFrame, table: VersionedTable, until: datetime
-) -> None:
-    """Add to the stored windows the pairs that landed since the last merge and before ``until``.
-
-    That instant is the table's version, so it is saved in the same step as the rows and no ride is
-    ever added twice. Only the days with a touched window are rewritten.
-    """
-    version = micros(until - EPOCH)
-    if table.has_reached(version):
-        return
-    starts, ends = (events.where(F.col("landed_ts") < until) for events in (starts, ends))
-    if table.version is None:
-        totals = totals_of(starts, ends)
-    else:
-        totals = _totals_landed_since(starts, ends, EPOCH + table.version * MICROSECOND)
-
-    stamps = {"inserted_at": F.lit(until), "updated_at": F.lit(until)}
-    changes = bias_windows(totals).withColumns({**stamps, "window_date": utc_date("window_end")})
-    combined = [
-        F.sum("rides").alias("rides"),
-        F.sum("error_sum").alias("error_sum"),
-        total_bias().alias("bias"),
-        F.min("inserted_at").alias("inserted_at"),
-        F.max("updated_at").alias("updated_at"),
-    ]
-    upsert(table, changes, WINDOW_KEY, combined, version)
-
-
 def window_bias_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     first_load: datetime = DEFAULT_FIRST_LOAD,
-    until: datetime | None = None,
 ) -> DataFrame:
     """Merge new and late rides into a stored feature table, correcting the windows they touch.
 
     The table starts with the rides that landed before ``first_load``. ``change_kind`` tells what
-    the later ones did to each window. While rows are still landing, give as ``until`` a time before
-    which no more will; by default all rows are merged.
+    the later ones did to each window. A rerun merges every row that it has not read yet.
     """
     inputs = RideInputs(spark, data_dir)
-    starts, ends = inputs.starts.read(), inputs.ends.read()
     table = VersionedTable(
         inputs.warehouse(output_dir), "window_bias_merged", BIAS_DESCRIPTION, SILVER, "window_date"
     )
-    merge_landed_rides(starts, ends, table, first_load)
-    merge_landed_rides(starts, ends, table, until or _after_last_landing(inputs) or first_load)
-    register_features(spark, table.name, WINDOW_KEY, BIAS_DESCRIPTION)
+    log = ride_log(inputs.starts, inputs.ends, table, later=F.col("landed_ts") >= first_load)
+    run = log.append()
+    starts, ends = log.events_near(_last_merged_run(table))
+    _merge_run(table, starts, ends, run, later_rides=F.col("start_later") | F.col("end_later"))
 
     change_kind = (
-        F.when(F.col("inserted_at") > first_load, "inserted")
-        .when(F.col("updated_at") > first_load, "updated")
+        F.when(F.col("later_rides") == F.col("rides"), "inserted")
+        .when(F.col("later_rides") > 0, "updated")
         .otherwise("unchanged")
     )
     return table.read().select(*WINDOW_KEY, "rides", "bias", change_kind.alias("change_kind"))
 
 
-def _after_last_landing(inputs: RideInputs) -> datetime | None:
-    last = inputs.raw_events().agg(F.unix_micros(F.max("landed_ts"))).first()[0]
-    return None if last is None else EPOCH + (last + 1) * MICROSECOND
+def backfill_then_follow_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_feed: Feed | None = None,
+    end_feed: Feed | None = None,
+) -> DataFrame:
+    """Build the feature table from the landed history, then carry it on from the two feeds.
+
+    The feeds overlap the history, so an event that both hold counts only for the one that
+    delivered it first. ``bridged_rides`` are those with one event from each.
+    """
+    inputs = RideInputs(spark, data_dir)
+    warehouse = inputs.warehouse(output_dir)
+    table = VersionedTable(warehouse, "window_bias_live", BIAS_DESCRIPTION, SILVER, "window_date")
+    ingests = both_ingests(inputs, warehouse, start_feed=start_feed, end_feed=end_feed)
+    refresh_ingests(*ingests)
+
+    history, fed = (inputs.starts, inputs.ends), [ingest.raw for ingest in ingests]
+    table.bind_to(*history, *fed)
+    landed = labelled_events(*(source.stream() for source in history), later=F.lit(False))
+    sent = labelled_events(*(source.stream() for source in fed), later=F.lit(True))
+    log = EventLog(*map(DataFrame.union, landed, sent), RIDE_PAIRING, table)
+    run = log.append()
+    starts, ends = log.events_near(_last_merged_run(table))
+    _merge_run(
+        table,
+        _from_first_source(starts, "start", START_COLUMNS),
+        _from_first_source(ends, "end", END_COLUMNS),
+        run,
+        bridged_rides=F.col("start_later") != F.col("end_later"),
+    )
+    return table.read().select(*WINDOW_KEY, "rides", "bridged_rides", "bias")
+
+
+def _merge_run(
+    table: VersionedTable, starts: DataFrame, ends: DataFrame, run: int, **counted: Column
+) -> None:
+    """Merge all steps up to those of ``run``. ``counted`` are further counts of some rides."""
+    if table.version is None:
+        _merge_steps(table, starts, ends, 2 * run, counted)
+    _merge_steps(table, starts, ends, 2 * run + 1, counted)
+    register_features(table.spark, table.name, WINDOW_KEY, BIAS_DESCRIPTION)
+
+
+def _merge_steps(
+    table: VersionedTable, starts: DataFrame, ends: DataFrame, last: int, counted: dict[str, Column]
+) -> None:
+    """Add the pairs that the steps up to ``last`` complete. Only touched days are rewritten."""
+
+    def up_to_last(events: DataFrame, side: str) -> DataFrame:
+        is_new = _step(side) > (table.version or 0)
+        return events.where(_step(side) <= last).withColumn(f"{side}_new", is_new)
+
+    totals = totals_of(
+        up_to_last(starts, "start"),
+        up_to_last(ends, "end"),
+        by_start=["start_new", "start_later"],
+        by_end=["end_new", "end_later"],
+    )
+    shares = {name: F.when(holds, F.col("rides")).otherwise(0) for name, holds in counted.items()}
+    new = totals.where("start_new or end_new").withColumns(shares)
+    sums = ["rides", "error_sum", *counted]
+    changes = sliding_sums(new, ["city"], "end_ts", BIAS_WINDOW, sums).withColumns(
+        {"bias": mean_error("error_sum", "rides"), "window_date": utc_date("window_end")}
+    )
+    combined = [*(F.sum(name).alias(name) for name in sums), total_bias().alias("bias")]
+    upsert(table, changes, WINDOW_KEY, combined, last)
+
+
+def _from_first_source(events: DataFrame, side: str, fields: Sequence[str]) -> DataFrame:
+    later = f"{side}_later"
+    firsts = summary_by(events, fields, F.min_by(later, _step(side)).alias(later))
+    return events.join(firsts, [*fields, later], "left_semi")
+
 
+def _step(side: str) -> Column:
+    return 2 * F.col(f"{side}_run") + F.col(f"{side}_later").cast("int")
 
-def _totals_landed_since(starts: DataFrame, ends: DataFrame, since: datetime) -> DataFrame:
-    """Totals of the pairs with a new row. Of the history, only the hours near one are shuffled."""
-    is_new = F.col("landed_ts") >= since
-    starts = starts.withColumn("hour", period_index("start_ts", RIDE_PAIRING.max_gap))
-    ends = ends.withColumn("hour", period_index("end_ts", RIDE_PAIRING.max_gap))
-    new_starts, new_ends = starts.where(is_new), ends.where(is_new)
 
-    hour = F.col("hour")
-    new_hours = new_starts.select(hour).union(new_ends.select(hour)).distinct()
-    near = materialize(new_hours.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")))
-    old_starts = starts.where(~is_new).join(near, "hour", "left_semi")
-    all_ends = ends.join(near, "hour", "left_semi")
-    hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    of_new_starts = totals_of(new_starts, all_ends, hot_ids)
-    return of_new_starts.unionByName(totals_of(old_starts, new_ends, hot_ids))
+def _last_merged_run(table: VersionedTable) -> int:
+    return 0 if table.version is None else (table.version - 1) // 2

@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tripgauge.functions.times import DAY, MINUTE, SECOND
+from tripgauge.functions.times import MINUTE
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import BiasTables
 from tripgauge.plans.feeds.ingest import Ingest, both_ingests, refresh_ingests
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import BIAS_DESCRIPTION, WINDOW_KEY
-from tripgauge.streaming.rule_counts import RuleCountListener
-from tripgauge.streaming.sinks import TableQuery, await_any
+from tripgauge.sources.feeds import Feed
+from tripgauge.streaming.queries import await_any, running
 from tripgauge.tables.catalog import register_features
 
-# A job that never ends must forget old events. A day is longer than nearly all of them are late.
-LONG_RUNNING_JOIN_DELAY = DAY
-
-_CATCH_UP_TRIGGER = SECOND / 4
-
 
 class FeaturePipeline:
     """The two ingests and the six derived tables that stream from their raw tables."""
 
-    def __init__(
-        self,
-        starts: Ingest,
-        ends: Ingest,
-        delay: timedelta = NO_DELAY,
-        join_delay: timedelta | None = None,
-    ) -> None:
+    def __init__(self, starts: Ingest, ends: Ingest, delay: timedelta = NO_DELAY) -> None:
         self.ingests = starts, ends
-        self.derived = BiasTables(
-            starts.raw.warehouse, starts.raw, ends.raw, delay=delay, join_delay=join_delay
-        )
+        self.derived = BiasTables(starts.raw.warehouse, starts.raw, ends.raw, delay=delay)
         self.features = self.derived["window_bias"]
 
     def refresh(self) -> None:
@@ -54,30 +43,19 @@ class FeaturePipeline:
     def register(self) -> None:
         register_features(self.features.spark, self.features.name, WINDOW_KEY, BIAS_DESCRIPTION)
 
-    @contextmanager
-    def running(self, every: timedelta = MINUTE) -> Iterator[list[TableQuery]]:
-        """Run all queries on a clock for the length of a block. They are listed upstream first.
+    def updates(self, every: timedelta = MINUTE) -> Iterator[DataFrame]:
+        """Run the ingests on a clock, and yield the gold table each time it has caught up.
 
-        Each works off its backlog before the next one starts. The backlog thus reaches the last
-        table without waiting for the clock, and the join can see which ride ids are hot in it.
+        The derived tables are refreshed as soon as a trigger has landed something, so a message
+        waits for the clock only once. The ingests stop when the iterator is closed.
         """
-        streams = self.features.spark.streams
-        listener = RuleCountListener(list(self.derived.tables.values()))
-        with ExitStack() as stack:
-            streams.addListener(listener)
-            stack.callback(streams.removeListener, listener)
-            runs = []
-            for run in self._start_all(every):
-                stack.callback(run.stop)
-                run.await_first_trigger()
-                runs.append(run)
-            yield runs
-
-    def _start_all(self, every: timedelta) -> Iterator[TableQuery]:
-        for ingest in self.ingests:
-            yield ingest.start_parsing(every)
-            yield from ingest.start_landing(every)
-        yield from self.derived.start(every)
+        with running(ingest.start(every) for ingest in self.ingests) as queries:
+            is_running = await_any(queries, lambda: None not in _positions(queries))
+            while is_running:
+                landed = _positions(queries)
+                self.derived.refresh()
+                yield self.derived["latest_bias"].read()
+                is_running = _await_landing(queries, landed, every)
 
 
 def messages_to_bias_features(
@@ -87,6 +65,10 @@ def messages_to_bias_features(
     delay: timedelta = NO_DELAY,
     quoted_ids: bool = False,
     full_refresh: bool = False,
+    start_feed: Feed | None = None,
+    end_feed: Feed | None = None,
+    namespace: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Turn the two message feeds into a registered table of estimate bias per city and minute.
 
@@ -96,7 +78,8 @@ def messages_to_bias_features(
     accepts the ends whose ride id was sent as text.
     """
     inputs = RideInputs(spark, data_dir)
-    ingests = both_ingests(inputs, inputs.warehouse(output_dir), quoted_ids)
+    warehouse = inputs.warehouse(output_dir, namespace, file_format)
+    ingests = both_ingests(inputs, warehouse, quoted_ids, start_feed, end_feed)
     pipeline = FeaturePipeline(*ingests, delay)
     if full_refresh:
         pipeline.reset()
@@ -110,25 +93,47 @@ def continuous_bias_refresh(
     data_dir: str,
     output_dir: str | None = None,
     forever: bool = False,
+    every: timedelta = MINUTE,
     delay: timedelta = NO_DELAY,
-    join_delay: timedelta = LONG_RUNNING_JOIN_DELAY,
     quoted_ids: bool = False,
+    start_feed: Feed | None = None,
+    end_feed: Feed | None = None,
+    namespace: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Keep the ingests and all derived tables running on a clock as messages arrive.
 
-    With ``forever``, every query runs each minute until one fails or the job is interrupted.
-    Otherwise they run on a fast clock until the messages that are there have reached the gold
-    table, which is then returned.
+    The tables are those of ``messages_to_bias_features``, and no event is too late to be paired.
+    With ``forever``, the job runs until a query fails or it is interrupted. Otherwise it returns
+    the gold table once the messages of the first trigger have reached it.
     """
     inputs = RideInputs(spark, data_dir)
-    ingests = both_ingests(inputs, inputs.warehouse(output_dir), quoted_ids)
-    pipeline = FeaturePipeline(*ingests, delay, join_delay)
-    with pipeline.running(MINUTE if forever else _CATCH_UP_TRIGGER) as runs:
-        if forever:
-            pipeline.register()
-            await_any(runs)
-        else:
-            for run in runs:
-                run.query.processAllAvailable()
-            pipeline.register()
+    warehouse = inputs.warehouse(output_dir, namespace, file_format)
+    ingests = both_ingests(inputs, warehouse, quoted_ids, start_feed, end_feed)
+    pipeline = FeaturePipeline(*ingests, delay)
+    with closing(pipeline.updates(every)) as updates:
+        for number, _ in enumerate(updates):
+            if number == 0:
+                pipeline.register()
+            if not forever:
+                break
     return pipeline.derived["latest_bias"].read()
+
+
+def _positions(queries: Sequence[StreamingQuery]) -> list[list[str] | None]:
+    """How far each query has read, or ``None`` before its first trigger has ended."""
+    reports = [query.lastProgress for query in queries]
+    return [report and [source.endOffset for source in report.sources] for report in reports]
+
+
+def _await_landing(queries: Sequence[StreamingQuery], landed: list, every: timedelta) -> bool:
+    """Wait for new rows, then up to one more interval for the other feed's trigger to end too."""
+    if not await_any(queries, lambda: _positions(queries) != landed):
+        return False
+    deadline = time.monotonic() + every.total_seconds()
+
+    def has_settled() -> bool:
+        is_busy = any(query.status["isTriggerActive"] for query in queries)
+        return not is_busy or time.monotonic() > deadline
+
+    return await_any(queries, has_settled)

@@ -1,6 +1,7 @@
 """The tables as a job would have left them that ran once after each day of landed rows.
 
 Every run starts from the saved progress of the last and stops when the day's rows are processed.
+Given the same ``output_dir`` again, a job goes on with the rows that have landed since.
 """
 
 from __future__ import annotations
@@ -8,53 +9,73 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripgauge.functions.times import utc_date
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import UP_TO_LATEST, UP_TO_WINDOWS, BiasTables
-from tripgauge.plans.inputs import RideInputs, daily_replay
-from tripgauge.plans.rides import new_pairs, scoring_steps
+from tripgauge.plans.inputs import RideInputs, daily_replay, deliveries
+from tripgauge.plans.rides import PAIR_COLUMNS, ride_log, scoring_steps
+from tripgauge.sources.files import Source
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 
-def incremental_paired_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_paired_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pair starts and ends day by day, also when they land days apart.
 
-    Returns the complete pairs with the ``delivery_date`` of the run that appended each.
+    Returns the complete pairs with the ``delivery_date`` on which the later of the two landed.
     """
     inputs = RideInputs(spark, data_dir)
+    warehouse = inputs.warehouse(output_dir)
     step = scoring_steps()[0]
-    table = StreamTable(inputs.warehouse(), "paired_by_run", step.comment, step.tier)
-    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
-        with new_pairs(day["starts"], day["ends"], table) as pairs:
-            refresh_table(pairs.withColumn("delivery_date", day.date), table, [step.rule])
+    table = StreamTable(warehouse, "paired_by_run", step.comment, step.tier)
+    delivery_date = F.greatest("start_date", "end_date").alias("delivery_date")
+
+    def refresh(starts: Source, ends: Source) -> None:
+        log = ride_log(starts, ends, table, date=utc_date("landed_ts"))
+        with log.new_pairs() as pairs:
+            dated = pairs.select(*PAIR_COLUMNS, delivery_date)
+            refresh_table(dated, table, [step.rule], all_rows=lambda: log.pairs_after(0))
+
+    for sources in deliveries(warehouse, bool(output_dir), starts=inputs.starts, ends=inputs.ends):
+        refresh(**sources)
     return table.read()
 
 
 def incremental_window_bias(
-    spark: SparkSession, data_dir: str, delay: timedelta = NO_DELAY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delay: timedelta = NO_DELAY
 ) -> DataFrame:
     """Close the bias windows day by day, so that a late ride misses those already written."""
     inputs = RideInputs(spark, data_dir)
-    warehouse = inputs.warehouse()
-    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
+    warehouse = inputs.warehouse(output_dir)
+    for day in daily_replay(warehouse, starts=inputs.starts, ends=inputs.ends):
         tables = BiasTables(warehouse, **day.sources, stored=UP_TO_WINDOWS, delay=delay)
         tables.refresh()
     return tables["window_bias"].read()
 
 
-def latest_bias_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current bias per city day by day, and return the gold table after each refresh."""
+def latest_bias_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one current bias per city day by day, and return the gold table after each refresh.
+
+    Rows that turn up for a day that is over update the newest snapshot, not that day's.
+    """
     inputs = RideInputs(spark, data_dir)
-    warehouse = inputs.warehouse()
+    warehouse = inputs.warehouse(output_dir)
     history = VersionedTable(
         warehouse,
         "latest_bias_history",
         "The gold table after each run",
         partition_by="delivery_date",
     )
-    for day in daily_replay(starts=inputs.starts, ends=inputs.ends):
+    newest = history.read().agg(F.max("delivery_date")).first()[0] if history.exists() else None
+    for day in daily_replay(warehouse, starts=inputs.starts, ends=inputs.ends):
         tables = BiasTables(warehouse, **day.sources, stored=UP_TO_LATEST)
         tables.refresh()
-        history.publish(tables["latest_bias"].read().withColumn("delivery_date", day.date))
+        date = F.greatest(day.date, F.lit(newest))
+        history.publish(tables["latest_bias"].read().withColumn("delivery_date", date))
     return history.read().select("delivery_date", "city", "bias")

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE
+from tripgauge.operators.quality import Rule
 from tripgauge.operators.windows import NO_DELAY
 from tripgauge.plans.bias.tables import UP_TO_LATEST, UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import BRONZE, EVENT_DELAY, UNCONVERTED, timely_pairs
+from tripgauge.streaming.rule_counts import rule_counts
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.catalog import TIER_PROPERTY, describe_table, list_tables, read_table
-from tripgauge.tables.table import StreamTable
+from tripgauge.tables.table import StreamTable, Table
 from tripgauge.tables.warehouse import Warehouse
 
 
@@ -149,6 +151,32 @@ def table_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return reduce(DataFrame.unionByName, entries)
 
 
+def refresh_rule_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refreshes: int = 2
+) -> DataFrame:
+    """Show the rule counts that refreshes have stored, beside the rows that each table holds.
+
+    ``stored_rows`` should be ``checked`` less the dropped rows. The tables are first refreshed
+    ``refreshes`` times, so 0 only reports on those in ``output_dir``.
+    """
+    inputs = RideInputs(spark, data_dir)
+    tables = BiasTables(inputs.warehouse(output_dir), inputs.starts, inputs.ends)
+    for _ in range(refreshes):
+        tables.refresh()
+    lines = [_rule_line(name, tables[name], rule) for name, rule in tables.rules().items()]
+    return reduce(DataFrame.unionByName, lines)
+
+
+def _rule_line(name: str, table: Table, rule: Rule) -> DataFrame:
+    stored = table.read().agg(F.count("*").alias("stored_rows"))
+    labels = {"table_name": name, "rule_name": rule.name, "action": rule.action}
+    counts = ("checked", "failed", "stored_rows")
+    return stored.unionByName(rule_counts(table), allowMissingColumns=True).select(
+        *(F.lit(value).alias(column) for column, value in labels.items()),
+        *(F.zeroifnull(F.sum(column)).alias(column) for column in counts),
+    )
+
+
 def _catalog_entry(warehouse: Warehouse, name: str) -> DataFrame:
     description = describe_table(warehouse.spark, warehouse.qualify(name))
     details = {

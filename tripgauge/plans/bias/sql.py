@@ -96,3 +96,33 @@ SELECT city, rides, coalesce(window_count, 0) AS closed_windows, bias
 FROM (SELECT city, count(*) AS rides FROM scored GROUP BY city)
 LEFT JOIN (SELECT {_NEWEST}, count(*) AS window_count FROM closed_windows GROUP BY city)
 USING (city)"""
+
+# A message is given an infinite landing time, by which the pairs tell it from a history row.
+WINDOWS_OF_HISTORY_AND_FEEDS = f"""
+WITH {MESSAGES}, {RAW_EVENTS},
+all_starts AS (
+    SELECT * FROM starts
+    UNION ALL
+    SELECT ride_id, start_ts, estimate_mins, city, 'infinity'::TIMESTAMP
+    FROM parsed_starts ANTI JOIN starts USING (ride_id, start_ts, estimate_mins, city)),
+all_ends AS (
+    SELECT * FROM ends
+    UNION ALL
+    SELECT ride_id, end_ts, 'infinity'::TIMESTAMP
+    FROM parsed_ends ANTI JOIN ends USING (ride_id, end_ts)),
+{scoring(starts="all_starts", ends="all_ends")}
+SELECT city, window_end, count(*) AS rides, avg(error_s) / 60 AS bias,
+       count(*) FILTER (isfinite(first_landed_ts) AND isinf(arrival_ts)) AS bridged_rides
+FROM window_rides GROUP BY city, window_end"""
+
+STORED_RULE_COUNTS = f"""
+WITH {RIDES},
+rules(table_name, rule_name, position) AS (
+    VALUES ('paired', 'null_columns', 0), ('epochs', 'timestamps_in_order', 1),
+           ('durations', 'valid_ride_length', 2), ('errors', 'reasonable_difference', 3))
+SELECT table_name, rule_name, 'drop' AS action,
+       (SELECT count(*) FROM pairs WHERE rules_passed >= position) AS checked,
+       (SELECT count(*) FROM pairs WHERE rules_passed = position) AS failed,
+       (SELECT count(*) FROM pairs WHERE rules_passed > position) AS stored_rows
+FROM rules
+UNION ALL SELECT 'window_bias', 'null_value', 'warn', count(*), 0, count(*) FROM closed_windows"""

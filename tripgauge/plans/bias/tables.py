@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE
+from tripgauge.operators.quality import Rule
 from tripgauge.operators.windows import NO_DELAY, latest_by
 from tripgauge.plans.rides import (
     BIAS_DESCRIPTION,
@@ -17,14 +18,13 @@ from tripgauge.plans.rides import (
     WINDOW_KEY,
     apply_steps,
     compute_steps,
-    new_pairs,
+    ride_log,
     scoring_steps,
-    timely_pairs,
     window_rule,
 )
-from tripgauge.plans.totals import as_totals, bias_windows
+from tripgauge.plans.totals import as_totals, bias_windows, per_minute
 from tripgauge.sources.files import Source
-from tripgauge.streaming.sinks import TableQuery, append_to_table, finish, replace_table
+from tripgauge.streaming.sinks import reduce_new_rows, refresh_snapshot, refresh_table
 from tripgauge.tables.table import StreamTable, Table, VersionedTable
 from tripgauge.tables.warehouse import Warehouse
 
@@ -39,13 +39,13 @@ _SEE_BACKWARD_PAIRS = ("paired", "epochs")
 class BiasTables:
     """Each stored table is kept up to date by its own query, which streams from the one before.
 
+    The first pairs the events from a log beside it, so no event is too late to be paired.
+
     Args:
         stored: The tables to keep, each with the counts of its rule. A scoring step that is left
             out runs inside the query of the next stored table, which saves a copy of every ride.
         unit_seconds: The length of one unit of an estimate.
         delay: How long a window waits for late rides before it closes.
-        join_delay: How long an event may be late and still be paired. By default there is no
-            limit, and every event is kept in a log beside the first table.
     """
 
     def __init__(
@@ -57,11 +57,10 @@ class BiasTables:
         stored: Sequence[str] = ALL_TABLES,
         unit_seconds: int = SECONDS_PER_MINUTE,
         delay: timedelta = NO_DELAY,
-        join_delay: timedelta | None = None,
     ) -> None:
         _check_stored(stored)
         self._starts, self._ends = starts, ends
-        self._unit_seconds, self._delay, self._join_delay = unit_seconds, delay, join_delay
+        self._unit_seconds, self._delay = unit_seconds, delay
         self._steps = scoring_steps(unit_seconds)
         self.tables: dict[str, Table] = {
             step.table: StreamTable(
@@ -83,25 +82,20 @@ class BiasTables:
     def __getitem__(self, name: str) -> Table:
         return self.tables[name]
 
+    def rules(self) -> dict[str, Rule]:
+        """The rule of each stored table that has one."""
+        rules = {step.table: step.rule for step in self._steps} | {"window_bias": window_rule()}
+        return {name: rule for name, rule in rules.items() if name in self.tables}
+
     def refresh(self) -> None:
         """Carry the input that is new since the last refresh through all tables, and return."""
         first = next(iter(self.tables))
-        if self._join_delay is None:
-            ordered = first not in _SEE_BACKWARD_PAIRS
-            with new_pairs(self._starts, self._ends, self[first], ordered) as pairs:
-                finish(self._start_scoring(pairs, None, first))
-        else:
-            finish(self._start_timely_join())
+        ordered = first not in _SEE_BACKWARD_PAIRS
+        log = ride_log(self._starts, self._ends, self[first])
+        with log.new_pairs(ordered) as pairs:
+            self._score(pairs, lambda: log.pairs_after(0, ordered), None, first)
         for source, name in pairwise(self.tables):
-            finish(self._start_from(source, name))
-
-    def start(self, every: timedelta) -> Iterator[TableQuery]:
-        """Start the queries on a clock, upstream first and each when it is asked for."""
-        if self._join_delay is None:
-            raise ValueError("a join that runs around the clock needs a join_delay")
-        yield self._start_timely_join(every)
-        for source, name in pairwise(self.tables):
-            yield self._start_from(source, name, every)
+            self._refresh_from(source, name)
 
     def reset(self, first: str | None = None) -> None:
         """Discard the rows and saved progress of all tables, or of those from ``first`` on.
@@ -112,35 +106,36 @@ class BiasTables:
         for name in reversed(names[names.index(first) :] if first else names):
             self[name].reset()
 
-    def _start_timely_join(self, every: timedelta | None = None) -> TableQuery:
-        first = next(iter(self.tables))
-        pairs = timely_pairs(self._starts, self._ends, self[first], self._join_delay)
-        return self._start_scoring(pairs, None, first, every)
-
-    def _start_from(self, source: str, name: str, every: timedelta | None = None) -> TableQuery:
-        self[name].bind_to(self[source])
-        rows = self[source].stream()
+    def _refresh_from(self, source: str, name: str) -> None:
+        table = self[name]
+        rows = table.follow(self[source])
         if name == "latest_bias":
-            latest = latest_by(rows, ["city"], ["bias"], "window_end")
-            return replace_table(latest, self[name], every)
-        if name == "window_bias":
-            return append_to_table(self._closed_windows(rows), self[name], every, [window_rule()])
-        return self._start_scoring(rows, source, name, every)
-
-    def _start_scoring(
-        self, rides: DataFrame, source: str | None, name: str, every: timedelta | None = None
-    ) -> TableQuery:
+            refresh_snapshot(latest_by(rows, ["city"], ["bias"], "window_end"), table)
+        elif name == "window_bias":
+            totals = as_totals(rows, self._unit_seconds)
+            minutes = reduce_new_rows(totals, per_minute, table.folder / "minutes")
+            windows = bias_windows(minutes, self._unit_seconds, self._delay)
+            refresh_table(windows.select(*WINDOW_KEY, "rides", "bias"), table, [window_rule()])
+        else:
+            self._score(rows, self[source].read, source, name)
+
+    def _score(
+        self, rides: DataFrame, all_rides: Callable[[], DataFrame], source: str | None, name: str
+    ) -> None:
         """Apply the steps after table ``source``, or all from the first, up to table ``name``."""
         done = ALL_TABLES.index(source) + 1 if source else 0
         *earlier, last = self._steps[done : ALL_TABLES.index(name) + 1]
-        rows = compute_steps(apply_steps(rides, earlier), [last]).select(*last.columns)
-        writers = self[name].plan_writers(self._starts.read)
-        return append_to_table(rows, self[name], every, [last.rule], writers)
-
-    def _closed_windows(self, errors: DataFrame) -> DataFrame:
-        totals = as_totals(errors, self._unit_seconds)
-        windows = bias_windows(totals, self._unit_seconds, self._delay)
-        return windows.select(*WINDOW_KEY, "rides", "bias")
+
+        def unchecked(rows: DataFrame) -> DataFrame:
+            return compute_steps(apply_steps(rows, earlier), [last]).select(*last.columns)
+
+        refresh_table(
+            unchecked(rides),
+            self[name],
+            [last.rule],
+            writers=self[name].plan_writers(self._starts.read),
+            all_rows=lambda: unchecked(all_rides()),
+        )
 
 
 def _check_stored(stored: Sequence[str]) -> None:

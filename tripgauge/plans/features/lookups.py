@@ -14,6 +14,7 @@ from tripgauge.plans.feeds.ingest import STARTS
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs
 from tripgauge.plans.rides import GOLD, WINDOW_KEY, ride_count, ride_sum, scored_rides
 from tripgauge.plans.totals import as_totals, bias_windows, latest_bias, scored_totals
+from tripgauge.session import materialize
 from tripgauge.streaming.sinks import refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
@@ -62,7 +63,8 @@ def bias_correction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ride is corrected by the window that ended in the minute of its start, if there is one.
     """
-    rides = scored_rides(RideInputs(spark, data_dir))
+    needed = ("city", "start_ts", "end_ts", "estimate_mins", "duration_s", "error_mins", "copies")
+    rides = materialize(scored_rides(RideInputs(spark, data_dir)).select(*needed))
     windows = bias_windows(as_totals(rides)).select(*WINDOW_KEY, "bias")
     error = F.col("error_mins")
     return (
@@ -90,7 +92,8 @@ def stream_corrected_estimates(
     served = VersionedTable(warehouse, "served_bias", "The bias that corrects new estimates", GOLD)
     served.publish(latest_bias(scored_totals(inputs)))
 
-    starts = flatten(STARTS.parse(inputs.start_messages.stream()), "record", "sequence_no")
+    table = StreamTable(warehouse, "corrected_estimates", "Estimates less their city's bias", GOLD)
+    starts = flatten(STARTS.parse(table.follow(inputs.start_messages)), "record", "sequence_no")
     corrected_mins = F.col("estimate_mins") - F.zeroifnull("bias")
     corrected = (
         starts.where(all_present("city", "estimate_mins"))
@@ -98,6 +101,5 @@ def stream_corrected_estimates(
         .select("sequence_no", "city", "estimate_mins", "bias")
         .withColumn("corrected_mins", corrected_mins)
     )
-    table = StreamTable(warehouse, "corrected_estimates", "Estimates less their city's bias", GOLD)
     refresh_table(corrected, table)
     return table.read()

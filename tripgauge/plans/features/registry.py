@@ -18,7 +18,10 @@ from tripgauge.plans.totals import bias_windows, scored_totals
 from tripgauge.session import materialize, report_frame
 from tripgauge.tables.catalog import (
     FEATURE_DESCRIPTION_PROPERTY,
+    FEATURE_KEYS_PROPERTY,
     InvalidKeyError,
+    TableDescription,
+    create_external_table,
     describe_table,
     register_features,
 )
@@ -30,22 +33,60 @@ _ATTEMPT_SCHEMA = (
     "primary_keys string, row_count bigint, distinct_keys bigint, repeated_keys bigint, "
     "null_key_rows bigint, registered boolean, description string"
 )
+_REQUEST_SCHEMA = (
+    "table_name string, primary_keys string, row_count bigint, null_key_rows bigint, "
+    "repeated_keys bigint, outcome string, stored_keys string, stored_description string"
+)
+
+# Keys worth trying on the input tables, some of which must be refused.
+INPUT_REQUESTS = (
+    "cities:city",
+    "cities:market",
+    "ride_starts:ride_id",
+    "ride_starts:window_end",
+    "start_messages:shard,sequence_no",
+    "window_bias_gold:window_end",
+)
 
 
 def register_bias_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Register the bias windows as a feature table under a key that is unique and never null.
 
-    The window end alone is offered first, then together with the city. Returns what each check
-    found and the description that the catalog then held.
+    They are computed and stored, unless ``table`` names one in the catalog that holds them. The
+    window end alone is offered first, then together with the city. Returns what each check found
+    and the description that the catalog then held.
     """
     inputs = RideInputs(spark, data_dir)
-    table = backfill_windows(inputs, inputs.warehouse(output_dir))
-    attempts = [_try_key(spark, table.name, keys) for keys in (TIME_ONLY_KEY, WINDOW_KEY)]
+    table = table or backfill_windows(inputs, inputs.warehouse(output_dir)).name
+    attempts = [_try_key(spark, table, keys) for keys in (TIME_ONLY_KEY, WINDOW_KEY)]
     return report_frame(spark, attempts, _ATTEMPT_SCHEMA)
 
 
+def register_existing_tables(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str | None = None,
+    requests: Sequence[str] = INPUT_REQUESTS,
+    description: str | None = None,
+) -> DataFrame:
+    """Register tables of the catalog as feature tables by name, without rewriting their rows.
+
+    Each request reads ``table:column,column``. Without a ``namespace``, the input tables are listed
+    in a new one. Returns each request's ``outcome`` and what the catalog holds after all of them.
+    """
+    namespace = namespace or _list_inputs(RideInputs(spark, data_dir))
+    lines = []
+    for request in requests:
+        name, _, keys = request.partition(":")
+        table = f"`{namespace}`.`{name}`"
+        found = _request(spark, table, keys.split(","), description or f"keyed by {keys}")
+        lines.append((table, {"table_name": name, "primary_keys": keys} | found))
+    report = [line | _registration(spark, table) for table, line in lines]
+    return report_frame(spark, report, _REQUEST_SCHEMA)
+
+
 def feature_key_violations(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = TIME_ONLY_KEY
 ) -> DataFrame:
@@ -88,3 +129,40 @@ def _try_key(spark: SparkSession, table: str, keys: Sequence[str]) -> dict:
         report, description = refusal.report, None
     outcome = {"registered": report.is_valid, "description": description}
     return {"primary_keys": ",".join(keys)} | asdict(report) | outcome
+
+
+def _list_inputs(inputs: RideInputs) -> str:
+    """List three of the inputs, where they lie, as the tables of a new namespace."""
+    warehouse = inputs.warehouse()
+    sources = {
+        "cities": inputs.cities,
+        "ride_starts": inputs.starts,
+        "start_messages": inputs.start_messages,
+    }
+    for name, source in sources.items():
+        entry = TableDescription(source.identity, "An input table", {"origin": "input"}, [])
+        create_external_table(
+            warehouse.spark, warehouse.qualify(name), source.schema, source.file_format, entry
+        )
+    return warehouse.namespace
+
+
+def _request(spark: SparkSession, table: str, keys: Sequence[str], description: str) -> dict:
+    if not spark.catalog.tableExists(table):
+        return {"outcome": "no_table"}
+    if not set(keys) <= set(spark.table(table).columns):
+        return {"outcome": "no_column"}
+    try:
+        report, outcome = register_features(spark, table, keys, description), "registered"
+    except InvalidKeyError as refusal:
+        report = refusal.report
+        outcome = "null_key" if report.null_key_rows else "repeated_key"
+    return asdict(report) | {"outcome": outcome}
+
+
+def _registration(spark: SparkSession, table: str) -> dict:
+    stored = describe_table(spark, table).properties if spark.catalog.tableExists(table) else {}
+    return {
+        "stored_keys": stored.get(FEATURE_KEYS_PROPERTY),
+        "stored_description": stored.get(FEATURE_DESCRIPTION_PROPERTY),
+    }

@@ -13,9 +13,10 @@ from tripgauge.functions.times import MINUTE, floor_time, interval_text, micros,
 from tripgauge.operators.windows import sliding_quantile
 from tripgauge.plans.bias.tables import UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import RideInputs, deliveries
-from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, new_pairs, score_pairs
+from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, ride_log, score_pairs
 from tripgauge.sources.files import Source
-from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_snapshot, refresh_table
+from tripgauge.streaming.queries import finish
+from tripgauge.streaming.sinks import for_each_new_batch, refresh_snapshot, refresh_table
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 HALF_LIFE = 30 * MINUTE
@@ -62,7 +63,8 @@ def stream_bias_alerts(
     tables.refresh()
     comment = "Stretches of minutes with a large bias"
     alerts = VersionedTable(warehouse.for_summaries(), "bias_alerts", comment, GOLD)
-    refresh_snapshot(breach_runs(tables["window_bias"].stream(), bias_mins, min_rides), alerts)
+    windows = alerts.follow(tables["window_bias"])
+    refresh_snapshot(breach_runs(windows, bias_mins, min_rides), alerts)
     return alerts.read()
 
 
@@ -102,10 +104,10 @@ def refresh_decayed_bias(starts: Source, ends: Source, table: VersionedTable) ->
     def fold(batch: DataFrame, batch_id: int) -> None:
         table.publish(decayed_bias(batch, table.read()), batch_id)
 
-    with new_pairs(starts, ends, table, ordered=True) as pairs:
+    with ride_log(starts, ends, table).new_pairs(ordered=True) as pairs:
         rides = score_pairs(pairs)
         table.create(decayed_bias(rides).schema)
-        finish(for_each_new_batch(rides, table, fold))
+        finish([for_each_new_batch(rides, table, fold)])
 
 
 def stream_decayed_bias(
@@ -118,8 +120,8 @@ def stream_decayed_bias(
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
     table = VersionedTable(warehouse, "decayed_bias", "Each city's smoothed bias", GOLD)
-    for day in deliveries(output_dir, starts=inputs.starts, ends=inputs.ends):
-        refresh_decayed_bias(day["starts"], day["ends"], table)
+    for sources in deliveries(warehouse, bool(output_dir), starts=inputs.starts, ends=inputs.ends):
+        refresh_decayed_bias(**sources, table=table)
     return table.read()
 
 
@@ -132,9 +134,9 @@ def approx_window_median_error(
     tables = BiasTables(warehouse, inputs.starts, inputs.ends, stored=["errors"])
     tables.refresh()
     error = error_seconds("estimate_mins", "duration_s")
-    rides = tables["errors"].stream()
-    medians = sliding_quantile(rides, ["city"], "end_ts", BIAS_WINDOW, error, 0.5)
     table = StreamTable(warehouse, "window_median_error", "Each window's median error", SILVER)
+    rides = table.follow(tables["errors"])
+    medians = sliding_quantile(rides, ["city"], "end_ts", BIAS_WINDOW, error, 0.5)
     refresh_table(medians.toDF("city", "window_end", "rides", "median_error_s"), table)
     return table.read()
 
@@ -147,8 +149,10 @@ def approx_distinct_rides(
     The stream keeps one fixed-size sketch per city and day instead of the ride ids.
     """
     inputs = RideInputs(spark, data_dir)
+    comment = "A sketch of the ride ids per city and day"
+    table = VersionedTable(inputs.warehouse(output_dir), "ride_sketches", comment)
     sketches = (
-        inputs.starts.stream()
+        table.follow(inputs.starts)
         .where(all_present("ride_id", "start_ts", "city"))
         .groupBy("city", utc_date("start_ts").alias("start_date"))
         .agg(
@@ -156,8 +160,6 @@ def approx_distinct_rides(
             F.hll_sketch_agg("ride_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
-    comment = "A sketch of the ride ids per city and day"
-    table = VersionedTable(inputs.warehouse(output_dir), "ride_sketches", comment)
     refresh_snapshot(sketches, table)
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("city").orderBy("start_date"))
     estimates = {

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripgauge.functions.text import try_decode_text
@@ -23,11 +24,13 @@ from tripgauge.operators.messages import (
 )
 from tripgauge.plans.inputs import END_SCHEMA, START_SCHEMA, RideInputs
 from tripgauge.session import materialize
-from tripgauge.sources.feeds import ENVELOPE
+from tripgauge.sources.feeds import ENVELOPE, Feed
 from tripgauge.sources.files import Source
-from tripgauge.streaming.sinks import TableQuery, append_to_table, finish, refresh_table
+from tripgauge.streaming.queries import finish
+from tripgauge.streaming.sinks import refresh_table, split_into_tables
+from tripgauge.tables.catalog import describe_table
 from tripgauge.tables.table import StreamTable
-from tripgauge.tables.warehouse import Warehouse
+from tripgauge.tables.warehouse import Warehouse, name_after
 
 
 @dataclass(frozen=True)
@@ -64,67 +67,89 @@ QUARANTINE_COLUMNS = (*ENVELOPE, "reason", "bad_fields")
 
 
 class Ingest:
-    """One feed's raw table and its quarantine.
+    """One feed's raw table, by default named like its events, and its quarantine.
 
-    The feed is read and parsed once, into a narrow table of verdicts. Two cheap queries split
-    that table, so every message ends up in exactly one of the other two.
+    One query reads, parses and writes each message once, into exactly one of the two.
     """
 
-    def __init__(self, warehouse: Warehouse, events: EventFormat, messages: Source) -> None:
+    def __init__(
+        self, warehouse: Warehouse, events: EventFormat, messages: Source, table: str | None = None
+    ) -> None:
         self.events = events
         self.messages = messages
-        name = events.name
-        self.parsed = StreamTable(warehouse, f"{name}_parsed", f"Verdicts on the feed of {name}")
-        self.raw = raw_table(warehouse, events)
+        self.raw = raw_table(warehouse, events, table)
         self.quarantine = StreamTable(
-            warehouse, f"{name}_quarantine", f"Rejected messages of the feed of {name}"
+            warehouse,
+            f"{table or events.name}_quarantine",
+            f"Rejected messages of the feed of {events.name}",
         )
 
-    def start_parsing(
+    def start(
         self, every: timedelta | None = None, labels: Mapping[str, Column] | None = None
-    ) -> TableQuery:
+    ) -> StreamingQuery:
         """``labels`` are further columns for the raw table, such as the number of the run."""
-        rejected = has_reason(*self.events.rejected_for)
+        self.raw.bind_to(self.messages, self.quarantine)
+        parsed = self.events.parse(self.messages.stream())
         label_columns = [value.alias(name) for name, value in (labels or {}).items()]
-        verdicts = self.events.parse(self.messages.stream()).select(
-            F.when(~rejected, F.struct("record.*", *_origin(), *label_columns)).alias("event"),
-            F.when(rejected, F.struct(*QUARANTINE_COLUMNS)).alias("rejection"),
-        )
-        return append_to_table(verdicts, self.parsed, every)
-
-    def start_landing(self, every: timedelta | None = None) -> list[TableQuery]:
-        def land(column: str, table: StreamTable) -> TableQuery:
-            table.bind_to(self.parsed)
-            rows = flatten(self.parsed.stream().where(F.col(column).isNotNull()), column)
-            return append_to_table(rows, table, every)
+        event = ["record.*", *_origin(), *label_columns]
+        landed = parsed.select(*event).schema
+        self.raw.create(landed)
+        self.quarantine.create(parsed.select(*QUARANTINE_COLUMNS).schema)
 
-        return [land("event", self.raw), land("rejection", self.quarantine)]
+        rejected = has_reason(*self.events.rejected_for)
+        evidence = [name for name in QUARANTINE_COLUMNS if name not in landed.names]
+        rows = parsed.select(
+            *event,
+            *(F.when(rejected, F.col(name)).alias(name) for name in evidence),
+            F.when(rejected, "rejected").otherwise("landed").alias("verdict"),
+        )
+        tables = {"landed": self.raw, "rejected": self.quarantine}
+        return split_into_tables(rows, "verdict", tables, every)
 
     def reset(self) -> None:
         """Discard the rows and the saved progress, so that the next refresh replays the feed."""
-        for table in (self.raw, self.quarantine, self.parsed):
-            table.reset()
+        self.quarantine.reset()
+        self.raw.reset()
 
 
-def raw_table(warehouse: Warehouse, events: EventFormat) -> StreamTable:
-    return StreamTable(warehouse, events.name, f"Ride {events.name} as they were sent", "raw")
+def raw_table(warehouse: Warehouse, events: EventFormat, name: str | None = None) -> StreamTable:
+    comment = f"Ride {events.name} as they were sent"
+    return StreamTable(warehouse, name or events.name, comment, "raw")
 
 
 def refresh_ingests(*ingests: Ingest, labels: Mapping[str, Column] | None = None) -> None:
     """Land the messages that have arrived since the last refresh, all feeds side by side."""
-    finish(*(ingest.start_parsing(labels=labels) for ingest in ingests))
-    finish(*(run for ingest in ingests for run in ingest.start_landing()))
+    finish(ingest.start(labels=labels) for ingest in ingests)
 
 
 def both_ingests(
-    inputs: RideInputs, warehouse: Warehouse, quoted_ids: bool = False
+    inputs: RideInputs,
+    warehouse: Warehouse,
+    quoted_ids: bool = False,
+    start_feed: Source | None = None,
+    end_feed: Source | None = None,
 ) -> tuple[Ingest, Ingest]:
+    """Without a feed, the messages are read from the table of ``inputs``."""
+    ends = replace(ENDS, quoted_integers=quoted_ids)
     return (
-        Ingest(warehouse, STARTS, inputs.start_messages),
-        Ingest(warehouse, replace(ENDS, quoted_integers=quoted_ids), inputs.end_messages),
+        Ingest(warehouse, STARTS, start_feed or inputs.start_messages),
+        Ingest(warehouse, ends, end_feed or inputs.end_messages),
     )
 
 
+def landed_events(
+    starts: Ingest, ends: Ingest, about: Callable[[StreamTable], list[Column]] = lambda table: []
+) -> DataFrame:
+    """The rows of both raw tables with their ``feed``, columns ``about`` it, and ``event_ts``."""
+
+    def rows(ingest: Ingest) -> DataFrame:
+        time, *fields = ingest.events.schema.names
+        feed, event_ts = F.lit(ingest.events.name).alias("feed"), F.col(time).alias("event_ts")
+        return ingest.raw.read().select(feed, *about(ingest.raw), event_ts, *fields)
+
+    return rows(starts).unionByName(rows(ends), allowMissingColumns=True)
+
+
 def over_both_feeds(
     inputs: RideInputs, rows_of: Callable[[EventFormat, Source], DataFrame]
 ) -> DataFrame:
@@ -138,30 +163,78 @@ def over_both_feeds(
 
 def land_or_fail(events: EventFormat, messages: Source, raw: StreamTable) -> None:
     """Land new messages, but raise at the first malformed one and land nothing of its batch."""
-    raw.bind_to("the feed")
-    refresh_table(flatten(events.parse(messages.stream(), strict=True), "record", *_origin()), raw)
+    parsed = events.parse(raw.follow(messages), strict=True)
+    refresh_table(flatten(parsed, "record", *_origin()), raw)
 
 
 def ingest_ride_starts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    namespace: str | None = None,
+    file_format: str = "parquet",
+    table: str | None = None,
 ) -> DataFrame:
     """Land the start feed strictly: a message with any unreadable field is quarantined whole.
 
     Returns the events in the raw table. A blank message lands as a row of nulls.
     """
     inputs = RideInputs(spark, data_dir)
-    return _landed_events(Ingest(inputs.warehouse(output_dir), STARTS, inputs.start_messages))
+    warehouse = inputs.warehouse(output_dir, namespace, file_format)
+    return _refreshed(Ingest(warehouse, STARTS, feed or inputs.start_messages, table))
 
 
 def ingest_ride_ends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    namespace: str | None = None,
+    file_format: str = "parquet",
+    table: str | None = None,
 ) -> DataFrame:
     """Land the end feed leniently: unreadable fields become null and the other field is kept.
 
     Returns the events in the raw table. Only messages that are not UTF-8 are quarantined.
     """
     inputs = RideInputs(spark, data_dir)
-    return _landed_events(Ingest(inputs.warehouse(output_dir), ENDS, inputs.end_messages))
+    warehouse = inputs.warehouse(output_dir, namespace, file_format)
+    return _refreshed(Ingest(warehouse, ENDS, feed or inputs.end_messages, table))
+
+
+def ingest_from_connector(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_feed: Feed | None = None,
+    end_feed: Feed | None = None,
+    namespace: str = "landing",
+    file_format: str = "orc",
+    start_table: str | None = None,
+    end_table: str | None = None,
+) -> DataFrame:
+    """Land both feeds from any Spark connector, in a namespace and format of your choice.
+
+    Unless they are given, the tables' names begin with that of their folder, so that several jobs
+    can share the namespace. Returns their rows with the namespace and format that the catalog has.
+    """
+    inputs = RideInputs(spark, data_dir)
+    warehouse = inputs.warehouse(output_dir, namespace, file_format)
+
+    def ingest(events: EventFormat, messages: Source, table: str | None) -> Ingest:
+        default = f"{name_after(warehouse.root)}_{events.name}"
+        return Ingest(warehouse, events, messages, table or default)
+
+    def listing(table: StreamTable) -> list[Column]:
+        entry = describe_table(spark, table.name)
+        details = {"table_namespace": entry.namespace, "table_format": entry.file_format}
+        return [F.lit(value.lower()).alias(name) for name, value in details.items()]
+
+    starts = ingest(STARTS, start_feed or inputs.start_messages, start_table)
+    ends = ingest(ENDS, end_feed or inputs.end_messages, end_table)
+    refresh_ingests(starts, ends)
+    return landed_events(starts, ends, listing)
 
 
 def strict_ingest_gate(
@@ -207,6 +280,6 @@ def _origin() -> list[Column]:
     return [F.col("arrival_ts").alias("landed_ts"), F.col("shard"), F.col("sequence_no")]
 
 
-def _landed_events(ingest: Ingest) -> DataFrame:
+def _refreshed(ingest: Ingest) -> DataFrame:
     refresh_ingests(ingest)
     return ingest.raw.read().select(ingest.events.schema.names)

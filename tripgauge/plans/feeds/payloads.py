@@ -33,6 +33,7 @@ def quarantine_bad_messages(
         parsed = events.parse(feed.stream())
         return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
+    table.bind_to(inputs.start_messages, inputs.end_messages)
     refresh_table(over_both_feeds(inputs, bad_messages), table)
     size = F.length("data").cast("bigint").alias("data_bytes")
     return table.read().select("feed", "sequence_no", "reason", "bad_fields", size)

@@ -2,73 +2,147 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripgauge.functions.payloads import encode_json
 from tripgauge.functions.text import decode_text
+from tripgauge.functions.times import SECOND
 from tripgauge.operators.messages import parse_messages
-from tripgauge.plans.feeds.ingest import STARTS
-from tripgauge.plans.inputs import RideInputs
+from tripgauge.plans.feeds.ingest import STARTS, both_ingests, landed_events
+from tripgauge.plans.inputs import START_SCHEMA, RideInputs, deliveries
 from tripgauge.sources.feeds import Feed, publish_messages, publish_with
+from tripgauge.sources.files import Source, bind_progress
 from tripgauge.storage import Location
-from tripgauge.streaming.writers import FolderWriter
+from tripgauge.streaming.queries import await_any, catch_up, finish, running
+from tripgauge.streaming.writers import FolderWriter, RowWriter
 
 KEY_WITHOUT_ID = "none"
 CONSTANT_KEY = "partitionkey"
 REPEATED_FIELDS = "json"
 
+SENT_END_SCHEMA = "end_ts timestamp, ride_id string"
+
+
+class Publisher:
+    """Sends the fields in ``ddl`` of a source's rows to ``feed``, or else to files in ``folder``.
+
+    Messages are keyed by ride id, so that they spread over the shards.
+    """
 
-def publish_rides(events: DataFrame, feed: Feed, checkpoint: Location) -> None:
-    """Send the new rows of a stream, keyed by ride id so that they spread over the shards."""
-    key = F.coalesce(F.col("ride_id").cast("string"), F.lit(KEY_WITHOUT_ID))
-    publish_messages(events, key, feed, checkpoint, repeat_as=REPEATED_FIELDS).awaitTermination()
+    def __init__(self, rows: Source, ddl: str, folder: Location, feed: Feed | None = None) -> None:
+        bind_progress(folder, rows)
+        self.feed = feed or Feed.files(folder / "messages")
+        self._rows, self._schema, self._folder = rows, StructType.fromDDL(ddl), folder
+
+    def start(self, every: timedelta | None = None) -> StreamingQuery:
+        fields = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        return publish_messages(
+            self._rows.stream().select(*fields),
+            F.coalesce(F.col("ride_id").cast("string"), F.lit(KEY_WITHOUT_ID)),
+            self.feed,
+            self._folder / "checkpoint",
+            repeat_as=REPEATED_FIELDS,
+            every=every,
+        )
+
+    def run(self, every: timedelta | None = None) -> DataFrame:
+        """Send the new rows, or do so ``every`` so often until stopped, and read the feed back."""
+        finish([self.start(every)])
+        return _read_back(self.feed.read(), self._schema)
 
 
 def publish_ride_starts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
-    """Publish every raw ride start as one keyed JSON message, to ``feed`` or else to files."""
+    """Publish every raw ride start as one keyed JSON message, to ``feed`` or else to files.
+
+    With ``every``, the job keeps sending new rows at that interval until it is stopped.
+    """
     inputs = RideInputs(spark, data_dir)
-    starts = inputs.starts.on_all_cores().stream().select(STARTS.schema.names)
-    return _publish_and_read(starts, inputs.warehouse(output_dir).root / "start_feed", feed)
+    folder = inputs.warehouse(output_dir).root / "start_feed"
+    return Publisher(inputs.starts, START_SCHEMA, folder, feed).run(every)
 
 
 def publish_ride_ends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
-    """Publish every raw ride end as one keyed JSON message whose ride id is text."""
+    """Publish every raw ride end as one keyed JSON message whose ride id is text.
+
+    With ``every``, the job keeps sending new rows at that interval until it is stopped.
+    """
+    inputs = RideInputs(spark, data_dir)
+    folder = inputs.warehouse(output_dir).root / "end_feed"
+    return Publisher(inputs.ends, SENT_END_SCHEMA, folder, feed).run(every)
+
+
+def continuous_feed_roundtrip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_feed: Feed | None = None,
+    end_feed: Feed | None = None,
+    every: timedelta = SECOND / 10,
+    forever: bool = False,
+) -> DataFrame:
+    """Run both publishers and both ingests together, so that every event lands through its feed.
+
+    Without an ``output_dir`` to resume in, the history is fed to them a day at a time. They stop
+    once all rows have landed, unless they run ``forever``. Returns both new raw tables.
+    """
     inputs = RideInputs(spark, data_dir)
-    ends = inputs.ends.on_all_cores().stream().select("end_ts", F.col("ride_id").cast("string"))
-    return _publish_and_read(ends, inputs.warehouse(output_dir).root / "end_feed", feed)
+    warehouse = inputs.warehouse(output_dir)
+    days = iter(deliveries(warehouse, bool(output_dir), starts=inputs.starts, ends=inputs.ends))
+    sources = next(days)
+    starts = Publisher(sources["starts"], START_SCHEMA, warehouse.root / "start_feed", start_feed)
+    ends = Publisher(sources["ends"], SENT_END_SCHEMA, warehouse.root / "end_feed", end_feed)
+    ingests = both_ingests(inputs, warehouse, True, starts.feed, ends.feed)
+
+    with running(stage.start(every) for stage in (starts, ends, *ingests)) as queries:
+        for _ in chain([sources], days):
+            for query in queries:
+                catch_up(query)
+        if forever:
+            await_any(queries)
+    return landed_events(*ingests)
 
 
 def publish_with_custom_writer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = CONSTANT_KEY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: str = CONSTANT_KEY,
+    writer: RowWriter | None = None,
 ) -> DataFrame:
-    """Send every raw ride start through a row writer, here one that fills a folder.
+    """Send every raw ride start through a row writer, by default one that fills a folder.
 
-    ``publish_with`` takes any writer in place of this one.
+    The ``writer`` gets rows with the JSON text in ``payload``. Returns what the folder holds.
     """
     inputs = RideInputs(spark, data_dir)
     folder = inputs.warehouse(output_dir).root / "written_starts"
+    bind_progress(folder, inputs.starts)
     outbox = (folder / "messages").make_folder()
-    payload = encode_json(*STARTS.schema.names).alias("payload")
-    rows = inputs.starts.on_all_cores().stream().select(payload)
-    publish_with(rows, FolderWriter(outbox.uri, key), folder / "checkpoint").awaitTermination()
+    rows = inputs.starts.stream().select(encode_json(*STARTS.schema.names).alias("payload"))
+    finish([publish_with(rows, writer or FolderWriter(outbox.uri, key), folder / "checkpoint")])
 
     written = spark.read.json(outbox.path, FolderWriter.SCHEMA)
     messages = written.select("partition_key", F.col("payload").cast("binary").alias("data"))
     return _read_back(messages, STARTS.schema).drop("payload")
 
 
-def _publish_and_read(events: DataFrame, folder: Location, feed: Feed | None) -> DataFrame:
-    feed = feed or Feed.files(folder / "messages")
-    publish_rides(events, feed, folder / "checkpoint")
-    return _read_back(feed.read(), events.schema)
-
-
 def _read_back(messages: DataFrame, schema: StructType) -> DataFrame:
     parsed = parse_messages(messages, schema, decoder=decode_text)
     return parsed.select("partition_key", F.col("text").alias("payload"), "record.*")

@@ -40,8 +40,9 @@ def ingest_resume_after_stop(
     """
     inputs = RideInputs(spark, data_dir)
     first_seen_by = F.when(F.col("arrival_ts") < stopped_at, 1).otherwise(2)
-    replay = Replay({"feed": inputs.end_messages.read()}, first_seen_by)
-    ingest = Ingest(inputs.warehouse(), ENDS, replay["feed"])
+    warehouse = inputs.warehouse()
+    replay = Replay({"feed": inputs.end_messages}, first_seen_by, warehouse.root / "deliveries")
+    ingest = Ingest(warehouse, ENDS, replay["feed"])
     for run_no in (1, 2, 3):
         replay.release(run_no)
         refresh_ingests(ingest, labels={"run_no": F.lit(run_no)})
@@ -130,9 +131,9 @@ def redrive_quarantined_starts(
     refresh_ingests(ingest)
 
     forgiving = replace(STARTS, decoder=decode_any, quoted_integers=True)
-    rejected = ingest.quarantine.stream().withColumnRenamed("reason", "rejected_for")
-    clean = forgiving.parse(rejected).where(F.col("reason").isNull())
     table = StreamTable(warehouse, "starts_recovered", "Starts won back from quarantine", "raw")
+    rejected = table.follow(ingest.quarantine).withColumnRenamed("reason", "rejected_for")
+    clean = forgiving.parse(rejected).where(F.col("reason").isNull())
     refresh_table(clean.select("sequence_no", "record.*", "rejected_for", "codec"), table)
     return table.read()
 

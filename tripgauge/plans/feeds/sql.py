@@ -109,3 +109,14 @@ GENERATED_ENDS = """
 SELECT i::VARCHAR AS ride_id,
        TIMESTAMP '2023-01-02 00:09:10' + to_minutes(5 * (i % 420191)) AS end_ts
 FROM (SELECT row_number() OVER () - 1 AS i FROM ride_ends)"""
+
+EVENTS_LANDED_AS_ORC = f"""
+WITH {MESSAGES}
+SELECT feed, 'landing' AS table_namespace, 'orc' AS table_format,
+       coalesce(start_ts, end_ts) AS event_ts, ride_id, estimate_mins, city
+FROM parsed WHERE if(feed = 'starts', NOT is_malformed, text IS NOT NULL)"""
+
+UNCHANGED_EVENTS = f"""
+WITH {RAW_EVENTS}
+SELECT 'starts' AS feed, start_ts AS event_ts, ride_id, estimate_mins, city FROM starts
+UNION ALL SELECT 'ends', end_ts, ride_id, NULL, NULL FROM ends"""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.times import DAY, period_index
+from tripgauge.session import scratch_folder
 from tripgauge.sources.feeds import ENVELOPE_SCHEMA
 from tripgauge.sources.files import FileSource, Source
 from tripgauge.sources.replay import Replay
@@ -44,11 +44,11 @@ class RideInputs:
 
     @property
     def start_messages(self) -> FileSource:
-        return FileSource(self._table("start_messages"), ENVELOPE_SCHEMA).on_all_cores()
+        return FileSource(self._table("start_messages"), ENVELOPE_SCHEMA)
 
     @property
     def end_messages(self) -> FileSource:
-        return FileSource(self._table("end_messages"), ENVELOPE_SCHEMA).on_all_cores()
+        return FileSource(self._table("end_messages"), ENVELOPE_SCHEMA)
 
     @property
     def cities(self) -> FileSource:
@@ -64,7 +64,12 @@ class RideInputs:
         starts = events("ride_starts", self.starts, "start_ts")
         return starts.unionByName(events("ride_ends", self.ends, "end_ts"))
 
-    def warehouse(self, output_dir: str | None = None) -> Warehouse:
+    def warehouse(
+        self,
+        output_dir: str | None = None,
+        namespace: str | None = None,
+        file_format: str = "parquet",
+    ) -> Warehouse:
         """A warehouse whose stream state is sized for these inputs.
 
         A job that is given the same ``output_dir`` again resumes where it stopped. Without one, it
@@ -72,9 +77,13 @@ class RideInputs:
         """
         spark = self._folder.spark
         size = sum(self._table(name).size() for name in _EVENT_TABLES)
-        if output_dir is None:
-            return Warehouse.scratch(spark, size)
-        return Warehouse.open(spark, output_dir, state=StateSettings.for_growing_input(spark, size))
+        return Warehouse.open(
+            spark,
+            scratch_folder(spark).path if output_dir is None else output_dir,
+            namespace=namespace,
+            state=StateSettings.for_growing_input(spark, size),
+            file_format=file_format,
+        )
 
     def _table(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
@@ -82,29 +91,28 @@ class RideInputs:
 
 @dataclass(frozen=True, eq=False)
 class Delivery:
-    """What one run of an incremental job reads, and the date to label its output with."""
+    """What one run of an incremental job reads, and the date on which it landed."""
 
     date: Column
     sources: Mapping[str, Source]
 
-    def __getitem__(self, name: str) -> Source:
-        return self.sources[name]
 
+def daily_replay(warehouse: Warehouse, **sources: Source) -> Iterator[Delivery]:
+    """Replay the raw rows that are new to ``warehouse``, one UTC date of ``landed_ts`` at a time.
 
-def daily_replay(**sources: Source) -> Iterator[Delivery]:
-    """Replay raw tables in one delivery per UTC date of ``landed_ts``.
-
-    An empty history is one empty day, so that a job still creates its tables.
+    Without new rows there is one empty delivery, dated 1970, so that a job still opens its tables.
     """
-    histories = {name: source.read() for name, source in sources.items()}
-    replay = Replay(histories, period_index("landed_ts", DAY))
+    replay = Replay(sources, period_index("landed_ts", DAY), warehouse.root / "deliveries")
     for day in replay.deliveries or [0]:
         replay.release(day)
         yield Delivery(F.date_from_unix_date(F.lit(day)), {name: replay[name] for name in sources})
 
 
-def deliveries(output_dir: str | None, **sources: Source) -> Iterable[Delivery]:
-    """For a job that resumes in ``output_dir``, what has landed by today. Otherwise a replay."""
-    if output_dir is None:
-        return daily_replay(**sources)
-    return [Delivery(F.lit(datetime.now(UTC).date()), sources)]
+def deliveries(
+    warehouse: Warehouse, resumes: bool, **sources: Source
+) -> Iterable[Mapping[str, Source]]:
+    """The sources of each run, for a job whose result does not depend on how rows are delivered.
+
+    If it ``resumes``, one run reads all new rows in place. Otherwise the history is replayed.
+    """
+    return [sources] if resumes else (day.sources for day in daily_replay(warehouse, **sources))

@@ -26,7 +26,8 @@ from tripgauge.functions.times import (
 from tripgauge.operators.running import max_before
 from tripgauge.operators.windows import aggregate_spans
 from tripgauge.plans.inputs import RideInputs
-from tripgauge.plans.rides import BIAS_WINDOW, ride_count, ride_sum, scored_arrivals
+from tripgauge.plans.rides import BIAS_WINDOW, labelled_events, scored_arrivals
+from tripgauge.plans.totals import as_totals, totals_of
 from tripgauge.session import materialize
 
 DELAYS_S = (0, 10, 60, 300, 1800, 3600)
@@ -38,7 +39,11 @@ def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``rides`` and ``bias`` are the complete values, and the ``served_`` ones are what was streamed.
     """
-    cells = _arrivals_with_marks(RideInputs(spark, data_dir), floor_time("landed_ts", DAY))
+    inputs = RideInputs(spark, data_dir)
+    day = F.unix_micros(floor_time("landed_ts", DAY))
+    events = labelled_events(inputs.starts.read(), inputs.ends.read(), day=day)
+    totals = totals_of(*events, by_start=["start_day"], by_end=["end_day"])
+    cells = _with_marks(totals.withColumn("arrival", F.greatest("start_day", "end_day")))
     is_late = F.col("window_end") <= _last_closed_window(F.lit(0))
     served_rides = F.sum(F.when(is_late, 0).otherwise(F.col("rides")))
     served_errors = F.sum(F.when(is_late, 0).otherwise(F.col("error_sum")))
@@ -60,7 +65,9 @@ def watermark_delay_sweep(
     spark: SparkSession, data_dir: str, delays_s: Sequence[int] = DELAYS_S
 ) -> DataFrame:
     """Show per city how many rides each allowed delay would cut from some or all windows."""
-    cells = _arrivals_with_marks(RideInputs(spark, data_dir), F.col("landed_ts"))
+    inputs = RideInputs(spark, data_dir)
+    arrivals = scored_arrivals(inputs.starts.read(), inputs.ends.read(), F.unix_micros("landed_ts"))
+    cells = _with_marks(as_totals(arrivals, keep=["arrival"]))
     closed_ahead = _last_closed_window(F.col("delay_s")) - F.col("minute")
     rides, missed = F.col("rides"), F.col("missed")
     return (
@@ -103,7 +110,7 @@ def join_delay_sweep(
     ]
     return (
         events.select("source", "event_ts", landed)
-        .join(marks, "landed")
+        .join(materialize(marks), "landed")
         .groupBy("source")
         .agg(F.array(*lines).alias("lines"))
         .select("source", F.inline("lines"))
@@ -111,14 +118,13 @@ def join_delay_sweep(
     )
 
 
-def _arrivals_with_marks(inputs: RideInputs, arrival: Column) -> DataFrame:
-    """Scored rides summed per city, arrival time and ``minute`` of ending, with their ``mark``."""
-    rides = scored_arrivals(inputs.starts.read(), inputs.ends.read(), F.unix_micros(arrival))
+def _with_marks(totals: DataFrame) -> DataFrame:
+    """Totals summed per city, ``arrival`` time and ``minute`` of ending, with their ``mark``."""
     minute = period_index("end_ts", BIAS_WINDOW.slide).alias("minute")
     cells = materialize(
-        rides.groupBy("city", "arrival", minute).agg(
-            ride_count().alias("rides"),
-            ride_sum(F.col("error_s")).alias("error_sum"),
+        totals.groupBy("city", "arrival", minute).agg(
+            F.sum("rides").alias("rides"),
+            F.sum("error_sum").alias("error_sum"),
             F.max(F.unix_micros("end_ts")).alias("latest_end"),
         )
     )

@@ -32,10 +32,17 @@ JOIN_BOUNDS_MINS = (15, 30, 60, 120, 240)
 _SWEEP_COUNTS = ("candidates", "paired", "scored")
 
 
-def pairs_by_rule(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys) -> DataFrame:
+def pairs_by_rule(
+    starts: DataFrame,
+    ends: DataFrame,
+    hot_ids: HotKeys,
+    by_start: Sequence[str] = (),
+    by_end: Sequence[str] = (),
+) -> DataFrame:
     """Per ride id, its ``pairs`` and, under each drop rule's name, how many are left after it.
 
-    Every rule narrows the range of times in which an end must lie for a given start.
+    Every rule narrows the range of times in which an end must lie for a given start. The counts
+    are split by the columns ``by_start`` and ``by_end``, which must have few values and no null.
     """
     ranges = {
         "pairs": RangeSum(last="deadline"),
@@ -43,7 +50,7 @@ def pairs_by_rule(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys) -> DataF
         "timestamps_in_order": RangeSum("next_second", "deadline", row_weight="complete"),
         "reasonable_difference": RangeSum("first_scored", "last_scored", row_weight="complete"),
     }
-    counts = _ends_in_ranges(starts, ends, ranges, hot_ids)
+    counts = _ends_in_ranges(starts, ends, ranges, hot_ids, by=by_start, event_by=by_end)
     return counts.withColumn("valid_ride_length", F.col("timestamps_in_order"))
 
 
@@ -177,10 +184,14 @@ def _sweep_by_counting(starts: DataFrame, ends: DataFrame, bounds: Column) -> Da
 
 
 def _ends_in_ranges(
-    starts: DataFrame, ends: DataFrame, ranges: Mapping[str, RangeSum], hot_ids: HotKeys
+    starts: DataFrame,
+    ends: DataFrame,
+    ranges: Mapping[str, RangeSum],
+    hot_ids: HotKeys,
+    **groups: Sequence[str],
 ) -> DataFrame:
     complete = all_present(*START_COLUMNS).cast("int")
-    question = {"keys": ["ride_id"], "event_time": "end_ts", "sums": ranges}
+    question = {"keys": ["ride_id"], "event_time": "end_ts", "sums": ranges, **groups}
     return hot_ids.route(
         with_end_ranges(starts).withColumn("complete", complete),
         ends,

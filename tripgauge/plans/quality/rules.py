@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present, positive, within
-from tripgauge.functions.times import MINUTE
+from tripgauge.functions.times import MINUTE, utc_date
 from tripgauge.operators.quality import WARN, Rule, all_violations, count_rules, first_violation
 from tripgauge.operators.skew import HotKeys
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs, deliveries
@@ -20,15 +20,16 @@ from tripgauge.plans.rides import (
     apply_steps,
     compute_steps,
     listed_pairs,
-    new_pairs,
+    ride_log,
     scoring_steps,
     window_rule,
 )
 from tripgauge.plans.totals import bias_windows, totals_of
 from tripgauge.session import cached
 from tripgauge.sources.files import Source
-from tripgauge.streaming.sinks import finish, for_each_new_batch, refresh_table
-from tripgauge.tables.merge import append_partition, create_partitioned
+from tripgauge.streaming.event_log import END_RUN, START_RUN, EventLog
+from tripgauge.streaming.sinks import refresh_table
+from tripgauge.tables.merge import append_partition
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 _ACCEPTED_COMMENT = "Pairs that pass all rules"
@@ -40,52 +41,27 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The four drop rules see the pairs one after the other, and the warning sees all bias windows.
     """
     inputs = RideInputs(spark, data_dir)
-    rules = [step.rule for step in scoring_steps()]
-    totals = [F.zeroifnull(F.sum(name)) for name in ("pairs", *(rule.name for rule in rules))]
-    lines = [
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.action).alias("action"),
-            checked.alias("checked"),
-            (checked - kept).alias("failed"),
-            kept.alias("kept"),
-        )
-        for rule, checked, kept in zip(rules, totals, totals[1:])
-    ]
     starts, ends = inputs.starts.read(), inputs.ends.read()
     hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    drops = pairs_by_rule(starts, ends, hot_ids).agg(F.array(*lines).alias("lines"))
+    drops = pairs_by_rule(starts, ends, hot_ids).agg(_drop_rule_lines())
     warnings = count_rules(bias_windows(totals_of(starts, ends, hot_ids)), [window_rule()])
     return drops.select(F.inline("lines")).unionByName(warnings)
 
 
 def refresh_with_rule_log(
-    starts: Source,
-    ends: Source,
-    accepted: VersionedTable,
-    log: VersionedTable,
-    labels: Mapping[str, Column],
+    starts: Source, ends: Source, accepted: VersionedTable, log: VersionedTable
 ) -> None:
-    """Append the new pairs that pass all rules, and log each rule's counts under ``labels``.
+    """Append the new pairs that pass all rules, and log each rule's counts per landing date.
 
-    Both are written inside the micro-batch, as its own partition. Unlike counts taken from the
-    query's progress, these therefore survive a crash at any point and are never counted twice.
+    Each table gets one partition per run and takes the run as its version. The counts therefore
+    survive a crash at any point and are never added twice.
     """
-    steps = scoring_steps()
-
-    def counts_of(pairs: DataFrame) -> DataFrame:
-        counts = count_rules(compute_steps(pairs, steps), [step.rule for step in steps])
-        return counts.withColumns(dict(labels))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as pairs:
-            append_partition(accepted, apply_steps(pairs, steps).select(*PAIR_COLUMNS), batch_id)
-            append_partition(log, counts_of(pairs), batch_id)
-
-    with new_pairs(starts, ends, log) as stream:
-        create_partitioned(accepted, stream.schema)
-        create_partitioned(log, counts_of(stream).schema)
-        finish(for_each_new_batch(stream, log, write))
+    events = ride_log(starts, ends, log, date=utc_date("landed_ts"))
+    accepted.bind_to(log)
+    run = events.append()
+    pairs = events.pairs_after(accepted.version or 0, ordered=True)
+    append_partition(accepted, apply_steps(pairs, scoring_steps()).select(*PAIR_COLUMNS), run)
+    append_partition(log, _counts_after(events, log.version or 0), run)
 
 
 def expectation_counts_per_refresh(
@@ -93,15 +69,15 @@ def expectation_counts_per_refresh(
 ) -> DataFrame:
     """Refresh the accepted pairs, and log per day what each drop rule checked and failed.
 
-    Without an ``output_dir`` to resume in, the history is replayed with one refresh per day.
+    A pair belongs to the UTC date on which the later of its events landed. Without an
+    ``output_dir`` to resume in, the history is replayed with one refresh per day.
     """
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
-    accepted = VersionedTable(warehouse, "accepted", _ACCEPTED_COMMENT, SILVER, "batch_id")
-    log = VersionedTable(warehouse, "rule_log", "Rule counts per refresh", partition_by="batch_id")
-    for day in deliveries(output_dir, starts=inputs.starts, ends=inputs.ends):
-        labels = {"delivery_date": day.date}
-        refresh_with_rule_log(day["starts"], day["ends"], accepted, log, labels)
+    accepted = VersionedTable(warehouse, "accepted", _ACCEPTED_COMMENT, SILVER, "run_no")
+    log = VersionedTable(warehouse, "rule_log", "Rule counts per refresh", partition_by="run_no")
+    for sources in deliveries(warehouse, bool(output_dir), starts=inputs.starts, ends=inputs.ends):
+        refresh_with_rule_log(**sources, accepted=accepted, log=log)
     return (
         log.read()
         .groupBy("delivery_date", "rule_name")
@@ -133,7 +109,7 @@ def warn_on_raw_starts(
     rules = rules or start_warnings()
     table = StreamTable(inputs.warehouse(output_dir), "checked_starts", "Starts and their warnings")
     failed_rules = all_violations(rules).alias("failed_rules")
-    checked = inputs.starts.stream().select(*START_COLUMNS, failed_rules)
+    checked = table.follow(inputs.starts).select(*START_COLUMNS, failed_rules)
     refresh_table(checked, table, rules)
     return table.read()
 
@@ -154,3 +130,41 @@ def quarantine_rejected_rides(
         accepted.publish(verdicts.where(F.col("rule_name").isNull()).drop("rule_name"))
         rejected.publish(verdicts.where(F.col("rule_name").isNotNull()))
     return rejected.read()
+
+
+def _drop_rule_lines() -> Column:
+    """Aggregates ``pairs_by_rule`` to ``lines``, an array with the counts of each drop rule."""
+    rules = [step.rule for step in scoring_steps()]
+    totals = [F.zeroifnull(F.sum(name)) for name in ("pairs", *(rule.name for rule in rules))]
+    lines = [
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.lit(rule.action).alias("action"),
+            checked.alias("checked"),
+            (checked - kept).alias("failed"),
+            kept.alias("kept"),
+        )
+        for rule, checked, kept in zip(rules, totals, totals[1:])
+    ]
+    return F.array(*lines).alias("lines")
+
+
+def _counts_after(events: EventLog, run: int) -> DataFrame:
+    """The counts of the pairs completed after ``run``, for every date with a new event."""
+    starts, ends = events.events_near(run)
+    counts = pairs_by_rule(
+        starts.withColumn("start_new", F.col(START_RUN) > run),
+        ends.withColumn("end_new", F.col(END_RUN) > run),
+        HotKeys.find(starts, ends, RIDE_PAIRING.key),
+        by_start=["start_date", "start_new"],
+        by_end=["end_date", "end_new"],
+    )
+    new_starts, new_ends = events.events_after(run)
+    dates = new_starts.select("start_date").union(new_ends.select("end_date"))
+    return (
+        counts.where("start_new or end_new")
+        .unionByName(dates, allowMissingColumns=True)
+        .groupBy(F.greatest("start_date", "end_date").alias("delivery_date"))
+        .agg(_drop_rule_lines())
+        .select("delivery_date", F.inline("lines"))
+    )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.times import shifted
-from tripgauge.operators.pairing import unpaired_starts
+from tripgauge.functions.times import shifted, utc_date
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs, deliveries
-from tripgauge.plans.rides import BRONZE, EVENT_DELAY, RIDE_PAIRING, hot_ride_ids
-from tripgauge.streaming.sinks import refresh_distinct, refresh_table
-from tripgauge.tables.table import StreamTable, VersionedTable
+from tripgauge.plans.rides import BRONZE, EVENT_DELAY, RIDE_PAIRING
+from tripgauge.streaming.overdue import TOO_LATE, refresh_overdue
+from tripgauge.streaming.sinks import refresh_distinct
+from tripgauge.tables.table import VersionedTable
 
 
 def stream_dedup_starts(
@@ -21,15 +22,16 @@ def stream_dedup_starts(
     """Remove the repeats that resends and replays put into the start stream.
 
     A start that differs in any field is an event of its own. Each event comes with the
-    ``delivery_date`` of the run that first saw it. Without an ``output_dir`` to resume in, the
+    ``delivery_date`` on which it first landed. Without an ``output_dir`` to resume in, the
     history is replayed with one run per day.
     """
     inputs = RideInputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
     table = VersionedTable(warehouse, "distinct_starts", "Each ride start once", BRONZE, "batch_id")
-    for day in deliveries(output_dir, starts=inputs.starts):
-        events = day["starts"].stream().select(*START_COLUMNS).where(all_present("ride_id"))
-        refresh_distinct(events.withColumn("delivery_date", day.date), table, START_COLUMNS)
+    delivery_date = utc_date("landed_ts").alias("delivery_date")
+    for sources in deliveries(warehouse, bool(output_dir), starts=inputs.starts):
+        starts = table.follow(sources["starts"]).where(all_present("ride_id"))
+        refresh_distinct(starts.select(*START_COLUMNS, delivery_date), table, START_COLUMNS)
     return table.read().drop("batch_id")
 
 
@@ -42,17 +44,16 @@ def stream_unfinished_rides(
     """Report the starts that no end follows within an hour, which the pairing silently loses.
 
     A start is appended once both streams have moved more than ``delay`` past its ``deadline``.
-    Until then it waits in the saved state, and after that it is forgotten.
+    Until then it waits in a table of recent events, and after that it is forgotten. A start that
+    lands later than that cannot be judged. It is stored as ``too_late`` and not returned.
     """
     inputs = RideInputs(spark, data_dir)
-    table = StreamTable(inputs.warehouse(output_dir), "unfinished", "Rides without a timely end")
-    unfinished = unpaired_starts(
-        inputs.starts.stream().select(*START_COLUMNS),
-        inputs.ends.stream(),
-        RIDE_PAIRING,
-        delay,
-        hot_ride_ids(inputs.starts, inputs.ends, table),
-    )
-    deadline = shifted("start_ts", RIDE_PAIRING.max_gap)
-    refresh_table(unfinished.withColumn("deadline", deadline), table)
-    return table.read()
+    warehouse = inputs.warehouse(output_dir)
+    comment = "Rides without a timely end"
+    overdue = VersionedTable(warehouse, "unfinished", comment, partition_by="batch_id")
+    waiting = VersionedTable(warehouse, "recent_events", "Ride events that may still be matched")
+    waiting.bind_to(inputs.starts, inputs.ends, overdue)
+    starts = inputs.starts.stream().select(*START_COLUMNS)
+    refresh_overdue(starts, inputs.ends.stream(), RIDE_PAIRING, delay, overdue, waiting)
+    deadline = shifted("start_ts", RIDE_PAIRING.max_gap).alias("deadline")
+    return overdue.read().where(~F.col(TOO_LATE)).select(*START_COLUMNS, deadline)

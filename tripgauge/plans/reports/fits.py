@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.functions.estimates import SECONDS_PER_MINUTE
+from tripgauge.functions.estimates import SECONDS_PER_MINUTE, mean_error
 from tripgauge.functions.times import HOURS_PER_DAY
 from tripgauge.operators.effects import fit_two_way_effects
 from tripgauge.plans.cities import with_local_hour
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.plans.rides import ride_count, scored_rides
+from tripgauge.plans.totals import totals_of
 from tripgauge.session import report_frame
 
 EFFECT_ITERATIONS = 10
@@ -24,14 +25,14 @@ def city_hour_effects(
     Cities then compare fairly even if some have more of their rides in the rush hours.
     """
     inputs = RideInputs(spark, data_dir)
-    rides = with_local_hour(scored_rides(inputs), inputs.cities.read(), "start_ts")
+    starts = with_local_hour(inputs.starts.read(), inputs.cities.read(), "start_ts")
     effects = fit_two_way_effects(
-        rides,
+        totals_of(starts, inputs.ends.read(), by_start=["local_hour"]),
         "city",
         "local_hour",
         HOURS_PER_DAY,
-        F.col("error_mins"),
-        F.col("copies"),
+        mean_error("error_sum", "rides"),
+        F.col("rides"),
         iterations=iterations,
     )
     cities = effects.groups.select(F.lit("city").alias("kind"), "city", "weight", "effect")

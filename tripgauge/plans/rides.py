@@ -7,9 +7,9 @@ A city's *bias* is the mean error of the rides that ended in a window of 30 minu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -143,11 +143,7 @@ def scored_arrivals(starts: DataFrame, ends: DataFrame, arrival: Column) -> Data
 
     Resent events merge only if they have the same value, so it should be as coarse as possible.
     """
-    pairs = weighted_pairs(
-        starts.select(*START_COLUMNS, arrival.alias("start_arrival")),
-        ends.select(*END_COLUMNS, arrival.alias("end_arrival")),
-        RIDE_PAIRING,
-    )
+    pairs = weighted_pairs(*labelled_events(starts, ends, arrival=arrival), RIDE_PAIRING)
     return score_pairs(pairs).withColumn("arrival", F.greatest("start_arrival", "end_arrival"))
 
 
@@ -172,7 +168,9 @@ def error_histogram(rides: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rides.groupBy(*keys, "error_s").agg(ride_count().alias("copies"))
 
 
-def with_end_ranges(starts: DataFrame, max_gap_micros: Column | None = None) -> DataFrame:
+def with_end_ranges(
+    starts: DataFrame, max_gap_micros: Column | None = None, unit_seconds: int = SECONDS_PER_MINUTE
+) -> DataFrame:
     """The rules restated as the epoch microseconds between which an end must lie for each start.
 
     It pairs up to the ``deadline``, has a positive length from the ``next_second``, and is scored
@@ -180,12 +178,12 @@ def with_end_ranges(starts: DataFrame, max_gap_micros: Column | None = None) ->
     """
     max_gap = micros(RIDE_PAIRING.max_gap) if max_gap_micros is None else max_gap_micros
     started = epoch_seconds("start_ts")
-    due, tolerance = F.col("due_epoch"), LARGEST_ERROR * SECONDS_PER_MINUTE
+    due, tolerance = F.col("due_epoch"), LARGEST_ERROR * unit_seconds
     return starts.withColumns(
         {
             "deadline": F.unix_micros("start_ts") + max_gap,
             "next_second": first_micro_of(started + 1),
-            "due_epoch": started + F.col("estimate_mins").cast("bigint") * SECONDS_PER_MINUTE,
+            "due_epoch": started + F.col("estimate_mins").cast("bigint") * unit_seconds,
         }
     ).withColumns(
         {
@@ -207,38 +205,45 @@ def listed_pairs(inputs: RideInputs, ordered: bool) -> DataFrame:
 def hot_ride_ids(starts: Source, ends: Source, target: Table) -> HotKeys:
     """The ids that many events share, as found when the join into ``target`` first ran."""
 
-    def find() -> dict:
+    def find_and_store() -> str | None:
         tasks = target.warehouse.state.partitions
-        return asdict(HotKeys.find(starts.read(), ends.read(), RIDE_PAIRING.key, tasks))
+        if not (hot := HotKeys.find(starts.read(), ends.read(), RIDE_PAIRING.key, tasks)):
+            return None
+        path = (target.folder / f"hot_ride_ids_{uuid.uuid4().hex}").path
+        hot.lanes.write.parquet(path)
+        return path
 
-    return HotKeys(**target.setting("hot_ride_ids", find))
+    path = target.setting("hot_ride_ids", find_and_store)
+    return HotKeys(RIDE_PAIRING.key, path and target.spark.read.parquet(path))
 
 
 def timely_pairs(starts: Source, ends: Source, target: Table, delay: timedelta) -> DataFrame:
     """The stream of ordered pairs whose events are at most ``delay`` late, for ``target``.
 
-    The join keeps about an hour of events as its state, so it can run around the clock.
+    The join keeps about an hour of events as its state.
     """
-    target.bind_to("a watermarked join", *_tables_among(starts, ends))
+    target.bind_to("a watermarked join", starts, ends)
     hot_ids = hot_ride_ids(starts, ends, target)
-    pairs = pair_events(*_event_streams(starts, ends), RIDE_PAIRING, delay=delay, hot_keys=hot_ids)
-    return pairs.select(*PAIR_COLUMNS)
+    events = labelled_events(starts.stream(), ends.stream())
+    return pair_events(*events, RIDE_PAIRING, delay=delay, hot_keys=hot_ids).select(*PAIR_COLUMNS)
 
 
-@contextmanager
-def new_pairs(
-    starts: Source, ends: Source, target: Table, ordered: bool = False
-) -> Iterator[DataFrame]:
-    """The stream of the pairs that ``target`` lacks, for one refresh. No event is too late."""
-    target.bind_to("an event log", *_tables_among(starts, ends))
-    log = EventLog(*_event_streams(starts, ends), RIDE_PAIRING, target)
-    with log.new_pairs(ordered) as pairs:
-        yield pairs.select(*PAIR_COLUMNS)
+def ride_log(starts: Source, ends: Source, target: Table, **labels: Column) -> EventLog:
+    """The log from which ``target`` gets its pairs of ``labelled_events``. None is too late."""
+    target.bind_to("an event log", starts, ends)
+    events = labelled_events(starts.stream(), ends.stream(), **labels)
+    return EventLog(*events, RIDE_PAIRING, target)
 
 
-def _event_streams(starts: Source, ends: Source) -> tuple[DataFrame, DataFrame]:
-    return starts.stream().select(*START_COLUMNS), ends.stream().select(*END_COLUMNS)
+def labelled_events(
+    starts: DataFrame, ends: DataFrame, **labels: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The fields of both sides, and each label as ``start_<name>`` and ``end_<name>``."""
 
+    def named_for(side: str) -> list[Column]:
+        return [value.alias(f"{side}_{name}") for name, value in labels.items()]
 
-def _tables_among(*sources: Source) -> list[Table]:
-    return [source for source in sources if isinstance(source, Table)]
+    return (
+        starts.select(*START_COLUMNS, *named_for("start")),
+        ends.select(*END_COLUMNS, *named_for("end")),
+    )

@@ -28,6 +28,7 @@ def scoring(unit_seconds: int = 60, starts: str = "starts", ends: str = "ends")
     return f"""
 pairs AS (
     SELECT ride_id, start_ts, end_ts, estimate_mins, city,
+           least(s.landed_ts, e.landed_ts) AS first_landed_ts,
            greatest(s.landed_ts, e.landed_ts) AS arrival_ts,
            epoch_us(start_ts) // 1000000 AS start_epoch,
            epoch_us(end_ts) // 1000000 AS end_epoch,

@@ -6,6 +6,7 @@ for one ride or for many that ended in the same minute.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -14,48 +15,58 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.columns import floor_div
 from tripgauge.functions.estimates import SECONDS_PER_MINUTE, error_seconds, mean_error
-from tripgauge.functions.times import (
-    MINUTE,
-    epoch_seconds,
-    floor_time,
-    micros,
-    period_index,
-    period_start,
-)
+from tripgauge.functions.times import MINUTE, epoch_seconds, micros, period_index, period_start
 from tripgauge.operators.pairing import pair_events
 from tripgauge.operators.ranges import RangeSum, sum_in_ranges
 from tripgauge.operators.skew import HotKeys
-from tripgauge.operators.windows import NO_DELAY, latest_by, sliding_sums
+from tripgauge.operators.windows import NO_DELAY, latest_by, pane_sums, sliding_sums
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.plans.rides import BIAS_WINDOW, RIDE_PAIRING, score_pairs, with_end_ranges
 
 
-def as_totals(rides: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
+def as_totals(
+    rides: DataFrame, unit_seconds: int = SECONDS_PER_MINUTE, keep: Sequence[str] = ()
+) -> DataFrame:
     """One total for each row of a batch or stream of scored rides, with or without ``copies``."""
     copies = F.col("copies") if "copies" in rides.columns else F.lit(1).cast("bigint")
     errors = copies * error_seconds("estimate_mins", "duration_s", unit_seconds)
-    return rides.select("city", "end_ts", copies.alias("rides"), errors.alias("error_sum"))
+    return rides.select("city", "end_ts", copies.alias("rides"), errors.alias("error_sum"), *keep)
+
 
+def totals_of(
+    starts: DataFrame,
+    ends: DataFrame,
+    hot_ids: HotKeys | None = None,
+    *,
+    unit_seconds: int = SECONDS_PER_MINUTE,
+    by_start: Sequence[str] = (),
+    by_end: Sequence[str] = (),
+) -> DataFrame:
+    """The totals of all scored rides that two batches make, in time linear in their rows.
 
-def totals_of(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys | None = None) -> DataFrame:
-    """The totals of all scored rides that two batches make, in time linear in their rows."""
-    starts, ends = starts.select(*START_COLUMNS), ends.select(*END_COLUMNS)
+    They also keep the columns ``by_start`` and ``by_end``, which must have few values and no null.
+    """
+    starts, ends = starts.select(*START_COLUMNS, *by_start), ends.select(*END_COLUMNS, *by_end)
     if hot_ids is None:
         hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    return hot_ids.multiplying(starts, ends).route(
-        starts, ends, ordinary=partial(_totals_by_joining, hot_ids=hot_ids), hot=_totals_by_counting
+
+    def by_joining(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        pairs = pair_events(starts, ends, RIDE_PAIRING, hot_keys=hot_ids)
+        return as_totals(score_pairs(pairs, unit_seconds), unit_seconds, [*by_start, *by_end])
+
+    by_counting = partial(
+        _totals_by_counting, unit_seconds=unit_seconds, by_start=by_start, by_end=by_end
     )
+    return hot_ids.multiplying(starts, ends).route(starts, ends, by_joining, by_counting)
 
 
-def scored_totals(inputs: RideInputs) -> DataFrame:
-    return totals_of(inputs.starts.read(), inputs.ends.read())
+def scored_totals(inputs: RideInputs, unit_seconds: int = SECONDS_PER_MINUTE) -> DataFrame:
+    return totals_of(inputs.starts.read(), inputs.ends.read(), unit_seconds=unit_seconds)
 
 
 def per_minute(totals: DataFrame) -> DataFrame:
-    """A batch of totals reduced to one for each city and minute."""
-    return totals.groupBy("city", floor_time("end_ts", MINUTE).alias("end_ts")).agg(
-        F.sum("rides").alias("rides"), F.sum("error_sum").alias("error_sum")
-    )
+    """A batch of totals reduced to one for each city and minute, at the minute's latest end."""
+    return pane_sums(totals, ["city"], "end_ts", BIAS_WINDOW, ["rides", "error_sum"])
 
 
 def total_bias() -> Column:
@@ -80,11 +91,13 @@ def latest_bias(totals: DataFrame) -> DataFrame:
     return latest_by(minutes, ["city"], ["bias"], "end_ts")
 
 
-def _totals_by_joining(starts: DataFrame, ends: DataFrame, hot_ids: HotKeys) -> DataFrame:
-    return as_totals(score_pairs(pair_events(starts, ends, RIDE_PAIRING, hot_keys=hot_ids)))
-
-
-def _totals_by_counting(starts: DataFrame, ends: DataFrame) -> DataFrame:
+def _totals_by_counting(
+    starts: DataFrame,
+    ends: DataFrame,
+    unit_seconds: int,
+    by_start: Sequence[str],
+    by_end: Sequence[str],
+) -> DataFrame:
     """Totals for ids with so many events that their pairs must not be formed.
 
     A start is scored with the ends in one range of time, which is cut into minutes. The errors of a
@@ -99,12 +112,14 @@ def _totals_by_counting(starts: DataFrame, ends: DataFrame) -> DataFrame:
         "due_sum": RangeSum("first", "last", row_weight="due"),
         "end_sum": RangeSum("first", "last", row_weight="starts", event_weight="second"),
     }
-    spans = _scored_minutes(starts)
+    groups = ["city", *by_start]
+    spans = _scored_minutes(starts, groups, unit_seconds)
     return (
-        sum_in_ranges(spans, ends, ["ride_id", "minute"], "end_ts", sums, by=["city"])
+        sum_in_ranges(spans, ends, ["ride_id", "minute"], "end_ts", sums, groups, by_end)
         .where(F.col("rides") > 0)
         .select(
-            "city",
+            *groups,
+            *by_end,
             period_start("minute", MINUTE).alias("end_ts"),
             "rides",
             (F.col("due_sum") - F.col("end_sum")).alias("error_sum"),
@@ -112,7 +127,7 @@ def _totals_by_counting(starts: DataFrame, ends: DataFrame) -> DataFrame:
     )
 
 
-def _scored_minutes(starts: DataFrame) -> DataFrame:
+def _scored_minutes(starts: DataFrame, groups: Sequence[str], unit_seconds: int) -> DataFrame:
     """Per ``minute``, from when to when an end scores with how many ``starts``, ``due`` when.
 
     A start's range is cut into its first minute, its last one and those between. Equal pieces are
@@ -128,11 +143,11 @@ def _scored_minutes(starts: DataFrame) -> DataFrame:
     due = F.col("due_epoch") - first_minute * SECONDS_PER_MINUTE
     seconds_passed = (minute - first_minute) * SECONDS_PER_MINUTE
     return (
-        with_end_ranges(starts.dropna())
+        with_end_ranges(starts.dropna(), unit_seconds=unit_seconds)
         .where(first <= last)
-        .select("ride_id", "city", "due_epoch", pieces.alias("first", "last"))
+        .select("ride_id", *groups, "due_epoch", pieces.alias("first", "last"))
         .where(F.col("first") <= F.col("last"))
-        .groupBy("ride_id", "city", "first", "last")
+        .groupBy("ride_id", *groups, "first", "last")
         .agg(F.count("*").alias("starts"), F.sum(due).alias("due"))
         .withColumn("minute", F.explode(F.sequence(first_minute, floor_div("last", length))))
         .withColumns(

@@ -45,12 +45,6 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def executor_heap_bytes(spark: SparkSession) -> int:
-    if is_single_machine(spark):
-        return spark._jvm.Runtime.getRuntime().maxMemory()
-    return spark._jsc.sc().executorMemory() * 2**20
-
-
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 

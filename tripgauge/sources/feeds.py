@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ KAFKA_COLUMNS = {
 }
 
 
+# The options by which common connectors name what they read. Others may change or hold secrets.
+_NAMING_OPTIONS = {"assign", "streamname", "subscribe", "subscribepattern", "topic", "topics"}
+
+
 @dataclass(frozen=True)
 class Feed:
     """A Spark connector with its options. ``columns`` gives its names for the envelope's parts."""
@@ -49,7 +54,7 @@ class Feed:
     @classmethod
     def files(cls, location: Location, file_format: str = "parquet") -> Feed:
         """Messages in a file or folder. Parts of the envelope that the files lack are null."""
-        options = {"path": streamable_path(location), **SMALL_ROW_GROUPS}
+        options = {"path": streamable_path(location.qualified()), **SMALL_ROW_GROUPS}
         return cls(location.spark, file_format, options, schema=ENVELOPE_SCHEMA)
 
     @classmethod
@@ -65,6 +70,23 @@ class Feed:
         }
         return cls(spark, "kafka", {**defaults, **(options or {})}, KAFKA_COLUMNS)
 
+    @classmethod
+    def parse(cls, spark: SparkSession, text: str) -> Feed:
+        """A feed written as ``connector?option=value&...``, as on the command line."""
+        connector, _, query = text.partition("?")
+        options = dict(parse_qsl(query))
+        if connector == "kafka":
+            return cls.kafka(spark, options["kafka.bootstrap.servers"], options["topic"], options)
+        if "path" in options:
+            files = cls.files(Location(spark, options.pop("path")), connector)
+            return replace(files, options={**files.options, **options})
+        return cls(spark, connector, options)
+
+    @property
+    def identity(self) -> str:
+        naming = sorted(item for item in self.options.items() if item[0].lower() in _NAMING_OPTIONS)
+        return self.options.get("path") or " ".join([self.connector, *map("=".join, naming)])
+
     def read(self) -> DataFrame:
         return self._load(self.spark.read)
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tripgauge.storage import Location
 
-_SMALLEST_SPLIT_FILE = 16 * 2**20
-
 # A row group is read by one task, so files whose rows take much work are written with small ones.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
 
 
 class Source(Protocol):
+    @property
+    def identity(self) -> str:
+        """The same text in every run for as long as saved progress applies to this source."""
+
     def read(self) -> DataFrame:
         """The rows that are there now."""
 
@@ -30,25 +32,27 @@ class FileSource:
     location: Location
     schema: str
     file_format: str = "parquet"
-    tasks: int | None = None
+
+    @property
+    def identity(self) -> str:
+        return self.location.qualified().path
 
     def read(self) -> DataFrame:
-        reader = self.location.spark.read
-        return self._dealt(reader.load(self.location.path, self.file_format, self.schema))
+        return self.location.spark.read.load(self.location.path, self.file_format, self.schema)
 
     def stream(self) -> DataFrame:
         reader = self.location.spark.readStream
-        path = streamable_path(self.location)
-        return self._dealt(reader.load(path, self.file_format, self.schema))
+        return reader.load(streamable_path(self.location), self.file_format, self.schema)
+
 
-    def on_all_cores(self) -> FileSource:
-        """For costly work per row: deal out the rows of a file that is too small to be split."""
-        if self.location.is_file() and self.location.size() < _SMALLEST_SPLIT_FILE:
-            return replace(self, tasks=self.location.spark.sparkContext.defaultParallelism)
-        return self
+def bind_progress(folder: Location, *sources: Source | str) -> None:
+    """Tie the progress saved in ``folder`` to the sources that its query reads.
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.tasks) if self.tasks else rows
+    With any other source, such as a moved or reset one, the query would take old rows for new.
+    """
+    names = [source if isinstance(source, str) else source.identity for source in sources]
+    if (first := (folder / "sources.json").remember(lambda: names)) != names:
+        raise ValueError(f"{folder.path} was filled from {first}; reset it to read {names}")
 
 
 def streamable_path(location: Location) -> str:

@@ -111,7 +111,7 @@ def stream_into_table(
     """
     rate = table.setting("rows_per_second", lambda: rows_per_second)
     stream = generate_stream(table.spark, schema, rules, rate, rows, seed)
-    query = append_to_table(stream, table, every=_POLL_INTERVAL).query
+    query = append_to_table(stream, table, every=_POLL_INTERVAL)
 
     def stored() -> int:
         progress = query.lastProgress

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -9,43 +10,50 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.session import scratch_folder
-from tripgauge.sources.files import SMALL_ROW_GROUPS, Source
+from tripgauge.sources.files import SMALL_ROW_GROUPS, Source, bind_progress
 from tripgauge.storage import Location
+from tripgauge.streaming.queries import start_query
 
 
 class Replay:
     """Shows streams a history one delivery at a time, to reproduce a job that ran after each.
 
-    The rows are copied once, unchanged, into one folder per value of the integer ``delivery``.
-    Releasing a delivery moves its folder to where the streams look, for all sources at once.
-    Columns of the same name must have the same type in all sources.
+    The rows that no earlier replay in ``folder`` has seen are copied, unchanged, into one folder
+    per value of the integer ``delivery``. Releasing a delivery moves its folder to where the
+    streams look, for all sources at once. Columns of the same name must have the same type.
     """
 
-    def __init__(self, histories: Mapping[str, DataFrame], delivery: Column) -> None:
+    def __init__(self, sources: Mapping[str, Source], delivery: Column, folder: Location) -> None:
+        bind_progress(folder, *sources.values())
+        self._sources = sources
+        self._folder = folder
+        self._waiting = (folder / "waiting").make_folder()
+        self._released = (folder / "released").make_folder()
         labelled = [
-            history.withColumns({"delivery": delivery, "source": F.lit(name)})
-            for name, history in histories.items()
+            source.stream().withColumns({"delivery": delivery, "source": F.lit(name)})
+            for name, source in sources.items()
         ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-        folder = scratch_folder(rows.sparkSession)
-        self._histories = histories
-        self._waiting = folder / "waiting"
-        self._released = (folder / "released").make_folder()
-        writer = rows.write.options(**SMALL_ROW_GROUPS).partitionBy("delivery", "source")
-        writer.parquet(self._waiting.path)
+        writer = rows.writeStream.foreachBatch(self._copy)
+        start_query(writer, folder / "checkpoint").awaitTermination()
         self.deliveries = sorted(
-            int(folder.name.partition("=")[2]) for folder in self._waiting.glob("delivery=*")
+            {int(waiting.name.partition("=")[2]) for waiting in self._waiting.glob("*/delivery=*")}
         )
 
     def __getitem__(self, name: str) -> Source:
-        return _ReplayedSource(self._histories[name], self._released / f"*/source={name}")
+        return _ReplayedSource(self._sources[name].read(), self._released / f"*/source={name}")
 
     def release(self, delivery: int) -> None:
         """Let the streams see one more delivery, which may be empty."""
-        folder = self._waiting / f"delivery={delivery}"
-        if folder.exists():
-            folder.move_to(self._released / folder.name)
+        for waiting in self._waiting.glob(f"*/delivery={delivery}"):
+            waiting.move_to(self._released / f"{waiting.parent.name}_{delivery}")
+
+    def _copy(self, batch: DataFrame, batch_id: int) -> None:
+        copy, attempt = self._waiting / f"batch_{batch_id}", self._folder / uuid.uuid4().hex
+        if not copy.exists():
+            writer = batch.write.options(**SMALL_ROW_GROUPS).partitionBy("delivery", "source")
+            writer.parquet(attempt.path)
+            attempt.move_to(copy)
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,6 +61,10 @@ class _ReplayedSource:
     history: DataFrame
     released: Location
 
+    @property
+    def identity(self) -> str:
+        return self.released.path
+
     def read(self) -> DataFrame:
         """The whole history, from which a stream can learn its hot keys before it starts."""
         return self.history

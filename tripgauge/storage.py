@@ -5,8 +5,12 @@ Nothing here deletes: tables are replaced by writing new folders next to the old
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -66,6 +70,17 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return [Location(self.spark, match.getPath().toString()) for match in matches]
 
+    def last_number(self) -> int:
+        """Of entries named 1, 2, 3 and so on, the last; 0 if there is none. Nothing is listed."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / str(number)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def make_folder(self) -> Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
@@ -93,3 +108,9 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+    def remember(self, decide: Callable[[], Any]) -> Any:
+        """The JSON value in this file, which is decided and written if the file is missing."""
+        if not self.exists():
+            self.write_once(json.dumps(decide()))
+        return json.loads(self.read_text())

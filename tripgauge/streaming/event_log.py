@@ -1,8 +1,9 @@
 """Pairing two streams run by run, however late a partner comes.
 
 A join that never forgets must keep every event. A state store would write them one at a time and
-load them all again after each stop. Here they are appended to Parquet files, stamped with the
-number of their run, and the new ones are streamed into an ordinary join with those files.
+load them all again after each stop. Here they are appended to Parquet files, in folders by side,
+range of keys and run. The new ones are joined with only the folders and row groups that can hold
+their keys, so a run costs what is new and not what is stored.
 
 A pair is emitted by whichever of its two events has the later run, and by the start if they share
 one. No run gains events once its pairing has begun, so a retry emits exactly the same pairs.
@@ -17,30 +18,70 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.functions.predicates import all_present
-from tripgauge.operators.keys import near_keys
+from tripgauge.operators.keys import KeySpans, key_range
 from tripgauge.operators.pairing import Pairing, pair_events
 from tripgauge.operators.skew import HotKeys
-from tripgauge.streaming.queries import start_query
+from tripgauge.streaming.queries import finish, start_query
 from tripgauge.tables.table import Table
 
-_STARTED, _PAIRED = "started", "paired"
-_START_RUN, _END_RUN = "_start_run", "_end_run"
+START_RUN, END_RUN = "start_run", "end_run"
+
+Sides = tuple[DataFrame, DataFrame]
+
+_SIDE, _RANGE, _RUN = "event_side", "key_range", "log_run"
 
 
 class EventLog:
-    """Every pairable event that the query of ``target`` has seen. It is reset with that table.
+    """Every event that the job of ``target`` has seen. It is reset with that table.
 
-    The key of ``pairing`` must be an integer.
+    The key of ``pairing`` must be an integer. Runs are numbered from 1.
     """
 
     def __init__(self, starts: DataFrame, ends: DataFrame, pairing: Pairing, target: Table) -> None:
-        self._starts = starts.where(all_present(pairing.key, pairing.start_time))
-        self._ends = ends.where(all_present(pairing.key, pairing.end_time))
+        self._start_columns, self._end_columns = starts.columns, ends.columns
+        events = starts.withColumn(_SIDE, F.lit("start")).unionByName(
+            ends.withColumn(_SIDE, F.lit("end")), allowMissingColumns=True
+        )
+        fields = [name for name in events.columns if name != _SIDE]
+        place = [_SIDE, key_range(pairing.key).alias(_RANGE), F.lit(0).alias(_RUN)]
+        self._events = events.select(*fields, *place)
         self._pairing = pairing
         self._state = target.warehouse.state
         self._folder = target.folder / "event_log"
-        self._files = self._folder / "events"
+        self._path = (self._folder / "events").path
+
+    def append(self) -> int:
+        """Log the events that are new in the streams, and return the number of this run."""
+        run = (self._folder / "runs").last_number() + 1
+        (self._folder / f"runs/{run}").make_folder()
+        # The tie-break lets a hot key fill several tasks, even with exact copies.
+        tie_break = F.hash(*self._events.columns, F.spark_partition_id())
+        writer = (
+            self._events.withColumns({_RUN: F.lit(run), "_tie_break": tie_break})
+            .repartitionByRange(_SIDE, self._pairing.key, "_tie_break")
+            .drop("_tie_break")
+            .writeStream.format("parquet")
+            .partitionBy(_SIDE, _RANGE, _RUN)
+            .option("path", self._path)
+        )
+        finish([start_query(writer, self._folder / "checkpoint", state=self._state)])
+        return run
+
+    def events_after(self, run: int) -> Sides:
+        """The starts and ends that were logged after ``run``, with the number of their own."""
+        return self._sides(self._stored().where(F.col(_RUN) > run))
+
+    def events_near(self, run: int) -> Sides:
+        """The events after ``run`` that have a key, and at least all older ones that share one."""
+        stored = self._stored().where(F.col(_RANGE).isNotNull())
+        if run:
+            new = KeySpans.of(stored.where(F.col(_RUN) > run), self._pairing.key)
+            stored = stored.where(F.col(_RANGE).isin(new.ranges) & new.holds_key())
+        return self._sides(stored)
+
+    def pairs_after(self, run: int, ordered: bool = False) -> DataFrame:
+        """As a batch, the pairs that the events after ``run`` complete."""
+        return self._pair(self.events_after(run), self.events_near(run), ordered)
 
     @contextmanager
     def new_pairs(self, ordered: bool = False) -> Iterator[DataFrame]:
@@ -48,46 +89,35 @@ class EventLog:
 
         The block must run the target's query on that stream until it has no more input.
         """
-        run = self._last_run(_STARTED) + 1
-        self._mark(_STARTED, run)
-        events = self._starts.withColumn(_START_RUN, F.lit(run)).unionByName(
-            self._ends.withColumn(_END_RUN, F.lit(run)), allowMissingColumns=True
-        )
-        writer = events.writeStream.format("parquet").option("path", self._files.path)
-        start_query(writer, self._folder / "checkpoint", state=self._state).awaitTermination()
-
-        spark = events.sparkSession
-        new = spark.readStream.schema(events.schema).parquet(self._files.path)
-        known = spark.read.schema(events.schema).parquet(self._files.path)
-        if paired := self._last_run(_PAIRED):
-            waiting = known.where((F.col(_START_RUN) > paired) | (F.col(_END_RUN) > paired))
-            known = near_keys(known, waiting, self._pairing.key, self._files.size())
-        yield self._pair(new, known, run, ordered)
-        self._mark(_PAIRED, run)
-
-    def _pair(self, new: DataFrame, known: DataFrame, run: int, ordered: bool) -> DataFrame:
-        (new_starts, new_ends), (starts, ends) = self._sides(new), self._sides(known)
+        run = paired = self.append()
+        while paired and not (self._folder / f"runs/{paired}/paired").exists():
+            paired -= 1
+        new = self._folder.spark.readStream.schema(self._events.schema).parquet(self._path)
+        yield self._pair(self._sides(new), self.events_near(paired), ordered)
+        (self._folder / f"runs/{run}/paired").make_folder()
+
+    def _pair(self, new: Sides, known: Sides, ordered: bool) -> DataFrame:
+        (new_starts, new_ends), (starts, ends) = new, known
         hot_keys = HotKeys.find(starts, ends, self._pairing.key, self._state.partitions)
         pair = partial(pair_events, pairing=self._pairing, ordered=ordered, hot_keys=hot_keys)
-        start_run, end_run = F.col(_START_RUN), F.col(_END_RUN)
+        start_run, end_run = F.col(START_RUN), F.col(END_RUN)
 
-        # These two filters lose no pair, and let the scans skip whole files.
-        of_new_ends = pair(starts.where(start_run < run), new_ends.where(end_run > 1))
+        # These two filters lose no pair, and let the scans skip whole folders.
+        last_run = (self._folder / "runs").last_number()
+        of_new_ends = pair(starts.where(start_run < last_run), new_ends.where(end_run > 1))
         return (
             pair(new_starts, ends)
             .where(end_run <= start_run)
             .unionByName(of_new_ends.where(start_run < end_run))
-            .drop(_START_RUN, _END_RUN)
+            .drop(START_RUN, END_RUN)
         )
 
-    def _sides(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _stored(self) -> DataFrame:
+        return self._folder.spark.read.schema(self._events.schema).parquet(self._path)
+
+    def _sides(self, events: DataFrame) -> Sides:
+        side, run = F.col(_SIDE), F.col(_RUN)
         return (
-            events.where(all_present(_START_RUN)).select(*self._starts.columns, _START_RUN),
-            events.where(all_present(_END_RUN)).select(*self._ends.columns, _END_RUN),
+            events.where(side == "start").select(*self._start_columns, run.alias(START_RUN)),
+            events.where(side == "end").select(*self._end_columns, run.alias(END_RUN)),
         )
-
-    def _mark(self, stage: str, run: int) -> None:
-        (self._folder / stage / str(run)).make_folder()
-
-    def _last_run(self, stage: str) -> int:
-        return max((int(mark.name) for mark in (self._folder / stage).glob("[0-9]*")), default=0)

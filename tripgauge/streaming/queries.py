@@ -1,11 +1,11 @@
-"""Starting a streaming query with a trigger and state settings that suit its input."""
+"""Starting streaming queries with a trigger and state settings, and waiting for them."""
 
 from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -13,15 +13,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripgauge.functions.times import interval_text
-from tripgauge.session import PARTITIONS_SETTING, executor_heap_bytes, shuffle_partitions
+from tripgauge.session import PARTITIONS_SETTING, is_single_machine, shuffle_partitions
 from tripgauge.storage import Location
 
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_USUAL_PARTITIONS_PER_CORE = 2
 _MOST_PARTITIONS_PER_CORE = 16
 _MOST_SUMMARY_PARTITIONS = 64
-
-# State on the heap takes some 25 times the compressed input, and must leave most of it free.
-_HEAP_BYTES_PER_INPUT_BYTE = 100
+_POLL_SECONDS = 0.05
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,25 +52,21 @@ _settings_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class StateSettings:
-    """How new queries keep their state. An existing checkpoint keeps what it was created with."""
+    """How new queries keep their state: in RocksDB, unless ``on_disk`` is turned off.
+
+    An existing checkpoint keeps what it was created with.
+    """
 
     partitions: int
     on_disk: bool = True
 
     @classmethod
     def for_growing_input(cls, spark: SparkSession, bytes_so_far: int = 0) -> StateSettings:
-        """RocksDB, in the session's shuffle partitions or in more of them for a large backlog."""
-        needed = math.ceil(bytes_so_far / _INPUT_BYTES_PER_PARTITION)
-        most = spark.sparkContext.defaultParallelism * _MOST_PARTITIONS_PER_CORE
-        return cls(max(shuffle_partitions(spark), min(needed, most)))
-
-    @classmethod
-    def for_fixed_input(cls, spark: SparkSession, input_bytes: int) -> StateSettings:
-        """The heap and one partition per core for a small input; otherwise as for a growing one."""
-        if input_bytes * _HEAP_BYTES_PER_INPUT_BYTE > executor_heap_bytes(spark):
-            return cls.for_growing_input(spark, input_bytes)
+        """The session's shuffle partitions up to two per core, or more for a large backlog."""
         cores = spark.sparkContext.defaultParallelism
-        return cls(min(shuffle_partitions(spark), cores), on_disk=False)
+        usual = min(shuffle_partitions(spark), cores * _USUAL_PARTITIONS_PER_CORE)
+        needed = math.ceil(bytes_so_far / _INPUT_BYTES_PER_PARTITION)
+        return cls(max(usual, min(needed, cores * _MOST_PARTITIONS_PER_CORE)))
 
     def for_summaries(self) -> StateSettings:
         """Few partitions, for state that does not grow with the traffic. Each costs a commit."""
@@ -95,7 +90,7 @@ def start_query(
     spark = checkpoint.spark
     state = state or StateSettings.for_growing_input(spark)
     defaults = _SHARED_WORKERS | (_STATE_ON_DISK if state.on_disk else _STATE_ON_HEAP)
-    if checkpoint.is_local():
+    if is_single_machine(spark) and checkpoint.is_local():
         defaults = defaults | _LOCAL_CHECKPOINTS
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     settings[PARTITIONS_SETTING] = str(state.partitions)
@@ -106,6 +101,39 @@ def start_query(
         return writer.toTable(table) if table else writer.start()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all the input that is there now."""
+    # The first wait can be ended by a trigger that looked for input before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+@contextmanager
+def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop the queries when the block ends, or if starting a later one fails."""
+    with ExitStack() as stack:
+        started = []
+        for query in queries:
+            stack.callback(query.stop)
+            started.append(query)
+        yield started
+
+
+def finish(queries: Iterable[StreamingQuery]) -> None:
+    """Wait for queries that end by themselves. If one fails, the others are stopped too."""
+    with running(queries) as started:
+        for query in started:
+            query.awaitTermination()
+
+
+def await_any(queries: Sequence[StreamingQuery], until: Callable[[], bool] = bool) -> bool:
+    """Wait ``until`` a condition holds. False if a query is stopped first; a failure is raised."""
+    while not until():
+        if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            return False
+    return True
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session when it starts, so the settings are only needed until then."""

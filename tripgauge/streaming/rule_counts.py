@@ -1,58 +1,73 @@
 """The counts that quality rules report for each micro-batch, kept beside the table they guard.
 
-There is one small file per micro-batch, so a retried batch counts once. The counts are taken from
-the query's progress, and a crash between a commit and its report loses that batch's counts.
+There is one small file per micro-batch, so a retried batch counts once. The counts come from the
+query's progress, after the rows are committed. If a crash falls between the two, the last batch
+has no file. The next refresh sees that and stores new totals, which replace all earlier files.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import listener
+from pyspark.sql.streaming import StreamingQuery
 
 from tripgauge.operators.quality import METRIC_PREFIX
 from tripgauge.storage import Location
 from tripgauge.tables.table import Table
 
-_SCHEMA = "batch_id bigint, rule_name string, checked bigint, failed bigint"
-
-
-def record_rule_counts(table: Table, progress: listener.StreamingQueryProgress) -> None:
-    lines = [
-        {"batch_id": progress.batchId, "rule_name": name.removeprefix(METRIC_PREFIX)} | row.asDict()
-        for name, row in progress.observedMetrics.items()
-        if name.startswith(METRIC_PREFIX)
-    ]
-    if lines:
-        file = _folder(table) / f"batch_{progress.batchId}.json"
-        file.write_once("\n".join(map(json.dumps, lines)))
+_SCHEMA = "batch_id bigint, is_total boolean, rule_name string, checked bigint, failed bigint"
 
 
 def rule_counts(table: Table) -> DataFrame:
     """The rows that each rule has ``checked`` and ``failed`` since the table was last reset."""
     batches = table.spark.read.json(_folder(table).make_folder().path, _SCHEMA)
-    return batches.groupBy("rule_name").agg(
-        F.sum("checked").alias("checked"), F.sum("failed").alias("failed")
+    last_total = F.max(F.when(F.col("is_total"), F.col("batch_id")).otherwise(0))
+    return (
+        batches.withColumn("last_total", last_total.over(Window.partitionBy("rule_name")))
+        .where("batch_id >= last_total")
+        .groupBy("rule_name")
+        .agg(F.sum("checked").alias("checked"), F.sum("failed").alias("failed"))
     )
 
 
-class RuleCountListener(listener.StreamingQueryListener):
-    """Records the rule counts of long-running queries as their micro-batches finish."""
+def lacks_counts(table: Table) -> bool:
+    """Whether the last micro-batch that the table's query began has no stored counts."""
+    last = _last_batch(table)
+    return last >= 0 and not _file(table, last).exists()
+
+
+def record_progress(table: Table, query: StreamingQuery) -> None:
+    last = _last_batch(table)
+    # A trigger that finds no input reports under the number of the batch to come.
+    for progress in (progress for progress in query.recentProgress if progress.batchId <= last):
+        lines = [
+            {"rule_name": name.removeprefix(METRIC_PREFIX)} | row.asDict()
+            for name, row in progress.observedMetrics.items()
+            if name.startswith(METRIC_PREFIX)
+        ]
+        _record(table, progress.batchId, lines, is_total=False)
+
+
+def record_totals(table: Table, totals: DataFrame) -> None:
+    """Store one row per rule as the counts of all micro-batches so far."""
+    lines = [row.asDict() for row in totals.select("rule_name", "checked", "failed").collect()]
+    _record(table, _last_batch(table), lines, is_total=True)
+
+
+def _record(table: Table, batch_id: int, lines: list[dict], is_total: bool) -> None:
+    stamp = {"batch_id": batch_id, "is_total": is_total}
+    _file(table, batch_id).write_once("\n".join(json.dumps(stamp | line) for line in lines))
 
-    def __init__(self, tables: list[Table]) -> None:
-        self._tables = {table.name: table for table in tables}
 
-    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        if table := self._tables.get(event.progress.name):
-            record_rule_counts(table, event.progress)
+def _last_batch(table: Table) -> int:
+    """Spark keeps the offsets of only the latest micro-batches, so this listing stays short."""
+    return max((int(file.name) for file in table.checkpoint.glob("offsets/[0-9]*")), default=-1)
 
-    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
-        """A start has no counts."""
 
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        """The last counts came with the last progress."""
+def _file(table: Table, batch_id: int) -> Location:
+    return _folder(table) / f"batch_{batch_id}.json"
 
 
 def _folder(table: Table) -> Location:

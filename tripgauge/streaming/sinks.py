@@ -2,63 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
-from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripgauge.operators.quality import Rule, expect
+from tripgauge.operators.quality import WARN, Rule, count_rules, expect
 from tripgauge.operators.skew import Lanes
-from tripgauge.streaming.queries import start_query
-from tripgauge.streaming.rule_counts import record_rule_counts
+from tripgauge.storage import Location
+from tripgauge.streaming.queries import finish, start_query
+from tripgauge.streaming.rule_counts import lacks_counts, record_progress, record_totals
 from tripgauge.tables.merge import create_partitioned, insert_missing
 from tripgauge.tables.table import StreamTable, Table, VersionedTable
 
-_FIRST_TRIGGER_POLL_SECONDS = 0.02
-_FAILURE_POLL_SECONDS = 1
-
-
-@dataclass(frozen=True)
-class TableQuery:
-    """A running query and the table that it writes."""
-
-    table: Table
-    query: StreamingQuery
-
-    def await_first_trigger(self) -> None:
-        """Wait until the input that was there at the start is processed, or raise the failure."""
-        while self.query.lastProgress is None:
-            if self.query.awaitTermination(_FIRST_TRIGGER_POLL_SECONDS):
-                return
-
-    def stop(self) -> None:
-        """Stop the query if it still runs, and store the rule counts of its last micro-batches."""
-        if self.query.isActive:
-            self.query.stop()
-        for progress in self.query.recentProgress:
-            record_rule_counts(self.table, progress)
-
-
-def finish(*runs: TableQuery) -> None:
-    """Wait for queries that end by themselves. If one fails, the others are stopped too."""
-    try:
-        for run in runs:
-            run.query.awaitTermination()
-    finally:
-        for run in runs:
-            run.stop()
-
-
-def await_any(runs: Sequence[TableQuery]) -> None:
-    """Wait until one of the queries is stopped, or raise its failure."""
-    for run in cycle(runs):
-        if run.query.awaitTermination(_FAILURE_POLL_SECONDS):
-            return
-
 
 def append_to_table(
     stream: DataFrame,
@@ -66,7 +25,7 @@ def append_to_table(
     every: timedelta | None = None,
     rules: Sequence[Rule] = (),
     writers: Lanes | None = None,
-) -> TableQuery:
+) -> StreamingQuery:
     """Start appending the rows of a stream that pass ``rules`` to a table, new or not.
 
     For a partitioned table, ``writers`` may say how many tasks write each partition value. The
@@ -78,9 +37,47 @@ def append_to_table(
     return _start(writer.partitionBy(table.partition_columns), table, every, into=table.name)
 
 
+def split_into_tables(
+    stream: DataFrame,
+    column: str,
+    tables: Mapping[str, StreamTable],
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Start appending each row to the table that its ``column`` names, in a single write.
+
+    The tables must exist and have no partitions. Each shows its own columns of the rows, and the
+    first keeps the saved progress.
+    """
+    first = next(iter(tables.values()))
+    targets = {f"{column}={value}": table.files for value, table in tables.items()}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = batch.write.format(first.warehouse.file_format).partitionBy(column)
+        _write_and_move(writer, first.folder / "staged" / f"batch_{batch_id}", targets)
+
+    return _start(stream.writeStream.foreachBatch(write), first, every)
+
+
+def reduce_new_rows(
+    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], folder: Location
+) -> DataFrame:
+    """Append to ``folder`` the ``aggregate`` of a stream's new rows, and stream what it holds.
+
+    A streaming aggregate would keep state and hold its results back. This one does neither.
+    """
+    files = (folder / "data").make_folder()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = aggregate(batch).write.format("parquet")
+        _write_and_move(writer, folder / "staged" / f"batch_{batch_id}", {".": files})
+
+    finish([start_query(stream.writeStream.foreachBatch(write), folder / "checkpoint")])
+    return folder.spark.readStream.schema(aggregate(stream).schema).parquet(files.path)
+
+
 def replace_table(
     aggregate: DataFrame, table: VersionedTable, every: timedelta | None = None
-) -> TableQuery:
+) -> StreamingQuery:
     """Start keeping a table equal to a streaming aggregate."""
     table.create(aggregate.schema)
     return for_each_new_batch(aggregate, table, table.publish, every, output_mode="complete")
@@ -92,7 +89,7 @@ def for_each_new_batch(
     write: Callable[[DataFrame, int], None],
     every: timedelta | None = None,
     output_mode: str = "append",
-) -> TableQuery:
+) -> StreamingQuery:
     """Start calling ``write`` with each micro-batch and its number.
 
     As its last step, ``write`` must publish that number as a version of ``table``. A micro-batch
@@ -111,21 +108,35 @@ def for_each_new_batch(
 
 
 def refresh_table(
-    stream: DataFrame, table: StreamTable, rules: Sequence[Rule] = (), full_refresh: bool = False
+    stream: DataFrame,
+    table: StreamTable,
+    rules: Sequence[Rule] = (),
+    *,
+    full_refresh: bool = False,
+    writers: Lanes | None = None,
+    all_rows: Callable[[], DataFrame] | None = None,
 ) -> None:
-    """Append the new rows of a stream that pass ``rules``, and return when they are stored.
+    """Append the new rows of a stream that pass ``rules``, and store the rules' counts.
 
-    ``full_refresh`` replays the stream from its start into an empty table. Tables that stream from
-    this one must then be reset as well.
+    ``all_rows`` gives as a batch all that the stream has delivered, and is only read to count anew
+    after a crash. Rules that merely warn need none. ``full_refresh`` replays the stream from its
+    start into an empty table. Tables that stream from this one must then be reset as well.
     """
     if full_refresh:
         table.reset()
-    finish(append_to_table(stream, table, rules=rules))
+    if all(rule.action == WARN for rule in rules):
+        all_rows = table.read
+    must_recount = rules and all_rows and lacks_counts(table)
+    finish([query := append_to_table(stream, table, rules=rules, writers=writers)])
+    if must_recount:
+        record_totals(table, count_rules(all_rows(), rules))
+    elif rules:
+        record_progress(table, query)
 
 
 def refresh_snapshot(aggregate: DataFrame, table: VersionedTable) -> None:
     """Bring a table up to date with a streaming aggregate, and return when it is stored."""
-    finish(replace_table(aggregate, table))
+    finish([replace_table(aggregate, table)])
 
 
 def refresh_distinct(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) -> None:
@@ -139,13 +150,28 @@ def refresh_distinct(stream: DataFrame, table: VersionedTable, keys: Sequence[st
         insert_missing(table, batch, keys, batch_id)
 
     create_partitioned(table, stream.schema)
-    finish(for_each_new_batch(stream, table, insert))
+    finish([for_each_new_batch(stream, table, insert)])
+
+
+def _write_and_move(
+    writer: DataFrameWriter, staged: Location, targets: Mapping[str, Location]
+) -> None:
+    """Write once, then move each subfolder's files to its target. A retry moves what is left."""
+
+    def attempt() -> str:
+        name = uuid.uuid4().hex
+        writer.save((staged / name).path)
+        return name
+
+    written = staged / (staged / "written.json").remember(attempt)
+    for subfolder, target in targets.items():
+        for file in written.glob(f"{subfolder}/part-*"):
+            file.move_to(target / file.name)
 
 
 def _start(
     writer: DataStreamWriter, table: Table, every: timedelta | None, into: str | None = None
-) -> TableQuery:
+) -> StreamingQuery:
     named = writer.queryName(table.name)
     state = table.warehouse.state
-    query = start_query(named, table.checkpoint, every=every, state=state, table=into)
-    return TableQuery(table, query)
+    return start_query(named, table.checkpoint, every=every, state=state, table=into)

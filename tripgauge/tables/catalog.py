@@ -17,6 +17,8 @@ FEATURE_DESCRIPTION_PROPERTY = "feature.description"
 # A table partitioned by free text keeps the text itself and names its folders in such a column.
 FOLDER_SUFFIX = "_folder"
 
+_PARTITIONS_PER_STATEMENT = 100
+
 
 @dataclass(frozen=True)
 class TableDescription:
@@ -24,6 +26,8 @@ class TableDescription:
     comment: str | None
     properties: Mapping[str, str]
     partition_columns: Sequence[str]
+    namespace: str | None = None
+    file_format: str | None = None
 
     @property
     def partitioned_by(self) -> list[str]:
@@ -69,14 +73,21 @@ def set_location(spark: SparkSession, name: str, path: str) -> None:
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
 
 
-def set_partition_location(
-    spark: SparkSession, name: str, column: str, value: str, path: str
-) -> None:
-    """Let one partition show the files at ``path``, whether or not the table had it."""
-    partition = f"PARTITION (`{column}` = :value)"
-    for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+def add_partitions(spark: SparkSession, name: str, column: str, paths: Mapping[str, str]) -> None:
+    """Let the partition values that the table lacks show the files at their ``paths``."""
+    entries = list(paths.items())
+    for start in range(0, len(entries), _PARTITIONS_PER_STATEMENT):
+        clauses, values = [], {"name": name}
+        for number, (value, path) in enumerate(entries[start : start + _PARTITIONS_PER_STATEMENT]):
+            clauses.append(f"PARTITION (`{column}` = :value{number}) LOCATION :path{number}")
+            values |= {f"value{number}": value, f"path{number}": path}
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(clauses)}", values)
+
+
+def move_partitions(spark: SparkSession, name: str, column: str, paths: Mapping[str, str]) -> None:
+    for value, path in paths.items():
         spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) {change} LOCATION :path",
+            f"ALTER TABLE IDENTIFIER(:name) PARTITION (`{column}` = :value) SET LOCATION :path",
             {"name": name, "value": value, "path": path},
         )
 
@@ -111,6 +122,8 @@ def describe_table(spark: SparkSession, name: str) -> TableDescription:
         comment=entry.get("comment"),
         properties=entry.get("table_properties", {}),
         partition_columns=entry.get("partition_columns", []),
+        namespace=entry.get("schema_name"),
+        file_format=entry.get("provider"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripgauge.operators.keys import missing_from, near_keys
+from tripgauge.operators.keys import KeySpans, missing_from
 from tripgauge.session import materialize
 from tripgauge.tables.table import VersionedTable
 
@@ -29,11 +29,13 @@ def insert_missing(
 ) -> None:
     """Append each key that the table lacks once, as ``missing_from`` gives it.
 
-    The first key column must be an integer. Repeating the call adds nothing.
+    The first key column must be an integer. Files are sorted by it, so that the scan skips the
+    stored rows far from the new keys. Repeating the call adds nothing.
     """
     create_partitioned(table, rows.schema)
-    stored = near_keys(table.read(), rows, keys[0], table.folder.size())
-    append_partition(table, missing_from(rows, stored, keys), version)
+    stored = table.read().where(KeySpans.of(rows, keys[0]).holds_key())
+    missing = missing_from(rows, stored, keys)
+    append_partition(table, missing.sortWithinPartitions(keys[0]), version)
 
 
 def upsert(

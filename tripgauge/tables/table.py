@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +19,25 @@ from pyspark.sql.types import StructType
 
 from tripgauge.functions.text import folder_name
 from tripgauge.operators.skew import Lanes, cluster_by, lanes_by_share
+from tripgauge.sources.files import Source, bind_progress
 from tripgauge.storage import Location
 from tripgauge.tables.catalog import (
     FOLDER_SUFFIX,
     TIER_PROPERTY,
     TableDescription,
+    add_partitions,
+    annotate_table,
     create_external_table,
     describe_table,
+    move_partitions,
     read_table,
     set_location,
-    set_partition_location,
 )
 from tripgauge.tables.warehouse import Warehouse
 
 _HOME_PROPERTY = "tripgauge.home"
 _GENERATION_PROPERTY = "tripgauge.generation"
-_COMMIT_MARKER = "_COMMITTED"
+_SHOWN_COMMIT_PROPERTY = "tripgauge.commit"
 
 
 class Table(ABC):
@@ -64,6 +67,11 @@ class Table(ABC):
     def checkpoint(self) -> Location:
         return self.folder / "checkpoint"
 
+    @property
+    def identity(self) -> str:
+        """Changes with every reset, after which readers must start over."""
+        return self.folder.path
+
     @property
     @abstractmethod
     def partition_columns(self) -> list[str]:
@@ -92,22 +100,16 @@ class Table(ABC):
 
     def setting(self, name: str, decide: Callable[[], Any]) -> Any:
         """A JSON value that is decided once and then stays with the table's saved progress."""
-        file = self.folder / f"{name}.json"
-        if not file.exists():
-            file.write_once(json.dumps(decide()))
-        return json.loads(file.read_text())
-
-    def bind_to(self, *sources: Table | str) -> None:
-        """Tie the saved progress to the tables, or otherwise named inputs, that the query reads.
-
-        With any other source, or one that was reset since, the query would take old rows for new.
-        """
-        names = [
-            source if isinstance(source, str) else f"{source._home.name}/{source.folder.name}"
-            for source in sources
-        ]
-        if (first := self.setting("sources", lambda: names)) != names:
-            raise ValueError(f"{self.name} was filled from {first}; reset it to read {names}")
+        return (self.folder / f"{name}.json").remember(decide)
+
+    def bind_to(self, *sources: Source | str) -> None:
+        """Refuse to go on if the table was filled from other sources than these."""
+        bind_progress(self.folder, *sources)
+
+    def follow(self, source: Source) -> DataFrame:
+        """The stream of the one source that the table's query reads, bound to it."""
+        self.bind_to(source)
+        return source.stream()
 
     def _open(self, generation: int) -> None:
         self._generation = generation
@@ -161,6 +163,10 @@ class StreamTable(Table):
     def partition_columns(self) -> list[str]:
         return [self.partition_by + FOLDER_SUFFIX] if self.partition_by else []
 
+    @property
+    def files(self) -> Location:
+        return self.folder / "data"
+
     def read(self) -> DataFrame:
         return super().read().drop(*self.partition_columns)
 
@@ -191,7 +197,7 @@ class StreamTable(Table):
         return self.setting("writers", lambda: lanes_by_share(history(), self.partition_by, tasks))
 
     def _point_catalog_at_rows(self) -> None:
-        set_location(self.spark, self.name, (self.folder / "data").make_folder().path)
+        set_location(self.spark, self.name, self.files.make_folder().path)
 
 
 class VersionedTable(Table):
@@ -209,7 +215,7 @@ class VersionedTable(Table):
     @property
     def version(self) -> int | None:
         """The newest published version."""
-        return max(self._versions, default=None)
+        return self._version
 
     @property
     def next_version(self) -> int:
@@ -228,31 +234,43 @@ class VersionedTable(Table):
         attempt = self.folder / f"version_{version}_{uuid.uuid4().hex[:8]}"
         writer = rows.write.partitionBy(self.partition_columns)
         writer.save(attempt.path, self.warehouse.file_format)
-        (attempt / _COMMIT_MARKER).write_once("")
-        self._versions[version] = attempt
-        self._point_catalog_at([attempt])
+        folders = attempt.glob(f"{self.partition_by}=*") if self.partition_by else []
+        values = [folder.name.partition("=")[2] for folder in folders]
+        commit = {"version": version, "folder": attempt.name, "partitions": values}
+        (self._commits / str(self._last_commit + 1)).write_once(json.dumps(commit))
+        self._last_commit, self._version = self._last_commit + 1, version
+        self._show_commits_after(self._last_commit - 1)
 
     def _open(self, generation: int) -> None:
         super()._open(generation)
-        committed = [marker.parent for marker in self.folder.glob(f"version_*/{_COMMIT_MARKER}")]
-        self._versions = {_number_of(folder): folder for folder in committed}
+        self._commits = self.folder / "commits"
+        self._last_commit = self._commits.last_number()
+        self._version = self._commit(self._last_commit)["version"] if self._last_commit else None
+
+    def _commit(self, number: int) -> dict:
+        return json.loads((self._commits / str(number)).read_text())
 
     def _point_catalog_at_rows(self) -> None:
-        if self._versions:
-            self._point_catalog_at([folder for _, folder in sorted(self._versions.items())])
+        if self._last_commit:
+            listed = describe_table(self.spark, self.name).properties
+            self._show_commits_after(int(listed.get(_SHOWN_COMMIT_PROPERTY, 0)))
 
-    def _point_catalog_at(self, versions: Sequence[Location]) -> None:
-        """Show the given versions, of which later ones replace earlier ones."""
+    def _show_commits_after(self, shown: int) -> None:
+        """Bring the catalog up to date. Only partitions need more than the last commit."""
         if not self.partition_by:
-            set_location(self.spark, self.name, versions[-1].path)
+            newest = self.folder / self._commit(self._last_commit)["folder"]
+            set_location(self.spark, self.name, newest.path)
             return
-        newest = {
-            folder.name.partition("=")[2]: folder.path
-            for version in versions
-            for folder in version.glob(f"{self.partition_by}=*")
+        paths = {
+            value: (self.folder / commit["folder"] / f"{self.partition_by}={value}").path
+            for commit in map(self._commit, range(shown + 1, self._last_commit + 1))
+            for value in commit["partitions"]
         }
-        for value, path in newest.items():
-            set_partition_location(self.spark, self.name, self.partition_by, value, path)
+        add_partitions(self.spark, self.name, self.partition_by, paths)
+        if shown:
+            move_partitions(self.spark, self.name, self.partition_by, paths)
+        progress = {_SHOWN_COMMIT_PROPERTY: str(self._last_commit)}
+        annotate_table(self.spark, self.name, properties=progress)
 
 
 def _number_of(folder: Location) -> int:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from tripgauge.session import scratch_folder
 from tripgauge.storage import Location
 from tripgauge.streaming.queries import StateSettings
 from tripgauge.tables.catalog import ensure_schema
@@ -41,19 +40,18 @@ class Warehouse:
         The namespace is named after the folder unless it is given.
         """
         root = Location(spark, folder).qualified()
-        namespace = namespace or re.sub(r"\W", "_", root.name, flags=re.ASCII).lower()
+        namespace = namespace or name_after(root)
         ensure_schema(spark, namespace)
         return cls(root, namespace, state or StateSettings.for_growing_input(spark), file_format)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, input_bytes: int) -> Warehouse:
-        """A new warehouse in the cluster's shared folder, for one run over a fixed input."""
-        state = StateSettings.for_fixed_input(spark, input_bytes)
-        return cls.open(spark, scratch_folder(spark).path, state=state)
-
     def for_summaries(self) -> Warehouse:
         """The same warehouse, for tables whose queries keep little state."""
         return replace(self, state=self.state.for_summaries())
 
     def qualify(self, table: str) -> str:
         return f"`{self.namespace}`.`{table}`"
+
+
+def name_after(folder: Location) -> str:
+    """The folder's name as one that the catalog accepts."""
+    return re.sub(r"\W", "_", folder.name, flags=re.ASCII).lower()
