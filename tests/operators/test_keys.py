@@ -19,6 +19,7 @@ def table(spark):
 
 def test_a_key_is_valid_only_without_repeats_and_nulls(table):
     assert check_key(table, ["a"]) == KeyReport(4, 3, repeated_keys=1, null_key_rows=1)
+    assert check_key(table.union(table), ["a"]) == KeyReport(8, 3, repeated_keys=2, null_key_rows=2)
     assert not check_key(table, ["a", "b"]).is_valid
     assert check_key(table, ["b"]).is_valid
     assert check_key(table.limit(0), ["a"]) == KeyReport(0, 0, 0, 0)

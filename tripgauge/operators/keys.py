@@ -32,12 +32,12 @@ class KeyReport:
 
 
 def check_key(df: DataFrame, keys: Sequence[str]) -> KeyReport:
-    """Count, over the whole table, the key values that repeat and the rows with a null key."""
+    """Count, over the whole table, the null-free keys that repeat and the rows with a null key."""
     per_key = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
     counts = per_key.agg(
         F.zeroifnull(F.sum("_rows")).alias("row_count"),
         F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+        F.count_if((F.col("_rows") > 1) & all_present(*keys)).alias("repeated_keys"),
         F.zeroifnull(F.sum(F.when(~all_present(*keys), F.col("_rows")))).alias("null_key_rows"),
     )
     return KeyReport(**counts.first().asDict())

@@ -7,7 +7,7 @@ range and never form the pairs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,15 @@ JOIN_BOUNDS_MINS = (15, 30, 60, 120, 240)
 
 _SWEEP_COUNTS = ("candidates", "paired", "scored")
 
+# Every rule narrows the range of times in which an end must lie for a given start.
+_RULE_RANGES = {
+    "pairs": RangeSum(last="deadline"),
+    "null_columns": RangeSum(last="deadline", row_weight="complete"),
+    "timestamps_in_order": RangeSum("next_second", "deadline", row_weight="complete"),
+    "valid_ride_length": RangeSum("next_second", "deadline", row_weight="complete"),
+    "reasonable_difference": RangeSum("first_scored", "last_scored", row_weight="complete"),
+}
+
 
 def pairs_by_rule(
     starts: DataFrame,
@@ -41,17 +50,16 @@ def pairs_by_rule(
 ) -> DataFrame:
     """Per ride id, its ``pairs`` and, under each drop rule's name, how many are left after it.
 
-    Every rule narrows the range of times in which an end must lie for a given start. The counts
-    are split by the columns ``by_start`` and ``by_end``, which must have few values and no null.
+    They are split by the columns ``by_start`` and ``by_end``, which have few values and no null.
     """
-    ranges = {
-        "pairs": RangeSum(last="deadline"),
-        "null_columns": RangeSum(last="deadline", row_weight="complete"),
-        "timestamps_in_order": RangeSum("next_second", "deadline", row_weight="complete"),
-        "reasonable_difference": RangeSum("first_scored", "last_scored", row_weight="complete"),
-    }
-    counts = _ends_in_ranges(starts, ends, ranges, hot_ids, by=by_start, event_by=by_end)
-    return counts.withColumn("valid_ride_length", F.col("timestamps_in_order"))
+    question = {"keys": ["ride_id"], "event_time": "end_ts", "sums": _RULE_RANGES}
+    groups = {"by": by_start, "event_by": by_end}
+    return hot_ids.route(
+        _with_rule_ranges(starts),
+        ends,
+        ordinary=partial(sum_by_joining, **question, **groups),
+        hot=partial(sum_in_ranges, **question, **groups),
+    )
 
 
 def ride_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +68,6 @@ def ride_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``outcome`` is ``no_start``, ``no_end``, ``no_pair``, ``scored``, or the name of the rule
     that stopped the pair that got furthest.
     """
-    inputs = RideInputs(spark, data_dir)
-    starts, ends = inputs.starts.read(), inputs.ends.read()
-    rows = (
-        _events(starts, ends)
-        .groupBy("ride_id")
-        .agg(F.count("is_start").alias("start_rows"), F.count("is_end").alias("end_rows"))
-    )
     outcome = (
         F.when(F.col("start_rows") == 0, "no_start")
         .when(F.col("end_rows") == 0, "no_end")
@@ -75,15 +76,12 @@ def ride_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     rule_names = [step.rule.name for step in scoring_steps()]
     for name in rule_names:
         outcome = outcome.when(F.col(name) == 0, name)
-    pairs = pairs_by_rule(starts, ends, HotKeys.find(starts, ends, "ride_id"))
-    return (
-        rows.join(pairs.hint("merge"), "ride_id", "left")
-        .fillna(0)
-        .select(
-            *rows.columns,
-            F.col(rule_names[-1]).alias("scored_pairs"),
-            outcome.otherwise("scored").alias("outcome"),
-        )
+    return _per_ride(RideInputs(spark, data_dir)).select(
+        "ride_id",
+        "start_rows",
+        "end_rows",
+        F.col(rule_names[-1]).alias("scored_pairs"),
+        outcome.otherwise("scored").alias("outcome"),
     )
 
 
@@ -92,25 +90,12 @@ def repeated_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An id is ``conflicting`` if its rows differ, and merely resent if they are all the same.
     """
-    inputs = RideInputs(spark, data_dir)
-    starts, ends = inputs.starts.read(), inputs.ends.read()
-    repeated = (
-        collapse_copies(_events(starts, ends), "copies")
-        .groupBy("ride_id")
-        .agg(
-            ride_count(F.col("is_start")).alias("start_rows"),
-            F.count("is_start").alias("distinct_starts"),
-            ride_count(F.col("is_end")).alias("end_rows"),
-            F.count("is_end").alias("distinct_ends"),
-        )
+    conflicting = (F.greatest("distinct_starts", "distinct_ends") > 1).alias("conflicting")
+    counts = ("start_rows", "distinct_starts", "end_rows", "distinct_ends")
+    return (
+        _per_ride(RideInputs(spark, data_dir))
         .where(F.greatest("start_rows", "end_rows") > 1)
-    )
-    in_time = {"pairs": RangeSum(last="deadline")}
-    pairs = _ends_in_ranges(starts, ends, in_time, HotKeys.find(starts, ends, "ride_id"))
-    return repeated.hint("merge").join(pairs, "ride_id", "left").select(
-        *repeated.columns,
-        (F.greatest("distinct_starts", "distinct_ends") > 1).alias("conflicting"),
-        F.zeroifnull("pairs").alias("pairs"),
+        .select("ride_id", *counts, conflicting, "pairs")
     )
 
 
@@ -183,23 +168,63 @@ def _sweep_by_counting(starts: DataFrame, ends: DataFrame, bounds: Column) -> Da
     return counts.select("city", "bound_mins", *_SWEEP_COUNTS, error_sum.alias("error_sum"))
 
 
-def _ends_in_ranges(
-    starts: DataFrame,
-    ends: DataFrame,
-    ranges: Mapping[str, RangeSum],
-    hot_ids: HotKeys,
-    **groups: Sequence[str],
-) -> DataFrame:
-    complete = all_present(*START_COLUMNS).cast("int")
-    question = {"keys": ["ride_id"], "event_time": "end_ts", "sums": ranges, **groups}
-    return hot_ids.route(
-        with_end_ranges(starts).withColumn("complete", complete),
-        ends,
-        ordinary=partial(sum_by_joining, **question),
-        hot=partial(sum_in_ranges, **question),
+def _per_ride(inputs: RideInputs) -> DataFrame:
+    """Per ride id, its rows and distinct rows of each side, and ``pairs_by_rule``."""
+    starts, ends = inputs.starts.read(), inputs.ends.read()
+    return HotKeys.find(starts, ends, "ride_id").route(starts, ends, _small_rides, _hot_rides)
+
+
+def _small_rides(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """An id that is not hot has few events, so one scan and one shuffle gather them in a row."""
+    bounds = ("deadline", "next_second", "first_scored", "last_scored", "complete")
+    start = F.when(F.col("is_start"), F.struct("estimate_mins", "city", *bounds))
+    end = F.when(F.col("is_end"), F.struct(F.unix_micros("end_ts").alias("at")))
+
+    def pairs(within: RangeSum) -> Column:
+        def add(total: Column, start: Column) -> Column:
+            def fits(at: Column) -> Column:
+                return at.between(start[within.first] if within.first else at, start[within.last])
+
+            weight = start["complete"] if within.row_weight == "complete" else 1
+            return total + weight * F.size(F.filter("ends.at", fits))
+
+        return F.aggregate("starts", F.lit(0).cast("bigint"), add)
+
+    return (
+        _with_rule_ranges(_events(starts, ends).repartition("ride_id"))
+        .groupBy("ride_id")
+        .agg(F.collect_list(start).alias("starts"), F.collect_list(end).alias("ends"))
+        .select(
+            "ride_id",
+            F.size("starts").cast("bigint").alias("start_rows"),
+            F.size(F.array_distinct("starts")).cast("bigint").alias("distinct_starts"),
+            F.size("ends").cast("bigint").alias("end_rows"),
+            F.size(F.array_distinct("ends")).cast("bigint").alias("distinct_ends"),
+            *(pairs(within).alias(name) for name, within in _RULE_RANGES.items()),
+        )
+    )
+
+
+def _hot_rides(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    pairs = sum_in_ranges(_with_rule_ranges(starts), ends, ["ride_id"], "end_ts", _RULE_RANGES)
+    return (
+        collapse_copies(_events(starts, ends), "copies")
+        .groupBy("ride_id")
+        .agg(
+            ride_count(F.col("is_start")).alias("start_rows"),
+            F.count("is_start").alias("distinct_starts"),
+            ride_count(F.col("is_end")).alias("end_rows"),
+            F.count("is_end").alias("distinct_ends"),
+        )
+        .join(pairs, "ride_id", "left")
+        .fillna(0)
     )
 
 
+def _with_rule_ranges(starts: DataFrame) -> DataFrame:
+    return with_end_ranges(starts).withColumn("complete", all_present(*START_COLUMNS).cast("int"))
+
+
 def _events(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """Starts and ends with an id. ``is_start`` and ``is_end`` are true or null."""
     starts = starts.select(*START_COLUMNS, F.lit(True).alias("is_start"))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgauge.functions.estimates import error_seconds
 from tripgauge.functions.predicates import all_present, positive, within
-from tripgauge.functions.times import MINUTE, utc_date
+from tripgauge.functions.times import MINUTE, floor_time, utc_date
+from tripgauge.operators.pairing import pair_events
 from tripgauge.operators.quality import WARN, Rule, all_violations, count_rules, first_violation
 from tripgauge.operators.skew import HotKeys
 from tripgauge.plans.inputs import START_COLUMNS, RideInputs, deliveries
@@ -19,13 +23,14 @@ from tripgauge.plans.rides import (
     SILVER,
     apply_steps,
     compute_steps,
+    labelled_events,
     listed_pairs,
     ride_log,
     scoring_steps,
     window_rule,
 )
 from tripgauge.plans.totals import bias_windows, totals_of
-from tripgauge.session import cached
+from tripgauge.session import cached, materialize
 from tripgauge.sources.files import Source
 from tripgauge.streaming.event_log import END_RUN, START_RUN, EventLog
 from tripgauge.streaming.sinks import refresh_table
@@ -43,8 +48,14 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = RideInputs(spark, data_dir)
     starts, ends = inputs.starts.read(), inputs.ends.read()
     hot_ids = HotKeys.find(starts, ends, RIDE_PAIRING.key)
-    drops = pairs_by_rule(starts, ends, hot_ids).agg(_drop_rule_lines())
-    warnings = count_rules(bias_windows(totals_of(starts, ends, hot_ids)), [window_rule()])
+
+    def without_joining(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        counts = pairs_by_rule(starts, ends, hot_ids).drop("ride_id")
+        return counts.unionByName(totals_of(starts, ends, hot_ids), allowMissingColumns=True)
+
+    tallies = materialize(hot_ids.route(starts, ends, _tallies_by_joining, without_joining))
+    drops = tallies.agg(_drop_rule_lines())
+    warnings = count_rules(bias_windows(tallies.where("rides > 0")), [window_rule()])
     return drops.select(F.inline("lines")).unionByName(warnings)
 
 
@@ -132,6 +143,23 @@ def quarantine_rejected_rides(
     return rejected.read()
 
 
+def _tallies_by_joining(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The counts of ``pairs_by_rule`` and the totals of the scored rides, from a single join."""
+    steps = scoring_steps()
+    passed = list(accumulate((~step.rule.violated for step in steps), and_))
+    error = F.when(passed[-1], error_seconds("estimate_mins", "duration_s"))
+    return (
+        compute_steps(pair_events(*labelled_events(starts, ends), RIDE_PAIRING), steps)
+        .groupBy("city", floor_time("end_ts", MINUTE).alias("end_ts"))
+        .agg(
+            F.count("*").alias("pairs"),
+            *(F.count_if(holds).alias(step.rule.name) for step, holds in zip(steps, passed)),
+            F.count(error).alias("rides"),
+            F.sum(error).alias("error_sum"),
+        )
+    )
+
+
 def _drop_rule_lines() -> Column:
     """Aggregates ``pairs_by_rule`` to ``lines``, an array with the counts of each drop rule."""
     rules = [step.rule for step in scoring_steps()]
