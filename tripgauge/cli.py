@@ -1,4 +1,4 @@
-"""The command line: one subcommand per ride job, with the job's parameters as options."""
+"""The command line: one subcommand per job, with the job's parameters as options."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -47,10 +48,10 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of ``tripgauge.plans`` that take a session and an input folder."""
+def find_jobs(package: ModuleType = plans) -> dict[str, Job]:
+    """The public functions of ``package`` that take a session and an input folder."""
     jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         module = importlib.import_module(found.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
@@ -59,18 +60,18 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripgauge", description="Run one ride job on Spark.")
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripgauge", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(package).items()):
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=about), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, package: ModuleType = plans) -> None:
+    arguments = vars(build_parser(package).parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save_to")
     spark = build_session(f"tripgauge {job.__name__}")
     for name, parameter_type in get_type_hints(job).items():
