@@ -35,6 +35,11 @@ LAYOUTS = {
         <div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved.</table>",
     "page-wide form": f"<form><div>{MENU}</div><div>{STORY}</div><button>Send</button></form>",
+    "no boxes": f"<body><div>{MENU}</div>{STORY}<div><div><div>Imprint</div></div></div>",
+    "sections": f"""<main><header><h1>Title</h1></header><div><p>{FIRST}<p>Yes</div>
+        <div><p>{SECOND}</div></main><div><p>{TALK}</div>""",
+    "long side text": f"""<title>Title - Site</title><div><h1>Site</h1></div><div>{STORY}</div>
+        <div><p>{TALK * 9}</div>""",
     "links in the article": f"<article>{STORY}{MENU}</article>",
     "title in a header": f"<article><header>{STORY.replace('<p>', '</header><p>', 1)}</article>",
 }

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 ARTICLE, CONTENT, HEADER, CLUTTER = "article", "content", "header", "clutter"
 
@@ -81,9 +82,15 @@ class Block:
     """How many boxes end or begin between the previous block and this one."""
 
 
-def read_page(html: str) -> tuple[list[Box], list[Block]]:
+class Page(NamedTuple):
+    title: str
+    boxes: list[Box]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
     """Scripts, styles, comments and hidden elements are skipped, and open elements closed."""
-    page, position = _Page(), 0
+    page, title, position = _Reader(), "", 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -92,13 +99,15 @@ def read_page(html: str) -> tuple[list[Box], list[Block]]:
             page.close(tag)
         elif tag in _RAW_TEXT_END:
             position = _RAW_TEXT_END[tag].search(html, position).start()
+            if tag == "title" and not title:
+                title = " ".join(_unescaped(html[markup.end() : position]).split())
         elif tag in ("br", "hr"):
             page.add_text(" ")
         elif tag and tag not in _VOID:
             page.open(tag, markup["attributes"])
     page.add_text(html[position:])
     page.end_block()
-    return page.boxes, page.blocks
+    return Page(title, page.boxes, page.blocks)
 
 
 @dataclass
@@ -110,7 +119,7 @@ class _Element:
     code: bool
 
 
-class _Page:
+class _Reader:
     def __init__(self) -> None:
         self.boxes = [Box("", 0, 0, None)]
         self.blocks: list[Block] = []
@@ -122,7 +131,7 @@ class _Page:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
-            self._pieces.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", raw)))
+            self._pieces.append(text := _unescaped(raw))
             self._linked_chars += len(text.strip()) if self._stack[-1].linked else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -170,6 +179,10 @@ class _Page:
         self._pieces, self._linked_chars = [], 0
 
 
+def _unescaped(raw: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", raw))
+
+
 def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
     """What an element is said to be for, and whether a reader never sees its text."""
     purpose = _PURPOSE_OF_TAG.get(tag)

@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
-from tripgauge.llm.html_blocks import ARTICLE, CLUTTER, CONTENT, HEADER, Block, Box
+from tripgauge.llm.html_blocks import ARTICLE, CLUTTER, CONTENT, HEADER, Block, Box, Page
 
-IN_ARTICLE, IN_BODY_TEXT, ELSEWHERE, IN_CLUTTER = "article", "body text", "elsewhere", "clutter"
+IN_ARTICLE, IN_BODY_TEXT, UNDECIDED = "article", "body text", "undecided"
+ELSEWHERE, IN_CLUTTER = "elsewhere", "clutter"
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"blockquote", "p", "pre"}
 
 # How much more a box's text counts when looking for the body text, by the purpose around it.
 _PROMINENCE = {ARTICLE: 8, CONTENT: 2}
+# The same for the box that the headline leads, by whether the page's title repeats that headline.
+_HEADLINE_PROMINENCE = {True: 10, False: 3}
 
+# How much a block's text counts for its own box and for the next three around it.
+_PARAGRAPH_SHARES = (0, 1, 0.55, 0.3)
+_LOOSE_TEXT_SHARES = (0.9, 0.6, 0.4, 0.2)
 
-def regions(boxes: list[Box], blocks: list[Block]) -> list[str]:
+_WHOLE_PAGE = ("", "body")
+
+
+def regions(page: Page) -> list[str]:
     """The region of each block.
 
     Clutter is what the markup declares as such. The body text is the box that most directly
     holds the most unlinked text; it is the article if an ``article`` element surrounds it. The
-    page's headline belongs to it wherever it stands.
+    page's headline belongs to it wherever it stands. The rest of a content box around the body
+    text is undecided, and so is a page without any box of its own for the text.
     """
-    titled = _holding(boxes, [box.tag == "h1" for box in boxes])
-    clutter = _clutter(boxes, blocks, titled)
-    readable = [block for block in blocks if not clutter[block.box]]
-    main = _main_box(boxes, readable, titled)
-    headline = next((block.box for block in readable if boxes[block.box].tag == "h1"), None)
-    tops = {main} if titled[main] else {main, headline}
-    inside = _within(boxes, [number in tops for number in range(len(boxes))])
-    body = IN_ARTICLE if boxes[main].purpose == ARTICLE else IN_BODY_TEXT
-    return [
-        IN_CLUTTER if clutter[block.box] else body if inside[block.box] else ELSEWHERE
-        for block in blocks
-    ]
-
-
-def _clutter(boxes: list[Box], blocks: list[Block], titled: list[float]) -> list[bool]:
+    boxes = page.boxes
+    clutter = _clutter(boxes, page.blocks)
+    readable = [block for block in page.blocks if not clutter[block.box]]
+    headline = _headline(page.title, boxes, readable)
+    main = _main_box(page.title, boxes, readable, headline)
+    is_article = boxes[main].purpose == ARTICLE
+    body = IN_ARTICLE if is_article else IN_BODY_TEXT
+    frame = main if is_article else _around(boxes, main, CONTENT)
+    in_main, in_frame = _inside(boxes, main), _inside(boxes, frame)
+
+    def region(block: Block) -> str:
+        if clutter[block.box]:
+            return IN_CLUTTER
+        if block is headline or (in_main[block.box] and boxes[main].tag not in _WHOLE_PAGE):
+            return body
+        return UNDECIDED if in_frame[block.box] else ELSEWHERE
+
+    return list(map(region, page.blocks))
+
+
+def _clutter(boxes: list[Box], blocks: list[Block]) -> list[bool]:
     """A box around the whole page, such as a page-wide form, is no clutter whatever it says."""
-    own_text = [0.0] * len(boxes)
-    for block in blocks:
-        own_text[block.box] += _unlinked_chars(block)
-    text = _holding(boxes, own_text)
+    text = _text_held(boxes, blocks)
+    titled = _holding(boxes, [box.tag == "h1" for box in boxes])
     has_main = _holding(boxes, [box.tag == "main" for box in boxes])
     has_article = _holding(boxes, [box.purpose == ARTICLE for box in boxes])
 
@@ -61,25 +75,54 @@ def _clutter(boxes: list[Box], blocks: list[Block], titled: list[float]) -> list
     ]
 
 
-def _main_box(boxes: list[Box], blocks: list[Block], titled: list[float]) -> int:
+def _headline(title: str, boxes: list[Box], blocks: list[Block]) -> Block | None:
+    """The longest top heading, preferring those that the page's title repeats."""
+    headings = [
+        block
+        for block in blocks
+        if boxes[block.box].tag == "h1" or (boxes[block.box].tag == "h2" and block.text in title)
+    ]
+    return max(headings, key=lambda block: (block.text in title, len(block.text)), default=None)
+
+
+def _main_box(title: str, boxes: list[Box], blocks: list[Block], headline: Block | None) -> int:
     scores = [0.0] * len(boxes)
     for block in blocks:
         number, chars = block.box, _unlinked_chars(block) + 1
         is_paragraph = boxes[number].tag in PARAGRAPHS or boxes[number].tag in HEADINGS
-        for share in (0, 1, 0.5, 0.25) if is_paragraph else (0.9, 0.6, 0.4, 0.2):
+        for share in _PARAGRAPH_SHARES if is_paragraph else _LOOSE_TEXT_SHARES:
             scores[number] += share * chars
             if number == 0:
                 break
             number = boxes[number].parent
+    if headline:
+        text, led = _text_held(boxes, blocks), headline.box
+        while led and text[led] <= text[headline.box]:
+            led = boxes[led].parent
+        if boxes[led].tag not in _WHOLE_PAGE:
+            scores[led] *= _HEADLINE_PROMINENCE[headline.text in title]
     prominence = _within(boxes, [_PROMINENCE.get(box.purpose, 1) for box in boxes])
-    for number, box in enumerate(boxes):
-        scores[number] *= prominence[number] * (1.2 if titled[number] else 1)
-    for parent in {box.parent for box in boxes if box.tag == "h1"}:
-        scores[parent] *= 1 if boxes[parent].tag in ("", "body") else 3
-    best = around = max(range(len(boxes)), key=scores.__getitem__)
-    while around and boxes[around].purpose != ARTICLE:
-        around = boxes[around].parent
-    return around or best
+    best = max(range(len(boxes)), key=lambda number: scores[number] * prominence[number])
+    return _around(boxes, best, ARTICLE)
+
+
+def _around(boxes: list[Box], start: int, purpose: str) -> int:
+    """The nearest box with that purpose from ``start`` outwards, or else ``start``."""
+    number = start
+    while number and boxes[number].purpose != purpose:
+        number = boxes[number].parent
+    return number or start
+
+
+def _inside(boxes: list[Box], top: int) -> list[float]:
+    return _within(boxes, [number == top for number in range(len(boxes))])
+
+
+def _text_held(boxes: list[Box], blocks: list[Block]) -> list[float]:
+    own = [0.0] * len(boxes)
+    for block in blocks:
+        own[block.box] += _unlinked_chars(block)
+    return _holding(boxes, own)
 
 
 def _unlinked_chars(block: Block) -> float:

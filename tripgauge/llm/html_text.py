@@ -36,6 +36,7 @@ _LINK_ODDS = -4.0
 _REGION_ODDS = {
     layout.IN_ARTICLE: 4.0,
     layout.IN_BODY_TEXT: 3.25,
+    layout.UNDECIDED: 0.5,
     layout.ELSEWHERE: -3.5,
     layout.IN_CLUTTER: -15.0,
 }
@@ -82,8 +83,8 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> list[f
 
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
-    boxes, blocks = read_page(html)
-    regions = layout.regions(boxes, blocks)
+    _, boxes, blocks = page = read_page(html)
+    regions = layout.regions(page)
     preferences = []
     for block, region in zip(blocks, regions):
         wording = sum(map(mul, weights, _features(block, boxes[block.box])))
@@ -130,10 +131,10 @@ def _count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: Counter[tuple[int, ...]] = Counter()
     for batch in batches:
         for html in batch["html"]:
-            boxes, blocks = read_page(_decoded(html))
-            for block, region in zip(blocks, layout.regions(boxes, blocks)):
+            page = read_page(_decoded(html))
+            for block, region in zip(page.blocks, layout.regions(page)):
                 if region in labels:
-                    counts[*_features(block, boxes[block.box]), labels[region]] += 1
+                    counts[*_features(block, page.boxes[block.box]), labels[region]] += 1
     if counts:
         yield pa.record_batch({"example": list(map(list, counts)), "blocks": list(counts.values())})
 
