@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.llm.components import with_leaders
-from tripgauge.llm.frames import ROW_KEY, keep_rows, keyed, row_key, store, text_bytes
+from tripgauge.llm.frames import ROW_KEY, keep_rows, keyed, row_key, store, task_count, text_bytes
 from tripgauge.session import report_frame, shuffle_partitions
 
 COVERING_RADIUS = 1
@@ -32,6 +32,7 @@ LARGEST_DISTANCE = 3
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16
+_RESIDENTS_PER_TASK = 250_000
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -74,12 +75,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each pair of the distinct values of ``fingerprint`` within ``max_distance`` bits, once."""
     spark = fingerprints.sparkSession
+    tasks = max(shuffle_partitions(spark), task_count(fingerprints.count(), _RESIDENTS_PER_TASK))
     value = F.col("fingerprint")
     located = fingerprints.select(value, _syndrome(value).alias("syndrome")).withColumn(
         "home", F.expr("if(syndrome = 0, fingerprint, fingerprint ^ shiftleft(1L, syndrome))")
     )
     visitors = (
-        located.repartition(shuffle_partitions(spark), value)
+        located.repartition(tasks, value)
         .join(F.broadcast(_flips_to_anchors(spark, COVERING_RADIUS + max_distance)), "syndrome")
         .select(value, "home", F.explode("flips").alias("flip"))
         .withColumn("anchor", value.bitwiseXOR(F.col("flip")))
@@ -89,7 +91,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     residents = located.select(F.col("home").alias("anchor"), value.alias("resident"))
     return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
+        visitors.repartition(tasks, "anchor")
+        .join(residents.repartition(tasks, "anchor").hint("shuffle_hash"), "anchor")
         .where(F.expr("bit_count(visitor ^ resident)") <= max_distance)
         .where("not at_home or visitor < resident")
         .select("visitor", "resident")
