@@ -31,3 +31,9 @@ def test_the_pipeline_tokenizes_a_sample_without_junk_or_copies(spark, sample_di
     result = rows_of(corpus_pipeline.run(spark, sample_dir).select("n_tokens", "decoded"))
     assert 30 < len(result) == len(set(result)) < 150
     assert min(n_tokens for n_tokens, _ in result) > 20
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_an_empty_table(spark, sample_dir, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert_rows(stage(spark, documents(spark, [], COLUMNS), sample_dir), [])

@@ -5,6 +5,7 @@ import re
 import struct
 from hashlib import sha256
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +17,11 @@ from tests.llm.test_simhash import groups_by_hand
 from tests.llm.test_suffix_dedup import repeats_by_hand
 from tests.llm.test_tokens import library_tokenizer
 from tests.support import assert_rows, rows_of
+from tripgauge import cli, llm
 from tripgauge.llm import queries
+from tripgauge.llm.sql import TEXTS_WITHOUT_SHARED_LINES
+
+JOBS = cli.find_jobs(llm)
 
 
 def digest(content):
@@ -92,7 +97,10 @@ def test_spans_are_listed_by_kind_and_start(spark, sample_dir, texts):
 
 def test_shared_lines_of_the_sample_go(spark, sample_dir, texts):
     expected = [(n, *counts, digest(kept)) for n, kept, *counts in lines_by_hand(texts, max)]
-    assert_rows(queries.line_dedup(spark, sample_dir), expected)
+    found = rows_of(queries.line_dedup(spark, sample_dir))
+    assert_rows(found, expected)
+    stored = duckdb.read_parquet(f"{sample_dir}/documents.parquet")
+    assert_rows(found, stored.query("documents", TEXTS_WITHOUT_SHARED_LINES).fetchall())
 
 
 def test_the_sample_encodes_and_decodes_as_in_the_library(spark, sample_dir, texts):
@@ -107,20 +115,11 @@ def test_the_sample_encodes_and_decodes_as_in_the_library(spark, sample_dir, tex
     assert_rows(found, [(doc_id, *expected(text)) for doc_id, text in texts])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.source_mixing,
-        queries.simhash_dedup,
-        queries.suffix_dedup,
-        queries.quality_rules,
-        queries.html_extraction,
-        queries.embedding_dedup,
-        queries.pii_sanitisation,
-        queries.line_dedup,
-        queries.token_counts,
-        queries.bpe_round_trip,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert_rows(job(spark, empty_dir), [])
+def test_the_command_line_offers_the_ten_jobs():
+    assert len(JOBS) == 10
+    assert cli.build_parser(llm).parse_args(["line_dedup", "in"]).job is queries.line_dedup
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert_rows(JOBS[name](spark, empty_dir), [])

@@ -26,8 +26,8 @@ BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
