@@ -58,12 +58,11 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_rows: int = 60_000
     """
     if not SHORTEST_WINDOW <= window <= LONGEST_WINDOW:
         raise ValueError(f"window must be from {SHORTEST_WINDOW} to {LONGEST_WINDOW} bytes")
+    spark = docs.sparkSession
     texts = docs.select(*row_key(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     candidates = store(_candidate_suffixes(texts.drop("doc_id"), window))
     suffixes = candidates.where(F.col("suffix").isNotNull())
-    buckets = max(
-        docs.sparkSession.sparkContext.defaultParallelism, task_count(suffixes.count(), bucket_rows)
-    )
+    buckets = max(spark.sparkContext.defaultParallelism, task_count(suffixes.count(), bucket_rows))
     found = store(
         suffixes.repartitionByRange(buckets, "suffix", "key_id", "start").mapInArrow(
             partial(_search_bucket, window=window), f"{_SPAN_DDL}, border binary"
@@ -152,11 +151,24 @@ def _merged(runs: Anchors) -> Anchors:
 
 
 def _search_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat within a bucket, and the distinct windows on its borders."""
+    """The spans that repeat within a bucket, and the distinct windows on its borders.
+
+    Suffixes that are equal in all their bytes repeat entirely, and only one of them is sorted.
+    """
     if not (parts := list(batches)):
         return
     bucket = pa.concat_batches(parts)
     del parts
+    after, before = (
+        bucket[side].dictionary_encode().indices.to_numpy() for side in ("suffix", "backwards")
+    )
+    _, first, which, count = np.unique_all(after.astype(np.int64) * bucket.num_rows + before)
+    copies = bucket.select(_SPAN).filter(count[which] > 1)
+    yield _beside(copies, border=pa.nulls(copies.num_rows, pa.binary()))
+    yield from _sort_and_compare(bucket.take(first), window)
+
+
+def _sort_and_compare(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     keys, width = bucket.select(ROW_KEY), -(-window // 8) * 8
     after, after_length = byte_matrix(bucket["suffix"], width)
     before, before_length = byte_matrix(bucket["backwards"], width)
