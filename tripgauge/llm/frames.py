@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgauge.session import scratch_folder
@@ -78,5 +78,13 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold, between the steps of a job that shuffles much.
+
+    Spark drops a shuffle's files after a garbage collection, which it forces only twice an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def task_count(items: int, per_task: int) -> int:
     return max(1, math.ceil(items / per_task))

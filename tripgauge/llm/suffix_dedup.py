@@ -26,6 +26,7 @@ from tripgauge.llm.batches import byte_matrix, flat_bytes, small_slices
 from tripgauge.llm.frames import (
     ROW_KEY,
     ROW_KEY_DDL,
+    release_shuffle_files,
     row_key,
     store,
     summary_by,
@@ -63,6 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_rows: int = 60_000
     candidates = store(_candidate_suffixes(texts.drop("doc_id"), window))
     suffixes = candidates.where(F.col("suffix").isNotNull())
     buckets = max(spark.sparkContext.defaultParallelism, task_count(suffixes.count(), bucket_rows))
+    release_shuffle_files(spark)
     found = store(
         suffixes.repartitionByRange(buckets, "suffix", "key_id", "start").mapInArrow(
             partial(_search_bucket, window=window), f"{_SPAN_DDL}, border binary"
