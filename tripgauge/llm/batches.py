@@ -9,15 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 2 * 2**20
 
-
-def small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_slices(
+    batches: Iterable[pa.RecordBatch], column: str, megabytes: int = 2
+) -> Iterator[pa.RecordBatch]:
     """The same rows, a few megabytes of ``column`` at a time, for work that inflates them."""
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-            cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(ends // (megabytes * 2**20))) + 1
             for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, stop - start)
 

@@ -9,7 +9,6 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import math
-from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -26,19 +25,20 @@ from tripgauge.llm.vocabularies import read_vocabulary
 WORD_START = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-# Longer prefixes are hardly ever shared. They are scored all the same, but not stored.
-_TRIE_DEPTH = 48
+_REMEMBERED_MATCHES = 200_000
 
+# Of a very long pre-token's path, the middle is let go once it is scored. That changes no count.
+_SHARED_DEPTH = 64
+_LONGEST_PATH = 4096
 
-def count_tokens(
-    docs: DataFrame, pieces: Mapping[str, float], max_trie_nodes: int = 600_000
-) -> DataFrame:
+
+def count_tokens(docs: DataFrame, pieces: Mapping[str, float], trie_mb: int = 16) -> DataFrame:
     """One row per document: ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and ``log_probability``.
 
     ``pieces`` maps the vocabulary to log-probabilities. A text is cut at every space, and each
     part gets the mark `WORD_START` in front. A character that is no piece takes one token per
-    UTF-8 byte. Of equally likely segmentations, the one with the longer last piece wins. A task
-    starts a new trie when it passes ``max_trie_nodes``, which changes no count.
+    UTF-8 byte. Of equally likely segmentations, the one with the longer last piece wins. One trie
+    serves about ``trie_mb`` megabytes of text.
 
     Null and empty texts have no tokens. Repeated rows and null ids each get their result row.
     Other columns are ignored.
@@ -46,11 +46,9 @@ def count_tokens(
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(pieces))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ScoredTrie(vocabulary.value)
-        for batch in small_slices(batches, "text"):
-            if len(trie) > max_trie_nodes:
-                trie.clear()
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | _totals(batch["text"], trie))
+        matcher = PieceMatcher(vocabulary.value)
+        for batch in small_slices(batches, "text", trie_mb):
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | _totals(batch["text"], matcher))
 
     return docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).mapInArrow(
         count, "doc_id bigint, n_pre_tokens bigint, n_tokens bigint, log_probability double"
@@ -77,65 +75,75 @@ def unigram_pieces(spark: SparkSession, model_path: str) -> dict[str, float]:
     return {piece: -math.log(rank * total) for rank, piece in enumerate(ranked, 1)}
 
 
-class ScoredTrie:
-    """Prefixes of pre-tokens, each with the score and token count of its best segmentation."""
+def score_trie(pre_tokens: Iterable[str], matcher: PieceMatcher) -> Iterator[tuple[float, int]]:
+    """Insert sorted pre-tokens into a trie, and give the score and count at each one's last node.
+
+    In sorted order, a pre-token branches off the path of the one before and no finished branch is
+    entered again. So every node is scored once, and only the current path is held.
+    """
+    # The nodes from the root on: the forward score, its tokens and the matcher's state.
+    path, previous = [(0.0, 0, "")], ""
+    for pre_token in pre_tokens:
+        depth = min(len(previous), _SHARED_DEPTH)
+        while not pre_token.startswith(previous[:depth]):
+            depth -= 1
+        del path[depth + 1 :]
+        state = path[-1][2]
+        for character in pre_token[depth:]:
+            state, pieces = matcher[state + character]
+            best = -math.inf
+            for back, piece_score, piece_tokens in pieces:
+                score, tokens, _ = path[back]
+                if score + piece_score > best:
+                    best, best_tokens = score + piece_score, tokens + piece_tokens
+            path.append((best, best_tokens, state))
+            if len(path) > _LONGEST_PATH:
+                del path[_SHARED_DEPTH + 1 : -matcher.longest]
+        previous = pre_token
+        yield path[-1][:2]
+
+
+class PieceMatcher(dict):
+    """The pieces that end at a character, by the text since the earliest one that is still open.
+
+    Gives the new such text, and each piece's negated length, score and tokens, longest first.
+    """
 
     def __init__(self, pieces: Mapping[str, float]) -> None:
-        # Every ending of a piece is listed, so that a search backwards knows when to stop.
-        endings = (piece[start:] for piece in pieces for start in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | dict(pieces)
-        self._longest = max(map(len, pieces), default=1)
+        self.longest = max(map(len, pieces), default=1)
+        self._pieces = pieces
+        self._openings = {piece[:end] for piece in pieces for end in range(len(piece))}
         self._unknown = min(pieces.values(), default=0.0) - _UNKNOWN_PENALTY
-        # A node is (number, score, tokens), found under its parent's number and its character.
-        self._nodes: dict[int, tuple[int, float, int]] = {}
-
-    def __len__(self) -> int:
-        return len(self._nodes)
-
-    def clear(self) -> None:
-        self._nodes.clear()
-
-    def insert(self, pre_token: str) -> tuple[float, int]:
-        """Score the prefixes that are new, and return the score and count at the last node."""
-        nodes, node = self._nodes, (0, 0.0, 0)
-        ancestors = deque([node], self._longest)
-        for end, character in enumerate(pre_token, 1):
-            edge = node[0] << 21 | ord(character)
-            node = nodes.get(edge)
-            if node is None:
-                node = (len(nodes) + 1, *self._forward(pre_token, end, ancestors))
-                if end <= _TRIE_DEPTH:
-                    nodes[edge] = node
-            ancestors.appendleft(node)
-        return node[1:]
-
-    def _forward(self, pre_token: str, end: int, ancestors: deque) -> tuple[float, int]:
-        """The best way to reach ``end`` by one more piece. ``ancestors`` come nearest first."""
-        best, best_tokens, start = -math.inf, 0, end - 1
-        if self._endings.get(pre_token[start], -math.inf) == -math.inf:
-            _, score, tokens = ancestors[0]
-            best, best_tokens = score + self._unknown, tokens + len(pre_token[start].encode())
-        for _, score, tokens in ancestors:
-            piece_score = self._endings.get(pre_token[start:end])
-            if piece_score is None:
-                break
-            if score + piece_score >= best:
-                best, best_tokens = score + piece_score, tokens + 1
-            start -= 1
-        return best, best_tokens
-
-
-def _totals(texts: pa.Array, trie: ScoredTrie) -> dict[str, np.ndarray]:
+
+    def __missing__(self, recent: str) -> tuple[str, list[tuple[int, float, int]]]:
+        endings = [recent[start:] for start in range(len(recent))]
+        found = [(-len(text), self._pieces[text], 1) for text in endings if text in self._pieces]
+        if recent[-1] not in self._pieces:
+            found.append((-1, self._unknown, len(recent[-1].encode())))
+        if len(self) >= _REMEMBERED_MATCHES:
+            self.clear()
+        still_open = next(filter(self._openings.__contains__, endings), "")
+        return self.setdefault(recent, (still_open, found))
+
+
+def _totals(texts: pa.Array, matcher: PieceMatcher) -> dict[str, np.ndarray]:
     split = pc.split_pattern(texts, " ")
     coded = split.flatten().dictionary_encode()
-    distinct = (WORD_START + word.decode(errors="replace") for word in coded.dictionary.to_pylist())
-    terminals = np.array(list(map(trie.insert, distinct)))
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    words = coded.dictionary.take(order).to_pylist()
+    scored = score_trie((WORD_START + word.decode(errors="replace") for word in words), matcher)
+    terminals = np.empty(len(words), [("score", np.float64), ("tokens", np.int64)])
+    terminals[order] = np.fromiter(scored, terminals.dtype)
+
     offsets = split.offsets.to_numpy()
     has_text = pc.binary_length(texts).to_numpy() > 0
-    sums = np.add.reduceat(terminals[coded.indices.to_numpy()], offsets[:-1])
-    scores, tokens = np.where(has_text, sums.T, 0.0)
+
+    def per_text(field: str) -> np.ndarray:
+        sums = np.add.reduceat(terminals[field][coded.indices.to_numpy()], offsets[:-1])
+        return np.where(has_text, sums, 0)
+
     return {
         "n_pre_tokens": np.diff(offsets).astype(np.int64) * has_text,
-        "n_tokens": tokens.astype(np.int64),
-        "log_probability": scores,
+        "n_tokens": per_text("tokens"),
+        "log_probability": per_text("score"),
     }
