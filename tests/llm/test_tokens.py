@@ -3,6 +3,7 @@
 import struct
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,13 @@ from tests.support import assert_rows, frame, rows_of
 from tripgauge.llm.bpe import decode_documents, encode_documents
 from tripgauge.llm.bpe_automaton import compile_merges
 from tripgauge.llm.queries import BPE_FILE, PIECES_FILE
-from tripgauge.llm.token_counts import WORD_START, ScoredTrie, count_tokens, unigram_pieces
+from tripgauge.llm.token_counts import (
+    WORD_START,
+    PieceMatcher,
+    count_tokens,
+    score_trie,
+    unigram_pieces,
+)
 from tripgauge.llm.vocabularies import vocabulary_path
 
 ROWS = with_odd_rows(
@@ -23,6 +30,8 @@ ROWS = with_odd_rows(
         "é ́ ΟΔΟΣ ǅ ﬁ 漢字 👩‍👩‍👧 ½   　 \x1f x \U000f0041",
         "a" * 20_001 + " " + "!" * 999 + " " + prose(1, 4000).replace(" ", ""),
         prose(2, 30_000),
+        "a" * 5000 + " " + "a" * 5000 + "b",
+        " ".join(f"{chr(code)} x{chr(code) * 2}'S  1{chr(code)}." for code in range(0x400)),
     ]
 )
 
@@ -52,8 +61,12 @@ def test_the_automaton_encodes_like_merging_one_rule_after_another(picks):
             merges.append(pair)
             labels.append("".join(pair))
     automaton = compile_merges({label: token for token, label in enumerate(labels)}, merges)
-    for word in ("".join(letters) for size in range(8) for letters in product("ab", repeat=size)):
-        assert [labels[token] for token in automaton.encode(word)] == merge_by_hand(word, merges)
+    words = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
+    words.append("".join(words[:60]))
+    offsets = np.cumsum([0, *map(len, words)])
+    tokens, firsts = automaton.encode(np.frombuffer("".join(words).encode(), np.uint8), offsets)
+    for word, path in zip(words, np.split(tokens, firsts[1:])):
+        assert [labels[token] for token in path] == merge_by_hand(word, merges)
 
 
 def test_merges_out_of_order_are_refused():
@@ -90,11 +103,18 @@ def test_the_trie_finds_the_likeliest_segmentation(longer_pieces, words):
         ways = [(s + pieces[head], n + 1) for head, rest in splits for s, n in segmentations(rest)]
         return ways or [(0.0, 0)]
 
-    trie = ScoredTrie(pieces)
-    for word in words:
+    class CountingMatcher(PieceMatcher):
+        steps = 0
+
+        def __getitem__(self, recent):
+            self.steps += 1
+            return super().__getitem__(recent)
+
+    matcher = CountingMatcher(pieces)
+    for word, found in zip(sorted(words), score_trie(sorted(words), matcher)):
         ways = segmentations(word)
-        assert trie.insert(word) in [way for way in ways if way[0] == max(ways)[0]]
-    assert len(trie) == len({word[: end + 1] for word in words for end in range(len(word))})
+        assert found in [way for way in ways if way[0] == max(ways)[0]]
+    assert matcher.steps == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
 def test_token_counts_equal_those_of_the_library_s_unigram_model(spark):
@@ -107,5 +127,5 @@ def test_token_counts_equal_those_of_the_library_s_unigram_model(spark):
         words = text.split(" ") if text else []
         return len(words), sum(len(model.tokenize(WORD_START + word)) for word in words)
 
-    found = rows_of(count_tokens(documents(spark, ROWS), pieces, max_trie_nodes=10))
+    found = rows_of(count_tokens(documents(spark, ROWS), pieces))
     assert_rows([row[:3] for row in found], [(doc_id, *expected(text)) for doc_id, text in ROWS])

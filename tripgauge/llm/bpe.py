@@ -1,17 +1,17 @@
 """BPE encoding and decoding of documents with a tokenization automaton.
 
 A ``tokenizer.json`` file's merges are compiled once (see `bpe_automaton`) and broadcast; the
-tables' size depends on the vocabulary alone. The file's own normaliser and pre-tokenizer split
-the words. Token ids are packed as little-endian unsigned 32-bit integers, as trainers read them.
+tables' size depends on the vocabulary alone. Words are split as the file says (see `bpe_words`).
+Token ids are packed as little-endian unsigned 32-bit integers, as trainers read them.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +21,12 @@ from tokenizers import Tokenizer
 
 from tripgauge.llm.batches import flat_bytes, small_slices
 from tripgauge.llm.bpe_automaton import Automaton, compile_merges
-from tripgauge.llm.frames import text_bytes
+from tripgauge.llm.bpe_words import BYTE_OF_SYMBOL, SPECIAL_MARK, WordSplitter, steps_of, stretches
+from tripgauge.llm.frames import whole_text
 from tripgauge.llm.vocabularies import read_vocabulary
 
-# A space after something else ends a word, so the stretches between such spaces encode separately.
-_STRETCH_BREAK = re.compile(r" (?<=\S )")
-_REMEMBERED_STRETCHES = 400_000
-_LONGEST_REMEMBERED = 48
-
-# The last symbol of a word is a symbol of its own. It is written as a private-use character.
-_LAST_SYMBOLS = 0xF0000
+# Where words have an end mark, their last byte is a symbol of its own, this much higher.
+_LAST_BYTE = 256
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -41,7 +37,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No special tokens are added, those in the text are recognised, and nothing is truncated. Null
     and empty texts have no tokens. Repeated rows and null ids each get their result row. Other
-    columns are ignored.
+    columns are ignored. The tokenizer must end a word at the space after it, as the usual ones do.
     """
     settings = _read_settings(docs.sparkSession, tokenizer_path)
     tables = docs.sparkSession.sparkContext.broadcast(tuple(_compile(settings["model"])))
@@ -49,13 +45,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(Automaton(*tables.value), text_steps)
-        for batch in small_slices(batches, "text"):
-            texts = (text.decode(errors="replace") for text in batch["text"].to_pylist())
-            ids = pa.array(map(encoder.encode, texts), pa.binary())
+        for batch in small_slices(batches, "text", megabytes=16):
+            ids = encoder.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
     return (
-        docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+        docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
         .mapInArrow(encode, "doc_id bigint, token_ids binary")
         .selectExpr("doc_id", "octet_length(token_ids) div 4 as n_tokens", "token_ids")
     )
@@ -89,49 +84,50 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
-class _Encoder(dict):
-    """Encodes texts, and remembers the ids of the short stretches that follow a space."""
+class _Encoder:
+    """Splits each distinct stretch of a batch once, and encodes each distinct word once."""
 
     def __init__(self, automaton: Automaton, text_steps: dict) -> None:
-        steps = Tokenizer.from_str(json.dumps(text_steps))
-        self._automaton = automaton
-        self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._automaton, self._splitter = automaton, WordSplitter(text_steps)
         self._marks_last = bool(text_steps["model"].get("end_of_word_suffix"))
-        self._specials = _special_tokens(text_steps)
-        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
-        self._at_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-
-    def encode(self, text: str) -> bytes:
-        first, *later = _STRETCH_BREAK.split(text)
-        return self._packed(first) + b"".join(map(self.__getitem__, later))
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self._packed(" " + stretch)
-        if len(self) >= _REMEMBERED_STRETCHES:
-            self.clear()
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            self[stretch] = ids
-        return ids
-
-    def _packed(self, stretch: str) -> bytes:
-        ids = []
-        for part in self._at_specials.split(stretch):
-            if part in self._specials:
-                ids.append(self._specials[part])
-            elif part:
-                for word, _ in self._split(self._normalise(part)):
-                    ids += self._automaton.encode(_mark_last(word) if self._marks_last else word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        specials = _special_tokens(text_steps)
+        self._specials = pa.array([SPECIAL_MARK + text.encode() for text in specials], pa.binary())
+        self._special_ids = pa.array([struct.pack("<I", n) for n in specials.values()], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return _joined(*stretches(texts), self._encode_stretches)
+
+    def _encode_stretches(self, parts: pa.Array) -> pa.Array:
+        words = self._splitter.split(parts.cast(pa.string()))
+        return _joined(words.flatten(), words.offsets, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        symbols = data.astype(np.int16)
+        symbols[offsets[1:] - 1] += _LAST_BYTE * self._marks_last
+        tokens, firsts = self._automaton.encode(symbols, offsets)
+        buffers = [None, pa.py_buffer(4 * firsts), pa.py_buffer(tokens.astype("<u4"))]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(words), buffers).cast(pa.binary())
+        return pc.coalesce(self._special_ids.take(pc.index_in(words, self._specials)), packed)
+
+
+def _joined(
+    parts: pa.Array, firsts: np.ndarray | pa.Array, encode: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Encode the distinct parts, and join the ids of each run of parts from one of ``firsts``."""
+    coded = parts.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(firsts, ids), b"")
 
 
 def _read_settings(spark: SparkSession, path: str) -> dict:
     settings = json.loads(read_vocabulary(spark, path))
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    splitters = [step.get("type") for step in splitter.get("pretokenizers", [splitter])]
-    if model.get("type") != "BPE" or "ByteLevel" not in splitters:
+    model = settings["model"]
+    splitters = steps_of(settings, "pre_tokenizer")
+    if model.get("type") != "BPE" or "ByteLevel" not in [step["type"] for step in splitters]:
         raise ValueError(f"{path} is no byte-level BPE tokenizer")
     unsupported = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
+    unsupported += ["add_prefix_space" for step in splitters if step.get("add_prefix_space")]
     for token in settings["added_tokens"]:
         if " " in token["content"] or any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)):
             unsupported.append(f"the added token {token['content']!r}")
@@ -144,20 +140,18 @@ def _compile(model: dict) -> Automaton:
     suffix = model.get("end_of_word_suffix")
 
     def symbols(label: str) -> str:
-        is_last = suffix and label.endswith(suffix) and label != suffix
-        return _mark_last(label.removesuffix(suffix)) if is_last else label
+        if not (suffix and label.endswith(suffix)) or label == suffix:
+            return label.translate(BYTE_OF_SYMBOL)
+        plain = label.removesuffix(suffix).translate(BYTE_OF_SYMBOL)
+        return plain[:-1] + chr(_LAST_BYTE + ord(plain[-1]))
 
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     return compile_merges(
         {symbols(label): token for label, token in model["vocab"].items()},
-        [(left, symbols(right)) for left, right in pairs],
+        [(symbols(left), symbols(right)) for left, right in pairs],
     )
 
 
-def _mark_last(word: str) -> str:
-    return word[:-1] + chr(_LAST_SYMBOLS + ord(word[-1]))
-
-
 def _special_tokens(settings: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in settings["added_tokens"]}
 

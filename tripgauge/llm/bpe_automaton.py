@@ -16,48 +16,106 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+# Labels are strings of symbols, whose code points lie below this.
+SYMBOLS = 512
+
 _NO_TOKEN = -1
+# Words advance in lockstep, so a few long ones would keep the whole batch stepping.
+_LONGEST_IN_LOCKSTEP = 96
 
 
 class Automaton(NamedTuple):
-    tokens: dict[str, int]
-    """The token of every arc label, and -1 for the other prefixes of labels."""
-    columns: array
-    targets: array
-    row_starts: array
-    gaps: array
-    """Per state, from its row start on, where ranges of columns without an arc begin and end."""
-
-    def step(self, state: int, token: int) -> int | None:
-        """Where the arc on ``token`` leads from ``state``, if there is one. 0 is the start."""
-        row = self.row_starts[state]
-        passed = bisect_right(self.gaps, self.columns[token], row, self.row_starts[state + 1]) - row
-        return None if passed % 2 else self.targets[token]
-
-    def encode(self, word: str) -> list[int]:
-        """The tokens on the only path from the start whose labels spell ``word``.
-
-        Longer labels are tried first. Each prefix is spelled by one path at most, so no position
-        is entered twice and the time is linear in the word's length.
+    """The transition table, in which the start state has row 0, and a trie of the arc labels."""
+
+    columns: np.ndarray
+    target_rows: np.ndarray
+    """Per token, the number of the first cell in the row of the state that its arcs lead to."""
+    gaps: np.ndarray
+    """The numbers of the cells at which ranges without an arc begin and end."""
+    edges: np.ndarray
+    """Per trie node, ``parent * SYMBOLS + symbol``, which rises with the node's number."""
+    longest: np.ndarray
+    """Per trie node, the longest token that its text starts with."""
+    shorter: np.ndarray
+    """Per token, the next longest one that its label starts with."""
+    lengths: np.ndarray
+
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words between ``offsets``, and the offsets of each word's tokens.
+
+        They lie on the only path from the start whose labels spell the word. Longer labels are
+        tried first. Each prefix is spelled by one path at most, so no position is entered twice
+        and the time is linear in the word's length.
         """
-        path: list[int] = []
-        untried = [(0, 0, 0, _NO_TOKEN)]
-        while untried:
-            depth, position, state, token = untried.pop()
-            if token != _NO_TOKEN:
-                state = self.step(state, token)
-                if state is None:
-                    continue
-                path[depth:] = [token]
-            if position == len(word):
-                return path
-            for end in range(position + 1, len(word) + 1):
-                token = self.tokens.get(word[position:end])
-                if token is None:
+        ending = np.full(len(symbols) + 1, _NO_TOKEN, np.int32)
+        starts, stops = offsets[:-1], offsets[1:]
+        is_long = stops - starts > _LONGEST_IN_LOCKSTEP
+        is_short = ~is_long & (stops > starts)
+        self._walk_together(symbols, starts[is_short], stops[is_short], ending)
+        plain = self._make(map(memoryview, self))
+        for start, stop in zip(starts[is_long], stops[is_long]):
+            path = plain.walk(symbols[start:stop].tolist())
+            ending[start + np.cumsum(self.lengths[path])] = path
+        ends = np.flatnonzero(ending != _NO_TOKEN)
+        return ending[ends], np.searchsorted(ends, offsets, side="right")
+
+    def walk(self, word: Sequence[int]) -> list[int]:
+        """`encode` for a single word."""
+        columns, target_rows, gaps, edges, longest, shorter, lengths = self
+        path, position = [], 0
+        while position < len(word):
+            node = 0
+            for at in range(position, len(word)):
+                edge = node * SYMBOLS + word[at]
+                if edges[child := bisect_right(edges, edge) - 1] != edge:
+                    break
+                node = child
+            token = longest[node]
+            while True:
+                row = target_rows[path[-1]] if path else 0
+                if token == _NO_TOKEN:
+                    token = path.pop()
+                    position -= lengths[token]
+                elif bisect_right(gaps, row + columns[token]) % 2 == 0:
                     break
-                if token != _NO_TOKEN:
-                    untried.append((len(path), end, state, token))
-        raise ValueError("the word holds a symbol that the vocabulary lacks")
+                token = shorter[token]
+            path.append(token)
+            position += lengths[token]
+        return path
+
+    def _walk_together(
+        self, symbols: np.ndarray, start: np.ndarray, stop: np.ndarray, ending: np.ndarray
+    ) -> None:
+        """Note in ``ending`` the token that ends at each position of the words' paths."""
+        position, token = start.copy(), self._longest_at(symbols, start, stop)
+        while len(position):
+            stuck = token == _NO_TOKEN
+            token[stuck] = ending[position[stuck]]
+            ending[position[stuck]] = _NO_TOKEN
+            position[stuck] -= self.lengths[token[stuck]]
+
+            row = np.where(position == start, 0, self.target_rows[ending[position]])
+            has_arc = np.searchsorted(self.gaps, row + self.columns[token], side="right") % 2 == 0
+            moves = has_arc & ~stuck
+            position[moves] += self.lengths[token[moves]]
+            ending[position[moves]] = token[moves]
+            token = self.shorter[token]
+            token[moves] = self._longest_at(symbols, position[moves], stop[moves])
+
+            unfinished = position < stop
+            start, stop, position, token = (x[unfinished] for x in (start, stop, position, token))
+
+    def _longest_at(self, symbols: np.ndarray, at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        at, node, going = at.copy(), np.zeros(len(at), np.int64), np.arange(len(at))
+        while len(going := going[at[going] < stop[going]]):
+            edge = node[going] * SYMBOLS + symbols[at[going]]
+            child = np.searchsorted(self.edges, edge, side="right") - 1
+            found = self.edges[child] == edge
+            going = going[found]
+            node[going], at[going] = child[found], at[going] + 1
+        return self.longest[node]
 
 
 def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, str]]) -> Automaton:
@@ -72,13 +130,12 @@ def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, st
     family = [1] * size
     for left, _, merged in reversed(rules):
         family[left] += family[merged]
-    columns, unborn_end, taken = array("i", [0] * size), [0] * size, 0
+    columns, unborn_end, taken = [0] * size, [0] * size, 0
     for symbol in symbols:
         columns[symbol], taken = taken, taken + family[symbol]
         unborn_end[symbol] = taken
 
-    start = array("H" if size < 2**16 else "I")
-    targets = dict.fromkeys(symbols, start)
+    targets = dict.fromkeys(symbols, array("I"))
     for left, right, merged in rules:
         barred = columns[right], unborn_end[right]
         unborn_end[merged] = unborn_end[left]
@@ -89,9 +146,7 @@ def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, st
             targets[left] = _without_arcs(targets[left], *barred)
 
     labels = {label: token for label, token in vocabulary.items() if token in targets}
-    prefixes = (label[:end] for label in labels for end in range(1, len(label)))
-    tokens = dict.fromkeys(prefixes, _NO_TOKEN) | labels
-    return Automaton(tokens, columns, *_number_states(start, targets, size))
+    return Automaton(np.array(columns), *_lay_out(targets, size), *_label_trie(labels, size))
 
 
 def _check_order(symbols: list[int], rules: list[tuple[int, int, int]]) -> None:
@@ -109,13 +164,25 @@ def _without_arcs(gaps: array, first: int, stop: int) -> array:
     return gaps[:low] + array(gaps.typecode, bounds) + gaps[high:]
 
 
-def _number_states(start: array, rows: dict[int, array], size: int) -> tuple[array, array, array]:
-    """Lay the distinct states end to end, and give each token the number of its target."""
-    numbers = {start.tobytes(): 0}
-    targets, row_starts, gaps = array("i", [0] * size), array("i", [0, 0]), array(start.typecode)
-    for token, row in rows.items():
-        targets[token] = numbers.setdefault(row.tobytes(), len(numbers))
-        if len(numbers) == len(row_starts):
-            gaps.extend(row)
-            row_starts.append(len(gaps))
-    return targets, row_starts, gaps
+def _lay_out(targets: dict[int, array], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give each distinct state a row of the table. Returns the target rows and the gaps."""
+    rows, target_rows, gaps = {b"": 0}, np.zeros(size, np.int64), array("q")
+    for token, state in targets.items():
+        if (content := state.tobytes()) not in rows:
+            rows[content] = len(rows) * (size + 1)
+            gaps.frombytes((rows[content] + np.array(state, np.int64)).tobytes())
+        target_rows[token] = rows[content]
+    return target_rows, np.array(gaps, np.int64)
+
+
+def _label_trie(labels: dict[str, int], size: int) -> tuple[np.ndarray, ...]:
+    prefixes = {label[: end + 1] for label in labels for end in range(len(label))}
+    nodes, edges, longest = {"": 0}, [-1], [_NO_TOKEN]
+    for prefix in sorted(prefixes, key=lambda text: (len(text), text)):
+        parent, nodes[prefix] = nodes[prefix[:-1]], len(nodes)
+        edges.append(parent * SYMBOLS + ord(prefix[-1]))
+        longest.append(labels.get(prefix, longest[parent]))
+    shorter, lengths = np.full(size, _NO_TOKEN), np.zeros(size, np.int64)
+    for label, token in labels.items():
+        shorter[token], lengths[token] = longest[nodes[label[:-1]]], len(label)
+    return np.array(edges), np.array(longest), shorter, lengths
