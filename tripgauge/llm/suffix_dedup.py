@@ -2,9 +2,9 @@
 
 1. Suffixes are taken at anchors (see `suffix_sampling`). One whose first bytes occur nowhere else
    is in no repeat, and is left out before any text is moved for it.
-2. Sampled splitters range-partition the others by their leading bytes. Each carries the bytes
+2. Sampled splitters range-partition the others by those leading bytes. Each carries the bytes
    before it that its windows cover. Ties are split by position, so a hot passage fills several
-   buckets rather than one large one.
+   ranges, and a range too large for memory is cut further into buckets.
 3. Each bucket is sorted by multikey quicksort. Two windows are equal if they agree both from the
    anchor on and before it.
 4. A window can match one in another bucket only if it leads like its bucket's first or last
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.llm.batches import byte_matrix, flat_bytes, small_slices
+from tripgauge.llm.batches import byte_matrix, flat_bytes, rebatched, small_slices
 from tripgauge.llm.frames import (
     ROW_KEY,
     ROW_KEY_DDL,
@@ -41,6 +41,9 @@ from tripgauge.llm.suffix_sampling import (
     seed_length,
 )
 from tripgauge.llm.suffix_sorting import PrefixClasses
+from tripgauge.session import shuffle_partitions
+
+_SUFFIXES_PER_RANGE = 5_000_000
 
 _SPAN = [*ROW_KEY, "start", "end"]
 _SPAN_DDL = f"{ROW_KEY_DDL}, start int, end int"
@@ -52,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_rows: int = 60_000
     Texts are UTF-8 bytes. Matches never cross documents but may lie in the same one and overlap,
     and all their occurrences go. Returns one row per document: ``doc_id``, ``n_bytes``,
     ``removed`` (maximal byte ranges, end exclusive) and ``kept`` (the remaining bytes, which may
-    end inside a character). ``bucket_rows`` is about how many suffixes one task sorts in memory.
+    end inside a character). ``bucket_rows`` is the most suffixes that are sorted in memory.
 
     A null text is empty, and texts shorter than a window stay whole. Repeated rows are copies of
     each other. ``doc_id`` may be null or shared. Other columns are ignored.
@@ -63,11 +66,15 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_rows: int = 60_000
     texts = docs.select(*row_key(), F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     candidates = store(_candidate_suffixes(texts.drop("doc_id"), window))
     suffixes = candidates.where(F.col("suffix").isNotNull())
-    buckets = max(spark.sparkContext.defaultParallelism, task_count(suffixes.count(), bucket_rows))
+    ranges = max(shuffle_partitions(spark), task_count(suffixes.count(), _SUFFIXES_PER_RANGE))
     release_shuffle_files(spark)
+    lead = F.substring("suffix", 1, seed_length(window))
     found = store(
-        suffixes.repartitionByRange(buckets, "suffix", "key_id", "start").mapInArrow(
-            partial(_search_bucket, window=window), f"{_SPAN_DDL}, border binary"
+        suffixes.repartitionByRange(ranges, lead, "key_id", "start")
+        .sortWithinPartitions(lead)
+        .mapInArrow(
+            partial(_search_range, window=window, bucket_rows=bucket_rows),
+            f"{_SPAN_DDL}, border binary",
         )
     )
     spans = (
@@ -152,15 +159,18 @@ def _merged(runs: Anchors) -> Anchors:
     return runs.take(firsts)._replace(end=np.maximum.reduceat(runs.end, firsts))
 
 
-def _search_bucket(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_range(
+    batches: Iterable[pa.RecordBatch], window: int, bucket_rows: int
+) -> Iterator[pa.RecordBatch]:
+    for bucket in rebatched(batches, bucket_rows):
+        yield from _search_bucket(bucket, window)
+
+
+def _search_bucket(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a bucket, and the distinct windows on its borders.
 
     Suffixes that are equal in all their bytes repeat entirely, and only one of them is sorted.
     """
-    if not (parts := list(batches)):
-        return
-    bucket = pa.concat_batches(parts)
-    del parts
     after, before = (
         bucket[side].dictionary_encode().indices.to_numpy() for side in ("suffix", "backwards")
     )
@@ -176,20 +186,20 @@ def _sort_and_compare(bucket: pa.RecordBatch, window: int) -> Iterator[pa.Record
     before, before_length = byte_matrix(bucket["backwards"], width)
     after_classes, before_classes = PrefixClasses(after), PrefixClasses(before)
     anchor = bucket["start"].to_numpy() + before_length
+    lead = after_classes.at(seed_length(window))
+    on_border = (lead == 0) | (lead == lead.max())
     # All windows of a suffix hold its anchor, so the repeated ones cover a single range.
     start, end = anchor.copy(), anchor.copy()
     for back in range(window - seed_length(window) + 1):
         ahead = window - back
         rows = np.flatnonzero((before_length >= back) & (after_length >= ahead))
-        leading = after_classes.at(ahead)
-        content = leading[rows] * len(anchor) + before_classes.at(back)[rows]
+        content = after_classes.at(ahead)[rows] * len(anchor) + before_classes.at(back)[rows]
         _, first, which, count = np.unique_all(content)
         repeated = rows[count[which] > 1]
         start[repeated] = anchor[repeated] - back
         end[repeated] = np.maximum(end[repeated], anchor[repeated] + ahead)
 
-        distinct = rows[first]
-        border = distinct[(leading[distinct] == 0) | (leading[distinct] == leading.max())]
+        border = rows[first][on_border[rows[first]]]
         strings = np.hstack([np.fliplr(before[border, :back]), after[border, :ahead]])
         digests = [hashlib.blake2b(string.tobytes(), digest_size=16).digest() for string in strings]
         spans = _spans(keys.take(border), anchor[border] - back, anchor[border] + ahead)
