@@ -1,11 +1,11 @@
 from collections import defaultdict
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_rows
-from tripgauge.llm.bloom import BYTES_PER_HASH, SeenFilters, may_hold
+from tripgauge.llm.bloom import may_hold, twice_seen_filter
 from tripgauge.llm.line_dedup import drop_shared_lines
 
 
@@ -28,14 +28,13 @@ def lines_by_hand(rows, first_of):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def test_merged_filters_suspect_every_repeat_and_few_others():
-    hashes = np.random.default_rng(0).integers(0, 2**64, 40_000, dtype=np.uint64)
-    one, other = (SeenFilters(len(hashes) * BYTES_PER_HASH // 8) for _ in range(2))
-    one.add(np.concatenate([hashes[:20_000], hashes[:100]]))
-    other.add(np.concatenate([hashes[20_000:], hashes[100:200]]))
-    one.merge(*(column.to_numpy() for column in other.used_words().columns))
-    assert may_hold(one.twice, hashes[:200]).all()
-    assert may_hold(one.twice, hashes[200:]).mean() < 0.02
+def test_merged_filters_suspect_every_repeat_and_few_others(spark):
+    numbers = spark.range(0, 41_000, numPartitions=5).select(F.xxhash64(F.col("id") % 40_000))
+    twice = twice_seen_filter(numbers, lambda batch: batch[0].to_numpy().view("u8"), 41_000, 4096)
+    hashes = numbers.toArrow()[0].to_numpy().view("u8")
+    assert twice.nbytes == 4096
+    assert may_hold(twice, hashes[:1000]).all()
+    assert may_hold(twice, hashes[1000:40_000]).mean() < 0.01
 
 
 @pytest.mark.parametrize(

@@ -2,75 +2,79 @@
 
 Both are blocked: a hash sets four bits of one 64-bit word. Filters of different tasks merge word
 by word. A bit is twice-seen if it is so in either, or once-seen in both.
+
+The pair grows with the input. Only its words that are in use are held, and no task holds all of
+them. The twice-seen filter alone, which is nearly empty, is then folded to a bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Wrongly suspects about one in two hundred of the hashes that occur once.
-BYTES_PER_HASH = 2
+from tripgauge.llm.frames import store, task_count
+
+# Empty words cost nothing, and they keep hashes that occur once from setting twice-seen bits.
+_WORDS_PER_HASH = 16
+_WORDS_PER_TASK = 2_000_000
 
-_WORDS = "word int, once bigint, twice bigint"
+_WORDS = "word bigint, once bigint, twice bigint"
 
 
-class SeenFilters:
-    """The once-seen and twice-seen filters of one task."""
+class SeenFilters(NamedTuple):
+    """The numbers of the words in use, and their bits in the once-seen and twice-seen filter."""
 
-    def __init__(self, words: int) -> None:
-        self.once = np.zeros(words, np.int64)
-        self.twice = np.zeros(words, np.int64)
+    word: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
 
-    def add(self, hashes: np.ndarray) -> None:
-        word, bits = _slots(hashes, len(self.once))
-        self.merge(word, bits, np.zeros_like(bits))
+    @classmethod
+    def of(cls, hashes: np.ndarray, words: int) -> SeenFilters:
+        word, bits = _slots(hashes, words)
+        return cls.merge([cls(word, bits, np.zeros_like(bits))])
 
-    def merge(self, word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
-        """Take in words of other filters. Those for the same place are first folded in pairs."""
+    @classmethod
+    def merge(cls, filters: Iterable[SeenFilters]) -> SeenFilters:
+        """Words with the same number are combined in pairs until one is left."""
+        word, once, twice = map(np.concatenate, zip(*filters))
         order = np.argsort(word)
         word, once, twice = word[order], once[order], twice[order]
         while (word[1:] == word[:-1]).any():
             stays = (np.arange(len(word)) - np.searchsorted(word, word)) % 2 == 0
-            folded = np.flatnonzero(~stays)
-            twice[folded - 1] |= twice[folded] | once[folded - 1] & once[folded]
-            once[folded - 1] |= once[folded]
+            gone = np.flatnonzero(~stays)
+            twice[gone - 1] |= twice[gone] | once[gone - 1] & once[gone]
+            once[gone - 1] |= once[gone]
             word, once, twice = word[stays], once[stays], twice[stays]
-        self.twice[word] |= twice | self.once[word] & once
-        self.once[word] |= once
-
-    def used_words(self) -> pa.RecordBatch:
-        word = np.flatnonzero(self.once).astype(np.int32)
-        return pa.record_batch({"word": word, "once": self.once[word], "twice": self.twice[word]})
+        return cls(word, once, twice)
 
 
 def twice_seen_filter(
-    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], size_bytes: int
+    rows: DataFrame,
+    hashes_of: Callable[[pa.RecordBatch], np.ndarray],
+    most_hashes: int,
+    max_bytes: int,
 ) -> np.ndarray:
-    """The twice-seen filter of all hashes of ``rows``. Tasks merge it a memory page at a time."""
-    words = max(1, size_bytes // 8)
+    """A filter of at most ``max_bytes`` that holds every hash that ``rows`` give twice."""
+    words = _power_of_two(_WORDS_PER_HASH * most_hashes)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = SeenFilters(words)
-        for batch in batches:
-            filters.add(hashes_of(batch))
-        yield filters.used_words()
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = SeenFilters(words)
         for batch in batches:
-            filters.merge(*(column.to_numpy() for column in batch.columns))
-        yield filters.used_words()
+            yield pa.record_batch(SeenFilters.of(hashes_of(batch), words)._asdict())
 
-    pages = rows.mapInArrow(build, _WORDS).repartition(F.shiftright("word", 9))
-    merged = pages.mapInArrow(merge, _WORDS).where("twice != 0").select("word", "twice").toArrow()
-    twice = np.zeros(words, np.int64)
-    twice[merged["word"].to_numpy()] = merged["twice"].to_numpy()
-    return twice
+    tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism, task_count(most_hashes, _WORDS_PER_TASK)
+    )
+    shards = rows.mapInArrow(build, _WORDS).repartition(tasks, "word")
+    used = store(shards.mapInArrow(_merge_shard, _WORDS).where("twice != 0").drop("once"))
+    folded = np.zeros(_power_of_two(min(2 * used.count(), max_bytes // 8)), np.int64)
+    filled = used.groupBy(F.col("word") % len(folded)).agg(F.bit_or("twice")).toArrow()
+    folded[filled[0].to_numpy()] = filled[1].to_numpy()
+    return folded
 
 
 def may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -78,9 +82,19 @@ def may_hold(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bloom_filter[word] & bits == bits
 
 
+def _merge_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [SeenFilters(*(column.to_numpy() for column in batch.columns)) for batch in batches]
+    if parts:
+        yield pa.record_batch(SeenFilters.merge(parts)._asdict())
+
+
 def _slots(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits in it that stand for each unsigned 64-bit hash."""
     bits = np.zeros(len(hashes), np.uint64)
     for shift in (0, 6, 12, 18):
         bits |= np.uint64(1) << (hashes >> shift & 63)
-    return ((hashes >> 24) % words).astype(np.int32), bits.view(np.int64)
+    return ((hashes >> 24) % words).view(np.int64), bits.view(np.int64)
+
+
+def _power_of_two(at_most: int) -> int:
+    return 1 << max(0, at_most.bit_length() - 1)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.llm.bloom import BYTES_PER_HASH, may_hold, twice_seen_filter
+from tripgauge.llm.bloom import may_hold, twice_seen_filter
 from tripgauge.llm.frames import ROW_KEY, keyed, let, store, summary_by, text_bytes, whole_text
 
 
@@ -79,9 +79,9 @@ def _suspects(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> Column:
         return np.fromiter((_hash(key) for keys in per_text for key in keys), np.uint64)
 
     lines = docs.agg(F.sum(_line_count(whole_text()))).first()[0] or 0
-    size = min(BYTES_PER_HASH * lines, max_filter_bytes)
+    texts = docs.select(text_bytes().alias("text"))
     twice_seen = docs.sparkSession.sparkContext.broadcast(
-        twice_seen_filter(docs.select(text_bytes().alias("text")), hashes_once_per_document, size)
+        twice_seen_filter(texts, hashes_once_per_document, lines, max_filter_bytes)
     )
 
     @F.arrow_udf("array<struct<number: int, key: binary>>")
