@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +33,6 @@ def words(text: Column) -> Column:
     return matches(text, f"{WORD_CHARACTER}+")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def row_key(*content: Column | str) -> list[Column]:
     """Two columns that identify a document even if its ``doc_id`` is null or used twice.
 
@@ -61,16 +55,6 @@ def keep_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen.select(*ROW_KEY), ROW_KEY, "left_semi").select("row.*")
 
 
-def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """An aggregate to be joined back to rows among which one key may be hot.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by a
-    struct keeps the join from reusing the aggregate's partitioning, which would prevent that.
-    """
-    grouped = rows.groupBy(F.struct(*keys).alias("group")).agg(*aggregates)
-    return grouped.select("group.*", *grouped.columns[1:])
-
-
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a compact table in the shared folder, which outlives executors."""
     path = scratch_folder(df.sparkSession).path

@@ -16,8 +16,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgauge.functions.columns import evaluated_once
 from tripgauge.llm.bloom import may_hold, twice_seen_filter
-from tripgauge.llm.frames import ROW_KEY, keyed, let, store, summary_by, text_bytes, whole_text
+from tripgauge.llm.frames import ROW_KEY, keyed, store, text_bytes, whole_text
+from tripgauge.operators.skew import summary_by
 
 
 def drop_shared_lines(
@@ -116,4 +118,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    return let(F.split(text, "\n"), remaining)
+    return evaluated_once(F.split(text, "\n"), remaining)

@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripgauge.functions.columns import evaluated_once
 from tripgauge.llm.frames import (
     ROW_KEY,
     keep_rows,
     keyed,
-    let,
     matches,
     row_key,
     store,
@@ -96,10 +96,11 @@ def keyword_topic(text: Column, topics: int) -> Column:
             )
             return F.get(ordered, F.array_max(runs)["at"])
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), opens_run), longest)
+        positions = F.sequence(F.lit(0), F.size(ordered))
+        return evaluated_once(F.filter(positions, opens_run), longest)
 
     hashes = F.transform(matches(F.lower(text), r"\p{L}{6,}"), lambda word: F.xxhash64(word))
-    return F.pmod(let(F.sort_array(hashes), most_frequent), F.lit(topics))
+    return F.pmod(evaluated_once(F.sort_array(hashes), most_frequent), F.lit(topics))
 
 
 def draw_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:

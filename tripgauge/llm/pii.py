@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgauge.llm.frames import let, matches, store, summary_by, whole_text
+from tripgauge.functions.columns import evaluated_once
+from tripgauge.llm.frames import matches, store, whole_text
 from tripgauge.llm.pii_patterns import find_mentions, holds_personal_data, locate
+from tripgauge.operators.skew import summary_by
 
 TERM_KIND = "term"
 
@@ -195,4 +197,4 @@ def _rewritten(text: Column, edits: Column) -> Column:
         rest = piece(F.array_max(edits["end"]), F.length(text))
         return F.concat_ws("", F.transform(edits, up_to_mask), rest)
 
-    return let(F.encode(text, "UTF-32"), rewrite)
+    return evaluated_once(F.encode(text, "UTF-32"), rewrite)

@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripgauge.llm.frames import let, matches
+from tripgauge.functions.columns import evaluated_once
+from tripgauge.llm.frames import matches
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def _is_card(match: Column) -> Column:
         total = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add_digit)
         return F.when(F.length(digits).between(13, 19), total % 10 == 0)
 
-    return let(_digits(match), passes_luhn)
+    return evaluated_once(_digits(match), passes_luhn)
 
 
 def _is_phone(match: Column) -> Column:

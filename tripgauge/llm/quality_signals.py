@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgauge.llm.frames import WORD_CHARACTER, let, whole_text, words
+from tripgauge.functions.columns import evaluated_once
+from tripgauge.llm.frames import WORD_CHARACTER, whole_text, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
@@ -60,4 +61,4 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(spans)))
 
     ordered = F.sort_array(F.arrays_zip(F.transform(starts, window), starts))
-    return F.when(F.size(tokens) > _WINDOW_WORDS, let(ordered, covered)).otherwise(0)
+    return F.when(F.size(tokens) > _WINDOW_WORDS, evaluated_once(ordered, covered)).otherwise(0)
