@@ -25,6 +25,10 @@ from tripgauge.llm.bpe_words import BYTE_OF_SYMBOL, SPECIAL_MARK, WordSplitter,
 from tripgauge.llm.frames import whole_text
 from tripgauge.llm.vocabularies import read_vocabulary
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_IDS = "doc_id bigint, n_tokens bigint, token_ids binary"
+
 # Where words have an end mark, their last byte is a symbol of its own, this much higher.
 _LAST_BYTE = 256
 
@@ -39,21 +43,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     and empty texts have no tokens. Repeated rows and null ids each get their result row. Other
     columns are ignored. The tokenizer must end a word at the space after it, as the usual ones do.
     """
-    settings = _read_settings(docs.sparkSession, tokenizer_path)
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(_compile(settings["model"])))
-    text_steps = _without_vocabulary(settings)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Automaton(*tables.value), text_steps)
-        for batch in small_slices(batches, "text", megabytes=16):
-            ids = encoder.encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
-
-    return (
-        docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
-        .mapInArrow(encode, "doc_id bigint, token_ids binary")
-        .selectExpr("doc_id", "octet_length(token_ids) div 4 as n_tokens", "token_ids")
-    )
+    spark = docs.sparkSession
+    return _texts(docs).mapInArrow(_encoding(spark, _read_settings(spark, tokenizer_path)), _IDS)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -63,7 +54,38 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     ids give an empty text, and an id outside the vocabulary is an error. Other columns pass
     through, except one named ``decoded``, which is replaced.
     """
-    settings = _read_settings(encoded.sparkSession, tokenizer_path)
+    decode = _decoding(_read_settings(encoded.sparkSession, tokenizer_path))
+    rows = encoded.drop("decoded")
+    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`decode_documents` after `encode_documents`, with one Python worker per task and not two."""
+    settings = _read_settings(docs.sparkSession, tokenizer_path)
+    encode, decode = _encoding(docs.sparkSession, settings), _decoding(settings)
+    return _texts(docs).mapInArrow(lambda texts: decode(encode(texts)), f"{_IDS}, decoded string")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(whole_text())
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+
+
+def _encoding(spark: SparkSession, settings: dict) -> Task:
+    tables = spark.sparkContext.broadcast(tuple(_compile(settings["model"])))
+    text_steps = _without_vocabulary(settings)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(Automaton(*tables.value), text_steps)
+        for batch in small_slices(batches, "text", megabytes=6):
+            ids = encoder.encode(batch["text"])
+            counts = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "token_ids": ids})
+
+    return encode
+
+
+def _decoding(settings: dict) -> Task:
     vocabulary = settings["model"]["vocab"] | _special_tokens(settings)
     by_token = {token: label for label, token in vocabulary.items()}
     labels = pa.array([by_token.get(token, "") for token in range(max(by_token) + 1)])
@@ -80,8 +102,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 texts = pa.array(map(decoder.decode, emitted.to_pylist()), pa.string())
             yield batch.append_column("decoded", texts)
 
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
+    return decode
 
 
 class _Encoder:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.llm.bpe import decode_documents, encode_documents
+from tripgauge.llm.bpe import encode_and_decode
 from tripgauge.llm.embedding_dedup import embedding_groups
 from tripgauge.llm.frames import whole_text
 from tripgauge.llm.html_text import extract_main_text
@@ -109,8 +109,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document encoded with BPE and decoded again."""
     path = vocabulary_path(BPE_FILE, tokenizer_dir)
-    encoded = encode_documents(read_corpus_table(spark, data_dir), path)
-    return decode_documents(encoded, path).select(
+    return encode_and_decode(read_corpus_table(spark, data_dir), path).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
