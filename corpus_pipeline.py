@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripgauge.llm.bpe import decode_documents, encode_documents
+from tripgauge.llm.bpe import encode_and_decode
 from tripgauge.llm.frames import store
 from tripgauge.llm.line_dedup import drop_shared_lines
 from tripgauge.llm.mixing import balanced_mixture, sample_mixture
@@ -45,8 +45,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids`` and ``decoded`` of each row. A null text is empty."""
-    path = vocabulary_path(BPE_FILE)
-    return decode_documents(encode_documents(docs, path), path)
+    return encode_and_decode(docs, vocabulary_path(BPE_FILE))
 
 
 STAGES = [
