@@ -221,3 +221,16 @@ def test_a_second_day_brings_drift_an_alert_and_a_late_ride(spark, tmp_path):
     assert_rows(alerts, [("Alder", minute(11), minute(40), 30, 10)])
     parity = lateness.stream_batch_parity(spark, data_dir)
     assert_rows(parity, [("Alder", minute(n), 3, 10, 2, 10) for n in (11, 12)])
+
+
+def test_an_alert_and_a_sketch_grow_in_place_across_refreshes(spark, tmp_path, output_dir):
+    for rides in ([(1, 0), (2, 0), (3, 0), (4, 5)], [(4, 5), (5, 100)]):
+        data_dir = write_tables(
+            tmp_path,
+            ride_starts=[(ride_id, minute(n), 20, "Alder", landed(n)) for ride_id, n in rides],
+            ride_ends=[(ride_id, minute(n + 10), landed(n + 10)) for ride_id, n in rides],
+        )
+        alerts = feature_streams.stream_bias_alerts(spark, data_dir, output_dir)
+        demand = feature_streams.approx_distinct_rides(spark, data_dir, output_dir)
+    assert_rows(alerts, [("Alder", minute(11), minute(45), 35, 10)])
+    assert_rows(demand, [("Alder", TODAY, 6, 5, 5)])

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tripgauge.functions.estimates import error_seconds
 from tripgauge.functions.predicates import all_present
-from tripgauge.functions.times import MINUTE, floor_time, interval_text, micros, utc_date
+from tripgauge.functions.times import MINUTE, floor_time, interval_text, micros, shifted, utc_date
 from tripgauge.operators.windows import sliding_quantile
 from tripgauge.plans.bias.tables import UP_TO_WINDOWS, BiasTables
 from tripgauge.plans.inputs import RideInputs, deliveries
 from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, ride_log, score_pairs
 from tripgauge.sources.files import Source
 from tripgauge.streaming.queries import finish
-from tripgauge.streaming.sinks import for_each_new_batch, refresh_snapshot, refresh_table
+from tripgauge.streaming.sinks import for_each_new_batch, refresh_table
+from tripgauge.tables.merge import upsert
 from tripgauge.tables.table import StreamTable, VersionedTable
 
 HALF_LIFE = 30 * MINUTE
@@ -62,10 +63,21 @@ def stream_bias_alerts(
     tables = BiasTables(warehouse, inputs.starts, inputs.ends, stored=UP_TO_WINDOWS)
     tables.refresh()
     comment = "Stretches of minutes with a large bias"
-    alerts = VersionedTable(warehouse.for_summaries(), "bias_alerts", comment, GOLD)
+    alerts = VersionedTable(warehouse, "bias_alerts", comment, GOLD, "alert_date")
     windows = alerts.follow(tables["window_bias"])
-    refresh_snapshot(breach_runs(windows, bias_mins, min_rides), alerts)
-    return alerts.read()
+    combined = [
+        F.max("last_window_end").alias("last_window_end"),
+        F.sum("window_count").alias("window_count"),
+        F.max("peak_abs_bias").alias("peak_abs_bias"),
+    ]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        runs = _continuing(breach_runs(batch, bias_mins, min_rides), alerts.read())
+        upsert(alerts, _with_alert_date(runs), ["city", "first_window_end"], combined, batch_id)
+
+    alerts.create(_with_alert_date(breach_runs(windows, bias_mins, min_rides)).schema)
+    finish([for_each_new_batch(windows, alerts, merge)])
+    return alerts.read().drop("alert_date")
 
 
 def decayed_bias(rides: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -150,23 +162,51 @@ def approx_distinct_rides(
     """
     inputs = RideInputs(spark, data_dir)
     comment = "A sketch of the ride ids per city and day"
-    table = VersionedTable(inputs.warehouse(output_dir), "ride_sketches", comment)
-    sketches = (
-        table.follow(inputs.starts)
-        .where(all_present("ride_id", "start_ts", "city"))
-        .groupBy("city", utc_date("start_ts").alias("start_date"))
+    table = VersionedTable(
+        inputs.warehouse(output_dir), "ride_sketches", comment, partition_by="start_date"
+    )
+    starts = table.follow(inputs.starts).where(all_present("ride_id", "start_ts", "city"))
+    combined = [F.sum("start_rows").alias("start_rows"), F.hll_union_agg("sketch").alias("sketch")]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(table, _ride_sketches(batch), ["city"], combined, batch_id)
+
+    table.create(_ride_sketches(starts).schema)
+    finish([for_each_new_batch(starts, table, merge)])
+    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("city").orderBy("start_date"))
+    return table.read().select(
+        "city",
+        "start_date",
+        "start_rows",
+        F.hll_sketch_estimate("sketch").alias("day_rides"),
+        F.hll_sketch_estimate(to_date).alias("rides_to_date"),
+    )
+
+
+def _continuing(runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give a run that directly follows a stored alert the first window of that alert."""
+    resumes_at = shifted("last_window_end", BIAS_WINDOW.slide).alias("first_window_end")
+    earlier = stored.select("city", resumes_at, F.col("first_window_end").alias("since"))
+    return (
+        runs.join(earlier, ["city", "first_window_end"], "left")
+        .withColumn("first_window_end", F.coalesce("since", "first_window_end"))
+        .drop("since")
+    )
+
+
+def _with_alert_date(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("alert_date", utc_date("first_window_end"))
+
+
+def _ride_sketches(starts: DataFrame) -> DataFrame:
+    return (
+        starts.groupBy("city", utc_date("start_ts").alias("start_date"))
         .agg(
             F.count("*").alias("start_rows"),
             F.hll_sketch_agg("ride_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
+        .select("city", "start_rows", "sketch", "start_date")
     )
-    refresh_snapshot(sketches, table)
-    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("city").orderBy("start_date"))
-    estimates = {
-        "day_rides": F.hll_sketch_estimate("sketch"),
-        "rides_to_date": F.hll_sketch_estimate(to_date),
-    }
-    return table.read().withColumns(estimates).drop("sketch")
 
 
 def _weighted_mean(value: str, weight: Column) -> Column:
