@@ -238,7 +238,7 @@ def ingest_from_connector(
 
 
 def strict_ingest_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Ingest starts so that a malformed message stops the job, and report what blocks each shard.
 
@@ -246,12 +246,13 @@ def strict_ingest_gate(
     those that come before the shard's first malformed one.
     """
     inputs = RideInputs(spark, data_dir)
+    messages = feed or inputs.start_messages
     try:
-        land_or_fail(STARTS, inputs.start_messages, raw_table(inputs.warehouse(output_dir), STARTS))
+        land_or_fail(STARTS, messages, raw_table(inputs.warehouse(output_dir), STARTS))
     except StreamingQueryException as error:
         if MALFORMED_ERROR not in str(error):
             raise
-    return blocked_shards(STARTS, inputs.start_messages.read())
+    return blocked_shards(STARTS, messages.read())
 
 
 def blocked_shards(events: EventFormat, messages: DataFrame) -> DataFrame:

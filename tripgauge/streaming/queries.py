@@ -126,7 +126,7 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
             query.awaitTermination()
 
 
-def await_any(queries: Sequence[StreamingQuery], until: Callable[[], bool] = bool) -> bool:
+def await_any(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> bool:
     """Wait ``until`` a condition holds. False if a query is stopped first; a failure is raised."""
     while not until():
         if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
