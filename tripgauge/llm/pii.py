@@ -27,7 +27,7 @@ _STEM_LETTERS = 3
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``spans`` and the ``sanitised`` text.
 
     A span has ``start``, exclusive ``end`` (in code points) and ``kind``: email, ip, card, phone
