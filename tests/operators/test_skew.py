@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, hot_keys, rows_of
 from tripgauge.operators import skew
-from tripgauge.operators.skew import HotKeys, cluster_by, lanes_by_share
+from tripgauge.operators.skew import HotKeys, cluster_by, lanes_by_share, look_up
 
 
 @pytest.fixture
@@ -16,6 +16,16 @@ def skewed(spark):
     return spark.range(300_000).withColumn("key", key)
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session in which Spark neither broadcasts by itself nor splits a skewed join."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    return session
+
+
 def labelled(label):
     return lambda starts, ends: starts.select("key", F.lit(label).alias("plan"))
 
@@ -51,6 +61,36 @@ def test_every_one_of_thousands_of_hot_keys_is_split(spark, monkeypatch):
     assert_rows(lanes, [(key, 60, 3) for key in range(3000)])
 
 
+def test_a_lookup_spreads_a_hot_key_and_null_without_adaptive_execution(unaided):
+    key = F.expr("case id % 3 when 0 then 0 when 1 then id end")
+    rows = unaided.range(300_000).withColumn("key", key)
+    table = unaided.range(300_000).selectExpr("id as key", "id + 1 as value")
+    loads = look_up(rows, table, ["key"], "left").groupBy(F.spark_partition_id())
+    per_task = rows_of(loads.agg(F.count("*"), F.count_if(F.expr("value = key + 1"))))
+    _, sizes, matched = zip(*per_task)
+    assert (sum(sizes), sum(matched)) == (300_000, 200_000)
+    assert max(sizes) < 30_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "_ROWS_PER_PROBE", 1)
+    monkeypatch.setattr(skew, "_ROWS_PER_LANE", 2)
+    keys = [(0, "a"), (0, "unlisted"), (None, "a")] * 30 + [(1, "a"), (2, "a")]
+    rows = frame(spark, "a int, b string, n int", [(*key, n % 7) for n, key in enumerate(keys)])
+    listed = [(0, "a", 1), (0, "a", 2), (1, "a", 3), (None, "a", 4), (9, "a", 5)]
+    table = frame(spark, "a int, b string, value int", listed)
+    assert_rows(look_up(rows, table, ["a", "b"], how), rows_of(rows.join(table, ["a", "b"], how)))
+    assert_rows(look_up(rows.limit(0), table, ["a", "b"], how), [])
+
+
+def test_a_lookup_refuses_joins_that_lanes_would_change(skewed):
+    with pytest.raises(ValueError, match="unmatched"):
+        look_up(skewed, skewed, ["key"], "full")
+    with pytest.raises(ValueError, match="same types"):
+        look_up(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 def test_clustering_splits_a_large_key_and_keeps_small_ones_whole(skewed):
     rows = skewed.dropna().withColumn("key", F.col("key") % 999)
     clustered = cluster_by(rows, "key", lanes_by_share(rows, "key", 8), 8)
