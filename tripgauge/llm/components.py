@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripgauge.llm.frames import store, task_count
-from tripgauge.operators.skew import summary_by
+from tripgauge.operators.skew import look_up, summary_by
 
 _EDGES = "node bigint, root bigint"
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, edges_per_task: int = 250_000) -> Dat
     edges = store(links.mapInArrow(_contract_batches, _EDGES))
     while not _is_star_forest(edges):
         parents = summary_by(edges, ["node"], F.min("root")).toDF("root", "parent")
-        shortened = edges.join(parents, "root", "left").select(
+        shortened = look_up(edges, parents, ["root"], "left").select(
             "node", F.coalesce("parent", "root").alias("root")
         )
         dealt = shortened.repartition(task_count(edges.count(), edges_per_task), "node")
@@ -36,9 +36,9 @@ def connected_components(links: DataFrame, edges_per_task: int = 250_000) -> Dat
 def with_leaders(nodes: DataFrame, node: str, links: DataFrame, rank: Column) -> DataFrame:
     """``nodes`` with ``leader``: the smallest ``rank`` in the component of each."""
     roots = connected_components(links).toDF(node, "root")
-    members = nodes.join(roots, node, "left").withColumn("root", F.coalesce("root", node))
+    members = store(nodes.join(roots, node, "left").withColumn("root", F.coalesce("root", node)))
     leaders = summary_by(members, ["root"], F.min(rank).alias("leader"))
-    return members.join(leaders, "root").drop("root")
+    return look_up(members, leaders, ["root"]).drop("root")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

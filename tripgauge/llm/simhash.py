@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.llm.components import with_leaders
 from tripgauge.llm.frames import ROW_KEY, keep_rows, keyed, row_key, store, task_count, text_bytes
+from tripgauge.operators.skew import look_up
 from tripgauge.session import report_frame, shuffle_partitions
 
 COVERING_RADIUS = 1
@@ -111,7 +112,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     classes = store(rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first")))
     links = close_pairs(classes, max_distance)
     led = with_leaders(classes, "fingerprint", links, F.col("first"))
-    return rows.join(led.select("fingerprint", "leader"), "fingerprint")
+    return look_up(rows, led.select("fingerprint", "leader"), ["fingerprint"])
 
 
 def _rank() -> Column:
