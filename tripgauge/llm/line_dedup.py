@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripgauge.functions.columns import evaluated_once
 from tripgauge.llm.bloom import may_hold, twice_seen_filter
 from tripgauge.llm.frames import ROW_KEY, keyed, store, text_bytes, whole_text
-from tripgauge.operators.skew import summary_by
+from tripgauge.operators.skew import look_up, summary_by
 
 
 def drop_shared_lines(
@@ -54,7 +54,7 @@ def drop_shared_lines(
         first_of("doc_id").alias("keeper"),
     ).where(F.col("documents") >= min_documents)
     drops = (
-        lines.join(confirmed, "key")
+        look_up(lines, confirmed, ["key"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("number").alias("dropped"))
