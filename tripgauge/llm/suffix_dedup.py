@@ -40,7 +40,7 @@ from tripgauge.llm.suffix_sampling import (
     seed_length,
 )
 from tripgauge.llm.suffix_sorting import PrefixClasses
-from tripgauge.operators.skew import summary_by
+from tripgauge.operators.skew import look_up, summary_by
 from tripgauge.session import shuffle_partitions
 
 _SUFFIXES_PER_RANGE = 5_000_000
@@ -98,7 +98,7 @@ def _candidate_suffixes(texts: DataFrame, window: int) -> DataFrame:
     )
     shared = summary_by(seeds, ["seed"], F.sum("uses").alias("uses")).where("uses > 1")
     per_text = (
-        seeds.join(shared, "seed", "left_semi")
+        look_up(seeds, shared, ["seed"], "left_semi")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("seed").alias("seeds"))
     )
@@ -110,7 +110,7 @@ def _candidate_suffixes(texts: DataFrame, window: int) -> DataFrame:
 
 def _matched_across_boundaries(borders: DataFrame) -> DataFrame:
     shared = summary_by(borders, ["border"], F.count("*").alias("buckets")).where("buckets > 1")
-    return borders.join(shared, "border", "left_semi").select(*_SPAN)
+    return look_up(borders, shared, ["border"], "left_semi").select(*_SPAN)
 
 
 def _list_seeds(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
