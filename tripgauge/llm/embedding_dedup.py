@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.llm.components import unite, with_leaders
 from tripgauge.llm.frames import store
-from tripgauge.operators.skew import summary_by
+from tripgauge.operators.skew import look_up, summary_by
 from tripgauge.session import shuffle_partitions
 
 _ROWS_PER_STRIP = 128
@@ -71,8 +71,7 @@ def embedding_groups(
     described = classes.join(leaders.drop("first"), "node").join(degrees, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     return (
-        rows.where(comparable)
-        .join(described, ["label", "embedding"])
+        look_up(rows.where(comparable), described, ["label", "embedding"])
         .select("vec_id", n_links.alias("n_links"), F.col("leader").alias("component_id"))
         .union(rows.where(~comparable).select("vec_id", F.lit(0), "vec_id"))
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
@@ -139,7 +138,7 @@ def _dealt_to_tiles(classes: DataFrame, block_rows: int) -> DataFrame:
     sized = classes.withColumn("length", F.size("embedding"))
     blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
     return (
-        sized.join(summary_by(sized, ["label", "length"], blocks), ["label", "length"])
+        look_up(sized, summary_by(sized, ["label", "length"], blocks), ["label", "length"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
