@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripgauge.functions.columns import evaluated_once
 from tripgauge.llm.frames import matches, store, whole_text
 from tripgauge.llm.pii_patterns import find_mentions, holds_personal_data, locate
-from tripgauge.operators.skew import summary_by
+from tripgauge.operators.skew import look_up, summary_by
 
 TERM_KIND = "term"
 
@@ -61,14 +61,10 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2)
         F.transform("edits", lambda edit: edit.dropFields("hidden_to", "mask")).alias("spans"),
         _rewritten(F.col("text"), F.col("edits")).alias("sanitised"),
     )
-    return (
-        corpus.withColumn("digest", digest)
-        .join(edited, "digest", "left")
-        .select(
-            "doc_id",
-            F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
-            F.coalesce("sanitised", "text").alias("sanitised"),
-        )
+    return look_up(corpus.withColumn("digest", digest), edited, ["digest"], "left").select(
+        "doc_id",
+        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
+        F.coalesce("sanitised", "text").alias("sanitised"),
     )
 
 
@@ -100,7 +96,7 @@ def _recurring_entities(texts: DataFrame, mentions: DataFrame, min_support: int)
     that a long address list does not multiply its terms.
     """
     value = F.regexp_replace(F.lower("match"), r"(?<=[0-9])[\x20()-]++(?=[0-9])", "")
-    named = (
+    named = store(
         mentions.select("text_id", "kind", value.alias("value"))
         .distinct()
         .join(texts.select("text_id", "copies"), "text_id")
@@ -113,7 +109,7 @@ def _recurring_entities(texts: DataFrame, mentions: DataFrame, min_support: int)
         F.count("*").alias("support"),
     ).where(F.col("support") >= min_support)
     return (
-        named.join(entities, ["kind", "value"])
+        look_up(named, entities, ["kind", "value"])
         .groupBy("text_id")
         .agg(F.collect_set(F.struct("entity", "with_entity")).alias("entities"))
     )
@@ -123,10 +119,10 @@ def _revealing_terms(
     texts: DataFrame, mentions: DataFrame, frequencies: DataFrame, limit: _DisclosureLimit
 ) -> DataFrame:
     """``text_id`` and ``term`` of what must be hidden, and the ``mask`` to put in its place."""
+    naming = store(texts.join(_recurring_entities(texts, mentions, limit.min_support), "text_id"))
+    uses = naming.select("text_id", "copies", "entities", _each_term())
     meetings = store(
-        texts.join(_recurring_entities(texts, mentions, limit.min_support), "text_id")
-        .select("text_id", "copies", "entities", _each_term())
-        .join(frequencies.where(F.col("with_term") >= limit.min_support), "term")
+        look_up(uses, frequencies.where(F.col("with_term") >= limit.min_support), ["term"])
         .select("text_id", "copies", "term", "with_term", F.inline("entities"))
         .where(limit.within_reach("with_term"))
     )
@@ -145,10 +141,9 @@ def _revealing_terms(
     )
     unsafe = F.bool_or(limit.within_reach("with_stem"))
     mask = F.when(unsafe, f"[{TERM_KIND.upper()}]").otherwise(F.concat(stem, F.lit("*")))
+    stemmed = look_up(store(revealing.withColumn("stem", stem)), stems, ["stem"])
     return (
-        meetings.join(revealing, ["entity", "term"], "left_semi")
-        .withColumn("stem", stem)
-        .join(stems, "stem")
+        look_up(meetings, stemmed.select("entity", "term", "with_stem"), ["entity", "term"])
         .groupBy("text_id", "term")
         .agg(mask.alias("mask"))
     )
