@@ -139,7 +139,7 @@ def look_up(
     """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key.
 
     The rows of a hot key, null included, are dealt into lanes in proportion to its share, and its
-    rows of ``table`` are repeated in each. Only the hot keys' hashes are broadcast, at most four
+    rows of ``table`` are repeated in each. Only the hot keys' hashes are collected, at most four
     per shuffle partition. The keys of ``rows`` are read twice, so they should be cheap to compute.
 
     A row's lane is a hash of its content and input split, so a retried task deals it alike. Rows
@@ -149,19 +149,11 @@ def look_up(
         raise ValueError(f"a {how} join would repeat unmatched rows of the table")
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
         raise ValueError(f"the keys {list(keys)} need the same types on both sides to hash alike")
-    digest = F.xxhash64(*keys)
-    hot = _hot_digests(rows, digest)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    listed = F.broadcast(report_frame(rows.sparkSession, hot, "_digest bigint, _lanes int"))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def dealt(df: DataFrame, lane: Column) -> DataFrame:
-        counted = df.withColumn("_digest", digest).join(listed, "_digest", "left")
-        return counted.withColumn("_lane", lane).drop("_digest", "_lanes")
-
-    repeated = dealt(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt(rows, _own_lane(rows, lanes)).join(repeated, [*keys, "_lane"], how).drop("_lane")
+    marked, listed = (df.withColumn("_digest", F.xxhash64(*keys)) for df in (rows, table))
+    lanes = _lane_count("_digest", _hot_lanes(marked, "_digest"), unlisted=1)
+    dealt = marked.withColumn("_lane", F.when(lanes > 1, _own_lane(rows, lanes)).otherwise(0))
+    repeated = listed.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated.drop("_digest"), [*keys, "_lane"], how).drop("_digest", "_lane")
 
 
 def lanes_by_share(df: DataFrame, key: str, tasks: int) -> dict[str, int]:
@@ -201,20 +193,16 @@ def _probes(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).sample(1 / _ROWS_PER_PROBE, seed=0)
 
 
-def _hot_digests(rows: DataFrame, digest: Column) -> list[dict[str, int]]:
-    """The values of ``digest`` whose share of the rows fills more than one lane, and how many."""
-    lanes = shuffle_partitions(rows.sparkSession) * _LANES_PER_TASK
-    probes = rows.sample(1 / _ROWS_PER_PROBE, seed=0).select(digest.alias("_digest"))
+def _hot_lanes(df: DataFrame, key: str) -> Lanes:
+    """The lanes of the keys whose share of all rows fills more than one, largest first."""
+    lanes = shuffle_partitions(df.sparkSession) * _LANES_PER_TASK
+    probes = df.sample(1 / _ROWS_PER_PROBE, seed=0)
     # The rollup's grand total comes first. Fewer than ``lanes`` keys can each overfill a lane.
-    sizes = probes.rollup("_digest").count().orderBy(F.desc("count"), "_digest").take(lanes + 1)
+    sizes = probes.rollup(key).count().orderBy(F.desc("count"), key).take(lanes + 1)
     if not sizes:
-        return []
+        return {}
     per_lane = max(sizes[0]["count"] / lanes, _ROWS_PER_LANE / _ROWS_PER_PROBE)
-    return [
-        {"_digest": value, "_lanes": math.ceil(size / per_lane)}
-        for value, size in sizes[1:]
-        if size > per_lane
-    ]
+    return {str(value): math.ceil(size / per_lane) for value, size in sizes[1:] if size > per_lane}
 
 
 def _own_lane(df: DataFrame, lanes: Column) -> Column:
