@@ -22,6 +22,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Unlike Spark's default type, this one has statistics, by which readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # This is also the smallest split of a file, and a megabyte of packed JSON is much to parse.
+    "spark.sql.files.openCostInBytes": "1m",
     # One refresh generates more classes than the default cache holds for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Noting the Python line behind every column doubles the time that it takes to build a plan.

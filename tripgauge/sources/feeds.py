@@ -115,7 +115,8 @@ def publish_messages(
     """Start sending each row of a stream to ``feed`` as one keyed JSON message."""
     messages = encode_messages(rows, key, repeat_as).withColumnsRenamed(dict(feed.columns))
     writer = messages.writeStream.format(feed.connector).options(**feed.options)
-    return start_query(writer, checkpoint, every=every)
+    of_parquet = {name: text for name, text in feed.options.items() if name.startswith("parquet.")}
+    return start_query(writer, checkpoint, every=every, file_settings=of_parquet)
 
 
 def publish_with(

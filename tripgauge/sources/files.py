@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tripgauge.storage import Location
 
 # A row group is read by one task, so files whose rows take much work are written with small ones.
-SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
 
 
 class Source(Protocol):

@@ -80,12 +80,14 @@ def start_query(
     every: timedelta | None = None,
     state: StateSettings | None = None,
     table: str | None = None,
+    file_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``writer``, or resume it from ``checkpoint``.
 
     The query runs a micro-batch ``every`` so often until it is stopped. Without ``every``, it
     processes the input that is available now and then ends. Streaming options that the session
-    sets itself are respected, and the session is left as it was.
+    sets itself are respected, and the session is left as it was. ``file_settings`` are options of
+    a file format, which a file sink takes from the session and not from its writer.
     """
     spark = checkpoint.spark
     state = state or StateSettings.for_growing_input(spark)
@@ -93,7 +95,7 @@ def start_query(
     if is_single_machine(spark) and checkpoint.is_local():
         defaults = defaults | _LOCAL_CHECKPOINTS
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    settings[PARTITIONS_SETTING] = str(state.partitions)
+    settings |= {PARTITIONS_SETTING: str(state.partitions), **(file_settings or {})}
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = writer.trigger(**trigger).option("checkpointLocation", checkpoint.path)
