@@ -25,6 +25,7 @@ from tripgauge.llm.frames import (
     whole_text,
     words,
 )
+from tripgauge.operators.skew import look_up
 
 _SWEEPS_PER_PASS = 3
 # Keeps the weights of a value finite whose target exceeds what the corpus holds.
@@ -155,7 +156,7 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     cells = profiles.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     probability = F.coalesce("probability", F.lit(0.0))
-    return profiles.join(rake(store(cells), mixture), "cell", "left").select(
+    return look_up(profiles, rake(store(cells), mixture), ["cell"], "left").select(
         *ROW_KEY,
         "doc_id",
         "cell",
