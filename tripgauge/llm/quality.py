@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripgauge.llm.binomial import lower_tail_p_value
 from tripgauge.llm.frames import ROW_KEY, keep_rows, keyed, row_key, store
 from tripgauge.llm.quality_signals import text_signals
+from tripgauge.operators.skew import look_up
 
 DEFAULT_RULES = {
     "symbols": "try_divide(n_symbols, word_chars)",
@@ -94,11 +95,11 @@ def _verdicts(docs: DataFrame, labels: DataFrame, policy: QualityPolicy) -> Data
     named = F.map_from_arrays(F.lit(list(cutoffs)), F.array(*cutoffs.values()))
     failed = [F.when(F.expr(policy.rules[name]) > limit, name) for name, limit in cutoffs.items()]
     return (
-        signals.join(slack, F.col("stratum").eqNullSafe(F.col("proven_for")), "left")
+        look_up(signals.select("*", _stratum_key()), slack, ["stratum_key"], "left")
         .withColumn("cutoffs", F.when(F.col("slack").isNotNull(), named))
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("proven_for", "slack")
+        .drop("stratum_key", "slack")
     )
 
 
@@ -147,10 +148,15 @@ def _proven_slack(good: DataFrame, proposed: dict[str, float], policy: QualityPo
     p_value = lower_tail_p_value(F.col("rejected"), F.col("good"), policy.max_false_rejection)
     return store(
         trials.where(p_value <= (1 - policy.confidence) / strata)
-        .groupBy(F.col("stratum").alias("proven_for"))
+        .groupBy(_stratum_key())
         .agg(F.min("slack").alias("slack"))
     )
 
 
+def _stratum_key() -> Column:
+    """Inside a struct, the null stratum joins like any other."""
+    return F.struct("stratum").alias("stratum_key")
+
+
 def _loosened(cutoff: float, slack: Column) -> Column:
     return cutoff + (1 - cutoff) * slack
