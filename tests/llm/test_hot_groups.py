@@ -7,7 +7,9 @@ from tests.support import assert_rows, frame
 from tripgauge.llm.components import connected_components
 from tripgauge.llm.embedding_dedup import embedding_groups
 from tripgauge.llm.line_dedup import drop_shared_lines
+from tripgauge.llm.mixing import Margin, Mixture, draw_documents
 from tripgauge.llm.pii import sanitise
+from tripgauge.llm.quality import QualityPolicy, drop_rejected
 from tripgauge.llm.simhash import drop_near_copies
 from tripgauge.llm.suffix_dedup import remove_repeats
 from tripgauge.operators import skew
@@ -54,10 +56,31 @@ def test_an_entity_in_a_third_of_all_documents_is_hidden_with_its_term(spark):
 def test_copies_of_a_vector_link_whatever_the_sign_of_their_zeros(spark):
     copies = [(n, [1.0, [0.0, -0.0][n % 2]], 0) for n in HOT]
     rows = [*copies, *((n, [0.0, 1.0], n) for n in OTHERS)]
-    groups = embedding_groups(frame(spark, "vec_id bigint, embedding array<float>, label int", rows))
+    vectors = frame(spark, "vec_id bigint, embedding array<float>, label int", rows)
+    groups = embedding_groups(vectors)
     assert_rows(groups, [*((n, 39, 0, n == 0) for n in HOT), *((n, 0, n, True) for n in OTHERS)])
 
 
+@pytest.mark.parametrize("large", ["web", None])
+def test_every_document_of_a_large_source_gets_its_probability(spark, large):
+    rows = [(n, "two words", "books" if n in HOT else large) for n in [*HOT, *OTHERS]]
+    even = Mixture([Margin("source", exponent=0)], token_share=0.5)
+    drawn = draw_documents(documents(spark, rows, ", source string"), even)
+    assert_rows(
+        drawn.selectExpr("doc_id", "round(probability, 6)"),
+        [*((n, 0.75) for n in HOT), *((n, 0.375) for n in OTHERS)],
+    )
+
+
+@pytest.mark.parametrize("stratum", ["en", None])
+def test_every_document_of_a_large_stratum_is_held_to_its_cutoffs(spark, stratum):
+    rows = [(n, prose(n, 60) + " " + "#" * 900 * (n in HOT), stratum) for n in [*HOT, *OTHERS]]
+    labels = frame(spark, "doc_id bigint, quality int", [(n, int(n in OTHERS)) for n, *_ in rows])
+    policy = QualityPolicy(max_false_rejection=0.2)
+    kept = drop_rejected(documents(spark, rows, ", lang string"), labels, policy)
+    assert_rows(kept.select("doc_id"), [(n,) for n in OTHERS])
+
+
 def test_a_hub_leads_its_spokes_to_the_smallest_node(spark):
     spokes = [(50, n) for n in range(100) if n != 50]
     links = frame(spark, "a bigint, b bigint", spokes).repartition(6)
