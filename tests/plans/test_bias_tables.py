@@ -23,6 +23,7 @@ from tripgauge.plans.feeds.publish import publish_ride_ends, publish_ride_starts
 from tripgauge.plans.feeds.recovery import ingest_replay_from_start
 from tripgauge.plans.inputs import RideInputs
 from tripgauge.sources.feeds import Feed
+from tripgauge.streaming.queries import catch_up
 from tripgauge.streaming.rule_counts import rule_counts
 from tripgauge.tables.catalog import FEATURE_KEYS_PROPERTY, describe_table
 from tripgauge.tables.warehouse import Warehouse
@@ -150,6 +151,25 @@ def test_the_clocked_job_can_stop_once_it_has_caught_up(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_the_clocked_job_can_run_until_its_queries_are_stopped(spark, tmp_path, monkeypatch):
+    refresh, undelivered = BiasTables.refresh, [AFTERNOON]
+
+    def refresh_then_deliver_or_stop(tables):
+        refresh(tables)
+        if undelivered:
+            deliver(tmp_path, undelivered.pop())
+            for query in spark.streams.active:
+                catch_up(query)
+        else:
+            for query in spark.streams.active:
+                query.stop()
+
+    monkeypatch.setattr(BiasTables, "refresh", refresh_then_deliver_or_stop)
+    gold = continuous_bias_refresh(spark, deliver(tmp_path, MORNING), forever=True, every=SECOND)
+    assert_rows(gold, [("Alder", -5.0), ("Birch", -45.0)])
+    assert not spark.streams.active
+
+
 def test_the_catalog_lists_the_six_tables(spark, odd_dir):
     listing = table_catalog(spark, odd_dir)
     expected = [
