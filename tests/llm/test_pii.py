@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support import assert_rows, rows_of
 from tripgauge.llm.pii import sanitise
@@ -64,8 +66,23 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert [found[n][1] for n in range(len(texts))] == [
         *(f"\ufeff😀 the [TERM] of mar*: [EMAIL], {n}" for n in range(3)),
         *others,
-        *["the Onlyhere has [IP]"] * 4,
-        "[PHONE] the end",
-        long_runs.replace("b@c.de", "[EMAIL]"),
+        *["the [TERM] [TERM] [IP]"] * 4,
+        "[PHONE] the [TERM]",
+        long_runs.replace("b@c.de", "[EMAIL]").replace("a" * 300_000, "[TERM]"),
         "",
     ]
+
+
+@pytest.mark.parametrize("clean_texts", [1, 300])
+def test_an_entity_in_a_single_text_is_hidden_with_the_name_that_reveals_it(spark, clean_texts):
+    far = "is at " * 500
+    # The names, addresses and numbers are made up for this test.
+    cases = [
+        ("Quillon is at q@mail.test", "[TERM] is at [EMAIL]"),
+        ("Brannoch is at +1 (555) 010-9999", "[TERM] is at [PHONE]"),
+        ("Vexley is at 4111 1111 1111 1111", "[TERM] is at [CARD]"),
+        (f"Oskarn {far}10.0.0.1", f"[TERM] {far}[IP]"),
+        *[("Nobody is at home", "Nobody is at home")] * clean_texts,
+    ]
+    found = sanitise(documents(spark, enumerate(text for text, _ in cases)))
+    assert_rows(found.select("doc_id", "sanitised"), enumerate(hidden for _, hidden in cases))

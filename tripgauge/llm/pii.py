@@ -27,13 +27,13 @@ _STEM_LETTERS = 3
 _SPANS = "array<struct<start: int, end: int, kind: string>>"
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """One row per document: ``doc_id``, ``spans`` and the ``sanitised`` text.
 
     A span has ``start``, exclusive ``end`` (in code points) and ``kind``: email, ip, card, phone
     or term. A term is hidden if it discloses more than ``max_disclosure`` of an entity's
-    information and stands beside it in at least ``min_support`` different texts; exact copies are
-    no further evidence. Entities become ``[EMAIL]`` and so on, terms ``abc*`` or ``[TERM]``.
+    information, wherever in the text it stands and even if no other text names that entity. Each
+    copy counts as a document. Entities become ``[EMAIL]`` and so on, terms ``abc*`` or ``[TERM]``.
 
     Documents without an entity stay as they are, and a null text is empty. Spans of different
     kinds may overlap. Repeated rows each get a result, whatever their ``doc_id``. Other columns
@@ -53,7 +53,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2)
     frequencies = store(
         corpus.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
     )
-    limit = _DisclosureLimit(corpus.count(), max_disclosure, min_support)
+    limit = _DisclosureLimit(corpus.count(), max_disclosure)
     terms = store(_revealing_terms(texts, mentions, frequencies, limit))
 
     edited = texts.join(_edits(texts, mentions, terms), "text_id").select(
@@ -72,12 +72,17 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2)
 class _DisclosureLimit:
     documents: int
     share: float
-    min_support: int
 
     def exceeded(self, together: Column, with_term: str) -> Column:
-        """Whether ``PMI > share * IC``, given the documents that hold both and the term."""
+        """Whether ``PMI > share * IC``, given the documents that hold both and the term.
+
+        To damp chance meetings, ``P(c | t)`` is smoothed towards ``P(c)``. The weight is the
+        largest at which, in a corpus of any size, a term seen only with the entity still exceeds.
+        """
         prior = F.col("with_entity") / max(1, self.documents)
-        return together / F.col(with_term) > F.pow(prior, 1 - self.share)
+        weight = (1 - self.share) / self.share
+        given_term = (together + weight * prior) / (F.col(with_term) + weight)
+        return given_term > F.pow(prior, 1 - self.share)
 
     def within_reach(self, with_term: str) -> Column:
         """Whether the limit is exceeded if term and entity meet as often as they possibly can."""
@@ -89,8 +94,8 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(terms)).alias("term")
 
 
-def _recurring_entities(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """Per text, its ``entities`` that enough texts name, with their numbers of documents.
+def _named_entities(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per text, all its ``entities`` with their numbers of documents.
 
     Entities named by exactly the same texts have the same statistics and are treated as one, so
     that a long address list does not multiply its terms.
@@ -106,8 +111,7 @@ def _recurring_entities(texts: DataFrame, mentions: DataFrame, min_support: int)
         ["kind", "value"],
         F.bit_xor(F.xxhash64("text_id")).alias("entity"),
         F.sum("copies").alias("with_entity"),
-        F.count("*").alias("support"),
-    ).where(F.col("support") >= min_support)
+    )
     return (
         look_up(named, entities, ["kind", "value"])
         .groupBy("text_id")
@@ -119,20 +123,17 @@ def _revealing_terms(
     texts: DataFrame, mentions: DataFrame, frequencies: DataFrame, limit: _DisclosureLimit
 ) -> DataFrame:
     """``text_id`` and ``term`` of what must be hidden, and the ``mask`` to put in its place."""
-    naming = store(texts.join(_recurring_entities(texts, mentions, limit.min_support), "text_id"))
+    naming = store(texts.join(_named_entities(texts, mentions), "text_id"))
     uses = naming.select("text_id", "copies", "entities", _each_term())
     meetings = store(
-        look_up(uses, frequencies.where(F.col("with_term") >= limit.min_support), ["term"])
+        look_up(uses, frequencies, ["term"])
         .select("text_id", "copies", "term", "with_term", F.inline("entities"))
         .where(limit.within_reach("with_term"))
     )
-    supported = summary_by(
-        meetings,
-        ["entity", "term", "with_entity", "with_term"],
-        F.sum("copies").alias("together"),
-        F.count("*").alias("support"),
-    ).where(F.col("support") >= limit.min_support)
-    revealing = supported.where(limit.exceeded(F.col("together"), "with_term"))
+    pairs = summary_by(
+        meetings, ["entity", "term", "with_entity", "with_term"], F.sum("copies").alias("together")
+    )
+    revealing = pairs.where(limit.exceeded(F.col("together"), "with_term"))
 
     # A stem is in at least as many documents as its commonest term, which bounds its disclosure.
     stem = F.left("term", F.lit(_STEM_LETTERS))
