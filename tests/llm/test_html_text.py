@@ -44,6 +44,15 @@ LAYOUTS = {
     "title in a header": f"<article><header>{STORY.replace('<p>', '</header><p>', 1)}</article>",
 }
 
+OPENING, ENDING = f"<h1>Title</h1><p>{FIRST}<p>Yes</p>", f"<p>{SECOND}</p>"
+ADVERT = "<div class='ad'>Buy.</div>"
+SPLIT_LAYOUTS = {
+    "two articles": f"<article>{OPENING}</article><article>{ENDING}</article>",
+    "wrapped articles": f"<div><article>{OPENING}</article></div><div><article>{ENDING}</div>",
+    "around an advert": f"<div>{OPENING}</div>{ADVERT}<div>{ENDING}</div>",
+    "around a picture": f"<div>{OPENING}</div><div><img src='x'></div><div>{ENDING}</div>",
+}
+
 
 @given(st.data())
 def test_the_cut_is_the_cheapest_labelling(data):
@@ -65,6 +74,26 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("title", ["", "<title>Title - Site</title>"])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_over_two_containers_stays_whole(layout, title):
+    page = f"{title}<div>{MENU}</div>{SPLIT_LAYOUTS[layout]}<div>All rights reserved.</div>"
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize("between", ["", ADVERT])
+def test_strong_wording_keeps_prose_outside_the_main_box(between):
+    page = f"<article>{STORY}</article><div><p>{TALK}{between}<p>{FIRST}</div><div>{MENU}</div>"
+    assert main_text(page) == f"{TEXT} {TALK} {FIRST}"
+
+
+def test_a_fit_that_trusts_any_paragraph_keeps_outside_prose_but_no_small_print():
+    weights = (-3.0, 0.2, -1.5, -1.5, 10.0, 7.5)
+    small_print = "<div><p>All rights reserved.<p>Imprint</div>"
+    page = f"<article>{STORY}</article><div><p>{TALK}<p>{FIRST}</div>{small_print}"
+    assert main_text(page, weights) == f"{TEXT} {TALK} {FIRST}"
+
+
 def test_neighbours_keep_a_link_that_would_go_by_itself():
     link = "<p><a href='/x'>See this</a></p>"
     assert main_text(f"<article>{link}</article>") == ""
@@ -95,6 +124,11 @@ def test_a_very_long_character_reference_is_no_character():
     assert main_text(f"<article><p>a &#{'9' * 5000}; &#{'0' * 5000}65;") == "a � A"
 
 
+def test_the_fitted_classifier_keeps_split_articles_whole(spark):
+    pages = frame(spark, "layout string, html string", (LAYOUTS | SPLIT_LAYOUTS).items())
+    assert_rows(extract_main_text(pages), [(name, TEXT) for name in LAYOUTS | SPLIT_LAYOUTS])
+
+
 def test_the_fitted_classifier_handles_odd_rows(spark):
     rows = [(n, html, TEXT) for n, html in enumerate(LAYOUTS.values())]
     rows += [rows[0], (None, None, ""), (20, "", ""), (21, f"<nav>{MENU}</nav>", "")]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from tripgauge.llm.html_blocks import ARTICLE, CLUTTER, CONTENT, HEADER, Block, Box, Page
 
 IN_ARTICLE, IN_BODY_TEXT, UNDECIDED = "article", "body text", "undecided"
-ELSEWHERE, IN_CLUTTER = "elsewhere", "clutter"
+ELSEWHERE, SIDE_NOTE, IN_CLUTTER = "elsewhere", "side note", "clutter"
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"blockquote", "p", "pre"}
@@ -28,7 +30,9 @@ def regions(page: Page) -> list[str]:
     Clutter is what the markup declares as such. The body text is the box that most directly
     holds the most unlinked text; it is the article if an ``article`` element surrounds it. The
     page's headline belongs to it wherever it stands. The rest of a content box around the body
-    text is undecided, and so is a page without any box of its own for the text.
+    text is undecided, and so are the other parts of a split text and a page without any box of its
+    own for the text. Where markup or title confirm the body text, a lone block elsewhere is a side
+    note.
     """
     boxes = page.boxes
     clutter = _clutter(boxes, page.blocks)
@@ -39,15 +43,43 @@ def regions(page: Page) -> list[str]:
     body = IN_ARTICLE if is_article else IN_BODY_TEXT
     frame = main if is_article else _around(boxes, main, CONTENT)
     in_main, in_frame = _inside(boxes, main), _inside(boxes, frame)
+    in_part = _other_parts(boxes, readable, frame)
 
     def region(block: Block) -> str:
         if clutter[block.box]:
             return IN_CLUTTER
         if block is headline or (in_main[block.box] and boxes[main].tag not in _WHOLE_PAGE):
             return body
-        return UNDECIDED if in_frame[block.box] else ELSEWHERE
+        return UNDECIDED if in_frame[block.box] or in_part[block.box] else ELSEWHERE
+
+    found = list(map(region, page.blocks))
+    if boxes[frame].purpose in _PROMINENCE or (headline and headline.text in page.title):
+        numbers = [at for at, own in enumerate(found) if own != IN_CLUTTER]
+        for first, *more in [list(run) for _, run in groupby(numbers, lambda at: found[at])]:
+            if found[first] == ELSEWHERE and not more:
+                found[first] = SIDE_NOTE
+    return found
+
 
-    return list(map(region, page.blocks))
+def _other_parts(boxes: list[Box], blocks: list[Block], frame: int) -> list[float]:
+    """Per box, whether it may continue the text in ``frame``.
+
+    A sibling of the frame, or of its wrappers, may do so if it is declared as the same kind of
+    content, or if it has the same tag and a box without text, such as an advert, lies in between.
+    """
+    text, top, purpose = _text_held(boxes, blocks), frame, boxes[frame].purpose
+    while top and text[boxes[top].parent] <= text[frame]:
+        top = boxes[top].parent
+    siblings = [at for at, box in enumerate(boxes) if at and box.parent == boxes[top].parent]
+    gap_before = max((at for at in siblings if at < top and not text[at]), default=0)
+    gap_after = min((at for at in siblings if at > top and not text[at]), default=len(boxes))
+    prose = _text_held(boxes, [block for block in blocks if boxes[block.box].tag not in HEADINGS])
+    alike = _holding(boxes, [purpose in _PROMINENCE and box.purpose == purpose for box in boxes])
+    parts = [False] * len(boxes)
+    for at in siblings:
+        resumes = boxes[at].tag == boxes[top].tag and not gap_before < at < gap_after
+        parts[at] = bool(top and at != top and prose[at] and (alike[at] or resumes))
+    return _within(boxes, parts)
 
 
 def _clutter(boxes: list[Box], blocks: list[Block]) -> list[bool]:

@@ -37,7 +37,9 @@ _REGION_ODDS = {
     layout.IN_ARTICLE: 4.0,
     layout.IN_BODY_TEXT: 3.25,
     layout.UNDECIDED: 0.5,
-    layout.ELSEWHERE: -3.5,
+    # Weaker than the strongest wording, so that prose outside the main box can stay.
+    layout.ELSEWHERE: -1.5,
+    layout.SIDE_NOTE: -3.5,
     layout.IN_CLUTTER: -15.0,
 }
 _NEIGHBOUR_COST = 2.0
@@ -87,7 +89,11 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     regions = layout.regions(page)
     preferences = []
     for block, region in zip(blocks, regions):
-        wording = sum(map(mul, weights, _features(block, boxes[block.box])))
+        features = _features(block, boxes[block.box])
+        wording = sum(map(mul, weights, features))
+        if region == layout.ELSEWHERE:
+            # The fit has no examples from here, and may take any short paragraph for prose.
+            wording = min(wording, sum(map(mul, PRIOR_WEIGHTS, features)))
         wording = max(-_STRONGEST_WORDING, min(_STRONGEST_WORDING, wording))
         odds = wording + _REGION_ODDS[region] + _LINK_ODDS * block.link_share**2
         preferences.append(round(_CAPACITY_UNITS * odds))
