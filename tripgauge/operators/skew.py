@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ _TASKS_PER_UNLISTED_LANE = 8
 # Of the keys beyond the largest this many per lane, each fills at most that fraction of a lane.
 _LISTED_KEYS_PER_LANE = 32
 
+# This many events take about 50 MB while a task sorts them.
+_ROWS_PER_SORT = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
@@ -123,6 +127,14 @@ class HotKeys:
         return cls(key, None if lanes.isEmpty() else materialize(lanes))
 
 
+def tasks_to_sort(*batches: DataFrame) -> int:
+    """Enough tasks to use the cores, and that the rows of each do not grow with the batches."""
+    spark = batches[0].sparkSession
+    rows = reduce(DataFrame.union, (batch.select() for batch in batches)).count()
+    usual = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(usual, math.ceil(rows / _ROWS_PER_SORT))
+
+
 def summary_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """An aggregate to be joined back to rows among which one key may be hot.
 

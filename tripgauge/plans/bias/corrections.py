@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripgauge.functions.estimates import mean_error
 from tripgauge.functions.times import utc_date
-from tripgauge.operators.skew import summary_by
-from tripgauge.operators.windows import sliding_sums
+from tripgauge.operators.skew import HotKeys, TwoSidedPlan, summary_by, tasks_to_sort
+from tripgauge.operators.windows import pane_sums, sliding_sums
 from tripgauge.plans.feeds.ingest import both_ingests, refresh_ingests
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.plans.rides import (
@@ -29,6 +29,7 @@ from tripgauge.plans.rides import (
     ride_log,
 )
 from tripgauge.plans.totals import total_bias, totals_of
+from tripgauge.session import materialize
 from tripgauge.sources.feeds import Feed
 from tripgauge.streaming.event_log import EventLog
 from tripgauge.tables.catalog import register_features
@@ -54,9 +55,7 @@ def window_bias_upsert(
         inputs.warehouse(output_dir), "window_bias_merged", BIAS_DESCRIPTION, SILVER, "window_date"
     )
     log = ride_log(inputs.starts, inputs.ends, table, later=F.col("landed_ts") >= first_load)
-    run = log.append()
-    starts, ends = log.events_near(_last_merged_run(table))
-    _merge_run(table, starts, ends, run, later_rides=F.col("start_later") | F.col("end_later"))
+    _merge_run(table, log, _labelled_totals, later_rides=F.col("start_later") | F.col("end_later"))
 
     change_kind = (
         F.when(F.col("later_rides") == F.col("rides"), "inserted")
@@ -89,54 +88,83 @@ def backfill_then_follow_feeds(
     landed = labelled_events(*(source.stream() for source in history), later=F.lit(False))
     sent = labelled_events(*(source.stream() for source in fed), later=F.lit(True))
     log = EventLog(*map(DataFrame.union, landed, sent), RIDE_PAIRING, table)
-    run = log.append()
-    starts, ends = log.events_near(_last_merged_run(table))
-    _merge_run(
-        table,
-        _from_first_source(starts, "start", START_COLUMNS),
-        _from_first_source(ends, "end", END_COLUMNS),
-        run,
-        bridged_rides=F.col("start_later") != F.col("end_later"),
-    )
+    is_bridged = F.col("start_later") != F.col("end_later")
+    _merge_run(table, log, _totals_from_first_source, bridged_rides=is_bridged)
     return table.read().select(*WINDOW_KEY, "rides", "bridged_rides", "bias")
 
 
 def _merge_run(
-    table: VersionedTable, starts: DataFrame, ends: DataFrame, run: int, **counted: Column
+    table: VersionedTable, log: EventLog, score: TwoSidedPlan, **counted: Column
 ) -> None:
-    """Merge all steps up to those of ``run``. ``counted`` are further counts of some rides."""
+    """Log the new events and merge all steps so far. ``counted`` are further counts of some rides.
+
+    The events are joined once. A first load and the step after it share the totals per minute.
+    """
+    run = log.append()
+    loaded = 2 * run if table.version is None else table.version
+    starts, ends = log.events_near(_last_merged_run(table))
+    totals = score(
+        starts.withColumn("start_new", _step("start") > loaded),
+        ends.withColumn("end_new", _step("end") > loaded),
+    ).withColumn("is_new", F.col("start_new") | F.col("end_new"))
+    shares = {name: F.when(holds, F.col("rides")).otherwise(0) for name, holds in counted.items()}
+    totals, sums = totals.withColumns(shares), ["rides", "error_sum", *counted]
     if table.version is None:
-        _merge_steps(table, starts, ends, 2 * run, counted)
-    _merge_steps(table, starts, ends, 2 * run + 1, counted)
+        totals = materialize(pane_sums(totals, ["city", "is_new"], "end_ts", BIAS_WINDOW, sums))
+        _merge_totals(table, totals.where("not is_new"), sums, loaded)
+    _merge_totals(table, totals.where("is_new"), sums, 2 * run + 1)
     register_features(table.spark, table.name, WINDOW_KEY, BIAS_DESCRIPTION)
 
 
-def _merge_steps(
-    table: VersionedTable, starts: DataFrame, ends: DataFrame, last: int, counted: dict[str, Column]
-) -> None:
-    """Add the pairs that the steps up to ``last`` complete. Only touched days are rewritten."""
-
-    def up_to_last(events: DataFrame, side: str) -> DataFrame:
-        is_new = _step(side) > (table.version or 0)
-        return events.where(_step(side) <= last).withColumn(f"{side}_new", is_new)
-
-    totals = totals_of(
-        up_to_last(starts, "start"),
-        up_to_last(ends, "end"),
-        by_start=["start_new", "start_later"],
-        by_end=["end_new", "end_later"],
-    )
-    shares = {name: F.when(holds, F.col("rides")).otherwise(0) for name, holds in counted.items()}
-    new = totals.where("start_new or end_new").withColumns(shares)
-    sums = ["rides", "error_sum", *counted]
-    changes = sliding_sums(new, ["city"], "end_ts", BIAS_WINDOW, sums).withColumns(
+def _merge_totals(table: VersionedTable, totals: DataFrame, sums: Sequence[str], last: int) -> None:
+    """Add the rides that the steps up to ``last`` complete. Only touched days are rewritten."""
+    changes = sliding_sums(totals, ["city"], "end_ts", BIAS_WINDOW, sums).withColumns(
         {"bias": mean_error("error_sum", "rides"), "window_date": utc_date("window_end")}
     )
     combined = [*(F.sum(name).alias(name) for name in sums), total_bias().alias("bias")]
     upsert(table, changes, WINDOW_KEY, combined, last)
 
 
+def _labelled_totals(
+    starts: DataFrame, ends: DataFrame, hot_ids: HotKeys | None = None
+) -> DataFrame:
+    by_start, by_end = ["start_new", "start_later"], ["end_new", "end_later"]
+    return totals_of(starts, ends, hot_ids, by_start=by_start, by_end=by_end)
+
+
+def _totals_from_first_source(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """``_labelled_totals`` without the events that the other source delivered earlier.
+
+    Ordinary ids are compared within the shuffle and sort that their join needs anyway.
+    """
+    key = RIDE_PAIRING.key
+    hot_ids, tasks = HotKeys.find(starts, ends, key), tasks_to_sort(starts, ends)
+
+    def in_one_shuffle(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        return _labelled_totals(
+            _from_first_source(starts.repartition(tasks, key), "start", START_COLUMNS),
+            _from_first_source(ends.repartition(tasks, key), "end", END_COLUMNS),
+            HotKeys(key),
+        )
+
+    def spread(starts: DataFrame, ends: DataFrame) -> DataFrame:
+        return _labelled_totals(
+            materialize(_hot_from_first_source(starts, "start", START_COLUMNS)),
+            materialize(_hot_from_first_source(ends, "end", END_COLUMNS)),
+            hot_ids,
+        )
+
+    return hot_ids.route(starts, ends, ordinary=in_one_shuffle, hot=spread)
+
+
 def _from_first_source(events: DataFrame, side: str, fields: Sequence[str]) -> DataFrame:
+    later = F.col(f"{side}_later")
+    first = F.min_by(later, _step(side)).over(Window.partitionBy(*fields))
+    return events.withColumn("_is_first", later == first).where("_is_first").drop("_is_first")
+
+
+def _hot_from_first_source(events: DataFrame, side: str, fields: Sequence[str]) -> DataFrame:
+    """``_from_first_source`` for events that may have too many copies for one task."""
     later = f"{side}_later"
     firsts = summary_by(events, fields, F.min_by(later, _step(side)).alias(later))
     return events.join(firsts, [*fields, later], "left_semi")
