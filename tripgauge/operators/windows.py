@@ -16,6 +16,9 @@ from tripgauge.session import shuffle_partitions
 
 NO_DELAY = timedelta(0)
 
+# Applies a batch aggregate to each micro-batch of a stream, and gives the stream of its results.
+Reducer = Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame]
+
 # A stream's watermark starts at 1970 and would discard earlier windows as late even in the first
 # micro-batch. Streams therefore count time 2,000 calendar years ahead, and so does their progress.
 _STREAM_CLOCK_LEAD = 730_485 * DAY
@@ -64,6 +67,8 @@ def sliding_aggregate(
     *,
     delay: timedelta = NO_DELAY,
     end_as: str = "window_end",
+    reducer: Reducer | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per key and non-empty window, stamped with the window's exclusive end.
 
@@ -71,16 +76,21 @@ def sliding_aggregate(
     are repeated for each window.
 
     A stream emits a window once, when the latest time of any key, less ``delay``, reaches its
-    end. A row that comes later counts only in those of its windows that are still open.
+    end. A row that comes later counts only in those of its windows that are still open. It repeats
+    every row for each window, unless a ``reducer`` lets it reduce them first as a batch does.
+    ``tasks`` is the number of tasks that repeat them, by default up to two per core.
     """
     over_rows = [measure.over_rows.alias(name) for name, measure in measures.items()]
-    if df.isStreaming:
-        placed = _near_their_neighbours(df, keys, period_index(time, window.slide))
-        events = _on_stream_clock(placed, time, window, delay)
-        windows = events.groupBy(*keys, _windows_of(F.col("_clock"), window)).agg(*over_rows)
-        return windows.select(*keys, _true_end(window).alias(end_as), *measures)
     merged = [measure.merge(name).alias(name) for name, measure in measures.items()]
-    return _merge_panes(df, keys, time, window, over_rows, merged, end_as)
+    if not df.isStreaming:
+        return _merge_panes(df, keys, time, window, over_rows, merged, end_as)
+    if reducer:
+        df = reducer(df, lambda rows: _whole_panes(rows, keys, time, window, over_rows))
+    placed = _near_their_neighbours(df, keys, period_index(time, window.slide), tasks)
+    events = _on_stream_clock(placed, time, window, delay)
+    groups = events.groupBy(*keys, _windows_of(F.col("_clock"), window))
+    windows = groups.agg(*(merged if reducer else over_rows))
+    return windows.select(*keys, _true_end(window).alias(end_as), *measures)
 
 
 def sliding_sums(
@@ -137,16 +147,21 @@ def sliding_quantile(
     value: Column,
     fraction: float,
     delay: timedelta = NO_DELAY,
+    *,
+    reducer: Reducer | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``row_count`` and an approximate ``quantile`` of an integer per key and ``window_end``.
 
     Each window is summarized in a KLL sketch, so the state does not grow with the traffic. The
     quantile is a value of the window; it is exact up to 1,000 rows and off by about 0.3% of the
-    rows beyond that. Late rows count as in ``sliding_aggregate``.
+    rows beyond that. Late rows, ``reducer`` and ``tasks`` are as in ``sliding_aggregate``.
     """
     size = _QUANTILE_SKETCH_SIZE
     sketch = Measure(F.kll_sketch_agg_bigint(value, size), partial(F.kll_merge_agg_bigint, k=size))
-    return sliding_aggregate(df, keys, time, window, {"sketch": sketch}, delay=delay).select(
+    return sliding_aggregate(
+        df, keys, time, window, {"sketch": sketch}, delay=delay, reducer=reducer, tasks=tasks
+    ).select(
         *keys,
         "window_end",
         F.kll_sketch_get_n_bigint("sketch").alias("row_count"),
@@ -218,13 +233,27 @@ def _merge_panes(
     )
 
 
-def _near_their_neighbours(panes: DataFrame, keys: Sequence[str], number: Column) -> DataFrame:
+def _whole_panes(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    window: SlidingWindow,
+    over_rows: Sequence[Column],
+) -> DataFrame:
+    """Like ``pane_sums``, but shuffled first, so that a costly summary is begun once per slide."""
+    placed = df.withColumn("_pane", period_index(time, window.slide)).repartition(*keys, "_pane")
+    return placed.groupBy(*keys, "_pane").agg(F.max(time).alias(time), *over_rows).drop("_pane")
+
+
+def _near_their_neighbours(
+    panes: DataFrame, keys: Sequence[str], number: Column, tasks: int | None
+) -> DataFrame:
     """Shuffle slides in blocks, so that one task completes most of the windows that they share.
 
     All cores take part, however few partitions the query keeps its state in.
     """
     spark = panes.sparkSession
-    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    tasks = tasks or min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     return panes.repartition(tasks, *keys, floor_div(number, _STREAM_BLOCK_SLIDES))
 
 

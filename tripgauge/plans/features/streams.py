@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tripgauge.plans.inputs import RideInputs, deliveries
 from tripgauge.plans.rides import BIAS_WINDOW, GOLD, SILVER, ride_log, score_pairs
 from tripgauge.sources.files import Source
 from tripgauge.streaming.queries import finish
-from tripgauge.streaming.sinks import for_each_new_batch, refresh_table
+from tripgauge.streaming.sinks import for_each_new_batch, reduce_new_rows, refresh_table
 from tripgauge.tables.merge import upsert
 from tripgauge.tables.table import StreamTable, VersionedTable
 
@@ -147,8 +148,17 @@ def approx_window_median_error(
     tables.refresh()
     error = error_seconds("estimate_mins", "duration_s")
     table = StreamTable(warehouse, "window_median_error", "Each window's median error", SILVER)
-    rides = table.follow(tables["errors"])
-    medians = sliding_quantile(rides, ["city"], "end_ts", BIAS_WINDOW, error, 0.5)
+    table.bind_to("sketches per minute", tables["errors"])
+    medians = sliding_quantile(
+        tables["errors"].stream(),
+        ["city"],
+        "end_ts",
+        BIAS_WINDOW,
+        error,
+        0.5,
+        reducer=partial(reduce_new_rows, folder=table.folder / "minutes"),
+        tasks=warehouse.state.partitions,
+    )
     refresh_table(medians.toDF("city", "window_end", "rides", "median_error_s"), table)
     return table.read()
 
