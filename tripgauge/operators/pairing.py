@@ -41,6 +41,7 @@ def pair_events(
     ordered: bool = False,
     delay: timedelta | None = None,
     hot_keys: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per pair, for batches or streams.
 
@@ -49,7 +50,8 @@ def pair_events(
     that much late, and a stream forgets those that can no longer pair.
 
     The ``hot_keys`` are spread over lanes. These are part of the state of a join of two streams,
-    and so must stay the same for the life of its checkpoint.
+    and so must stay the same for the life of its checkpoint. Any other join runs in at least
+    ``tasks`` tasks, if that is given.
     """
     ordered = ordered or delay is not None
     hot_keys = hot_keys or HotKeys(pairing.key)
@@ -57,7 +59,7 @@ def pair_events(
     if hot_keys and ordered:
         starts, ends = _slot_hot_keys(starts, ends, pairing)
         routing.append("_slot")
-    return _join(starts, ends, pairing, routing, ordered)
+    return _join(starts, ends, pairing, routing, ordered, tasks)
 
 
 def unpaired_starts(starts: DataFrame, ends: DataFrame, pairing: Pairing) -> DataFrame:
@@ -137,6 +139,7 @@ def _join(
     pairing: Pairing,
     routing: list[str],
     ordered: bool,
+    tasks: int | None,
     how: str = "inner",
 ) -> DataFrame:
     end_names = {name: f"_end{name}" for name in (pairing.key, *routing)}
@@ -149,16 +152,18 @@ def _join(
     for name, end_name in end_names.items():
         condition &= F.col(name) == F.col(end_name)
     if not keeps_state:
-        starts, ends = (_shuffled(side, pairing.key, routing) for side in (starts, ends))
+        starts, ends = (_shuffled(side, pairing.key, routing, tasks) for side in (starts, ends))
     joined = starts.join(ends.withColumnsRenamed(end_names), condition, how)
     return joined.drop(*routing, *end_names.values())
 
 
-def _shuffled(events: DataFrame, key: str, routing: list[str]) -> DataFrame:
+def _shuffled(events: DataFrame, key: str, routing: list[str], tasks: int | None) -> DataFrame:
     """Both sides grow with the data, so neither is broadcast.
 
     Few rows of a hot key make many pairs, so Spark must not merge their small partitions either.
     """
     if routing:
-        events = events.repartition(shuffle_partitions(events.sparkSession), key, *routing)
+        tasks = max(tasks or 0, shuffle_partitions(events.sparkSession))
+    if tasks:
+        events = events.repartition(tasks, key, *routing)
     return events.hint("merge")

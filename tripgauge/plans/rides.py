@@ -31,6 +31,7 @@ from tripgauge.operators.skew import HotKeys
 from tripgauge.operators.windows import SlidingWindow
 from tripgauge.plans.inputs import END_COLUMNS, START_COLUMNS, RideInputs
 from tripgauge.sources.files import Source
+from tripgauge.streaming.backlog import pair_streams
 from tripgauge.streaming.event_log import EventLog
 from tripgauge.tables.table import Table
 
@@ -220,12 +221,12 @@ def hot_ride_ids(starts: Source, ends: Source, target: Table) -> HotKeys:
 def timely_pairs(starts: Source, ends: Source, target: Table, delay: timedelta) -> DataFrame:
     """The stream of ordered pairs whose events are at most ``delay`` late, for ``target``.
 
-    The join keeps about an hour of events as its state.
+    The join keeps about an hour of events as its state, however long the history it starts with.
     """
     target.bind_to("a watermarked join", starts, ends)
     hot_ids = hot_ride_ids(starts, ends, target)
     events = labelled_events(starts.stream(), ends.stream())
-    return pair_events(*events, RIDE_PAIRING, delay=delay, hot_keys=hot_ids).select(*PAIR_COLUMNS)
+    return pair_streams(*events, RIDE_PAIRING, delay, hot_ids, target).select(*PAIR_COLUMNS)
 
 
 def ride_log(starts: Source, ends: Source, target: Table, **labels: Column) -> EventLog:
