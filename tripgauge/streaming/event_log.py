@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripgauge.operators.keys import KeySpans, key_range
 from tripgauge.operators.pairing import Pairing, pair_events
-from tripgauge.operators.skew import HotKeys
+from tripgauge.operators.skew import HotKeys, tasks_to_sort
 from tripgauge.streaming.queries import finish, start_query
 from tripgauge.tables.table import Table
 
@@ -98,8 +98,12 @@ class EventLog:
 
     def _pair(self, new: Sides, known: Sides, ordered: bool) -> DataFrame:
         (new_starts, new_ends), (starts, ends) = new, known
-        hot_keys = HotKeys.find(starts, ends, self._pairing.key, self._state.partitions)
-        pair = partial(pair_events, pairing=self._pairing, ordered=ordered, hot_keys=hot_keys)
+        # A few stray keys bring in much of the history, so the join is sized by what it reads.
+        tasks = tasks_to_sort(starts, ends)
+        hot_keys = HotKeys.find(starts, ends, self._pairing.key, max(tasks, self._state.partitions))
+        pair = partial(
+            pair_events, pairing=self._pairing, ordered=ordered, hot_keys=hot_keys, tasks=tasks
+        )
         start_run, end_run = F.col(START_RUN), F.col(END_RUN)
 
         # These two filters lose no pair, and let the scans skip whole folders.
