@@ -21,3 +21,34 @@ def test_a_stream_sees_only_its_own_rows_of_the_released_deliveries(inbox, wareh
 
     sources["sizes"].add((2, 8), (11, 9))
     assert Replay(sources, F.col("day"), warehouse.root / "replay").deliveries == [2, 11]
+
+
+class PlanListener:
+    """Notes the physical plan of each batch query that succeeds."""
+
+    def __init__(self):
+        self.plans = []
+
+    def onSuccess(self, action, execution, nanos):
+        self.plans.append(execution.executedPlan().toString())
+
+    def onFailure(self, action, execution, error):
+        pass
+
+    class Java:
+        implements = ("org.apache.spark.sql.util.QueryExecutionListener",)
+
+
+def test_the_history_is_copied_into_its_deliveries_without_a_sort(spark, inbox, warehouse):
+    days, listener = inbox("day int"), PlanListener()
+    days.add((2,), (1,), (2,))
+    # Spark can call a Python listener only once a stream has called back into Python.
+    Replay({"days": days}, F.col("day"), warehouse.root / "first")
+    listeners = spark._jsparkSession.listenerManager()
+    listeners.register(listener)
+    try:
+        assert Replay({"days": days}, F.col("day"), warehouse.root / "replay").deliveries == [1, 2]
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        listeners.clear()
+    assert ["Sort" in plan for plan in listener.plans if "WriteFiles" in plan] == [False]

@@ -14,6 +14,10 @@ from tripgauge.sources.files import SMALL_ROW_GROUPS, Source, bind_progress
 from tripgauge.storage import Location
 from tripgauge.streaming.queries import start_query
 
+# By default a task sorts its whole split in order to write one folder after another. With a file
+# open for each delivery, it holds only their small row groups, and sorts only beyond this many.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class Replay:
     """Shows streams a history one delivery at a time, to reproduce a job that ran after each.
@@ -35,7 +39,7 @@ class Replay:
         ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
         writer = rows.writeStream.foreachBatch(self._copy)
-        start_query(writer, folder / "checkpoint").awaitTermination()
+        start_query(writer, folder / "checkpoint", file_settings=_COPY_SETTINGS).awaitTermination()
         self.deliveries = sorted(
             {int(waiting.name.partition("=")[2]) for waiting in self._waiting.glob("*/delivery=*")}
         )
