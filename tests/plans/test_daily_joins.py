@@ -14,6 +14,7 @@ from tripgauge.plans.bias import incremental
 DAILY_JOBS = [
     incremental.incremental_paired_rides,
     incremental.incremental_window_bias,
+    incremental.latest_bias_snapshots,
 ]
 
 
