@@ -10,11 +10,13 @@ from tests.plans.test_bias_tables import deliver
 from tests.support import assert_matches_sql
 from tripgauge.operators import skew
 from tripgauge.plans.bias import incremental
+from tripgauge.plans.features import streams
 
 DAILY_JOBS = [
     incremental.incremental_paired_rides,
     incremental.incremental_window_bias,
     incremental.latest_bias_snapshots,
+    streams.stream_decayed_bias,
 ]
 
 
