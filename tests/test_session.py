@@ -3,7 +3,7 @@ from urllib.parse import unquote
 
 import pytest
 
-from tripgauge.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tripgauge.session import SHARED_FOLDER_SETTING, materialize, session_defaults, shared_folder
 from tripgauge.storage import Location
 
 
@@ -26,3 +26,11 @@ def test_a_file_is_written_only_once(spark, tmp_path):
     file.write_once("first é")
     file.write_once("second")
     assert file.read_text() == "first é"
+
+
+def test_defaults_yield_to_the_session_and_end_with_their_block_even_if_it_fails(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    with pytest.raises(KeyError), session_defaults(spark, {own: "99", unset: "1m"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("4", "1m")
+        raise KeyError
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("4", None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -39,6 +39,19 @@ def build_session(
     return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give the session those settings that it does not set itself."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tripgauge.operators.keys import KeySpans, key_range
 from tripgauge.operators.pairing import Pairing, pair_events
 from tripgauge.operators.skew import HotKeys, tasks_to_sort
+from tripgauge.session import session_defaults
+from tripgauge.sources.files import SMALL_ROW_GROUPS
 from tripgauge.streaming.queries import finish, start_query
 from tripgauge.tables.table import Table
 
@@ -30,6 +32,10 @@ Sides = tuple[DataFrame, DataFrame]
 
 _SIDE, _RANGE, _RUN = "event_side", "key_range", "log_run"
 
+# A scan that feeds over 200 tasks holds its whole split in memory, at eight times its stored size.
+# It takes this setting from the caller's session while it runs, and not from its query's copy.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 class EventLog:
     """Every event that the job of ``target`` has seen. It is reset with that table.
@@ -64,7 +70,9 @@ class EventLog:
             .partitionBy(_SIDE, _RANGE, _RUN)
             .option("path", self._path)
         )
-        finish([start_query(writer, self._folder / "checkpoint", state=self._state)])
+        start = partial(start_query, state=self._state, file_settings=SMALL_ROW_GROUPS)
+        with session_defaults(self._folder.spark, _SMALL_SPLITS):
+            finish([start(writer, self._folder / "checkpoint")])
         return run
 
     def events_after(self, run: int) -> Sides:
@@ -93,7 +101,8 @@ class EventLog:
         while paired and not (self._folder / f"runs/{paired}/paired").exists():
             paired -= 1
         new = self._folder.spark.readStream.schema(self._events.schema).parquet(self._path)
-        yield self._pair(self._sides(new), self.events_near(paired), ordered)
+        with session_defaults(self._folder.spark, _SMALL_SPLITS):
+            yield self._pair(self._sides(new), self.events_near(paired), ordered)
         (self._folder / f"runs/{run}/paired").make_folder()
 
     def _pair(self, new: Sides, known: Sides, ordered: bool) -> DataFrame:
