@@ -8,6 +8,7 @@ from tests.plans.test_against_sql import STATEMENTS
 from tests.plans.test_bias_tables import deliver
 from tests.support import assert_matches_sql
 from tripgauge.plans.bias.incremental import latest_bias_snapshots
+from tripgauge.plans.features.streams import stream_decayed_bias
 from tripgauge.streaming.event_log import EventLog
 
 
@@ -69,3 +70,22 @@ def test_the_join_reads_the_log_in_small_splits(spark, tmp_path, monkeypatch, fu
     snapshots = latest_bias_snapshots(spark, data_dir)
     assert assert_matches_sql(snapshots, STATEMENTS[latest_bias_snapshots], data_dir) > 0
     assert (sum(listener.figures), max(listener.figures)) == (90, 32)
+
+
+def test_new_events_are_logged_without_a_sort(spark, tmp_path, monkeypatch):
+    listener = TaskListener(
+        lambda task: (task.outputMetrics().recordsWritten(), task.peakExecutionMemory())
+    )
+    append = EventLog.append
+
+    def listen_and_append(log):
+        with listening(spark, listener):
+            return append(log)
+
+    monkeypatch.setattr(EventLog, "append", listen_and_append)
+    # The ids lie in seven ranges, so that a task writes to several folders.
+    data_dir = deliver(tmp_path, rides(id_step=10**4))
+    biases = stream_decayed_bias(spark, data_dir)
+    assert assert_matches_sql(biases, STATEMENTS[stream_decayed_bias], data_dir) > 0
+    written, held = zip(*listener.figures)
+    assert (sum(written), max(held)) == (90, 0)

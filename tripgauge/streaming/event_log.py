@@ -36,6 +36,10 @@ _SIDE, _RANGE, _RUN = "event_side", "key_range", "log_run"
 # It takes this setting from the caller's session while it runs, and not from its query's copy.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
+# A task would sort all its events in order to write one folder after another. Its keys are adjacent
+# and so its folders few: it keeps a file open for each, and sorts only beyond this many.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class EventLog:
     """Every event that the job of ``target`` has seen. It is reset with that table.
@@ -71,7 +75,7 @@ class EventLog:
             .option("path", self._path)
         )
         start = partial(start_query, state=self._state, file_settings=SMALL_ROW_GROUPS)
-        with session_defaults(self._folder.spark, _SMALL_SPLITS):
+        with session_defaults(self._folder.spark, _SMALL_SPLITS | _UNSORTED_WRITE):
             finish([start(writer, self._folder / "checkpoint")])
         return run
 
